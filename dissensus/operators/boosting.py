@@ -1,0 +1,122 @@
+"""Multiclass gradient boosting, which MLlib lacks, as a grouped operation over cells.
+
+Spark has already counted the examples into cells, which take the place of a booster's histograms.
+It then spreads the fits, one per k and fold, over tasks. Each iteration adds one tree per class, by
+Newton steps on the softmax loss (Friedman 2001; Chen and Guestrin 2016).
+"""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+
+from dissensus.operators.cells import CellSummary, Key
+from dissensus.sources.arrays import pack_arrays, unpack_arrays
+
+
+@dataclass(frozen=True)
+class BoostingSettings:
+    depth: int
+    learning_rate: float
+    min_leaf_rows: int = 1
+    iterations: int = 100
+    l2_penalty: float = 1.0
+
+
+@dataclass(frozen=True)
+class BoostedTrees:
+    """Complete binary trees in level order, indexed by iteration, class and node.
+
+    A node that doesn't split has an infinite threshold and no gain.
+    """
+
+    prior: np.ndarray
+    columns: np.ndarray
+    thresholds: np.ndarray
+    gains: np.ndarray
+    leaves: np.ndarray
+
+    def probabilities(self, inputs: np.ndarray) -> np.ndarray:
+        """A row of class probabilities for each row of predictors."""
+        distinct, back = np.unique(inputs, axis=0, return_inverse=True)
+        rows, inner_nodes = np.arange(len(distinct)), self.columns.shape[2]
+        margins = np.tile(self.prior[:, None], len(distinct))
+        for columns, thresholds, leaves in zip(self.columns, self.thresholds, self.leaves):
+            node = np.zeros(margins.shape, dtype=int)
+            for _ in range(inner_nodes.bit_length()):
+                node = 2 * node + 1 + (distinct[rows, _at(columns, node)] > _at(thresholds, node))
+            margins += _at(leaves, node - inner_nodes)
+        return _softmax(margins).T[back]
+
+
+def _at(per_node: np.ndarray, node: np.ndarray) -> np.ndarray:
+    return np.take_along_axis(per_node, node, axis=1)
+
+
+def _softmax(margins: np.ndarray) -> np.ndarray:
+    odds = np.exp(margins - margins.max(axis=0))
+    return odds / odds.sum(axis=0)
+
+
+def boost(inputs: np.ndarray, counts: np.ndarray, settings: BoostingSettings) -> BoostedTrees:
+    """Fit distinct rows of predictors; `counts` holds each class's examples for each of them."""
+    cuts = [(0, np.inf)]
+    for column, values in enumerate(map(np.unique, inputs.T)):
+        cuts += [(column, middle) for middle in (values[1:] + values[:-1]) / 2]
+    columns, thresholds = map(np.array, zip(*cuts))
+    goes_right = (inputs[:, columns] > thresholds).astype(float)
+    rows, weights = np.arange(len(inputs)), np.broadcast_to(counts.sum(axis=0), counts.shape)
+
+    def by_node(terms: np.ndarray, node: np.ndarray, level: int) -> np.ndarray:
+        return terms[:, :, None, :] * (node[:, None, :] == np.arange(2**level)[:, None])
+
+    def step(sums: np.ndarray) -> np.ndarray:
+        return sums[0] / (sums[1] + settings.l2_penalty)
+
+    prior = np.log(counts.sum(axis=1) / counts.sum())
+    margins = np.tile(prior[:, None], len(inputs))
+    trees = []
+    for _ in range(settings.iterations):
+        expected = _softmax(margins)
+        # Per class and cell: the residual, the curvature and the number of examples.
+        terms = np.stack([counts - expected * weights, 2 * expected * (1 - expected) * weights, weights])
+        node, chosen, gained = np.zeros(counts.shape, dtype=int), [], []
+        for level in range(settings.depth):
+            placed = by_node(terms, node, level)
+            whole, right = placed.sum(axis=3, keepdims=True), placed @ goes_right
+            left = whole - right
+            gain = (left[0] * step(left) + right[0] * step(right) - whole[0] * step(whole)).round(9)
+            gain[np.minimum(left[2], right[2]) < settings.min_leaf_rows] = 0
+            chosen.append(gain.argmax(axis=2))
+            gained.append(gain.max(axis=2))
+            node = 2 * node + goes_right[rows, _at(chosen[-1], node)].astype(int)
+        leaves = settings.learning_rate * step(by_node(terms[:2], node, settings.depth).sum(axis=3))
+        margins += _at(leaves, node)
+        trees.append((np.hstack(chosen), np.hstack(gained), leaves))
+    chosen, gained, leaves = map(np.array, zip(*trees))
+    return BoostedTrees(prior, columns[chosen], thresholds[chosen], gained, leaves)
+
+
+def fit_boosted_trees(
+    cells: DataFrame, by: Sequence[str], summaries: Mapping[Key, CellSummary], settings: BoostingSettings
+) -> dict[Key, BoostedTrees]:
+    """Fit each summarised group of cells in a task of its own. Classes follow the summary's order."""
+
+    def fit_group(group: pd.DataFrame) -> pd.DataFrame:
+        key = tuple(None if pd.isna(value) else int(value) for value in group[list(by)].iloc[0])
+        if key not in summaries:
+            return pd.DataFrame()
+        counts = group.pivot_table(
+            "weight", list(summaries[key].predictors), "cluster", aggfunc="sum", fill_value=0
+        )[list(summaries[key].clusters)]
+        trees = boost(counts.index.to_frame().to_numpy(float), counts.to_numpy(float).T, settings)
+        return group[list(by)].head(1).assign(trees=[pack_arrays(vars(trees))])
+
+    if not summaries:
+        return {}
+    schema = ", ".join([*(f"{name} int" for name in by), "trees binary"])
+    # Adaptive execution would merge such small groups into one task.
+    fitted = cells.repartition(2 * len(summaries), *by).groupBy(*by).applyInPandas(fit_group, schema)
+    return {tuple(key): BoostedTrees(**unpack_arrays(trees)) for *key, trees in fitted.collect()}

@@ -1,0 +1,106 @@
+"""Parquet tables that grow by deliveries, each applied wholly and at most once.
+
+A delivery is written to a folder `version=<n>` of its own. It counts only once an empty marker file
+names it, so a writer that stops midway leaves the table as it was. There is one writer at a time.
+"""
+
+from collections.abc import Sequence
+from urllib.parse import quote
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from dissensus.operators.joins import narrow_to
+from dissensus.operators.ranking import top_per_group
+from dissensus.session import small_frame
+from dissensus.sources import filesystem
+
+
+class AppendTable:
+    """A table to which every delivery adds rows."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        self.spark = spark
+        self.path = path
+        self.schema = schema
+
+    def _markers(self) -> list[str]:
+        return filesystem.list_names(self.spark, f"{self.path}/_applied")
+
+    @property
+    def version(self) -> int:
+        """The number of deliveries applied."""
+        return len(self._markers())
+
+    def has(self, delivery: str) -> bool:
+        """Whether the delivery of this name has been applied."""
+        return any(marker.partition("-")[2] == quote(delivery, safe="") for marker in self._markers())
+
+    def _folder(self, version: int) -> str:
+        return f"{self.path}/version={version}"
+
+    def _versions(self, first: int, last: int) -> DataFrame:
+        schema = StructType(list(self.schema)).add("version", "integer")
+        if last < first:
+            return small_frame(self.spark, [], schema)
+        folders = [self._folder(version) for version in range(first, last + 1)]
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+
+    def _content(self, rows: DataFrame, version: int) -> DataFrame:
+        return rows
+
+    def apply(self, delivery: str, rows: DataFrame) -> bool:
+        """Store a delivery's rows, unless it has been applied before. Tell whether it was new."""
+        if self.has(delivery):
+            return False
+        version = self.version + 1
+        content = self._content(rows.select(*self.schema.names), version)
+        content.write.mode("overwrite").parquet(self._folder(version))
+        marker = f"{self.path}/_applied/{version:09d}-{quote(delivery, safe='')}"
+        filesystem.write_bytes(self.spark, marker, b"")
+        return True
+
+    def read(self) -> DataFrame:
+        """The table as of the last applied delivery."""
+        return self._versions(1, self.version).drop("version")
+
+
+class UpsertTable(AppendTable):
+    """A table with one row per key, in which a delivery's rows replace those of the same keys.
+
+    Most versions hold only the changed rows. Every `full_every`-th holds the whole table, so a
+    reader never merges more versions than that.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], full_every: int = 16
+    ):
+        super().__init__(spark, path, schema)
+        self.key = key
+        self.full_every = full_every
+
+    def _last_full(self, version: int) -> int:
+        return max(version - (version - 1) % self.full_every, 1)
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return top_per_group(rows, self.key, [F.desc("version")], 1, rank="_age").select(*self.schema.names)
+
+    def _content(self, rows: DataFrame, version: int) -> DataFrame:
+        if version == 1 or self._last_full(version) < version:
+            return rows
+        earlier = self._versions(self._last_full(version - 1), version - 1)
+        return self._latest(earlier.unionByName(rows.withColumn("version", F.lit(version))))
+
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows; given a table of key columns, only those that match it."""
+        last = self.version
+        first = self._last_full(last)
+        rows = self._versions(first, last)
+        if keys is not None and last:
+            rows = narrow_to(rows, keys).join(keys, keys.columns, "left_semi")
+        return self._latest(rows) if first < last else rows.select(*self.schema.names)
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that new readers no longer open, for a retention policy to clear."""
+        return [self._folder(version) for version in range(1, self._last_full(self.version))]
