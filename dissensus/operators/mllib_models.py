@@ -94,7 +94,6 @@ def fit_logistic_regression(cells: DataFrame, training: CellSummary) -> LinearMo
         **_COLUMNS,
     )
     model = estimator.fit(_training_table(cells, F.expr(_affine(axes, np.zeros(width))), training))
-    print("ITER", model.summary.totalIterations, end=" ")
     return LinearModel(model.coefficientMatrix.toArray() @ axes, model.interceptVector.toArray())
 
 

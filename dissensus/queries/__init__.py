@@ -4,3 +4,32 @@ Each takes a session and a folder of input tables, and returns a DataFrame. One
 them in a fresh folder under `spark.checkpoint.dir`. Beside each module, `<module>_sql` states the same
 results in plain DuckDB SQL, and the tests compare the two.
 """
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+TOPICS = (
+    "profile",
+    "comments",
+    "communities",
+    "clustering",
+    "clusters",
+    "training",
+    "evaluation",
+    "exchange",
+    "streams",
+)
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of the topic modules, by name."""
+    modules = [importlib.import_module(f"{__name__}.{topic}") for topic in TOPICS]
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }

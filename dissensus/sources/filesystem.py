@@ -32,6 +32,11 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def has_data(spark: SparkSession, path: str) -> bool:
+    """Whether a path holds anything but markers and hidden files."""
+    return any(name[0] not in "._" for name in list_names(spark, path))
+
+
 def fingerprint(spark: SparkSession, path: str) -> dict:
     """What changes when files are added to a file or folder, or it is written anew."""
     system, location = _resolve(spark, path)

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dissensus.operators.ranking import SLICE, number_slices, slice_offsets
+from dissensus.session import small_frame
+from dissensus.sources import filesystem
 
 COMMUNITY_PREFIX = "r/"
 
@@ -20,6 +22,8 @@ def write_member_lists(members: DataFrame, path: str) -> None:
 
 def read_member_lists(spark: SparkSession, path: str) -> DataFrame:
     """Read each line with its `position` in its file, from 1. Long files are read in blocks."""
+    if not filesystem.has_data(spark, path):
+        return small_frame(spark, [], "k int, cluster int, position bigint, line string")
     lines = spark.read.schema("line string, k int, cluster int").text(path).select(
         *_LIST,
         "line",

@@ -17,7 +17,7 @@ def write_metric_documents(metrics: DataFrame, path: str) -> None:
 
 def read_metric_documents(spark: SparkSession, path: str) -> DataFrame:
     """Read the documents back as rows. A missing or broken document gives none."""
-    if filesystem.exists(spark, path):
+    if filesystem.has_data(spark, path):
         documents = spark.read.schema(_DOCUMENTS).text(path, wholetext=True)
     else:
         documents = small_frame(spark, [], _DOCUMENTS)

@@ -27,8 +27,7 @@ def stream_table(
     spark: SparkSession, path: str, declared: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
     """Stream the Parquet files at a path. A folder may still be empty when the stream starts."""
-    has_files = any(name[0] not in "._" for name in filesystem.list_names(spark, path))
-    schema = _checked_schema(spark, path, declared) if has_files else declared
+    schema = _checked_schema(spark, path, declared) if filesystem.has_data(spark, path) else declared
     reader = spark.readStream.schema(schema).option("maxFileAge", _ANY_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
