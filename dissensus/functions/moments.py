@@ -7,17 +7,21 @@ aggregates add up in fixed point. They take SQL expressions, such as column name
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
-FIXED_POINT = DecimalType(38, 22)
+_COARSE, _FINE = f"{2**20}D", f"{2**34}D"
 
 
 def _total(term: str) -> str:
-    return f"DOUBLE(sum(CAST({term} AS {FIXED_POINT.simpleString()})))"
+    """Sum a coarse and a fine part of each term as whole numbers, which doubles add exactly.
+
+    This is far cheaper than decimals. Totals beyond 2^33 are still right, though no longer exact.
+    """
+    coarse = f"rint({term} * {_COARSE})"
+    fine = f"rint(({term} * {_COARSE} - {coarse}) * {_FINE})"
+    return f"((sum({coarse}) + sum({fine}) / {_FINE}) / {_COARSE})"
 
 
 def stable_sum(value: str) -> Column:
-    """The sum of values whose total stays below 10^16."""
     return F.expr(_total(value))
 
 

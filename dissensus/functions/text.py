@@ -3,14 +3,17 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The Unicode White_Space characters, and the information separators U+001C to U+001F.
-WHITE_SPACE = r"\x09-\x0d\x1c-\x20\x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
+# A word is a run without Unicode White_Space and without the separators U+001C to U+001F.
+WORD = r"(?U)[^\s\x1c-\x1f]+"
 SNIPPET_LENGTH = 80
 
+_PRINTABLE_ASCII = r"\A[ -~]*\z"
+
 
 def word_count(text: Column) -> Column:
-    """The number of runs of characters that are not white space."""
-    return F.regexp_count(text, F.lit(f"[^{WHITE_SPACE}]+"))
+    """The number of words. Where only plain spaces can part them, splitting is the faster way."""
+    by_splitting = F.size(F.array_remove(F.split(text, " "), ""))
+    return F.when(text.rlike(_PRINTABLE_ASCII), by_splitting).otherwise(F.regexp_count(text, F.lit(WORD)))
 
 
 def snippet(text: Column, length: int = SNIPPET_LENGTH) -> Column:

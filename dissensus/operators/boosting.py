@@ -48,14 +48,15 @@ class BoostedTrees:
             for _ in range(inner_nodes.bit_length()):
                 node = 2 * node + 1 + (distinct[rows, _at(columns, node)] > _at(thresholds, node))
             margins += _at(leaves, node - inner_nodes)
-        return _softmax(margins).T[back]
+        return softmax(margins).T[back]
 
 
 def _at(per_node: np.ndarray, node: np.ndarray) -> np.ndarray:
     return np.take_along_axis(per_node, node, axis=1)
 
 
-def _softmax(margins: np.ndarray) -> np.ndarray:
+def softmax(margins: np.ndarray) -> np.ndarray:
+    """Turn margins, with a row per class, into probabilities."""
     odds = np.exp(margins - margins.max(axis=0))
     return odds / odds.sum(axis=0)
 
@@ -79,7 +80,7 @@ def boost(inputs: np.ndarray, counts: np.ndarray, settings: BoostingSettings) ->
     margins = np.tile(prior[:, None], len(inputs))
     trees = []
     for _ in range(settings.iterations):
-        expected = _softmax(margins)
+        expected = softmax(margins)
         # Per class and cell: the residual, the curvature and the number of examples.
         terms = np.stack([counts - expected * weights, 2 * expected * (1 - expected) * weights, weights])
         node, chosen, gained = np.zeros(counts.shape, dtype=int), [], []

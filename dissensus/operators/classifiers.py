@@ -3,17 +3,19 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from dissensus.defaults import MODELS, PREDICTORS, SEED
 from dissensus.operators.boosting import BoostedTrees, BoostingSettings, fit_boosted_trees
-from dissensus.operators.cells import CellSummary, Key, has_key, summarize_cells
+from dissensus.operators.cells import MAX_CELLS, CellSummary, Key, has_key, summarize_cells
 from dissensus.operators.mllib_models import (
     INPUTS,
     PROBABILITIES,
@@ -23,6 +25,7 @@ from dissensus.operators.mllib_models import (
 )
 from dissensus.operators.scaling import Scaling, standardize_per_k
 from dissensus.session import collect_summary, run_together, small_frame
+from dissensus.sources.schemas import DOUBLE, INT, STRING, schema_of
 
 BOOSTING = {
     "boosted_trees_deep": BoostingSettings(depth=6, learning_rate=0.3),
@@ -142,16 +145,23 @@ def decision_table(
 ) -> DataFrame:
     """What each classifier says to each combination of predictors in its group of cells.
 
-    Joining comments to this table scores them without walking any tree again. Its size is checked,
-    so it is marked for broadcast.
+    This is the models in tabulated form: joining comments to it scores them without walking a tree
+    per comment. Its size is checked, so it is marked for broadcast.
     """
-
-    def decide(key: Key, classifier: Classifier) -> list:
-        inputs = cells.where(has_key(by, key)).select(*by, F.lit(classifier.name).alias("model"), *PREDICTORS)
-        return collect_summary(classifier.predict(inputs.coalesce(1).distinct()), "combinations of predictors")
-
     spark = cells.sparkSession
-    decided = run_together(spark, [partial(decide, key, found) for (key, _), found in classifiers.items()])
-    schema = cells.select(*by, F.lit("").alias("model"), *PREDICTORS).schema
-    schema = schema.add("predicted", "integer").add("probability", "double")
-    return F.broadcast(small_frame(spark, (row for rows in decided for row in rows), schema))
+    combinations = cells.select(*by, *PREDICTORS).distinct()
+    groups: dict[Key, list[Row]] = {}
+    for row in collect_summary(combinations, "combinations of predictors", MAX_CELLS):
+        groups.setdefault(row[: len(by)], []).append(row)
+
+    def decide(rows: list[Row], classifier: Classifier) -> list[tuple]:
+        if not isinstance(classifier.model, LinearModel | BoostedTrees):
+            decided = classifier.predict(small_frame(spark, rows, combinations.schema)).collect()
+            return [(*row, classifier.name) for row in decided]
+        chances = classifier.model.probabilities(classifier.scaling.of_rows(rows, classifier.training.predictors))
+        predicted = np.take(classifier.training.clusters, chances.argmax(axis=1))
+        return [(*row, *verdict, classifier.name) for row, *verdict in zip(rows, predicted, chances.max(axis=1))]
+
+    jobs = [partial(decide, groups[key], classifier) for (key, _), classifier in classifiers.items() if key in groups]
+    schema = StructType([*combinations.schema, *schema_of(predicted=INT, probability=DOUBLE, model=STRING)])
+    return F.broadcast(small_frame(spark, chain.from_iterable(run_together(spark, jobs)), schema))

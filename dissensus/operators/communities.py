@@ -1,10 +1,10 @@
 """Comment features and votes rolled up to communities."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from dissensus.defaults import FEATURES
+from dissensus.defaults import FEATURES, STATISTICS
 from dissensus.functions.entropy import shannon_entropy
 from dissensus.functions.labels import vote_counts
 from dissensus.functions.moments import stable_mean, stable_std
@@ -32,31 +32,45 @@ def flags_as_numbers(table: DataFrame) -> DataFrame:
     return table.withColumns({name: F.col(name).cast("int") for name in flags})
 
 
-def _statistics(feature: str, weight: str) -> list[Column]:
-    return [
-        stable_mean(feature, weight).alias(f"{feature}_mean"),
-        stable_std(feature, weight, sample=True).alias(f"{feature}_std"),
-        F.percentile(feature, 0.5, F.col(weight)).alias(f"{feature}_median"),
-        F.min(feature).cast("double").alias(f"{feature}_min"),
-        F.max(feature).cast("double").alias(f"{feature}_max"),
-    ]
+def _feature_statistics(combinations: DataFrame) -> DataFrame:
+    """Per community and feature number, the statistics of values that come with a count."""
+    by = ["subreddit", "feature"]
+    values = combinations.select("subreddit", "count", F.posexplode(F.array(*FEATURES)).alias("feature", "value"))
+    counted = values.groupBy(*by, "value").agg(F.sum("count").alias("count"))
+
+    everything = Window.partitionBy(*by).orderBy("value")
+    ranked = counted.withColumns(
+        {
+            "reached": F.sum("count").over(everything.rowsBetween(Window.unboundedPreceding, 0)),
+            "total": F.sum("count").over(everything.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+        }
+    )
+    median = "(min(IF(2 * reached >= total, value, NULL)) + min(IF(2 * reached > total, value, NULL))) / 2"
+    return ranked.groupBy(*by).agg(
+        F.sum("count").alias("comments"),
+        stable_mean("value", "count").alias("mean"),
+        stable_std("value", "count", sample=True).alias("std"),
+        F.expr(median).alias("median"),
+        F.min("value").alias("min"),
+        F.max("value").alias("max"),
+    )
 
 
 def community_vectors(features: DataFrame) -> DataFrame:
     """Per community, the mean, sample deviation, exact median and extremes of each feature.
 
     Features take few distinct values, so comments are first counted per combination of values.
-    That spreads a large community over many tasks and leaves a short list for the exact median.
+    That spreads a large community over many tasks. Its short list of counts is then shuffled once,
+    and the median is read off their running total without holding anything in memory.
     """
-    combinations = (
-        flags_as_numbers(_in_a_community(features))
-        .groupBy("subreddit", *FEATURES)
-        .agg(F.count("*").alias("comments"))
+    combinations = flags_as_numbers(_in_a_community(features)).groupBy("subreddit", *FEATURES).count()
+    columns = (
+        F.expr(f"max(IF(feature = {number}, {statistic}, NULL)) AS {feature}_{statistic}")
+        for number, feature in enumerate(FEATURES)
+        for statistic in STATISTICS
     )
-    statistics = [column for feature in FEATURES for column in _statistics(feature, "comments")]
-    # The combinations are much narrower than partial medians, so they are what is shuffled.
-    grouped = combinations.repartition("subreddit").groupBy("subreddit")
-    return grouped.agg(*statistics, F.sum("comments").alias("comment_count"))
+    statistics = _feature_statistics(combinations.repartition("subreddit"))
+    return statistics.groupBy("subreddit").agg(*columns, F.max("comments").alias("comment_count"))
 
 
 def approximate_medians(features: DataFrame, rank_error: float = 0.001) -> DataFrame:
@@ -72,19 +86,17 @@ def approximate_medians(features: DataFrame, rank_error: float = 0.001) -> DataF
 
 def approximate_counts(annotations: DataFrame, precision_bits: int = 13) -> DataFrame:
     """Per community, its rows and HyperLogLog estimates of its comments, raters and texts."""
+    sources = {"comments": "id", "raters": "rater_id", "texts": "text"}
+    # Hashes are narrower to sort than texts, and a sketch would skip an empty string but not its hash.
+    hashes = (F.when(F.col(source).isNotNull(), F.xxhash64(source)).alias(name) for name, source in sources.items())
 
     def estimate(name: str) -> Column:
-        # The sketch would skip an empty string, but not its hash.
-        sketch = F.hll_sketch_agg(F.when(F.col(name).isNotNull(), F.xxhash64(name)), precision_bits)
+        sketch = F.hll_sketch_agg(name, precision_bits)
         # A union forgets the order of arrival, which would otherwise sway the estimate.
-        return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+        return F.hll_sketch_estimate(F.hll_union(sketch, sketch)).alias(name)
 
-    return _in_a_community(annotations).groupBy("subreddit").agg(
-        F.count("*").alias("row_count"),
-        estimate("id").alias("comments"),
-        estimate("rater_id").alias("raters"),
-        estimate("text").alias("texts"),
-    )
+    hashed = _in_a_community(annotations).select("subreddit", *hashes)
+    return hashed.groupBy("subreddit").agg(F.count("*").alias("row_count"), *map(estimate, sources))
 
 
 def vote_entropy(annotations: DataFrame, taxonomy: Taxonomy = DEFAULT_TAXONOMY) -> DataFrame:

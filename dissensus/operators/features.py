@@ -44,11 +44,9 @@ def verdicts(annotations: DataFrame, taxonomy: Taxonomy = DEFAULT_TAXONOMY) -> D
     )
 
 
-def tally(
-    annotations: DataFrame, by: Sequence[str] = BY_COMMENT, taxonomy: Taxonomy = DEFAULT_TAXONOMY
-) -> DataFrame:
-    """Reduce a batch or a stream of verdicts to one tally per group. Repeated rows count."""
-    return verdicts(annotations, taxonomy).groupBy(*by).agg(
+def tally_verdicts(packed: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Reduce a batch or a stream of packed verdicts to one tally per group. Repeated rows count."""
+    return packed.groupBy(*by).agg(
         F.bit_or("chosen").alias("any_mask"),
         F.bit_and("chosen").alias("all_mask"),
         F.count("*").alias("row_count"),
@@ -56,6 +54,11 @@ def tally(
     )
 
 
+def tally(annotations: DataFrame, by: Sequence[str] = BY_COMMENT, taxonomy: Taxonomy = DEFAULT_TAXONOMY) -> DataFrame:
+    """Tally raw annotations."""
+    return tally_verdicts(verdicts(annotations, taxonomy), by)
+
+
 def merged_tally() -> list[Column]:
     """Aggregates that merge the tallies of a group."""
     return [merge(name).alias(name) for name, merge in TALLY.items()]

@@ -121,22 +121,27 @@ def _candidate_pool(points: DataFrame, size: int, seed: int) -> tuple[np.ndarray
     return np.array([row.scaled for row in pool]), copies
 
 
-def _spread_out(pool: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """Greedy k-means++: each centre is the best of a few points drawn by squared distance."""
+def _spread_out(costs: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> list[int]:
+    """Choose k of the pool's points, given the cost of serving each point from each other one.
 
-    def squared_distances(index: int) -> np.ndarray:
-        gaps = pool - pool[index]
-        return np.einsum("ij,ij->i", gaps, gaps)
+    Greedy k-means++ takes the best of a few points drawn by cost. It can overlook a small, remote
+    group, so further draws may each replace a centre (Lattanzi and Sohler 2019).
+    """
+
+    def draw(odds: np.ndarray, count: int) -> np.ndarray:
+        return random.choice(len(odds), size=count, p=odds / odds.sum())
 
-    chosen = [random.choice(len(pool), p=weights / weights.sum())]
-    costs = weights * squared_distances(chosen[0])
+    chosen = list(draw(weights, 1))
     while len(chosen) < k:
-        trials = random.choice(len(pool), size=2 + int(np.log(k)), p=costs / costs.sum())
-        outcomes = [np.minimum(costs, weights * squared_distances(trial)) for trial in trials]
-        best = int(np.argmin([outcome.sum() for outcome in outcomes]))
-        chosen.append(trials[best])
-        costs = outcomes[best]
-    return pool[chosen]
+        paid = costs[chosen].min(axis=0)
+        trials = draw(paid, 2 + int(np.log(k)))
+        chosen.append(trials[np.minimum(paid, costs[trials]).sum(axis=1).argmin()])
+    for _ in range(2 * k if k < len(costs) else 0):
+        chosen += list(draw(costs[chosen].min(axis=0), 1))
+        nearest, next_nearest = np.partition(costs[chosen], 1, axis=0)[:2]
+        missed_by = np.bincount(costs[chosen].argmin(axis=0), next_nearest - nearest, minlength=k + 1)
+        del chosen[missed_by.argmin()]
+    return chosen
 
 
 def fit_kmeans(
@@ -148,7 +153,8 @@ def fit_kmeans(
     """
     pool, weights = _candidate_pool(points, max(settings.pool_size, max(ks) + surplus), settings.seed)
     runs = [(k, restart) for k in ks if k + surplus <= len(pool) for restart in range(settings.restarts)]
-    seeds = [_spread_out(pool, weights, k, np.random.default_rng([settings.seed, k, n])) for k, n in runs]
+    costs = np.array([weights * ((pool - point) ** 2).sum(axis=1) for point in pool])
+    seeds = [pool[_spread_out(costs, weights, k, np.random.default_rng([settings.seed, k, n]))] for k, n in runs]
     iterate = partial(_lloyd, max_iterations=settings.max_iterations, tolerance=settings.tolerance, spare_points=pool)
     starts = [fit.centres for fit in iterate(seeds, partial(_cluster_totals, pool, weights))]
     fits = iterate(starts, partial(_totals_on_spark, points))

@@ -45,24 +45,25 @@ def _by_name(left: Column, right: Column) -> Column:
 
 def comparison(metrics: DataFrame, by: Sequence[str] = BY_RUN, models: Sequence[str] = MODELS) -> DataFrame:
     """A row per headline metric; per model, its folds' 'mean ± std' beside its test score."""
-
-    def name(model: str | Column, split: str | Column, metric: Column) -> Column:
-        return F.array(F.lit(model), F.lit(split), metric)
-
-    def number(model: str, split: str, suffix: str = "") -> Column:
-        wanted = name(model, split, F.concat("metric", F.lit(suffix)))
-        return fixed_point(F.try_element_at("numbers", wanted), 3)
-
-    entry = F.struct(name(F.col("model"), F.col("split"), F.col("metric")), "value")
-    shown = [metric + suffix for metric in HEADLINE_METRICS for suffix in ("", "_mean", "_std")]
-    needed = F.col("model").isin(*models) & F.col("split").isin("cv", "test") & F.col("metric").isin(shown)
-    documents = metrics.groupBy(*by).agg(F.map_from_entries(F.collect_list(F.when(needed, entry))).alias("numbers"))
+    parts = {"mean": "cv/{}_mean", "std": "cv/{}_std", "test": "test/{}"}
+    fields = {f"{model}_{part}": f"{model}/{path}" for model in models for part, path in parts.items()}
+    paths = [path.format(metric) for metric in HEADLINE_METRICS for path in fields.values()]
+    slot = F.array_position(F.lit(paths), F.concat_ws("/", *LEVELS))
+
+    def line(metric: str) -> str:
+        numbers = (
+            f"max(IF(slot = {paths.index(path.format(metric)) + 1}, value, NULL)) AS {field}"
+            for field, path in fields.items()
+        )
+        return f"struct('{metric}' AS metric, {', '.join(numbers)})"
+
+    table = F.expr(f"array({', '.join(map(line, HEADLINE_METRICS))})")
+    documents = metrics.withColumn("slot", slot).groupBy(*by).agg(table.alias("lines"))
     cells = []
     for model in models:
-        spread = F.concat(number(model, "cv", "_mean"), F.lit(" ± "), number(model, "cv", "_std"))
-        cells += [spread.alias(f"{model}_cv"), number(model, "test").alias(f"{model}_test")]
-    lines = documents.withColumn("metric", F.explode(F.lit(list(HEADLINE_METRICS))))
-    return lines.select(*by, title(F.col("metric")).alias("metric"), *cells)
+        mean, std, test = (fixed_point(F.col(f"{model}_{part}"), 3) for part in parts)
+        cells += [F.concat(mean, F.lit(" ± "), std).alias(f"{model}_cv"), test.alias(f"{model}_test")]
+    return documents.select(*by, F.inline("lines")).select(*by, title(F.col("metric")).alias("metric"), *cells)
 
 
 def scorecard(metrics: DataFrame, by: Sequence[str] = BY_RUN) -> DataFrame:

@@ -8,14 +8,14 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dissensus.operators.boosting import softmax
 from dissensus.operators.cells import CellSummary
 
 INPUTS = "_inputs"
 PROBABILITIES = "_probabilities"
 # The forest's bootstrap draws the examples of a cell in at most this many equal bundles.
-BOOTSTRAP_BUNDLES = 64
+BOOTSTRAP_BUNDLES = 20
 
-_FOREST_PARTITIONS = 4
 _COLUMNS = {
     "featuresCol": INPUTS,
     "labelCol": "label",
@@ -42,8 +42,12 @@ class LinearModel:
     weights: np.ndarray
     intercepts: np.ndarray
 
+    def probabilities(self, inputs: np.ndarray) -> np.ndarray:
+        """A row of class probabilities for each row of predictors."""
+        return softmax(self.weights @ inputs.T + self.intercepts[:, None]).T
+
     def with_probabilities(self, rows: DataFrame) -> DataFrame:
-        """Add the softmax of the margins, as an expression that stays in generated code."""
+        """The same for a table, as an expression that stays in generated code."""
         classes = range(len(self.intercepts))
         odds = ", ".join(f"exp(_margins[{index}] - array_max(_margins))" for index in classes)
         total = " + ".join(f"_odds[{index}]" for index in classes)
@@ -55,10 +59,13 @@ class LinearModel:
         )
 
 
-def _laid_out(cells: DataFrame, partitions: int) -> DataFrame:
-    """Fix where each cell lies, since MLlib's sums and random draws depend on it."""
-    spread = cells.coalesce(1) if partitions == 1 else cells.repartition(partitions, *cells.columns)
-    return spread.sortWithinPartitions(*cells.columns)
+def _laid_out(cells: DataFrame) -> DataFrame:
+    """Fix the order of the cells, since MLlib's sums and random draws depend on it.
+
+    One fit's cells are few, by a checked bound. Splitting them up would only multiply the tasks of
+    each of MLlib's many jobs; the parallelism comes from running the fits side by side.
+    """
+    return cells.coalesce(1).sortWithinPartitions(*cells.columns)
 
 
 def _training_table(cells: DataFrame, inputs: Column, training: CellSummary) -> DataFrame:
@@ -83,7 +90,7 @@ def fit_logistic_regression(cells: DataFrame, training: CellSummary) -> LinearMo
     The predictors are strongly correlated, and each step of the optimiser is a Spark job. Turning
     them to their principal axes changes neither loss nor penalty, but takes a third of the steps.
     """
-    cells, width = _laid_out(cells, partitions=1), len(training.predictors)
+    cells, width = _laid_out(cells), len(training.predictors)
     axes = _principal_axes(cells, width)
     estimator = LogisticRegression(
         family="multinomial",
@@ -105,7 +112,7 @@ def fit_random_forest(cells: DataFrame, training: CellSummary, seed: int) -> Ran
     """
     bundles = F.least("weight", F.lit(BOOTSTRAP_BUNDLES))
     drawable = cells.withColumn("bundle", F.explode(F.sequence(F.lit(1), bundles)))
-    weighted = _laid_out(drawable.withColumn("weight", F.col("weight") / bundles), _FOREST_PARTITIONS)
+    weighted = _laid_out(drawable.withColumn("weight", F.col("weight") / bundles))
     estimator = RandomForestClassifier(
         numTrees=100,
         maxDepth=30,

@@ -6,7 +6,8 @@ MLlib's StandardScaler divides by the sample deviation, which would shrink every
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from dissensus.functions.moments import stable_mean, stable_std
@@ -74,6 +75,13 @@ class Scaling:
         }
         return F.expr(f"array({', '.join(scaled[name] for name in names)})")
 
+    def of_rows(self, rows: Sequence[Row], names: Sequence[str]) -> np.ndarray:
+        """The same for the rows of a collected summary."""
+        axes = [self.columns.index(name) for name in names]
+        centred = np.array([[row[name] for name in names] for row in rows], dtype=float) - np.take(self.means, axes)
+        stds = np.take(self.stds, axes)
+        return np.divide(centred, stds, out=np.zeros_like(centred), where=stds > 0)
+
     def of_vector(self, vector: str) -> Column:
         """The scaled entries of an array column."""
         means, stds = (", ".join(f"{number!r}D" for number in numbers) for numbers in (self.means, self.stds))

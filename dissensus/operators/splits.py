@@ -109,6 +109,7 @@ def constant_columns(examples: DataFrame) -> DataFrame:
 
 def scaled_inputs(examples: DataFrame) -> DataFrame:
     """Standardise the predictors of split examples by each k's training part alone."""
-    moments = column_moments(examples.where(F.col("split") == "train"), PREDICTORS, by=["k"])
+    combinations = examples.where(F.col("split") == "train").groupBy("k", *PREDICTORS).count()
+    moments = column_moments(combinations, PREDICTORS, by=["k"], weight="count")
     inputs = examples.select("k", *EXAMPLE_KEY, "split", "cluster", *PREDICTORS)
     return standardize_per_k(inputs, moments, PREDICTORS)

@@ -39,7 +39,8 @@ def decode(lists: DataFrame, members: DataFrame) -> DataFrame:
         "labels",
     ).select("run_id", "k", "group_size", F.posexplode("labels").alias("position", "cluster"))
     placed = number_rows(members, ["run_id"], ["subreddit"])
-    matched = entries.join(placed, ["run_id", "group_size", "position"])
+    # Spark would judge the unpacked entries by the size of the packed lists, and broadcast them.
+    matched = entries.join(placed.hint("shuffle_hash"), ["run_id", "group_size", "position"])
     return matched.select("run_id", "k", "subreddit", "cluster")
 
 

@@ -7,8 +7,8 @@ their new ones. The totals are in fixed point, so that taking back leaves no res
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
-from dissensus.functions.moments import FIXED_POINT
 from dissensus.operators import features
 from dissensus.operators.communities import DISPUTE_MEANS
 from dissensus.sources.growing import UpsertTable
@@ -17,17 +17,18 @@ from dissensus.sources.schemas import BIGINT, DOUBLE, STRING, TALLY_TYPES, schem
 from dissensus.sources.scratch import materialize
 from dissensus.streaming.runner import follow
 
+_FIXED_POINT = DecimalType(38, 18)
 _TOTALS = {f"total_{feature}": feature for feature in DISPUTE_MEANS.values()}
 _SIGHTINGS = schema_of(comment_id=STRING, subreddit=STRING, **TALLY_TYPES)
 _COMMUNITIES = schema_of(
-    subreddit=STRING, comments=BIGINT, **dict.fromkeys(DISPUTE_MEANS, DOUBLE), **dict.fromkeys(_TOTALS, FIXED_POINT)
+    subreddit=STRING, comments=BIGINT, **dict.fromkeys(DISPUTE_MEANS, DOUBLE), **dict.fromkeys(_TOTALS, _FIXED_POINT)
 )
 
 
 def _contributions(sightings: DataFrame, sign: int) -> DataFrame:
     """What the comments add to, or take from, each community they were seen in."""
     scored = features.with_features(features.whole_comment_tallies(sightings))
-    totals = ((sign * F.col(feature)).cast(FIXED_POINT).alias(name) for name, feature in _TOTALS.items())
+    totals = ((sign * F.col(feature)).cast(_FIXED_POINT).alias(name) for name, feature in _TOTALS.items())
     return scored.where(F.col("subreddit").isNotNull()).select("subreddit", F.lit(sign).alias("comments"), *totals)
 
 
@@ -46,7 +47,7 @@ def community_disagreement(annotations: DataFrame, output: Output, every: str |
     def take_batch(batch: DataFrame, delivery: str) -> None:
         if sightings.has(delivery):
             return
-        after = materialize(features.tally(batch, features.BY_SIGHTING))
+        after = materialize(features.tally_verdicts(batch, features.BY_SIGHTING))
         parts = _contributions(after, +1)
         if sightings.version:
             before = materialize(sightings.read(after.select("comment_id")))
@@ -57,4 +58,6 @@ def community_disagreement(annotations: DataFrame, output: Output, every: str |
         communities.apply(delivery, _added_up(parts))
         sightings.apply(delivery, after)
 
-    return follow(annotations, communities, take_batch, every).drop(*_TOTALS)
+    # Spark can't prune columns from within a batch, so the stream is narrowed beforehand.
+    packed = features.verdicts(annotations).select(*features.BY_SIGHTING, "chosen", "example_very_unclear")
+    return follow(packed, communities, take_batch, every).drop(*_TOTALS)

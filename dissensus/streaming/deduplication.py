@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from dissensus.operators.evaluation import BY_MODEL, with_truth
 from dissensus.operators.joins import narrow_to
+from dissensus.operators.ranking import top_per_group
 from dissensus.sources.growing import AppendTable, UpsertTable
 from dissensus.sources.output import Output
 from dissensus.sources.schemas import BIGINT, DOUBLE, INT, PREDICTIONS, STRING, schema_of
@@ -31,7 +32,7 @@ def ingest(annotations: DataFrame, output: Output, every: str | None = None) ->
     table = AppendTable(output.spark, output.path("verdicts"), dated.schema)
 
     def take_batch(batch: DataFrame, delivery: str) -> None:
-        fresh = batch.distinct()
+        fresh = top_per_group(batch, ["seq"], ["seq"], 1, rank="_copy")
         if table.version:
             # Numbers rise over time, so this range lets Parquet skip most of what is stored.
             low, high = batch.agg(F.min("seq"), F.max("seq")).first()

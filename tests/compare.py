@@ -5,11 +5,12 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from dissensus.sources.schemas import INPUTS
 
-_SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
+_SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
@@ -22,8 +23,17 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
     return database
 
 
+def sql_frame(sql: str, folder: str) -> pd.DataFrame:
+    with connect(folder) as database:
+        return database.sql(sql).df()
+
+
+def physical_plan(table: DataFrame) -> str:
+    return table._jdf.queryExecution().executedPlan().toString()
+
+
 def _order(row: Sequence) -> tuple:
-    exact = [(value is None, value) for value in row if not isinstance(value, float) and value is not None]
+    exact = [float if isinstance(value, float) else value for value in row]
     return repr(exact), [round(value, 6) for value in row if isinstance(value, float)]
 
 

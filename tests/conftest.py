@@ -6,6 +6,12 @@ from dissensus.session import build_session
 from dissensus.sources.output import Output
 from tests import tables
 
+# These make small inputs take the paths of large ones: no broadcasts, several tasks after a shuffle.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -42,9 +48,8 @@ def settings(spark):
 
 @pytest.fixture
 def as_if_large(settings):
-    """Take the paths that large inputs take: no broadcasts, and several tasks after each shuffle."""
-    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
-    settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    for name, value in AS_IF_LARGE.items():
+        settings(name, value)
 
 
 @pytest.fixture

@@ -1,38 +1,44 @@
-"""Every query that SQL can state gives the same rows as that SQL."""
+"""Every query that SQL can state gives the same rows as that SQL, through a plan that scales."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from dissensus.queries import all_queries
-from tests.compare import assert_matches_sql
-
-
-def stated_queries():
-    for name, query in all_queries().items():
-        sql = getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper(), None)
-        if sql:
-            yield pytest.param(query, sql, id=name)
-
-
-each_query = pytest.mark.parametrize(("query", "sql"), list(stated_queries()))
-
-
-@each_query
-def test_on_sample_tables(spark, medium_data, query, sql):
-    assert_matches_sql(query(spark, medium_data), sql, medium_data)
-
-
-@each_query
-def test_on_awkward_tables_without_broadcasts(spark, awkward_data, as_if_large, query, sql):
-    assert_matches_sql(query(spark, awkward_data), sql, awkward_data)
-
-
-@each_query
-def test_on_a_single_row(spark, single_row_data, query, sql):
-    assert_matches_sql(query(spark, single_row_data), sql, single_row_data)
-
-
-@each_query
-def test_on_empty_tables(spark, empty_data, query, sql):
-    assert_matches_sql(query(spark, empty_data), sql, empty_data)
+from tests.compare import assert_matches_sql, physical_plan
+from tests.conftest import AS_IF_LARGE
+
+QUERIES = all_queries()
+STATEMENTS = {
+    name: sql
+    for name, query in QUERIES.items()
+    if (sql := getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper(), None))
+}
+
+
+def check(session, name, folder):
+    result = QUERIES[name](session, folder)
+    plan = physical_plan(result)
+    assert not any(step in plan for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"))
+    assert_matches_sql(result, STATEMENTS[name], folder)
+
+
+@pytest.fixture(scope="module", params=["medium_data", "awkward_data", "single_row_data", "empty_data"])
+def checks(request, spark):
+    """The selected checks on one set of tables. They mostly wait for planning, so they run side by side."""
+    session = spark.newSession()
+    if request.param == "awkward_data":
+        for name, value in AS_IF_LARGE.items():
+            session.conf.set(name, value)
+    folder = request.getfixturevalue(request.param)
+    selected = [item.callspec.params for item in request.session.items if item.originalname == "test_matches_sql"]
+    names = [params["name"] for params in selected if params["checks"] == request.param]
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(check, session, name, folder) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_matches_sql(checks, name):
+    checks[name].result()
