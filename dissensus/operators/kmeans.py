@@ -122,25 +122,15 @@ def _candidate_pool(points: DataFrame, size: int, seed: int) -> tuple[np.ndarray
 
 
 def _spread_out(costs: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> list[int]:
-    """Choose k of the pool's points, given the cost of serving each point from each other one.
+    """Greedy k-means++ on the pool: each centre is the best of a few points drawn by their cost.
 
-    Greedy k-means++ takes the best of a few points drawn by cost. It can overlook a small, remote
-    group, so further draws may each replace a centre (Lattanzi and Sohler 2019).
+    `costs` has a row per possible centre, with every point's weighted squared distance to it.
     """
-
-    def draw(odds: np.ndarray, count: int) -> np.ndarray:
-        return random.choice(len(odds), size=count, p=odds / odds.sum())
-
-    chosen = list(draw(weights, 1))
+    chosen = [random.choice(len(costs), p=weights / weights.sum())]
     while len(chosen) < k:
         paid = costs[chosen].min(axis=0)
-        trials = draw(paid, 2 + int(np.log(k)))
+        trials = random.choice(len(costs), size=2 + int(np.log(k)), p=paid / paid.sum())
         chosen.append(trials[np.minimum(paid, costs[trials]).sum(axis=1).argmin()])
-    for _ in range(2 * k if k < len(costs) else 0):
-        chosen += list(draw(costs[chosen].min(axis=0), 1))
-        nearest, next_nearest = np.partition(costs[chosen], 1, axis=0)[:2]
-        missed_by = np.bincount(costs[chosen].argmin(axis=0), next_nearest - nearest, minlength=k + 1)
-        del chosen[missed_by.argmin()]
     return chosen
 
 

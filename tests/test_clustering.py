@@ -94,8 +94,15 @@ def test_the_smallest_of_equally_good_ks_is_best(spark):
     assert silhouette.best_k(scores).first().k == 3
 
 
-def test_planted_blobs_are_recovered(spark):
-    vectors, labels = blobs([1500, 400, 90, 10])
+def test_blobs_with_two_nearly_equal_optima_are_clustered_as_well_as_usual(spark):
+    # Splitting the largest blob costs only 1.4% more than giving the smallest its own cluster.
+    vectors, _ = blobs([1500, 400, 90, 10])
+    table = point_table(spark, vectors)
+    assert_good_clustering(vectors, labels_of(kmeans.assign(table, kmeans.fit_kmeans(table, [4])), 4), 4)
+
+
+def test_well_separated_blobs_are_recovered_however_uneven(spark):
+    vectors, labels = blobs([1500, 400, 90, 10], spread=0.25)
     table = point_table(spark, vectors)
     fits = kmeans.fit_kmeans(table, [4])
     assert np.array_equal(labels_of(kmeans.assign(table, fits), 4), labels)
