@@ -15,6 +15,7 @@ from dissensus.plans import classification, clustering, exchange, features, inta
 from dissensus.plans.study import STAGES, Study
 from dissensus.queries import all_queries
 from dissensus.session import build_session
+from dissensus.sources.exports import read_export
 from dissensus.sources.models import load_classifier
 from dissensus.sources.output import FORMATS, Output
 from dissensus.sources.schemas import COMMENT_FEATURES, INPUTS, SchemaError
@@ -24,6 +25,7 @@ from dissensus.streaming import aggregates, communities, deduplication
 log = logging.getLogger(__name__)
 
 OPTIONS = {
+    "export": {"required": True, "help": "Parquet file or folder of verdicts that have no seq column"},
     "annotations": {"required": True, "help": "Parquet file or folder with one row per verdict"},
     "clusters": {"required": True, "help": "Parquet table of subreddit, k and cluster"},
     "holdout": {"required": True, "help": "Parquet table of held-out comment_id, k and cluster"},
@@ -111,6 +113,12 @@ def command(name: str, *options: str, **defaults) -> Callable:
     return register
 
 
+@command("import", "export")
+def _import(job: Job) -> None:
+    """Number the verdicts of an export in file order, and store them as annotations.parquet."""
+    job.output.parquet.store("annotations.parquet", read_export(job.spark, job.options.export))
+
+
 @command("ingest", "annotations")
 def _ingest(job: Job) -> None:
     """Store the sound annotations and quarantine the others."""

@@ -1,6 +1,7 @@
 """Sets of emotions as bit masks, so that union and consensus are one aggregate each."""
 
 from collections.abc import Sequence
+from itertools import batched
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,6 +10,8 @@ from dissensus.taxonomy import Taxonomy
 
 NO_EMOTION = "(none)"
 
+_SPELLED_BITS = 6
+
 
 def chosen_mask(taxonomy: Taxonomy) -> Column:
     """The emotions that a verdict chooses. Only a flag equal to 1 chooses its emotion."""
@@ -17,14 +20,18 @@ def chosen_mask(taxonomy: Taxonomy) -> Column:
 
 
 def label_string(mask: str, taxonomy: Taxonomy) -> Column:
-    """Name the emotions in a mask column alphabetically, such as 'anger, joy'. Null stays null."""
-    names = ", ".join(
-        f"IF(({mask} & {taxonomy.mask(name)}L) != 0, '{name}', NULL)"
-        for name in sorted(taxonomy.emotions)
-    )
-    return F.expr(
-        f"CASE WHEN {mask} = 0 THEN '{NO_EMOTION}' WHEN {mask} > 0 THEN concat_ws(', ', {names}) END"
-    )
+    """Name the emotions in a mask column alphabetically, such as 'anger, joy'. Null stays null.
+
+    The mask is spelled a few bits at a time from short tables. Testing each bit would make the generated
+    code too long for the JVM to compile.
+    """
+    parts = []
+    for number, names in enumerate(batched(sorted(taxonomy.emotions), _SPELLED_BITS)):
+        subsets = range(1, 2 ** len(names))
+        table = "|".join(", ".join(name for bit, name in enumerate(names) if bits >> bit & 1) for bits in subsets)
+        parts.append(f"get(split('{table}', '[|]'), int(({mask} >> {number * _SPELLED_BITS}) & {subsets[-1]}) - 1)")
+    spelled = f"concat_ws(', ', {', '.join(parts)})"
+    return F.expr(f"CASE WHEN {mask} = 0 THEN '{NO_EMOTION}' WHEN {mask} > 0 THEN {spelled} END")
 
 
 def vote_counts(labels: Sequence[str]) -> list[Column]:

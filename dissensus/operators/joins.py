@@ -32,12 +32,14 @@ def fits_broadcast(table: DataFrame) -> bool:
     return table.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= limit
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str) -> DataFrame:
-    """Inner- or left-join a lookup that is too large to broadcast.
+def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str, *, spread_by: str, small: bool) -> DataFrame:
+    """Inner- or left-join a lookup. It is broadcast if it was measured to be `small`, and else salted.
 
-    The rows of each key are spread over several tasks by `spread_by`. Both sides are shuffled right
-    before the join, which also lets adaptive execution split any part that is still too large.
+    Salting spreads the rows of each key over several tasks by `spread_by`. Both sides are then shuffled
+    right before the join, which also lets adaptive execution split any part that is still too large.
     """
+    if small:
+        return rows.join(F.broadcast(lookup), key, how)
     spread = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return spread.join(copies.hint("merge"), [key, "_salt"], how).drop("_salt")

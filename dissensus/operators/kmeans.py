@@ -8,6 +8,7 @@ As in MLlib, starting centres are worked out from a small weighted pool of candi
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
@@ -60,7 +61,7 @@ def _cluster_totals(vectors: np.ndarray, weights: np.ndarray, fits: Sequence[np.
     return [np.eye(len(centres))[_nearest(vectors, centres)].T @ terms for centres in fits]
 
 
-def _totals_on_spark(points: DataFrame, fits: Sequence[np.ndarray]) -> list[np.ndarray]:
+def _totals_on_spark(vectors: DataFrame, fits: Sequence[np.ndarray]) -> list[np.ndarray]:
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = None
         for batch in batches:
@@ -69,12 +70,22 @@ def _totals_on_spark(points: DataFrame, fits: Sequence[np.ndarray]) -> list[np.n
         if totals is not None:
             yield pa.record_batch({"cell": np.arange(totals.size), "value": totals.ravel()})
 
-    summed = points.select("scaled").mapInArrow(add_up, "cell long, value double").groupBy("cell").sum("value")
+    summed = vectors.mapInArrow(add_up, "cell long, value double").groupBy("cell").sum("value")
     cells, values = (column.to_numpy() for column in summed.toArrow().columns)
     sizes = [len(centres) for centres in fits]
     return np.split(values[cells.argsort()].reshape(sum(sizes), -1), np.cumsum(sizes)[:-1])
 
 
+@contextmanager
+def _passes_over(points: DataFrame) -> Iterator[Totals]:
+    """Cache the vectors for as long as they are iterated over."""
+    vectors = points.select("scaled").persist()
+    try:
+        yield partial(_totals_on_spark, vectors)
+    finally:
+        vectors.unpersist()
+
+
 def _lloyd(
     starts: Sequence[np.ndarray],
     totals_of: Totals,
@@ -139,7 +150,7 @@ def fit_kmeans(
 ) -> dict[int, Fit]:
     """The restart with the lowest inertia for each k that has k + `surplus` distinct points.
 
-    The points are read once per iteration, so they should be materialised.
+    The points are read several times, so they should be materialised.
     """
     pool, weights = _candidate_pool(points, max(settings.pool_size, max(ks) + surplus), settings.seed)
     runs = [(k, restart) for k in ks if k + surplus <= len(pool) for restart in range(settings.restarts)]
@@ -147,7 +158,8 @@ def fit_kmeans(
     seeds = [pool[_spread_out(costs, weights, k, np.random.default_rng([settings.seed, k, n]))] for k, n in runs]
     iterate = partial(_lloyd, max_iterations=settings.max_iterations, tolerance=settings.tolerance, spare_points=pool)
     starts = [fit.centres for fit in iterate(seeds, partial(_cluster_totals, pool, weights))]
-    fits = iterate(starts, partial(_totals_on_spark, points))
+    with _passes_over(points) as totals_of:
+        fits = iterate(starts, totals_of)
 
     def merit(fit: Fit) -> tuple[int, float]:
         return fit.empty_clusters, float(f"{fit.inertia:.9g}")
@@ -186,7 +198,8 @@ def warm_start(clustered: DataFrame, max_iterations: int = KMeansSettings.max_it
     """Iterate every stored clustering from its own means until no point changes its cluster."""
     stored = {k: list(rows) for k, rows in groupby(centres(clustered), lambda row: row.k)}
     starts = [np.array([row.centre for row in rows]) for rows in stored.values()]
-    fits = _lloyd(starts, partial(_totals_on_spark, clustered), max_iterations, _STANDSTILL)
+    with _passes_over(clustered) as totals_of:
+        fits = _lloyd(starts, totals_of, max_iterations, _STANDSTILL)
     updated = _assign(
         clustered.withColumnRenamed("clusters", "stored"),
         {k: fit.centres for k, fit in zip(stored, fits)},

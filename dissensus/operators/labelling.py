@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dissensus.operators.joins import fits_broadcast, salted_join
+from dissensus.operators.joins import fits_broadcast, lookup_join
 
 
 def for_ks(table: DataFrame, ks: Sequence[int]) -> DataFrame:
@@ -26,10 +26,7 @@ def label_comments(comments: DataFrame, clusters: DataFrame, ks: Sequence[int])
     """
     wanted = for_ks(clusters, ks).select("subreddit", "k", "cluster")
     lookup = clusters_by_community(wanted)
-    if fits_broadcast(wanted):
-        joined = comments.join(F.broadcast(lookup), "subreddit", "left")
-    else:
-        joined = salted_join(comments, lookup, "subreddit", spread_by="comment_id", how="left")
+    joined = lookup_join(comments, lookup, "subreddit", "left", spread_by="comment_id", small=fits_broadcast(wanted))
     repeated = joined.withColumn("k", F.explode(F.lit(sorted(set(ks))).cast("array<int>")))
     return repeated.select("k", *comments.columns, F.try_element_at("clusters", "k").alias("cluster"))
 

@@ -9,7 +9,7 @@ from dissensus.defaults import FEATURES, MODELS, STUDY_KS
 from dissensus.functions.labels import chosen_mask, label_string
 from dissensus.functions.text import display_label
 from dissensus.operators import features
-from dissensus.operators.joins import narrow_to
+from dissensus.operators.joins import fits_broadcast, lookup_join, narrow_to
 from dissensus.operators.labelling import for_ks, label_comments
 from dissensus.operators.ranking import top_per_group
 from dissensus.taxonomy import DEFAULT_TAXONOMY, Taxonomy
@@ -61,9 +61,12 @@ def holdout_ids(holdout: DataFrame, ks: Sequence[int] = STUDY_KS) -> DataFrame:
     return for_ks(holdout, ks).select("comment_id").distinct()
 
 
-def annotations_of(annotations: DataFrame, comments: DataFrame) -> DataFrame:
-    """The verdicts on the given comments."""
-    return annotations.join(comments.select(F.col("comment_id").alias("id")), "id", "left_semi")
+def holdout_verdicts(annotations: DataFrame, holdout: DataFrame, ks: Sequence[int] = STUDY_KS) -> DataFrame:
+    """Every verdict on a held-out comment, with its emotions spelled out."""
+    ids = holdout_ids(holdout, ks)
+    verdicts = features.verdicts(annotations)
+    held_out = lookup_join(verdicts, ids, "comment_id", "inner", spread_by="seq", small=fits_broadcast(ids))
+    return held_out.select("seq", "comment_id", "rater_id", label_string("chosen", DEFAULT_TAXONOMY).alias("emotions"))
 
 
 def rater_lookup(annotations: DataFrame, taxonomy: Taxonomy = DEFAULT_TAXONOMY) -> DataFrame:

@@ -16,6 +16,7 @@ PROBABILITIES = "_probabilities"
 # The forest's bootstrap draws the examples of a cell in at most this many equal bundles.
 BOOTSTRAP_BUNDLES = 20
 
+_WEIGHT_ERROR = 1e-4
 _COLUMNS = {
     "featuresCol": INPUTS,
     "labelCol": "label",
@@ -92,12 +93,15 @@ def fit_logistic_regression(cells: DataFrame, training: CellSummary) -> LinearMo
     """
     cells, width = _laid_out(cells), len(training.predictors)
     axes = _principal_axes(cells, width)
+    # MLlib minimises the mean loss. A tiny cluster's weights move that by little more than the penalty,
+    # so the tolerance has to shrink with it.
+    penalty = 1 / sum(training.sizes)
     estimator = LogisticRegression(
         family="multinomial",
-        regParam=1 / sum(training.sizes),
+        regParam=penalty,
         standardization=False,
         maxIter=1000,
-        tol=1e-7,
+        tol=penalty * _WEIGHT_ERROR**2,
         **_COLUMNS,
     )
     model = estimator.fit(_training_table(cells, F.expr(_affine(axes, np.zeros(width))), training))

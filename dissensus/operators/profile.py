@@ -11,7 +11,6 @@ from dissensus.functions.text import word_count
 from dissensus.operators import features
 from dissensus.operators.ranking import top_rows
 from dissensus.session import small_frame
-from dissensus.sources.scratch import materialize
 from dissensus.taxonomy import DEFAULT_TAXONOMY, Taxonomy
 
 LENGTHS = ("char_len", "word_len")
@@ -134,13 +133,14 @@ def _values(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     return values.union(small_frame(table.sparkSession, placeholders, "variable string, value double"))
 
 
-def describe(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Count, mean, sample deviation, extremes and exact interpolated quartiles of each column.
+def value_counts(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """How often each `variable` has each `value`. For lengths and scores this is a short table."""
+    return _values(table, columns).groupBy("variable", "value").agg(F.count("value").alias("count"))
 
-    Only the distinct values and their counts are brought together, which suits lengths and scores.
-    """
+
+def describe(counts: DataFrame) -> DataFrame:
+    """From value counts: each variable's count, mean, sample deviation, extremes and exact quartiles."""
     value, count = F.col("value"), F.col("count")
-    counts = _values(table, columns).groupBy("variable", "value").agg(F.count("value").alias("count"))
     n = F.sum(count)
     mean = F.try_divide(F.sum(value * count), n)
     spread = F.when(F.min(value) < F.max(value), F.sum(value * value * count) - n * mean * mean)
@@ -166,22 +166,22 @@ def approximate_quartiles(table: DataFrame, columns: Sequence[str], rank_error:
     return each.select("variable", "percent", "n", F.get("estimates", "index").alias("estimate"))
 
 
-def histogram(table: DataFrame, column: str, bins: int) -> DataFrame:
-    """Count an integer column in equal-width bins from its least to its greatest value.
+def histogram(counts: DataFrame, variable: str, bins: int) -> DataFrame:
+    """From materialised value counts: an integer variable in equal bins from its least to its greatest value.
 
     The last bin includes its upper edge. A single value gets a range of 0.5 to either side.
     """
-    counts = materialize(table.groupBy(F.col(column).cast("long").alias("value")).count())
+    counts = counts.where(F.col("variable") == variable).select(F.col("value").cast("long"), "count").dropna()
     low, high = counts.agg(F.min("value"), F.max("value")).first()
     if low is None:
         schema = "bin int, lower_edge double, upper_edge double, row_count bigint"
-        return small_frame(table.sparkSession, [], schema)
+        return small_frame(counts.sparkSession, [], schema)
 
     # Counting in halves keeps the widened range in integers, so no value slips over an edge.
     start, width = (2 * low, 2 * (high - low)) if low < high else (2 * low - 1, 2)
     bin_number = F.expr(f"least((2 * value - {start}) * {bins} DIV {width}, {bins - 1})")
-    filled = counts.where(F.col("value").isNotNull()).select(bin_number.alias("bin"), "count")
-    empty = table.sparkSession.range(bins, numPartitions=1).select("id", F.lit(0))
+    filled = counts.select(bin_number.alias("bin"), "count")
+    empty = counts.sparkSession.range(bins, numPartitions=1).select("id", F.lit(0))
     binned = filled.union(empty).groupBy("bin").agg(F.sum("count").alias("row_count"))
 
     def edge(number: Column) -> Column:
@@ -195,34 +195,15 @@ def histogram(table: DataFrame, column: str, bins: int) -> DataFrame:
     )
 
 
-def overview(annotations: DataFrame) -> DataFrame:
-    """One row of headline figures.
-
-    Each distinct count is a subquery over its own column. In one aggregate, Spark would copy every
-    row, text included, once per count.
-    """
-
-    def distinct(name: str) -> Column:
-        return annotations.agg(F.count_distinct(name)).scalar()
-
-    rated = annotations.where(F.col("id").isNotNull() & F.col("rater_id").isNotNull())
-    once_each = rated.agg(F.count("*") == F.count_distinct("id", "rater_id")).scalar()
+def basic_counts(annotations: DataFrame) -> DataFrame:
+    """One row with the headline figures that no other table of the profile implies."""
     mark = F.col("example_very_unclear")
-    nulls = " + ".join(f"INT(`{name}` IS NULL)" for name in annotations.columns)
-    totals = annotations.agg(
+    return annotations.agg(
         F.count("*").alias("row_count"),
-        F.zeroifnull(F.sum(F.expr(nulls))).alias("null_cells"),
+        F.count_if(F.col("text").isNotNull()).alias("rows_with_text"),
+        F.count_if(F.col("id").isNotNull() & F.col("rater_id").isNotNull()).alias("rows_with_rater"),
+        F.count_distinct("subreddit").alias("communities"),
+        F.count_distinct("rater_id").alias("raters"),
+        (F.count("*") - F.count_distinct("seq")).alias("repeated_rows"),
         F.try_divide(100 * F.count_if(mark), F.count(mark)).alias("unclear_percent"),
     )
-    return totals.select(
-        "row_count",
-        F.lit(len(annotations.columns)).alias("column_count"),
-        distinct("id").alias("comments"),
-        distinct("subreddit").alias("communities"),
-        distinct("rater_id").alias("raters"),
-        distinct("text").alias("texts"),
-        (F.col("row_count") - distinct("seq")).alias("repeated_rows"),
-        "null_cells",
-        once_each.alias("comment_rater_unique"),
-        "unclear_percent",
-    )

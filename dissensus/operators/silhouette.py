@@ -16,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from dissensus.defaults import SEED
@@ -30,7 +30,10 @@ BLOCK_SIZE = 8192
 SAMPLE_SIZE = 10_000
 TIE_PLACES = 9
 
-_STRIP_ROWS = 256
+# A tile hands on sums for each scored point, so it pays to hold many more of the others.
+_TILE_SHAPE = 8
+# Distances are worked out for so many scored and other points at a time, which fits a processor's cache.
+_STRIP_ROWS, _STRIP_COLUMNS = 128, 512
 _CANCELLATION = 1e-14
 
 
@@ -61,6 +64,11 @@ def _distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.sqrt(squared, out=squared)
 
 
+def _summed_distances(left: np.ndarray, right: np.ndarray, members: np.ndarray) -> np.ndarray:
+    parts = (slice(start, start + _STRIP_COLUMNS) for start in range(0, len(right), _STRIP_COLUMNS))
+    return sum(_distances(left, right[part]) @ members[part] for part in parts)
+
+
 def _tile_sums(tile: pa.Table, slots: _Slots, spaces: Sequence[str]) -> Iterator[dict]:
     """For each strip of scored points, their summed distances to the tile's part of each cluster."""
     tile = tile.sort_by("subreddit")
@@ -71,7 +79,7 @@ def _tile_sums(tile: pa.Table, slots: _Slots, spaces: Sequence[str]) -> Iterator
     targets = [as_matrix(others[space]) for space in spaces]
     for start in range(0, len(scored), _STRIP_ROWS):
         strip = scored.slice(start, _STRIP_ROWS)
-        sums = [_distances(as_matrix(strip[space]), target) @ members for space, target in zip(spaces, targets)]
+        sums = [_summed_distances(as_matrix(strip[space]), target, members) for space, target in zip(spaces, targets)]
         yield {
             "strip": strip["subreddit"][0].as_py(),
             "own": slots.membership(strip["codes"]).tobytes(),
@@ -92,7 +100,9 @@ def _strip_scores(own: np.ndarray, sums: np.ndarray, slots: _Slots) -> Iterator[
         yield {"k": int(k), "scored": int(mine.sum()), "totals": scores.sum(axis=1).tolist()}
 
 
-def _tiles(clustered: DataFrame, rates: dict[int, float], spaces: Sequence[str], block_size: int, seed: int):
+def _tiles(
+    clustered: DataFrame, rates: dict[int, float], spaces: Sequence[str], block_size: int, seed: int
+) -> GroupedData:
     """Send every point to its tiles. It is scored for a k with the probability in `rates`."""
     rate = F.map_from_arrays(F.lit(list(rates)), F.lit(list(rates.values())))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "subreddit"), 11) / 2.0**53
@@ -108,8 +118,10 @@ def _tiles(clustered: DataFrame, rates: dict[int, float], spaces: Sequence[str],
 
     sides = side(True).union(side(False))
     counts = dict(sides.groupBy("scored").count().collect())
-    at_least = math.isqrt(clustered.sparkSession.sparkContext.defaultParallelism)
-    rows, columns = (max(math.ceil(counts.get(scored, 0) / block_size), at_least) for scored in (True, False))
+    columns = math.ceil(counts[False] / (_TILE_SHAPE * block_size))
+    # With few points, smaller blocks keep all cores busy.
+    cores, scored_points = clustered.sparkSession.sparkContext.defaultParallelism, counts.get(True, 1)
+    rows = max(math.ceil(scored_points / block_size), min(cores // columns, scored_points // _STRIP_ROWS))
     row, column = (F.pmod(F.hash("subreddit"), F.lit(blocks)) for blocks in (rows, columns))
     across = F.sequence(row * columns, row * columns + columns - 1)
     down = F.sequence(column, F.lit(rows * columns - 1), F.lit(columns))

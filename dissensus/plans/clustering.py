@@ -110,7 +110,7 @@ def label_comments(
     features: DataFrame, clusters: DataFrame, output: Output, ks: Sequence[int] = LABELLED_KS
 ) -> DataFrame:
     """Store the comments with their communities' clusters, as one table per k."""
-    figures = []
+    ks, figures = sorted(set(ks)), []
     for k in ks:
         figures.append(F.expr(f"count_if(k = {k} AND cluster IS NULL) AS `missing {k}`"))
         figures.append(F.expr(f"collect_set(IF(k = {k}, cluster, NULL)) AS `clusters {k}`"))

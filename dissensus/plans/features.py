@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from dissensus.defaults import FEATURES, STUDY_KS
 from dissensus.operators import features, lookup, profile
 from dissensus.plans.reporting import log_table, observed
-from dissensus.sources.growing import UpsertTable
 from dissensus.sources.output import Output
 from dissensus.sources.schemas import FEATURE_STAGES, FEATURE_TYPES, INT, STRING, TALLY_TYPES, schema_of
 from dissensus.sources.scratch import materialize
+from dissensus.sources.upserts import UpsertTable
 from dissensus.taxonomy import DEFAULT_TAXONOMY, Taxonomy
 
 log = logging.getLogger(__name__)
@@ -37,7 +37,7 @@ def _stage(name: str, annotations: DataFrame, output: Output, taxonomy: Taxonomy
 def label_counts(annotations: DataFrame, output: Output) -> DataFrame:
     """Store each comment's number of emotions and how often raters found it unclear."""
     stored = _stage("comment_label_counts", annotations, output, features.taxonomy_of(annotations))
-    log_table(log, "Emotions per comment", profile.describe(stored, ["multi_label_count"]))
+    log_table(log, "Emotions per comment", profile.describe(profile.value_counts(stored, ["multi_label_count"])))
     return stored
 
 
@@ -83,7 +83,7 @@ def merge_delivery(annotations: DataFrame, delivery: str, output: Output) -> Dat
     with `change`: whether the latest delivery 'inserted', 'updated' or 'kept' the comment.
     """
     table = UpsertTable(output.spark, output.path("merged_features"), _MERGED_FEATURES, features.BY_COMMENT)
-    if table.has(delivery):
+    if delivery in table.deliveries:
         log.info("Delivery %s has been merged before", delivery)
     else:
         number = F.lit(table.version + 1)

@@ -3,13 +3,14 @@
 import logging
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dissensus.operators import profile
 from dissensus.plans.reporting import observed
-from dissensus.session import run_together
+from dissensus.session import run_together, small_frame
 from dissensus.sources.output import Output
+from dissensus.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -29,25 +30,56 @@ def ingest(annotations: DataFrame, output: Output) -> DataFrame:
     return accepted.unionByName(quarantine, allowMissingColumns=True)
 
 
+def _store_length_tables(annotations: DataFrame, output: Output) -> None:
+    counts = materialize(profile.value_counts(profile.text_lengths(annotations), profile.LENGTHS))
+    output.store("describe_text_lengths", profile.describe(counts))
+    output.store("word_count_histogram", profile.histogram(counts, "word_len", WORD_COUNT_BINS))
+
+
 def exploratory_report(annotations: DataFrame, output: Output) -> DataFrame:
-    """Store every table of the exploratory report, and return its headline figures."""
-    lengths = profile.text_lengths(annotations)
-    sections = {
-        "overview": partial(profile.overview, annotations),
-        "null_counts": partial(profile.null_counts, annotations),
-        "unclear_rate": partial(profile.unclear_rate, annotations),
-        "describe_text_lengths": partial(profile.describe, lengths, profile.LENGTHS),
-        "word_count_histogram": partial(profile.histogram, lengths, "word_len", WORD_COUNT_BINS),
-        "repeated_texts": partial(profile.repeated_texts, annotations),
-        "label_frequency": partial(profile.label_frequency, annotations),
-        "labels_per_annotation": partial(profile.labels_per_annotation, annotations),
-        "raters_per_comment": partial(profile.raters_per_comment, annotations),
-        "top_communities": partial(profile.top_communities, annotations),
-    }
+    """Store every table of the exploratory report, and return its headline figures.
+
+    The costly distinct counts, of texts, comments and their raters, are added up from the report's own
+    tables while those are written.
+    """
 
-    def store(name: str) -> DataFrame:
-        return output.store(name, sections[name]())
+    def total(expression: str, name: str) -> Column:
+        return F.expr(f"coalesce(sum({expression}), 0) AS {name}")
 
-    overview, *_ = run_together(output.spark, [partial(store, name) for name in sections])
-    log.info("Wrote %d report tables to %s", len(sections), output.folder)
+    nulls, of_nulls = observed(profile.null_counts(annotations), total("null_count", "cells"))
+    repeats, of_repeats = observed(profile.repeated_texts(annotations), total("row_count - 1", "copies"))
+    raters, of_raters = observed(
+        profile.raters_per_comment(annotations), total("comments", "comments"), total("comments * raters", "pairs")
+    )
+    tables = {
+        "repeated_texts": repeats,
+        "raters_per_comment": raters,
+        "null_counts": nulls,
+        "unclear_rate": profile.unclear_rate(annotations),
+        "label_frequency": profile.label_frequency(annotations),
+        "labels_per_annotation": profile.labels_per_annotation(annotations),
+        "top_communities": profile.top_communities(annotations),
+    }
+    basics, *_ = run_together(
+        output.spark,
+        [
+            profile.basic_counts(annotations).first,
+            partial(_store_length_tables, annotations, output),
+            *(partial(output.store, name, table) for name, table in tables.items()),
+        ],
+    )
+    figures = {
+        "row_count bigint": basics.row_count,
+        "column_count int": len(annotations.columns),
+        "comments bigint": of_raters.get["comments"],
+        "communities bigint": basics.communities,
+        "raters bigint": basics.raters,
+        "texts bigint": basics.rows_with_text - of_repeats.get["copies"],
+        "repeated_rows bigint": basics.repeated_rows,
+        "null_cells bigint": of_nulls.get["cells"],
+        "comment_rater_unique boolean": basics.rows_with_rater == of_raters.get["pairs"],
+        "unclear_percent double": basics.unclear_percent,
+    }
+    overview = output.store("overview", small_frame(output.spark, [figures.values()], ", ".join(figures)))
+    log.info("Wrote the report on %d rows to %s", basics.row_count, output.folder)
     return overview

@@ -70,7 +70,7 @@ def rater_slot_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 def holdout_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every verdict on a held-out comment, including those beyond the three in the lookup."""
     data = Dataset(spark, data_dir)
-    return lookup.label_strings(lookup.annotations_of(data.annotations, lookup.holdout_ids(data.holdout)))
+    return lookup.holdout_verdicts(data.annotations, data.holdout)
 
 
 def holdout_text_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,11 +6,16 @@ from pyspark.sql import functions as F
 from dissensus.operators import profile
 from dissensus.plans import intake
 from dissensus.sources.output import Output
+from dissensus.sources.scratch import materialize
 from dissensus.sources.tables import Dataset
 
 LABEL_COUNT_BINS = 10
 
 
+def _histogram(table: DataFrame, column: str, bins: int) -> DataFrame:
+    return profile.histogram(materialize(profile.value_counts(table, [column])), column, bins)
+
+
 def ingest_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the annotations into accepted and quarantined rows; list all with their problem."""
     rows = intake.ingest(Dataset(spark, data_dir).annotations, Output.scratch(spark, "ingest"))
@@ -34,7 +39,7 @@ def text_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_text_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary statistics and exact quartiles of text length."""
-    return profile.describe(text_lengths(spark, data_dir), profile.LENGTHS)
+    return profile.describe(profile.value_counts(text_lengths(spark, data_dir), profile.LENGTHS))
 
 
 def approx_length_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,18 +50,18 @@ def approx_length_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def describe_comment_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary statistics and exact quartiles of the comments' features and numbers of raters."""
     measures = profile.comment_measures(Dataset(spark, data_dir).annotations)
-    return profile.describe(measures, profile.COMMENT_MEASURES)
+    return profile.describe(profile.value_counts(measures, profile.COMMENT_MEASURES))
 
 
 def word_count_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Texts counted in 50 equal bins of word count."""
-    return profile.histogram(text_lengths(spark, data_dir), "word_len", intake.WORD_COUNT_BINS)
+    return _histogram(text_lengths(spark, data_dir), "word_len", intake.WORD_COUNT_BINS)
 
 
 def label_count_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdicts counted in 10 equal bins of the number of emotions chosen."""
     counts = profile.label_counts(Dataset(spark, data_dir).annotations)
-    return profile.histogram(counts, "label_count", LABEL_COUNT_BINS)
+    return _histogram(counts, "label_count", LABEL_COUNT_BINS)
 
 
 def repeated_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,7 +46,7 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
 
 def collect_summary(summary: DataFrame, what: str, limit: int = MAX_SUMMARY_ROWS) -> list[Row]:
     """Collect a table that should not grow with the data, and fail if it does."""
-    rows = summary.coalesce(1).limit(limit + 1).collect()
+    rows = summary.limit(limit + 1).collect()
     if len(rows) > limit:
         raise ValueError(f"expected at most {limit} {what}")
     return rows

@@ -9,8 +9,8 @@ from dissensus.defaults import FEATURES
 from dissensus.functions.labels import vote_counts
 from dissensus.operators import features
 from dissensus.operators.classifiers import Classifier
-from dissensus.sources.growing import UpsertTable
 from dissensus.sources.output import Output
+from dissensus.sources.upserts import UpsertTable
 from dissensus.streaming.runner import upsert_updates
 from dissensus.taxonomy import DEFAULT_TAXONOMY
 

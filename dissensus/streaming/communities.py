@@ -11,10 +11,10 @@ from pyspark.sql.types import DecimalType
 
 from dissensus.operators import features
 from dissensus.operators.communities import DISPUTE_MEANS
-from dissensus.sources.growing import UpsertTable
 from dissensus.sources.output import Output
 from dissensus.sources.schemas import BIGINT, DOUBLE, STRING, TALLY_TYPES, schema_of
 from dissensus.sources.scratch import materialize
+from dissensus.sources.upserts import UpsertTable
 from dissensus.streaming.runner import follow
 
 _FIXED_POINT = DecimalType(38, 18)
@@ -45,7 +45,7 @@ def community_disagreement(annotations: DataFrame, output: Output, every: str |
     communities = UpsertTable(output.spark, output.path("community_disagreement"), _COMMUNITIES, ["subreddit"])
 
     def take_batch(batch: DataFrame, delivery: str) -> None:
-        if sightings.has(delivery):
+        if delivery in sightings.deliveries:
             return
         after = materialize(features.tally_verdicts(batch, features.BY_SIGHTING))
         parts = _contributions(after, +1)

@@ -1,67 +1,63 @@
 """Streams in which a row may be delivered again at any later time.
 
-The stored table is itself the memory of what has been seen. Spark's streaming deduplication would
-keep a second copy of every key, and would send all copies of a row to one task uncombined.
+The keys seen so far live in Spark's state store. Copies are combined before they are shuffled to it, so a
+row that is delivered a million times does not swamp one task.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dissensus.operators.evaluation import BY_MODEL, with_truth
-from dissensus.operators.joins import narrow_to
-from dissensus.operators.ranking import top_per_group
-from dissensus.sources.growing import AppendTable, UpsertTable
 from dissensus.sources.output import Output
-from dissensus.sources.schemas import BIGINT, DOUBLE, INT, PREDICTIONS, STRING, schema_of
-from dissensus.sources.scratch import materialize
-from dissensus.streaming.runner import follow
+from dissensus.sources.schemas import BIGINT, DOUBLE, INT, STRING, schema_of
+from dissensus.sources.upserts import UpsertTable
+from dissensus.streaming import runner
 
 _COUNTS = ("scored", "correct", "unmatched")
 _ACCURACY = schema_of(k=INT, model=STRING, **dict.fromkeys(_COUNTS, BIGINT), accuracy=DOUBLE)
 
 
-def _unseen(rows: DataFrame, seen: DataFrame, key: Sequence[str]) -> DataFrame:
-    return rows.join(narrow_to(seen, rows.select(*key)), list(key), "left_anti")
+def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        _, firsts = np.unique(batch["seq"], return_index=True)
+        yield batch.take(firsts) if len(firsts) < len(batch) else batch
 
 
 def ingest(annotations: DataFrame, output: Output, every: str | None = None) -> DataFrame:
-    """Append each arriving verdict to a stored table once, however often it is delivered."""
-    dated = annotations.withColumn("created_day", F.col("created_utc").cast("date"))
-    table = AppendTable(output.spark, output.path("verdicts"), dated.schema)
+    """Append each arriving verdict to a Parquet table once, however often it is delivered."""
+    # Streaming deduplication, unlike an aggregate, has no step of its own before the shuffle.
+    thinned = annotations.mapInArrow(_drop_nearby_copies, annotations.schema)
+    verdicts = thinned.dropDuplicates(["seq"]).withColumn("created_day", F.col("created_utc").cast("date"))
+    path = output.path("verdicts")
+    runner.run(verdicts.writeStream.format("parquet").option("path", path), path, every)
+    return output.parquet.load("verdicts", verdicts.schema)
 
-    def take_batch(batch: DataFrame, delivery: str) -> None:
-        fresh = top_per_group(batch, ["seq"], ["seq"], 1, rank="_copy")
-        if table.version:
-            # Numbers rise over time, so this range lets Parquet skip most of what is stored.
-            low, high = batch.agg(F.min("seq"), F.max("seq")).first()
-            fresh = _unseen(fresh, table.read().where(F.col("seq").between(low, high)), ["seq"])
-        table.apply(delivery, fresh)
 
-    return follow(dated, table, take_batch, every)
+def _first_deliveries(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a narrow stream, in the batch in which it first comes."""
+    # In a stream, the current time is that of the batch, and a replayed batch keeps it.
+    stamped = rows.withColumn("arrival", F.current_timestamp())
+    seen = stamped.groupBy(*rows.columns).agg((F.min("arrival") == F.max("arrival")).alias("is_new"))
+    return seen.where("is_new").drop("is_new")
 
 
 def model_accuracy(predictions: DataFrame, holdout: DataFrame, output: Output, every: str | None = None) -> DataFrame:
     """Keep each model's accuracy current as its predictions arrive. A repeat counts once."""
-    seen = AppendTable(output.spark, output.path("scored_predictions"), PREDICTIONS)
     scores = UpsertTable(output.spark, output.path("model_accuracy"), _ACCURACY, BY_MODEL, full_every=1)
 
-    def take_batch(batch: DataFrame, delivery: str) -> None:
-        if seen.has(delivery):
-            return
-        if seen.version:
-            batch = _unseen(batch.distinct(), seen.read(), ["comment_id", *BY_MODEL])
-        fresh = materialize(with_truth(batch, holdout, how="left"))
-        counts = fresh.groupBy(*BY_MODEL).agg(
+    def new_scores(fresh: DataFrame) -> DataFrame:
+        counts = with_truth(fresh, holdout, how="left").groupBy(*BY_MODEL).agg(
             F.count("actual").alias("scored"),
             F.count_if(F.col("actual") == F.col("predicted")).alias("correct"),
             F.count_if(F.col("actual").isNull()).alias("unmatched"),
         )
-        totals = scores.read().drop("accuracy").unionByName(counts).groupBy(*BY_MODEL)
-        totals = totals.agg(*(F.sum(name).alias(name) for name in _COUNTS))
-        # The predictions are marked as seen last, so that a replay finds the same ones to be fresh.
-        scores.apply(delivery, totals.withColumn("accuracy", F.try_divide("correct", "scored")))
-        seen.apply(delivery, fresh)
+        both = scores.read().drop("accuracy").unionByName(counts)
+        totals = both.groupBy(*BY_MODEL).agg(*(F.sum(name).alias(name) for name in _COUNTS))
+        return totals.withColumn("accuracy", F.try_divide("correct", "scored"))
 
-    return follow(predictions, scores, take_batch, every)
+    fresh = _first_deliveries(predictions.select("comment_id", *BY_MODEL, "cluster"))
+    return runner.upsert_updates(fresh, scores, every, new_scores)

@@ -1,41 +1,46 @@
-"""Running a stream into stored tables, exactly once.
+"""Running a stream into a stored table, exactly once.
 
 Spark replays a batch that was under way when a stream stopped. Each table records the batches it has
-taken, so a replay changes nothing. None of the jobs uses a watermark: a verdict counts however late
-it comes.
+taken, so a replay changes nothing. None of the jobs uses a watermark: a row counts however late it comes.
 """
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
 
-from dissensus.sources.growing import AppendTable, UpsertTable
+from dissensus.sources.upserts import UpsertTable
 
 
-def follow(
-    rows: DataFrame, table: AppendTable, take_batch: Callable[[DataFrame, str], None], every: str | None
-) -> DataFrame:
-    """Pass each batch and its delivery name to `take_batch`; return the table when the stream ends.
+def run(writer: DataStreamWriter, table_path: str, every: str | None) -> None:
+    """Run a stream until it has caught up or, given an interval such as '1 minute', until it is stopped.
 
-    Without `every` the stream ends once it has caught up. With an interval, such as '1 minute', it
-    runs until it is stopped. Its progress is kept with the table, so the two can't drift apart.
+    Its progress is kept inside the table's folder, so that the two can't drift apart.
     """
-    writer = (
-        rows.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, number: take_batch(batch, f"batch-{number}"))
-        .option("checkpointLocation", f"{table.path}/_checkpoint")
-    )
     timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    timed.start().awaitTermination()
+    timed.option("checkpointLocation", f"{table_path}/_checkpoint").start().awaitTermination()
+
+
+def follow(
+    rows: DataFrame, table: UpsertTable, take_batch: Callable[[DataFrame, str], None], every: str | None
+) -> DataFrame:
+    """Pass each batch and its delivery name to `take_batch`; return the table when the stream ends."""
+    writer = rows.writeStream.outputMode("update")
+    run(writer.foreachBatch(lambda batch, number: take_batch(batch, f"batch-{number}")), table.path, every)
     return table.read()
 
 
-def upsert_updates(aggregate: DataFrame, table: UpsertTable, every: str | None) -> DataFrame:
-    """Keep a table equal to a streaming aggregate by storing the rows that each batch changes."""
+def upsert_updates(
+    aggregate: DataFrame,
+    table: UpsertTable,
+    every: str | None,
+    to_rows: Callable[[DataFrame], DataFrame] = lambda updates: updates,
+) -> DataFrame:
+    """Store the rows of a streaming aggregate that each batch changes, or rows made from them."""
 
-    def take_batch(changed: DataFrame, delivery: str) -> None:
-        if not table.apply(delivery, changed):
+    def take_batch(updates: DataFrame, delivery: str) -> None:
+        if not table.apply(delivery, to_rows(updates)):
             # Spark saves the aggregate's state only as the batch is computed, so a replay must run.
-            changed.write.format("noop").mode("overwrite").save()
+            updates.write.format("noop").mode("overwrite").save()
 
     return follow(aggregate, table, take_batch, every)

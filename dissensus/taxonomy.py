@@ -46,8 +46,8 @@ class Taxonomy:
         return (*self.emotions, NEUTRAL)
 
     def mask(self, *emotions: str) -> int:
-        """The bit mask that stands for the given emotions."""
-        return sum(1 << self.emotions.index(name) for name in set(emotions))
+        """The bit mask that stands for the given emotions. Bits run in alphabetical order."""
+        return sum(1 << sorted(self.emotions).index(name) for name in set(emotions))
 
 
 DEFAULT_TAXONOMY = Taxonomy(EMOTIONS, VALENCES)

@@ -56,18 +56,19 @@ def class_probabilities(inputs, parameters):
     return odds / odds.sum(axis=1, keepdims=True)
 
 
-def logistic_regression(inputs, labels):
+def logistic_regression(inputs, labels, copies=1):
     """By Newton's method: a row per sorted class, with its weights and then its intercept."""
     design = np.column_stack([inputs, np.ones(len(inputs))])
+    weighted = design * np.reshape(copies, (-1, 1))
     targets = labels[:, None] == np.unique(labels)
     parameters = np.zeros((targets.shape[1], design.shape[1]))
     penalised = np.ones_like(parameters)
     penalised[:, -1] = 0
     for _ in range(60):
         chances = class_probabilities(inputs, parameters)
-        slope = (chances - targets).T @ design + penalised * parameters
+        slope = (chances - targets).T @ weighted + penalised * parameters
         spread = chances[:, :, None] * (np.eye(len(parameters)) - chances[:, None, :])
-        curvature = np.einsum("nab,ni,nj->aibj", spread, design, design, optimize=True).reshape(parameters.size, -1)
+        curvature = np.einsum("nab,ni,nj->aibj", spread, weighted, design, optimize=True).reshape(parameters.size, -1)
         step = np.linalg.lstsq(curvature + np.diag(penalised.ravel()), slope.ravel(), rcond=1e-12)[0]
         parameters -= step.reshape(parameters.shape) / max(1, np.abs(step).max())
     return parameters

@@ -20,8 +20,9 @@ START = datetime(2025, 3, 1)
 # Values that readers and writers of text formats tend to change.
 AWKWARD_TEXTS = (
     None, "", " ", "NA", "null", "nan", "\\N", '"', '""', 'say "hi", then', "ends with \\", '\\"',
-    "a\rb", "a\r\nb", "a\nb", "\n", "ends with\r", "  padded  ", "\t", "#hash", "﻿marked", "a\0b",
-    "no break em　wide", "zero​width", "sep\x1cara\x85tors ", "é",
+    "a\rb", "a\r\nb", "a\nb", "\n", "ends with\r", "  padded  ", "\t", "#hash", "a\0b",
+    "\N{BYTE ORDER MARK}marked", "no\N{NO-BREAK SPACE}break\N{EM SPACE}em\N{IDEOGRAPHIC SPACE}wide",
+    "zero\N{ZERO WIDTH SPACE}width", "sep\x1cara\x85tors\N{LINE SEPARATOR}", "e\N{COMBINING ACUTE ACCENT}",
     "😀" * 80, "😀" * 81, "word " * 700,
 )
 AWKWARD_NAMES = ("Zed", "zed", "zed ", "9lives", "_under", "Café", "two\nlines", "", "a,\"b\"", "～", "😀", "NA")

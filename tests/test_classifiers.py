@@ -1,10 +1,13 @@
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from dissensus.defaults import MODELS, PREDICTORS
 from dissensus.operators import training
 from dissensus.operators.boosting import BoostingSettings, boost
+from dissensus.operators.classifiers import fit_classifiers
+from dissensus.operators.scaling import Scaling
 from dissensus.queries import comments_sql, training_sql
 from dissensus.queries import training as queries
 from dissensus.queries.clusters_sql import EXAMPLES
@@ -56,6 +59,19 @@ def test_linear_importances_are_the_exact_minimisers(spark, folder):
         assert list(rows.sort_values("importance", ascending=False)["rank"]) == [1, 2, 3, 4, 5]
 
 
+def test_the_weights_of_a_tiny_cluster_among_millions_of_examples_are_exact(spark):
+    random = np.random.default_rng(1)
+    combinations = [(np.log2(n), 0.0, n, bool(n % 2), d / 27) for n in range(1, 7) for d in range(n + 1)]
+    rows = [(4, cluster, *x, random.integers(1, 100_000)) for x in combinations for cluster in (0, 1, 2)]
+    cells = pd.DataFrame([*rows, (4, 3, *combinations[5], 2)], columns=["k", "cluster", *INPUTS, "weight"])
+    table = spark.createDataFrame(cells)
+    scalings = Scaling.fit_per_k(table, INPUTS, "weight")
+    (classifier,) = fit_classifiers(table, ["k"], scalings, ["logistic_regression"]).values()
+    scaled = scalings[4].of_rows(cells.to_dict("records"), INPUTS)
+    exact = by_hand.logistic_regression(scaled, cells["cluster"].to_numpy(), cells["weight"].to_numpy())
+    assert np.allclose(list(classifier.importances().values()), np.abs(exact[:, :-1]).mean(axis=0), atol=1e-3)
+
+
 def test_a_saved_model_scores_every_comment(spark, awkward_data):
     train = sql_frame(EXAMPLES, awkward_data).merge(parts(awkward_data)[0][["k", "comment_id", "subreddit"]])
     comments = standardized(sql_frame(comments_sql.features_by_comment(), awkward_data), by=train)
@@ -89,6 +105,16 @@ def test_trees_are_about_as_accurate_as_a_lookup_table(spark, medium_data, query
     assert (scored["predicted"] == scored["actual"]).mean() >= by_hand.lookup_accuracy(train, test) - 0.02
 
 
+def test_the_experiments_folds_score_about_as_well_as_the_best_fit_to_all_examples(spark, medium_data):
+    scores = queries.classifier_experiment(spark, medium_data).where("metric = 'accuracy'").toPandas()
+    for k, rows in sql_frame(EXAMPLES, medium_data).groupby("k"):
+        rows = standardized(rows, by=rows)
+        chances = by_hand.class_probabilities(rows[INPUTS].to_numpy(), exact_parameters(rows))
+        best = dict.fromkeys(MODELS, by_hand.lookup_accuracy(rows, rows))
+        best["logistic_regression"] = (np.unique(rows["cluster"])[chances.argmax(axis=1)] == rows["cluster"]).mean()
+        assert scores[scores["k"] == k].set_index("model")["cv_mean"].to_dict() == pytest.approx(best, abs=0.03)
+
+
 @pytest.fixture(scope="module")
 def separable(spark):
     """Examples whose cluster, 10, 20 or 30, follows from the label count. k 2 has a single cluster."""

@@ -15,8 +15,9 @@ MODEL = "--saved-model {made}/models/k=3/boosted_trees_light"
 
 # A command line, a table it must store, and something it must log.
 CASES = [
+    ("import --export {data}/annotations.parquet", "annotations.parquet", ""),
     (f"ingest {ANNOTATIONS}", "quarantine", "Accepted"),
-    (f"profile {ANNOTATIONS}", "word_count_histogram", "10 report tables"),
+    (f"profile {ANNOTATIONS}", "word_count_histogram", "Wrote the report"),
     (f"integrate {ANNOTATIONS} --stages {{made}}", "comment_features", "rows to"),
     (f"merge-delivery {ANNOTATIONS} --delivery first", "merged_features", "Merged delivery first"),
     (f"text-lookup {ANNOTATIONS} {HOLDOUT}", "holdout_text_lookup", "wanted comments"),
@@ -32,7 +33,7 @@ CASES = [
     (f"publish-predictions {PREDICTIONS} {HOLDOUT}", "predictions/k=3/model=random_forest", ""),
     (f"publish-metrics {PREDICTIONS} {HOLDOUT} {FOLDS}", "metrics/k=4", ""),
     (f"publish-cluster-lists {CLUSTERS}", "cluster_lists", ""),
-    (f"stream-ingest {ANNOTATIONS}", "verdicts/version=1", ""),
+    (f"stream-ingest {ANNOTATIONS}", "verdicts", ""),
     (f"stream-features {ANNOTATIONS}", "live_features/version=1", ""),
     (f"stream-daily-votes {ANNOTATIONS}", "daily_label_votes/version=1", ""),
     (f"stream-communities {ANNOTATIONS}", "community_disagreement/version=1", ""),

@@ -16,7 +16,7 @@ from tests.tables import frame
 def point_table(spark, vectors, **labels_by_k):
     """Points named in their order; `k3=[...]` gives their clusters for k 3, None for no cluster."""
     rows = [
-        (f"p{index:05d}", [float(x) for x in vector], [(int(k[1:]), labels[index]) for k, labels in labels_by_k.items()])
+        (f"p{index:05d}", list(map(float, vector)), [(int(k[1:]), labels[index]) for k, labels in labels_by_k.items()])
         for index, vector in enumerate(vectors)
     ]
     table = small_frame(spark, rows, "subreddit string, scaled array<double>, clusters map<int, int>")
@@ -67,7 +67,7 @@ def test_silhouettes_over_many_tiles_equal_brute_force(spark):
         (2, 300, by_hand.silhouette(vectors[::3], np.array(partial[::3]))),
         (1, 900, None),
     ]
-    assert_rows(silhouette.silhouettes(table, ["scaled"], block_size=300), expected)
+    assert_rows(silhouette.silhouettes(table, ["scaled"], block_size=50), expected)
 
 
 def test_equal_points_in_different_clusters_score_zero(spark):
@@ -81,7 +81,7 @@ def test_a_sampled_silhouette_is_close_and_repeatable(spark):
     estimate = silhouette.silhouettes(table, ["scaled"], sample_size=1000).collect()
     assert estimate[0].points == 5000
     assert 0 < abs(estimate[0].scaled_silhouette - by_hand.silhouette(vectors, labels)) < 0.02
-    assert_rows(silhouette.silhouettes(table.repartition(7), ["scaled"], sample_size=1000, block_size=2000), estimate)
+    assert_rows(silhouette.silhouettes(table.repartition(7), ["scaled"], sample_size=1000, block_size=300), estimate)
 
 
 def test_the_estimate_is_exact_when_there_are_few_communities(spark, awkward_data):

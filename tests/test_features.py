@@ -66,7 +66,8 @@ def test_a_moved_comment_has_the_features_of_all_its_verdicts_in_each_community(
 def test_entropies_equal_decimal_rounding_for_every_possible_mix(spark):
     mixes = small_frame(spark, itertools.product(range(12), range(12), range(6)), "a int, b int, c int")
     columns = [F.col(name) for name in mixes.columns]
-    for *counts, mixing, entropy in mixes.select("*", shannon_entropy(columns), uniform_entropy(sum(columns))).collect():
+    measured = mixes.select("*", shannon_entropy(columns), uniform_entropy(sum(columns)))
+    for *counts, mixing, entropy in measured.collect():
         total = sum(counts)
         assert mixing == round(sum(n / total * math.log2(total / n) for n in counts if n), 7)
         assert entropy == round(math.log2(total or 1), 7)

@@ -68,6 +68,6 @@ def test_a_group_that_spans_many_tasks_is_numbered_in_order(spark, as_if_large):
     groups = {0: [f"n{number}" for number in range(3000)], 1: ["b", "B", "a"], 2: ["only"]}
     table = small_frame(spark, [(run, name) for run, names in groups.items() for name in names], "run int, name string")
     expected = [
-        (run, name, position, len(names)) for run, names in groups.items() for position, name in enumerate(sorted(names))
+        (run, name, place, len(names)) for run, names in groups.items() for place, name in enumerate(sorted(names))
     ]
     assert_rows(ranking.number_rows(table, ["run"], ["name"]).select("run", "name", "position", "group_size"), expected)

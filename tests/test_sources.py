@@ -1,7 +1,9 @@
 import json
+from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
+import pandas as pd
 import pytest
 from hypothesis import HealthCheck, given
 from hypothesis import settings as hypothesis_settings
@@ -11,12 +13,13 @@ from pyspark.sql import functions as F
 from dissensus.session import collect_summary, small_frame
 from dissensus.sources import scratch
 from dissensus.sources.csv_tables import read_csv
-from dissensus.sources.growing import AppendTable, UpsertTable
+from dissensus.sources.exports import read_export
 from dissensus.sources.member_lists import read_member_lists, write_member_lists
 from dissensus.sources.metric_documents import read_metric_documents, write_metric_documents
 from dissensus.sources.predictions import read_predictions, write_predictions
 from dissensus.sources.schemas import INPUTS, INT, PREDICTIONS, STRING, SchemaError, schema_of
 from dissensus.sources.tables import read_table, stream_table
+from dissensus.sources.upserts import UpsertTable
 from tests.compare import assert_rows
 from tests.tables import AWKWARD_TEXTS, START, annotations, verdict
 
@@ -41,10 +44,22 @@ def test_narrower_types_are_widened_and_extra_columns_kept(spark, tmp_path):
     assert_rows(read.select(*types, "note"), [(1, 0, START, "kept")])
 
 
-field = st.none() | st.sampled_from(AWKWARD_TEXTS) | st.text(' ,"\\\r\n\t#a') | st.text()
+def test_an_export_is_numbered_in_file_order_and_its_unix_times_are_converted(spark, tmp_path, settings):
+    settings("spark.sql.session.timeZone", "Asia/Tokyo")
+    for name, comments in [("b.parquet", "zx"), ("a.parquet", "qpr")]:
+        rows = [verdict(comment, created_utc=86400.5, rater_id=1) for comment in comments]
+        pd.DataFrame(rows).assign(author="a", link_id="l", parent_id="p").to_parquet(tmp_path / name)
+    imported = read_export(spark, str(tmp_path))
+    assert dict(imported.dtypes) == {field.name: field.dataType.simpleString() for field in INPUTS["annotations"]}
+    rows = imported.orderBy("seq").collect()
+    assert "".join(row.id for row in rows) == "qprzx" and len({row.seq for row in rows}) == 5
+    assert {row.created_utc for row in rows} == {datetime(1970, 1, 2, microsecond=500_000)}
 
 
-@given(st.lists(st.tuples(field, field), min_size=20))
+any_text = st.none() | st.sampled_from(AWKWARD_TEXTS) | st.text(' ,"\\\r\n\t#a') | st.text()
+
+
+@given(st.lists(st.tuples(any_text, any_text), min_size=20))
 @hypothesis_settings(max_examples=12, deadline=None, database=None, suppress_health_check=list(HealthCheck))
 def test_csv_gives_back_any_text(spark, output, rows):
     assert_rows(output.csv.store("texts", small_frame(spark, rows, "left string, right string")), rows)
@@ -98,14 +113,16 @@ def test_a_member_list_is_one_sorted_file_and_keeps_its_order_when_read_in_block
 
 
 def test_a_half_written_delivery_is_not_seen_and_can_be_repeated(spark, tmp_path):
-    table = AppendTable(spark, str(tmp_path), PAIRS)
-    assert table.read().count() == 0
-    assert table.apply("one", small_frame(spark, [("a", 1)], PAIRS))
+    def reopened():
+        return UpsertTable(spark, str(tmp_path), PAIRS, ["key"])
+
+    assert reopened().read().count() == 0
+    assert reopened().apply("day-1/a", small_frame(spark, [("a", 1)], PAIRS))
     small_frame(spark, [("half", 0)], PAIRS).write.parquet(str(tmp_path / "version=2"))
-    assert_rows(table.read(), [("a", 1)])
-    assert table.apply("two", small_frame(spark, [("b", 2)], PAIRS))
-    assert not table.apply("one", small_frame(spark, [("again", 3)], PAIRS))
-    assert_rows(table.read(), [("a", 1), ("b", 2)])
+    assert_rows(reopened().read(), [("a", 1)])
+    assert reopened().apply("day-2", small_frame(spark, [("b", 2)], PAIRS))
+    assert not reopened().apply("day-1/a", small_frame(spark, [("again", 3)], PAIRS))
+    assert_rows(reopened().read(), [("a", 1), ("b", 2)])
 
 
 def test_upserts_read_the_same_before_and_after_a_full_version(spark, tmp_path):

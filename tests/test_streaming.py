@@ -2,6 +2,7 @@
 
 import random
 from functools import partial
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -22,12 +23,26 @@ from tests.tables import arrow_table, awkward_tables
 FILES = 3
 
 
+def deliver(name, inbox):
+    """Put a table into the inbox in shuffled files, pausing after each."""
+    rows = awkward_tables()[name]
+    random.Random(3).shuffle(rows)
+    for number in range(FILES):
+        pq.write_table(arrow_table(name, rows[number::FILES]), inbox / f"{number}.parquet")
+        yield number
+
+
 @pytest.fixture
-def run_with_stops(spark, tmp_path, monkeypatch, settings):
-    """Deliver a table in shuffled files. The later batches crash just before and after their markers."""
+def inbox(tmp_path, settings):
     settings("spark.sql.shuffle.partitions", "2")
-    inbox, write_marker = tmp_path / "inbox", filesystem.write_bytes
-    inbox.mkdir()
+    (tmp_path / "inbox").mkdir()
+    return tmp_path / "inbox"
+
+
+@pytest.fixture
+def run_with_stops(spark, inbox, monkeypatch):
+    """Run a job after each file. Its later batches first crash just after or just before their marker."""
+    write_marker = filesystem.write_bytes
 
     def crash(session, path, content, after_writing):
         if after_writing:
@@ -38,11 +53,8 @@ def run_with_stops(spark, tmp_path, monkeypatch, settings):
         def catch_up():
             return job(stream_table(spark, str(inbox), INPUTS[name], files_per_batch=1))
 
-        rows = awkward_tables()[name]
-        random.Random(3).shuffle(rows)
         assert catch_up().count() == 0
-        for number in range(FILES):
-            pq.write_table(arrow_table(name, rows[number::FILES]), inbox / f"{number}.parquet")
+        for number in deliver(name, inbox):
             if number:
                 with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
                     patch.setattr(filesystem, "write_bytes", partial(crash, after_writing=number == 1))
@@ -53,8 +65,17 @@ def run_with_stops(spark, tmp_path, monkeypatch, settings):
     return run
 
 
-def test_ingest(run_with_stops, output, awkward_data):
-    stored = run_with_stops("annotations", partial(deduplication.ingest, output=output))
+def test_ingest_with_every_batch_replayed(spark, inbox, output, awkward_data):
+    def catch_up():
+        return deduplication.ingest(stream_table(spark, str(inbox), INPUTS["annotations"]), output)
+
+    assert catch_up().count() == 0
+    for number in deliver("annotations", inbox):
+        catch_up()
+        # Without its record of the finished batch, Spark takes it to have been cut off.
+        for record in Path(output.path("verdicts/_checkpoint/commits")).glob(f"*{number}*"):
+            record.unlink()
+        stored = catch_up()
     assert_matches_sql(stored, "SELECT DISTINCT *, created_utc::DATE AS created_day FROM annotations", awkward_data)
 
 

@@ -28,8 +28,8 @@ def stop_halfway(vectors, clusters, output, **_):
 
 
 @pytest.fixture(scope="module")
-def study(spark, small_data, tmp_path_factory):
-    study = Study(f"{small_data}/annotations.parquet", Output(spark, str(tmp_path_factory.mktemp("study"))))
+def study(spark, medium_data, tmp_path_factory):
+    study = Study(f"{medium_data}/annotations.parquet", Output(spark, str(tmp_path_factory.mktemp("study"))))
     with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(clustering, "select_labels", stop_halfway)
         study.run()
@@ -41,15 +41,15 @@ def report(output, name):
     return pd.concat(map(pd.read_csv, Path(output.path(name)).glob("*.csv")))
 
 
-def test_a_finished_study_is_not_run_again_unless_its_basis_changes(study, medium_data):
+def test_a_finished_study_is_not_run_again_unless_its_basis_changes(study, small_data):
     assert study.run() == []
     assert replace(study, seed=1).unfinished() == list(STAGES)
-    assert replace(study, annotations_path=f"{medium_data}/annotations.parquet").unfinished() == list(STAGES)
+    assert replace(study, annotations_path=f"{small_data}/annotations.parquet").unfinished() == list(STAGES)
 
 
-def test_the_resumed_study_has_the_clusters_of_an_unbroken_sweep(spark, study, small_data):
+def test_the_resumed_study_has_the_clusters_of_an_unbroken_sweep(spark, study, medium_data):
     columns = ["k", "subreddit", "cluster"]
-    unbroken = labelling.for_ks(kmeans_sweep(spark, small_data), STUDY_KS)
+    unbroken = labelling.for_ks(kmeans_sweep(spark, medium_data), STUDY_KS)
     assert_rows(study.summary().select(*columns), unbroken.select(*columns).collect())
 
 
@@ -69,6 +69,7 @@ def test_the_summary_obeys_the_quotas_and_agrees_with_the_scores(study):
             score = accuracy.loc[k, model]
             assert (score.train_rows, score.test_rows) == (trains.sum(), rows["test_comments"].sum())
             assert rows[f"correct_{model}"].sum() == pytest.approx(score.test_value * score.test_rows)
+            assert score.test_value >= totals["test_comments"].max() / score.test_rows - 0.03
 
 
 def test_the_experiment_stores_models_metrics_and_reports(spark, study):
