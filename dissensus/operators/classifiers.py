@@ -106,6 +106,7 @@ def fit_classifiers(
     scalings: Mapping[int, Scaling],
     models: Sequence[str] = MODELS,
     seed: int = SEED,
+    exact_weights: bool = True,
 ) -> dict[tuple[Key, str], Classifier]:
     """Fit every model on every group of materialised cells, side by side. `by` starts with k."""
     unknown = set(models) - set(MODELS)
@@ -120,7 +121,7 @@ def fit_classifiers(
         own = cells.where(has_key(by, key)).select("cluster", inputs.alias(INPUTS), "weight")
         if name == "random_forest":
             return {key: fit_random_forest(own, learnable[key], seed)}
-        return {key: fit_logistic_regression(own, learnable[key])}
+        return {key: fit_logistic_regression(own, learnable[key], exact_weights)}
 
     def fit_boosted(name: str) -> dict[Key, Model]:
         rows = [(k, scaling.means, scaling.stds) for k, scaling in scalings.items()]

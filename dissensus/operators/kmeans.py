@@ -2,15 +2,14 @@
 
 A sweep is 140 fits of the same points. Fitted one by one, they would scan the points thousands of
 times. Here one Spark job advances all unfinished fits by one Lloyd iteration: tasks add up their
-points per nearest centre, Spark sums those totals, and only the totals are collected.
+points per nearest centre, and only those totals are collected.
 
-As in MLlib, starting centres are worked out from a small weighted pool of candidate points.
+As in MLlib, the starting centres are picked from a weighted pool of candidates that has a fixed size.
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial
 from itertools import groupby
 
 import numpy as np
@@ -26,6 +25,8 @@ from dissensus.session import collect_summary
 _TIE_BREAK = 1e-11
 # Centres that move less than this have the same points as before, summed in another order.
 _STANDSTILL = 1e-22
+# The totals of up to this many tasks are collected as they are; more are first summed in a shuffle.
+_DIRECT_TASKS = 16
 
 Totals = Callable[[Sequence[np.ndarray]], list[np.ndarray]]
 
@@ -55,33 +56,30 @@ def _nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return (handicap - vectors @ (2 * centres.T)).argmin(axis=1)
 
 
-def _cluster_totals(vectors: np.ndarray, weights: np.ndarray, fits: Sequence[np.ndarray]) -> list[np.ndarray]:
-    """For each fit a row per cluster: its summed vectors, its summed squared lengths, its size."""
-    terms = np.column_stack([vectors, (vectors**2).sum(axis=1), np.ones(len(vectors))]) * weights[:, None]
-    return [np.eye(len(centres))[_nearest(vectors, centres)].T @ terms for centres in fits]
-
-
-def _totals_on_spark(vectors: DataFrame, fits: Sequence[np.ndarray]) -> list[np.ndarray]:
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = None
-        for batch in batches:
-            part = np.vstack(_cluster_totals(as_matrix(batch["scaled"]), np.ones(len(batch)), fits))
-            totals = part if totals is None else totals + part
-        if totals is not None:
-            yield pa.record_batch({"cell": np.arange(totals.size), "value": totals.ravel()})
-
-    summed = vectors.mapInArrow(add_up, "cell long, value double").groupBy("cell").sum("value")
-    cells, values = (column.to_numpy() for column in summed.toArrow().columns)
-    sizes = [len(centres) for centres in fits]
-    return np.split(values[cells.argsort()].reshape(sum(sizes), -1), np.cumsum(sizes)[:-1])
+def _cluster_totals(vectors: np.ndarray, fits: Sequence[np.ndarray]) -> np.ndarray:
+    """A row per cluster of every fit: its summed vectors, its summed squared lengths, and its size."""
+    terms = np.column_stack([vectors, (vectors**2).sum(axis=1), np.ones(len(vectors))])
+    return np.vstack([np.eye(len(centres))[_nearest(vectors, centres)].T @ terms for centres in fits])
 
 
 @contextmanager
 def _passes_over(points: DataFrame) -> Iterator[Totals]:
-    """Cache the vectors for as long as they are iterated over."""
+    """Cache the vectors, and give a function that totals them for any list of fits in one job."""
     vectors = points.select("scaled").persist()
+    many_tasks = vectors.rdd.getNumPartitions() > _DIRECT_TASKS
+
+    def totals_of(fits: Sequence[np.ndarray]) -> list[np.ndarray]:
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            totals = np.ravel(sum((_cluster_totals(as_matrix(batch["scaled"]), fits) for batch in batches), 0.0))
+            yield pa.record_batch({"cell": np.arange(len(totals)), "value": totals})
+
+        parts = vectors.mapInArrow(add_up, "cell long, value double")
+        cells, values = (parts.groupBy("cell").sum("value") if many_tasks else parts).toArrow().columns
+        sizes = [len(centres) for centres in fits]
+        return np.split(np.bincount(cells, values).reshape(sum(sizes), -1), np.cumsum(sizes)[:-1])
+
     try:
-        yield partial(_totals_on_spark, vectors)
+        yield totals_of
     finally:
         vectors.unpersist()
 
@@ -155,11 +153,9 @@ def fit_kmeans(
     pool, weights = _candidate_pool(points, max(settings.pool_size, max(ks) + surplus), settings.seed)
     runs = [(k, restart) for k in ks if k + surplus <= len(pool) for restart in range(settings.restarts)]
     costs = np.array([weights * ((pool - point) ** 2).sum(axis=1) for point in pool])
-    seeds = [pool[_spread_out(costs, weights, k, np.random.default_rng([settings.seed, k, n]))] for k, n in runs]
-    iterate = partial(_lloyd, max_iterations=settings.max_iterations, tolerance=settings.tolerance, spare_points=pool)
-    starts = [fit.centres for fit in iterate(seeds, partial(_cluster_totals, pool, weights))]
+    starts = [pool[_spread_out(costs, weights, k, np.random.default_rng([settings.seed, k, n]))] for k, n in runs]
     with _passes_over(points) as totals_of:
-        fits = iterate(starts, totals_of)
+        fits = _lloyd(starts, totals_of, settings.max_iterations, settings.tolerance, spare_points=pool)
 
     def merit(fit: Fit) -> tuple[int, float]:
         return fit.empty_clusters, float(f"{fit.inertia:.9g}")

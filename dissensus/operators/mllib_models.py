@@ -17,6 +17,7 @@ PROBABILITIES = "_probabilities"
 BOOTSTRAP_BUNDLES = 20
 
 _WEIGHT_ERROR = 1e-4
+_LOSS_ERROR = 1e-5
 _COLUMNS = {
     "featuresCol": INPUTS,
     "labelCol": "label",
@@ -85,23 +86,24 @@ def _principal_axes(cells: DataFrame, width: int) -> np.ndarray:
     return np.linalg.eigh(np.reshape(moments, (width, width))).eigenvectors.T
 
 
-def fit_logistic_regression(cells: DataFrame, training: CellSummary) -> LinearModel:
+def fit_logistic_regression(cells: DataFrame, training: CellSummary, exact_weights: bool) -> LinearModel:
     """Minimise the summed log loss plus half the squared weights.
 
-    The predictors are strongly correlated, and each step of the optimiser is a Spark job. Turning
-    them to their principal axes changes neither loss nor penalty, but takes a third of the steps.
+    The predictors are strongly correlated, and each step of the optimiser is a Spark job. Turning them
+    to their principal axes changes neither loss nor penalty, but usually saves most of the steps.
+
+    Probabilities settle long before the weights of a tiny cluster do, which hardly move the mean loss.
+    Only `exact_weights` waits for those, at up to seven times the steps.
     """
     cells, width = _laid_out(cells), len(training.predictors)
     axes = _principal_axes(cells, width)
-    # MLlib minimises the mean loss. A tiny cluster's weights move that by little more than the penalty,
-    # so the tolerance has to shrink with it.
     penalty = 1 / sum(training.sizes)
     estimator = LogisticRegression(
         family="multinomial",
         regParam=penalty,
         standardization=False,
         maxIter=1000,
-        tol=penalty * _WEIGHT_ERROR**2,
+        tol=penalty * _WEIGHT_ERROR**2 if exact_weights else _LOSS_ERROR,
         **_COLUMNS,
     )
     model = estimator.fit(_training_table(cells, F.expr(_affine(axes, np.zeros(width))), training))

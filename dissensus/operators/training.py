@@ -66,7 +66,8 @@ def cross_validate(examples: DataFrame, models: Sequence[str], seed: int = SEED)
     by = ["k", "fold"]
     cells = materialize(count_cells(examples, by))
     scalings = Scaling.fit_per_k(cells, PREDICTORS, "weight")
-    classifiers = fit_classifiers(materialize(leave_each_fold_out(cells)), by, scalings, models, seed)
+    training_sets = materialize(leave_each_fold_out(cells))
+    classifiers = fit_classifiers(training_sets, by, scalings, models, seed, exact_weights=False)
     outcomes = _outcomes(cells, decision_table(classifiers, cells, by), by)
     everyone = F.sum("comments").over(Window.partitionBy(*evaluation.BY_MODEL))
     return evaluation.classification_metrics(outcomes, evaluation.BY_FOLD).select(
@@ -148,7 +149,7 @@ def run_experiment(
     all_folds = count_cells(learning.withColumn("fold", F.lit(None).cast("int")), by)
     training_sets = materialize(leave_each_fold_out(learning).unionByName(all_folds))
     scalings = Scaling.fit_per_k(learning, PREDICTORS, "weight")
-    classifiers = fit_classifiers(training_sets, by, scalings, models, seed)
+    classifiers = fit_classifiers(training_sets, by, scalings, models, seed, exact_weights=False)
 
     decisions = decision_table(classifiers, cells, by)
     final_decisions = decisions.where(F.col("fold").isNull()).drop("fold")

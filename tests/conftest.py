@@ -22,6 +22,9 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "6g",
             # Tests run many tiny jobs once each, so the optimising compiler never pays off.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            # The same plans recur on several sets of tables, so their generated code is worth keeping.
+            "spark.sql.codegen.cache.maxEntries": "4000",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

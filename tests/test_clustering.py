@@ -109,13 +109,13 @@ def test_well_separated_blobs_are_recovered_however_uneven(spark):
     assert fits[4].inertia == pytest.approx(by_hand.inertia(vectors, labels))
 
 
-def test_iterations_on_spark_converge_from_a_tiny_pool_in_any_row_order(spark):
+def test_fits_converge_from_a_tiny_pool_alike_on_few_and_on_many_tasks(spark):
     vectors, _ = blobs([250, 150, 100], spread=6)
     table = point_table(spark, vectors)
     settings = kmeans.KMeansSettings(pool_size=12)
     labels = labels_of(kmeans.assign(table, kmeans.fit_kmeans(table, [3], settings)), 3)
     assert_good_clustering(vectors, labels, 3)
-    reordered = table.coalesce(1).sortWithinPartitions(F.desc("subreddit"))
+    reordered = materialize(table.repartition(20).sortWithinPartitions(F.desc("subreddit")))
     assert np.array_equal(labels_of(kmeans.assign(reordered, kmeans.fit_kmeans(reordered, [3], settings)), 3), labels)
 
 
