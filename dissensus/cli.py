@@ -5,10 +5,11 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from dissensus.defaults import LABELLED_KS, MAIN_K, MODELS, PUBLISHED_KS, SEED, STUDY_KS, SWEEP_KS
-from dissensus.operators import labelling
+from dissensus.operators import labelling, lookup
 from dissensus.operators.communities import community_vectors
 from dissensus.operators.features import comment_features
 from dissensus.plans import classification, clustering, exchange, features, intake
@@ -18,6 +19,7 @@ from dissensus.session import build_session
 from dissensus.sources.exports import read_export
 from dissensus.sources.models import load_classifier
 from dissensus.sources.output import FORMATS, Output
+from dissensus.sources.predictions import read_model_predictions
 from dissensus.sources.schemas import COMMENT_FEATURES, INPUTS, SchemaError
 from dissensus.sources.tables import read_table, stream_table
 from dissensus.streaming import aggregates, communities, deduplication
@@ -36,6 +38,7 @@ OPTIONS = {
     "delivery": {"required": True, "help": "name of this delivery; a name is merged only once"},
     "data": {"required": True, "help": "folder that holds the input tables as <name>.parquet"},
     "name": {"required": True, "choices": sorted(all_queries()), "metavar": "NAME", "help": "one of %(choices)s"},
+    "ids": {"required": True, "nargs": "+", "metavar": "ID", "help": "ids of held-out comments"},
     "ks": {"type": int, "nargs": "+", "metavar": "K", "help": "numbers of clusters (default: %(default)s)"},
     "k": {"type": int, "default": MAIN_K, "help": "number of clusters (default: %(default)s)"},
     "model": {"choices": MODELS, "default": classification.DEFAULT_MODEL, "help": "default: %(default)s"},
@@ -71,7 +74,7 @@ class Job:
         return self._table(self.options.holdout, "holdout_labels")
 
     def predictions(self) -> DataFrame:
-        return self._table(self.options.predictions, "model_predictions")
+        return read_model_predictions(self.spark, self.options.predictions)
 
     def folds(self) -> DataFrame:
         return self._table(self.options.folds, "fold_predictions")
@@ -205,6 +208,13 @@ def _characterize(job: Job) -> None:
     clustering.characterize(job.features(), job.clusters(), job.output, job.options.ks)
 
 
+@command("examples", "features", "clusters", "ks", ks=STUDY_KS)
+def _examples(job: Job) -> None:
+    """Store each k's labelled examples without their constant columns."""
+    examples = labelling.examples(job.features(), job.clusters(), job.options.ks)
+    classification.drop_constant_columns(examples, job.output)
+
+
 @command("experiment", "features", "clusters", "ks", "models", "seed", ks=STUDY_KS)
 def _experiment(job: Job) -> None:
     """Cross-validate, refit and test classifiers on a fresh split."""
@@ -235,6 +245,21 @@ def _score(job: Job) -> None:
     classification.score(job.annotations(), load_classifier(job.spark, job.options.saved_model), job.output)
 
 
+@command("inference-view", "annotations", "clusters", "holdout", "predictions")
+def _inference_view(job: Job) -> None:
+    """Store each held-out comment with its text, verdicts, features and marked predictions."""
+    tables = job.annotations(), job.clusters(), job.holdout(), job.predictions()
+    job.output.store("inference_view", lookup.inference_view(*tables))
+
+
+@command("inspect", "annotations", "clusters", "holdout", "predictions", "ids")
+def _inspect(job: Job) -> None:
+    """Store and show what raters and models said about chosen held-out comments."""
+    tables = job.annotations(), job.clusters(), job.holdout(), job.predictions()
+    inspected = job.output.store("inspected_comments", lookup.inspect(*tables, job.options.ids))
+    inspected.show(truncate=False, vertical=True)
+
+
 @command("study", "annotations", "stage", "seed", "silhouette-sample", format="parquet")
 def _study(job: Job) -> None:
     """Run the whole study, or resume it where it stopped."""
@@ -331,7 +356,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("dissensus").setLevel(logging.INFO)
     try:
         COMMANDS[options.command].run(Job(build_session(f"dissensus {options.command}"), options))
-    except SchemaError as error:
+    except (SchemaError, AnalysisException) as error:
         log.error("%s", error)
         return 2
     return 0

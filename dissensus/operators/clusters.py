@@ -13,6 +13,7 @@ from dissensus.defaults import PREDICTORS, STUDY_KS
 from dissensus.operators import features
 from dissensus.operators.labelling import for_ks
 from dissensus.operators.ranking import top_per_group
+from dissensus.sources.scratch import materialize
 from dissensus.taxonomy import DEFAULT_TAXONOMY, Taxonomy
 
 # A cluster whose z-score is nearer to 0 than this doesn't stand out on that feature.
@@ -35,7 +36,7 @@ def sizes(comments: DataFrame, clusters: DataFrame) -> DataFrame:
 
 def coverage(comments: DataFrame, clusters: DataFrame) -> DataFrame:
     """Per k, the communities and comments without a cluster and the labels without a community."""
-    present = _comments_per_community(comments)
+    present = materialize(_comments_per_community(comments))
     totals = present.agg(F.struct(F.count("subreddit").alias("named"), F.sum("comments").alias("comments")))
     per_k = clusters.join(present, "subreddit", "left").groupBy("k").agg(
         F.count("*").alias("labelled"),

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dissensus.defaults import SEED
+from dissensus.functions.draws import uniform_draw
 from dissensus.operators.points import MAX_CLUSTERS, as_matrix, centres, memberships
 from dissensus.session import collect_summary
 
@@ -116,7 +117,7 @@ def _candidate_pool(points: DataFrame, size: int, seed: int) -> tuple[np.ndarray
 
     This is priority sampling. It favours remote points, which often deserve a cluster of their own.
     """
-    draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "subreddit"), 11) + 1) / 2.0**53
+    draw = uniform_draw(seed, "subreddit")
     remoteness = 1 + F.aggregate("scaled", F.lit(0.0), lambda total, x: total + x * x) / F.size("scaled")
     distinct = points.groupBy("scaled").agg(F.count("*").alias("copies"), F.min(draw).alias("draw"))
     ranked = distinct.withColumns({"remoteness": remoteness, "priority": remoteness / F.col("draw")})

@@ -94,8 +94,12 @@ def top_communities(annotations: DataFrame, n: int = 15) -> DataFrame:
 
 
 def preview(annotations: DataFrame, n: int = 5) -> DataFrame:
-    """The first n verdicts in order of submission."""
-    shown = annotations.select(
+    """The first n verdicts in order of submission.
+
+    The last number needed is looked up first, so that Parquet can skip nearly all of the text.
+    """
+    last = annotations.select("seq").orderBy("seq").limit(n).agg(F.max("seq")).first()[0]
+    shown = annotations.where(F.col("seq") <= last).select(
         "seq", F.col("id").alias("comment_id"), "subreddit", "rater_id", "text", "example_very_unclear"
     )
     return top_rows(shown, ["seq"], n, rank="position")

@@ -9,6 +9,7 @@ Scoring every point is quadratic in the number of communities. Scoring a sample
 against all points, is linear and unbiased.
 """
 
+import logging
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -20,10 +21,13 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from dissensus.defaults import SEED
+from dissensus.functions.draws import uniform_draw
 from dissensus.functions.moments import stable_sum
 from dissensus.operators.points import MAX_CLUSTERS, as_matrix, memberships
 from dissensus.session import collect_summary, small_frame
 
+log = logging.getLogger(__name__)
+
 SPACES = ("scaled", "raw")
 BLOCK_SIZE = 8192
 # Scores lie within [-1, 1], so the mean of this many has a standard error of at most 0.01.
@@ -35,11 +39,12 @@ _TILE_SHAPE = 8
 # Distances are worked out for so many scored and other points at a time, which fits a processor's cache.
 _STRIP_ROWS, _STRIP_COLUMNS = 128, 512
 _CANCELLATION = 1e-14
+_MANY_POINTS = 500_000
 
 
 @dataclass(frozen=True)
 class _Slots:
-    """The clusters of all ks side by side, in the order of their codes."""
+    """The clusters of all ks side by side, in the order of their codes: k * 2^32 + cluster."""
 
     ks: np.ndarray
     codes: np.ndarray
@@ -105,11 +110,11 @@ def _tiles(
 ) -> GroupedData:
     """Send every point to its tiles. It is scored for a k with the probability in `rates`."""
     rate = F.map_from_arrays(F.lit(list(rates)), F.lit(list(rates.values())))
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "subreddit"), 11) / 2.0**53
+    draw = uniform_draw(seed, "subreddit")
 
     def side(scored: bool) -> DataFrame:
         def takes_part(entry: Column) -> Column:
-            return (draw if scored else F.lit(0)) < F.try_element_at(rate, entry["key"])
+            return (draw if scored else F.lit(0)) <= F.try_element_at(rate, entry["key"])
 
         entries = F.filter(F.map_entries("clusters"), takes_part)
         codes = F.transform(entries, lambda entry: entry["key"].cast("long") * 2**32 + entry["value"])
@@ -121,6 +126,8 @@ def _tiles(
     columns = math.ceil(counts[False] / (_TILE_SHAPE * block_size))
     # With few points, smaller blocks keep all cores busy.
     cores, scored_points = clustered.sparkSession.sparkContext.defaultParallelism, counts.get(True, 1)
+    if scored_points > _MANY_POINTS:
+        log.warning("Scoring %d points against all others will be slow; consider a sample", scored_points)
     rows = max(math.ceil(scored_points / block_size), min(cores // columns, scored_points // _STRIP_ROWS))
     row, column = (F.pmod(F.hash("subreddit"), F.lit(blocks)) for blocks in (rows, columns))
     across = F.sequence(row * columns, row * columns + columns - 1)

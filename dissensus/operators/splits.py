@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from dissensus.defaults import PREDICTORS, SEED
+from dissensus.functions.draws import integer_draw
 from dissensus.operators import labelling
 from dissensus.operators.ranking import SLICE, number_slices, slice_offsets
 from dissensus.operators.scaling import column_moments, standardize_per_k
@@ -24,7 +25,7 @@ def _with_quotas(offsets: DataFrame, train_share: Fraction) -> DataFrame:
     whole = Window.partitionBy("k")
     first_slice = F.col("offset") == 0
 
-    def over_clusters(name: str, window=whole):
+    def over_clusters(name: str, window: WindowSpec = whole) -> Column:
         return F.sum(F.when(first_slice, F.col(name))).over(window)
 
     # The product of two row counts can exceed 64 bits.
@@ -54,7 +55,7 @@ def stratify(
     if not 0 <= train_share <= 1 or folds < 1:
         raise ValueError("expected a training share from 0 to 1 and at least one fold")
     slice_bits = int(examples.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length() + 2
-    shuffled = examples.withColumn("_draw", F.xxhash64(F.lit(seed), "k", *EXAMPLE_KEY))
+    shuffled = examples.withColumn("_draw", integer_draw(seed, "k", *EXAMPLE_KEY))
     sliced = shuffled.withColumn(SLICE, F.shiftright("_draw", 64 - slice_bits))
     quotas = _with_quotas(slice_offsets(sliced, _STRATUM), train_share)
     placed = number_slices(sliced, quotas, _STRATUM, ["_draw", *EXAMPLE_KEY])

@@ -18,8 +18,8 @@ def _joined_by_name(text: Column) -> list[Column]:
 def encode(clusters: DataFrame) -> DataFrame:
     """Pack each k's clusters into one list, such as '[2, 0, 1]'.
 
-    Each range of names is packed where it lies. Only the packed pieces, which make up the result
-    itself, are then brought together.
+    Each range of names is packed on its own. Only the packed pieces, which make up the result itself,
+    are then brought together.
     """
     ranged = clusters.repartitionByRange("k", "subreddit").withColumn(SLICE, F.spark_partition_id())
     pieces = ranged.groupBy("k", SLICE).agg(

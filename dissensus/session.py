@@ -19,6 +19,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # A hot join key is worth splitting even when that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Otherwise a stream would pile up the intermediate results of every batch.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Per-comment stream state grows with the data, so it is kept off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -5,7 +5,8 @@ from pyspark.sql.types import StructType
 
 from dissensus.session import small_frame
 from dissensus.sources import filesystem
-from dissensus.sources.schemas import PREDICTIONS
+from dissensus.sources.schemas import INPUTS, PREDICTIONS
+from dissensus.sources.tables import read_table
 
 
 def write_predictions(predictions: DataFrame, path: str, keep_others: bool = True) -> None:
@@ -22,3 +23,10 @@ def read_predictions(spark: SparkSession, path: str, schema: StructType = PREDIC
     stored = spark.read.schema(schema).parquet(path).select(*schema.names)
     # A folder name can't hold an empty value, which therefore comes back as null.
     return stored.fillna("", subset=["model"])
+
+
+def read_model_predictions(spark: SparkSession, path: str) -> DataFrame:
+    """Read predictions as an input table, whether they are one already or were written by a job."""
+    if "predicted" not in spark.read.parquet(path).columns:
+        return read_table(spark, path, INPUTS["model_predictions"])
+    return read_predictions(spark, path).withColumnRenamed("predicted", "cluster").drop("actual")

@@ -26,6 +26,9 @@ CASES = [
     (f"select-labels {FEATURES} {CLUSTERS}", "cluster_labels/k=5", "Communities per cluster"),
     (f"label-comments {FEATURES} {CLUSTERS} --ks 3 99", "labelled_comments/k=99", "rows have no cluster"),
     (f"characterize {FEATURES} {CLUSTERS}", "cluster_member_lists/k=4", "z-scores"),
+    (f"examples {FEATURES} {CLUSTERS}", "examples/k=3", "constant columns: none"),
+    (f"inference-view {ANNOTATIONS} {CLUSTERS} {HOLDOUT} {PREDICTIONS}", "inference_view", ""),
+    (f"inspect {ANNOTATIONS} {CLUSTERS} {HOLDOUT} {PREDICTIONS} --ids unknown", "inspected_comments", ""),
     (f"experiment {FEATURES} {CLUSTERS} --ks 3 --models boosted_trees_light", "metrics/k=3", "Examples per"),
     (f"cross-validate {FEATURES} {CLUSTERS} {FOLDS} --model boosted_trees_deep", "fold_scores", "over folds"),
     (f"score {ANNOTATIONS} {MODEL}", "comment_scores", ""),
@@ -79,4 +82,6 @@ def test_every_command_is_tried():
 def test_a_wrong_input_ends_with_a_message_and_writes_nothing(small_data, tmp_path, caplog):
     assert run("features --annotations {data}/holdout_labels.parquet", tmp_path, data=small_data) == 2
     assert "column seq is missing" in caplog.text
+    assert run("features --annotations {data}/absent.parquet", tmp_path, data=small_data) == 2
+    assert "Path does not exist" in caplog.text
     assert not any(tmp_path.iterdir())

@@ -1,6 +1,8 @@
 """Streams end with the batch result, however rows arrive and wherever a run is cut off."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from pathlib import Path
 
@@ -106,6 +108,22 @@ def test_predictions_are_revised_as_verdicts_arrive(spark, run_with_stops, outpu
     assert_rows(streamed.drop("row_count"), at_once.select("comment_id", "predicted", "probability").collect())
 
 
+def test_a_stream_with_an_interval_keeps_running_until_it_is_stopped(spark, inbox, output, awkward_data, tmp_path):
+    arriving = stream_table(spark, str(inbox), INPUTS["annotations"])
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(aggregates.comment_features, arriving, output, every="100 milliseconds")
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.05)
+        (stream,) = spark.streams.active
+        try:
+            for number in deliver("annotations", tmp_path):
+                (inbox / f"{number}.parquet").hardlink_to(tmp_path / f"{number}.parquet")
+                stream.processAllAvailable()
+        finally:
+            stream.stop()
+        assert_matches_sql(running.result(), streams_sql.STREAM_COMMENT_FEATURES, awkward_data)
+
+
 def test_the_scoring_query_agrees_with_batch_scoring(spark, awkward_data, empty_data):
     streamed = streams.stream_score_comments(spark, awkward_data)
     assert_rows(streamed.drop("row_count"), score_with_saved_model(spark, awkward_data).collect())

@@ -9,15 +9,16 @@ import pandas as pd
 import pytest
 
 from dissensus.defaults import METRICS, MODELS, STUDY_KS
-from dissensus.operators import labelling
+from dissensus.operators import labelling, lookup
 from dissensus.operators.features import comment_features
 from dissensus.plans import classification, clustering
 from dissensus.plans.study import STAGES, Study
 from dissensus.queries.clustering import kmeans_sweep
 from dissensus.sources.models import load_classifier
 from dissensus.sources.output import Output
-from dissensus.sources.schemas import SchemaError
-from dissensus.sources.tables import Dataset
+from dissensus.sources.predictions import read_model_predictions
+from dissensus.sources.schemas import INPUTS, SchemaError
+from dissensus.sources.tables import Dataset, read_table
 from tests import by_hand
 from tests.compare import assert_rows
 
@@ -90,6 +91,18 @@ def test_the_experiment_stores_models_metrics_and_reports(spark, study):
     assert len(report(output, "baseline_comparison")) == 4 * len(STUDY_KS) * len(MODELS)
 
 
+def test_the_studys_own_tables_feed_the_inference_view(spark, study, medium_data):
+    view = lookup.inference_view(
+        Dataset(spark, medium_data).annotations,
+        read_table(spark, study.output.path("community_clusters"), INPUTS["community_clusters"]),
+        read_table(spark, study.output.path("holdout_labels"), INPUTS["holdout_labels"]),
+        read_model_predictions(spark, study.output.path("predictions")),
+    )
+    tested = view.join(spark.read.parquet(study.output.path("holdout_labels")), ["k", "comment_id", "subreddit"])
+    right = tested.where("correct_random_forest").groupBy("k").count()
+    assert_rows(right, study.summary().groupBy("k").sum("correct_random_forest").collect())
+
+
 def test_a_named_stage_needs_the_earlier_ones_and_outdates_the_later_ones(small_data, output):
     study = Study(f"{small_data}/annotations.parquet", output.parquet)
     with pytest.raises(ValueError, match="wait for features"):
