@@ -16,6 +16,7 @@ from dissensus.functions.text import fixed_point, title
 BY_RUN = ("run_id", "k")
 LEVELS = ("model", "split", "metric")
 HEADLINE_METRICS = ("accuracy", "macro_precision", "macro_recall", "macro_f1", "weighted_f1")
+SHOWN_PLACES = 3
 # The metrics that are compared with the 1 / k of guessing.
 CHANCE_METRICS = ("accuracy", "macro_precision", "macro_recall", "macro_f1")
 
@@ -30,40 +31,47 @@ def flatten_documents(documents: DataFrame, by: Sequence[str] = BY_RUN) -> DataF
     return rows.where(F.col("value").isNotNull())
 
 
+def _by_name(left: Column, right: Column) -> Column:
+    return F.when(left["name"] < right["name"], -1).when(left["name"] > right["name"], 1).otherwise(0)
+
+
 def nest_documents(metrics: DataFrame, by: Sequence[str]) -> DataFrame:
     """One JSON `body` per document, with its names in sorted order."""
-    rows, keys = metrics.repartition(*by), [*by, *LEVELS]
-    for _ in LEVELS:
-        entries = F.array_sort(F.collect_list(F.struct(F.col(keys.pop()).alias("name"), "value")), _by_name)
-        rows = rows.groupBy(*keys).agg(F.map_from_entries(entries).alias("value"))
+    rows = metrics.repartition(*by)
+    for depth, level in reversed(list(enumerate(LEVELS))):
+        entries = F.array_sort(F.collect_list(F.struct(F.col(level).alias("name"), "value")), _by_name)
+        rows = rows.groupBy(*by, *LEVELS[:depth]).agg(F.map_from_entries(entries).alias("value"))
     return rows.select(*by, F.to_json("value", {"pretty": "true"}).alias("body"))
 
 
-def _by_name(left: Column, right: Column) -> Column:
-    return (left["name"] > right["name"]).cast("int") - (left["name"] < right["name"]).cast("int")
+def _shown_paths(metric: str, models: Sequence[str]) -> dict[str, str]:
+    """The numbers in a metric's line of the comparison, and where a document holds each."""
+    parts = {"mean": f"cv/{metric}_mean", "std": f"cv/{metric}_std", "test": f"test/{metric}"}
+    return {f"{model}_{part}": f"{model}/{path}" for model in models for part, path in parts.items()}
 
 
-def comparison(metrics: DataFrame, by: Sequence[str] = BY_RUN, models: Sequence[str] = MODELS) -> DataFrame:
-    """A row per headline metric; per model, its folds' 'mean ± std' beside its test score."""
-    parts = {"mean": "cv/{}_mean", "std": "cv/{}_std", "test": "test/{}"}
-    fields = {f"{model}_{part}": f"{model}/{path}" for model in models for part, path in parts.items()}
-    paths = [path.format(metric) for metric in HEADLINE_METRICS for path in fields.values()]
-    slot = F.array_position(F.lit(paths), F.concat_ws("/", *LEVELS))
+def _comparison_numbers(metrics: DataFrame, by: Sequence[str], models: Sequence[str]) -> DataFrame:
+    """A row per document and headline metric with its numbers, even if the document has none of them."""
+    lines = {metric: _shown_paths(metric, models) for metric in HEADLINE_METRICS}
+    # Each row's path is looked up once, so that the many aggregates only compare a number.
+    paths = [path for line in lines.values() for path in line.values()]
+    placed = metrics.withColumn("slot", F.array_position(F.lit(paths), F.concat_ws("/", *LEVELS)) - 1)
 
     def line(metric: str) -> str:
-        numbers = (
-            f"max(IF(slot = {paths.index(path.format(metric)) + 1}, value, NULL)) AS {field}"
-            for field, path in fields.items()
-        )
+        numbers = (f"max(IF(slot = {paths.index(at)}, value, NULL)) AS {name}" for name, at in lines[metric].items())
         return f"struct('{metric}' AS metric, {', '.join(numbers)})"
 
-    table = F.expr(f"array({', '.join(map(line, HEADLINE_METRICS))})")
-    documents = metrics.withColumn("slot", slot).groupBy(*by).agg(table.alias("lines"))
+    documents = placed.groupBy(*by).agg(F.expr(f"array({', '.join(map(line, lines))}) AS lines"))
+    return documents.select(*by, F.inline("lines"))
+
+
+def comparison(metrics: DataFrame, by: Sequence[str] = BY_RUN, models: Sequence[str] = MODELS) -> DataFrame:
+    """A row per headline metric; per model, its folds' 'mean ± std' beside its test score."""
     cells = []
     for model in models:
-        mean, std, test = (fixed_point(F.col(f"{model}_{part}"), 3) for part in parts)
+        mean, std, test = (fixed_point(F.col(f"{model}_{part}"), SHOWN_PLACES) for part in ("mean", "std", "test"))
         cells += [F.concat(mean, F.lit(" ± "), std).alias(f"{model}_cv"), test.alias(f"{model}_test")]
-    return documents.select(*by, F.inline("lines")).select(*by, title(F.col("metric")).alias("metric"), *cells)
+    return _comparison_numbers(metrics, by, models).select(*by, title(F.col("metric")).alias("metric"), *cells)
 
 
 def scorecard(metrics: DataFrame, by: Sequence[str] = BY_RUN) -> DataFrame:

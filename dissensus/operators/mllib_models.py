@@ -18,6 +18,7 @@ BOOTSTRAP_BUNDLES = 20
 
 _WEIGHT_ERROR = 1e-4
 _LOSS_ERROR = 1e-5
+_NO_VARIANCE = 1e-12
 _COLUMNS = {
     "featuresCol": INPUTS,
     "labelCol": "label",
@@ -70,20 +71,23 @@ def _laid_out(cells: DataFrame) -> DataFrame:
     return cells.coalesce(1).sortWithinPartitions(*cells.columns)
 
 
-def _training_table(cells: DataFrame, inputs: Column, training: CellSummary) -> DataFrame:
+def _training_table(cells: DataFrame, inputs: Column, width: int, training: CellSummary) -> DataFrame:
     label = F.array_position(F.lit(list(training.clusters)), F.col("cluster")) - 1.0
     # The metadata saves MLlib two jobs that would look for the numbers of classes and predictors.
     return cells.select(
-        array_to_vector(inputs).alias(INPUTS, metadata={"ml_attr": {"num_attrs": len(training.predictors)}}),
+        array_to_vector(inputs).alias(INPUTS, metadata={"ml_attr": {"num_attrs": width}}),
         label.alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": len(training.clusters)}}),
         "weight",
     )
 
 
 def _principal_axes(cells: DataFrame, width: int) -> np.ndarray:
-    products = (f"sum(weight * {INPUTS}[{i}] * {INPUTS}[{j}])" for i in range(width) for j in range(width))
-    moments = cells.agg(F.expr(f"array({', '.join(products)})")).collect()[0][0]
-    return np.linalg.eigh(np.reshape(moments, (width, width))).eigenvectors.T
+    """A row for each direction in which the inputs vary. Along the others the best weights are 0."""
+    terms = ["1", *(f"{INPUTS}[{axis}]" for axis in range(width))]
+    products = (f"sum(weight * {left} * {right}) / sum(weight)" for left in terms for right in terms)
+    moments = np.reshape(cells.agg(F.expr(f"array({', '.join(products)})")).collect()[0][0], (width + 1, -1))
+    variances, axes = np.linalg.eigh(moments[1:, 1:] - np.outer(moments[0, 1:], moments[0, 1:]))
+    return axes.T[variances > _NO_VARIANCE * variances.max()]
 
 
 def fit_logistic_regression(cells: DataFrame, training: CellSummary, exact_weights: bool) -> LinearModel:
@@ -95,8 +99,8 @@ def fit_logistic_regression(cells: DataFrame, training: CellSummary, exact_weigh
     Probabilities settle long before the weights of a tiny cluster do, which hardly move the mean loss.
     Only `exact_weights` waits for those, at up to seven times the steps.
     """
-    cells, width = _laid_out(cells), len(training.predictors)
-    axes = _principal_axes(cells, width)
+    cells = _laid_out(cells)
+    axes = _principal_axes(cells, len(training.predictors))
     penalty = 1 / sum(training.sizes)
     estimator = LogisticRegression(
         family="multinomial",
@@ -106,7 +110,7 @@ def fit_logistic_regression(cells: DataFrame, training: CellSummary, exact_weigh
         tol=penalty * _WEIGHT_ERROR**2 if exact_weights else _LOSS_ERROR,
         **_COLUMNS,
     )
-    model = estimator.fit(_training_table(cells, F.expr(_affine(axes, np.zeros(width))), training))
+    model = estimator.fit(_training_table(cells, F.expr(_affine(axes, np.zeros(len(axes)))), len(axes), training))
     return LinearModel(model.coefficientMatrix.toArray() @ axes, model.interceptVector.toArray())
 
 
@@ -129,4 +133,4 @@ def fit_random_forest(cells: DataFrame, training: CellSummary, seed: int) -> Ran
         **_COLUMNS,
     )
     # The copy leaves the training summary behind, which holds the session and can't be sent to tasks.
-    return estimator.fit(_training_table(weighted, F.col(INPUTS), training)).copy()
+    return estimator.fit(_training_table(weighted, F.col(INPUTS), len(training.predictors), training)).copy()

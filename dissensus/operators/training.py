@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from dissensus.defaults import METRICS, MODELS, PREDICTORS, SEED
 from dissensus.operators import evaluation
-from dissensus.operators.cells import cells_and_test_rows, count_cells, leave_each_fold_out, summarize_cells
+from dissensus.operators.cells import Key, cells_and_test_rows, count_cells, leave_each_fold_out, summarize_cells
 from dissensus.operators.classifiers import IMPORTANCE_MEASURES, Classifier, decision_table, fit_classifiers
 from dissensus.operators.labelling import for_ks
 from dissensus.operators.ranking import top_per_group
@@ -31,7 +31,7 @@ def _part(split: str, table: DataFrame) -> DataFrame:
     return table.where(F.col("split") == split)
 
 
-def _fit_per_k(cells: DataFrame, models: Sequence[str], seed: int):
+def _fit_per_k(cells: DataFrame, models: Sequence[str], seed: int) -> dict[tuple[Key, str], Classifier]:
     return fit_classifiers(cells, ["k"], Scaling.fit_per_k(cells, PREDICTORS, "weight"), models, seed)
 
 

@@ -73,6 +73,13 @@ def vectors_and_sweep(
     return sweep(community_vectors(features, output), output, ks, seed, silhouette_sample)
 
 
+def _raw_silhouettes(clustered: DataFrame, clusters: DataFrame, sample_size: int | None) -> DataFrame:
+    """Every stored k's `silhouette`, computed once and kept as a small table."""
+    measured = silhouette.silhouettes(clustered, ["raw"], sample_size)
+    scores = points.for_every_k(measured, clusters, zero=["points"]).select("k", "raw_silhouette")
+    return small_frame(clustered.sparkSession, sorted(collect_summary(scores, "ks")), "k int, silhouette double")
+
+
 def select_labels(
     vectors: DataFrame,
     clusters: DataFrame,
@@ -87,9 +94,7 @@ def select_labels(
     if read.get["gaps"]:
         log.warning("The community vectors have %d missing values, taken as 0", read.get["gaps"])
 
-    measured = silhouette.silhouettes(clustered, ["raw"], silhouette_sample)
-    measured = points.for_every_k(measured, clusters, zero=["points"]).withColumnRenamed("raw_silhouette", "silhouette")
-    scores = small_frame(output.spark, sorted(collect_summary(measured, "values of k")), measured.schema)
+    scores = _raw_silhouettes(clustered, clusters, silhouette_sample)
     best = [row.k for row in silhouette.best_k(scores, "silhouette").collect()]
     scores = scores.select("k", "silhouette", F.col("k").isin(best).alias("is_best"))
     log.info("Best k by silhouette: %s", best[0] if best else "none")

@@ -59,11 +59,8 @@ def test_linear_importances_are_the_exact_minimisers(spark, folder):
         assert list(rows.sort_values("importance", ascending=False)["rank"]) == [1, 2, 3, 4, 5]
 
 
-def test_the_weights_of_a_tiny_cluster_among_millions_of_examples_are_exact(spark):
-    random = np.random.default_rng(1)
-    combinations = [(np.log2(n), 0.0, n, bool(n % 2), d / 27) for n in range(1, 7) for d in range(n + 1)]
-    rows = [(4, cluster, *x, random.integers(1, 100_000)) for x in combinations for cluster in (0, 1, 2)]
-    cells = pd.DataFrame([*rows, (4, 3, *combinations[5], 2)], columns=["k", "cluster", *INPUTS, "weight"])
+def assert_exact_weights(spark, rows):
+    cells = pd.DataFrame(rows, columns=["k", "cluster", *INPUTS, "weight"])
     table = spark.createDataFrame(cells)
     scalings = Scaling.fit_per_k(table, INPUTS, "weight")
     (classifier,) = fit_classifiers(table, ["k"], scalings, ["logistic_regression"]).values()
@@ -72,6 +69,18 @@ def test_the_weights_of_a_tiny_cluster_among_millions_of_examples_are_exact(spar
     assert np.allclose(list(classifier.importances().values()), np.abs(exact[:, :-1]).mean(axis=0), atol=1e-3)
 
 
+def test_the_weights_of_a_tiny_cluster_among_millions_of_examples_are_exact(spark):
+    random = np.random.default_rng(1)
+    combinations = [(np.log2(n), 0.0, n, bool(n % 2), d / 27) for n in range(1, 7) for d in range(n + 1)]
+    rows = [(4, cluster, *x, random.integers(1, 100_000)) for x in combinations for cluster in (0, 1, 2)]
+    assert_exact_weights(spark, [*rows, (4, 3, *combinations[5], 2)])
+
+
+def test_predictors_that_move_in_lockstep_share_their_weight(spark):
+    simple, mixed = (0.0, 0.0, 1, False, 0.0), (1.0, 1.0, 2, False, 2 / 27)
+    assert_exact_weights(spark, [(4, 0, *simple, 30), (4, 1, *simple, 7), (4, 0, *mixed, 5), (4, 1, *mixed, 21)])
+
+
 def test_a_saved_model_scores_every_comment(spark, awkward_data):
     train = sql_frame(EXAMPLES, awkward_data).merge(parts(awkward_data)[0][["k", "comment_id", "subreddit"]])
     comments = standardized(sql_frame(comments_sql.features_by_comment(), awkward_data), by=train)
