@@ -37,7 +37,7 @@ OPTIONS = {
     "saved-model": {"required": True, "help": "folder of a saved classifier"},
     "delivery": {"required": True, "help": "name of this delivery; a name is merged only once"},
     "data": {"required": True, "help": "folder that holds the input tables as <name>.parquet"},
-    "name": {"required": True, "choices": sorted(all_queries()), "metavar": "NAME", "help": "one of %(choices)s"},
+    "name": {"required": True, "choices": sorted(all_queries()), "metavar": "NAME", "help": "a query listed below"},
     "ids": {"required": True, "nargs": "+", "metavar": "ID", "help": "ids of held-out comments"},
     "ks": {"type": int, "nargs": "+", "metavar": "K", "help": "numbers of clusters (default: %(default)s)"},
     "k": {"type": int, "default": MAIN_K, "help": "number of clusters (default: %(default)s)"},
@@ -333,11 +333,21 @@ def _query(job: Job) -> None:
     job.output.store(name, all_queries()[name](job.spark, job.options.data)).show()
 
 
+def _query_catalogue() -> str:
+    return "\n".join(["queries:", *(f"  {name:<31}{query.__doc__}" for name, query in all_queries().items())])
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="dissensus", description="Measure and study rater disagreement on Spark.")
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, entry in COMMANDS.items():
-        subparser = subparsers.add_parser(name, help=entry.run.__doc__, description=entry.run.__doc__)
+        subparser = subparsers.add_parser(
+            name,
+            help=entry.run.__doc__,
+            description=entry.run.__doc__,
+            epilog=_query_catalogue() if "name" in entry.options else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         for option in entry.options:
             if option == "features":
                 source = subparser.add_mutually_exclusive_group(required=True)

@@ -1,6 +1,7 @@
 """CSV with a header that gives back exactly the values written.
 
 Null is an empty field and the empty string is a pair of quotes, so no text is reserved as a marker.
+A table needs two columns for that to hold, since readers skip a line that is wholly empty.
 """
 
 import uuid

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from dissensus import cli
+from dissensus.queries import all_queries
 
 ANNOTATIONS = "--annotations {data}/annotations.parquet"
 FEATURES = "--features {made}"
@@ -79,6 +80,13 @@ def test_every_command_is_tried():
     assert {line.split()[0] for line in [*PREPARATIONS, *(case[0] for case in CASES)]} == set(cli.COMMANDS)
 
 
+def test_the_help_says_what_each_query_does(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["query", "--help"])
+    shown = capsys.readouterr().out
+    assert all(name in shown and query.__doc__ in shown for name, query in all_queries().items())
+
+
 def test_a_wrong_input_ends_with_a_message_and_writes_nothing(small_data, tmp_path, caplog):
     assert run("features --annotations {data}/holdout_labels.parquet", tmp_path, data=small_data) == 2
     assert "column seq is missing" in caplog.text

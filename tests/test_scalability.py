@@ -64,6 +64,17 @@ def test_a_community_with_a_third_of_the_comments_is_spread_over_tasks(spark, as
     assert rows["cluster"].equals((number % 3).where(number < 400).rename("cluster"))
 
 
+def test_salted_parts_that_are_still_too_large_are_split_further(spark, as_if_large, settings):
+    settings("spark.sql.shuffle.partitions", "64")
+    settings("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
+    settings("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    comments = spark.range(200_000, numPartitions=8).selectExpr("string(id) AS comment_id", "'hot' AS subreddit")
+    clusters = spark.range(2).selectExpr("'hot' AS subreddit", "int(id + 3) AS k", "1 AS cluster")
+    counted = labelling.label_comments(comments, clusters, [3]).groupBy("cluster").count()
+    assert_rows(counted, [(1, 200_000)])
+    assert "SortMergeJoin(skew=true)" in physical_plan(counted)
+
+
 def test_a_group_that_spans_many_tasks_is_numbered_in_order(spark, as_if_large):
     groups = {0: [f"n{number}" for number in range(3000)], 1: ["b", "B", "a"], 2: ["only"]}
     table = small_frame(spark, [(run, name) for run, names in groups.items() for name in names], "run int, name string")
