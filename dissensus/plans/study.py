@@ -23,7 +23,16 @@ from dissensus.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
-STAGES = ("features", "vectors", "sweep", "selection", "labelling", "experiment")
+# The stages in order, each with the main table that it stores.
+_MAIN_TABLES = {
+    "features": "comment_features",
+    "vectors": "community_vectors",
+    "sweep": "community_clusters",
+    "selection": "cluster_labels",
+    "labelling": "labelled_comments",
+    "experiment": "scores",
+}
+STAGES = tuple(_MAIN_TABLES)
 
 
 @dataclass(frozen=True)
@@ -55,9 +64,10 @@ class Study:
         self._run(stage, annotations)
 
     def unfinished(self) -> list[str]:
-        """The first stage without a matching receipt, and all after it."""
-        for index, stage in enumerate(STAGES):
-            if self._receipt(stage).get("built_from") != self._basis(stage):
+        """The first stage that lacks a matching receipt or its table, and all after it."""
+        for index, (stage, table) in enumerate(_MAIN_TABLES.items()):
+            stored = filesystem.exists(self.output.spark, self.output.path(table))
+            if not stored or self._receipt(stage).get("built_from") != self._basis(stage):
                 return list(STAGES[index:])
         return []
 

@@ -2,6 +2,7 @@
 
 import json
 import logging
+import shutil
 from dataclasses import replace
 from pathlib import Path
 
@@ -114,6 +115,12 @@ def test_a_named_stage_needs_the_earlier_ones_and_outdates_the_later_ones(small_
     assert study.unfinished()[0] == "vectors"
 
 
+def test_a_receipt_without_its_table_does_not_count(spark, study, tmp_path):
+    shutil.copytree(study.output.path("_receipts"), tmp_path / "_receipts")
+    shutil.copytree(study.output.path("comment_features"), tmp_path / "comment_features")
+    assert replace(study, output=Output(spark, str(tmp_path))).unfinished() == list(STAGES[1:])
+
+
 def test_a_wrong_input_stops_the_study_before_any_work(small_data, output):
     with pytest.raises(SchemaError):
         Study(f"{small_data}/holdout_labels.parquet", output).run()
