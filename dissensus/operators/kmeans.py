@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from dissensus.defaults import SEED
 from dissensus.functions.draws import uniform_draw
-from dissensus.operators.points import MAX_CLUSTERS, as_matrix, centres, memberships
+from dissensus.operators.points import MAX_CLUSTERS, as_matrix, cluster_centres, memberships
 from dissensus.session import collect_summary
 
 # Added once per cluster number, so that of equally near centres the first wins despite noise.
@@ -193,7 +193,7 @@ def assign(points: DataFrame, fits: Mapping[int, Fit]) -> DataFrame:
 
 def warm_start(clustered: DataFrame, max_iterations: int = KMeansSettings.max_iterations) -> DataFrame:
     """Iterate every stored clustering from its own means until no point changes its cluster."""
-    stored = {k: list(rows) for k, rows in groupby(centres(clustered), lambda row: row.k)}
+    stored = {k: list(rows) for k, rows in groupby(cluster_centres(clustered), lambda row: row.k)}
     starts = [np.array([row.centre for row in rows]) for rows in stored.values()]
     with _passes_over(clustered) as totals_of:
         fits = _lloyd(starts, totals_of, max_iterations, _STANDSTILL)

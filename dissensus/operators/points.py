@@ -19,6 +19,8 @@ from dissensus.sources.scratch import materialize
 DISTANCE_PLACES = 6
 MAX_CLUSTERS = 10_000
 
+_CENTRES = "k int, cluster int, centre array<double>"
+
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty Arrow column of equally long vectors, one per row."""
@@ -76,7 +78,7 @@ def inertia(clustered: DataFrame) -> DataFrame:
     )
 
 
-def centres(clustered: DataFrame) -> list[Row]:
+def cluster_centres(clustered: DataFrame) -> list[Row]:
     """The `k`, `cluster` and `centre` of every cluster with points, in that order."""
     axes = _coordinates(clustered).groupBy("k", "cluster", "axis").agg(F.avg("value").alias("mean"))
     centre = F.sort_array(F.collect_list(F.struct("axis", "mean")))["mean"]
@@ -85,8 +87,7 @@ def centres(clustered: DataFrame) -> list[Row]:
 
 
 def _broadcast_centres(clustered: DataFrame) -> DataFrame:
-    schema = "k int, cluster int, centre array<double>"
-    return F.broadcast(small_frame(clustered.sparkSession, centres(clustered), schema))
+    return F.broadcast(small_frame(clustered.sparkSession, cluster_centres(clustered), _CENTRES))
 
 
 def _distance_to_centre() -> Column:
@@ -109,10 +110,10 @@ def typical_members(clustered: DataFrame, n: int = 5) -> DataFrame:
 
 def assign_newcomers(clustered: DataFrame) -> DataFrame:
     """For each k that a point lacks, the nearest existing cluster. Centres don't move."""
-    known = centres(clustered)
+    known = cluster_centres(clustered)
     ks = F.lit(sorted({row.k for row in known})).cast("array<int>")
     lacking = clustered.withColumn("k", F.explode(F.array_except(ks, F.map_keys("clusters"))))
-    choices = small_frame(clustered.sparkSession, known, "k int, cluster int, centre array<double>")
+    choices = small_frame(clustered.sparkSession, known, _CENTRES)
     offer = F.struct(F.round(_distance_to_centre(), DISTANCE_PLACES).alias("distance"), "cluster")
     best = lacking.join(F.broadcast(choices), "k").groupBy("k", "subreddit").agg(F.min(offer).alias("best"))
     return best.select("k", "subreddit", "best.cluster", "best.distance")

@@ -127,6 +127,12 @@ def test_copies_of_a_point_count_as_one_distinct_point(spark):
     assert list(labels_of(kmeans.assign(table, fits), 3)) == [0] * 50 + [1, 1, 2]
 
 
+def test_a_cluster_that_runs_empty_is_refilled(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "_spread_out", lambda costs, weights, k, random: [0] * k)
+    table = point_table(spark, [[0.0], [0.1], [5.0], [5.1], [9.0]])
+    assert list(labels_of(kmeans.assign(table, kmeans.fit_kmeans(table, [3])), 3)) == [0, 0, 1, 1, 2]
+
+
 def test_sweep(spark, folder):
     scaled = scaled_points(folder)
     vectors = scaled.to_numpy()
