@@ -1,0 +1,63 @@
+"""Work on groups of rows that holds up when one group has a large part of them."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from dissensus.sources.scratch import materialize
+
+_SALTS = 64
+
+
+def with_totals(
+    rows: DataFrame, group: Sequence[str], *totals: Column, spread_by: str, having: Column | None = None
+) -> DataFrame:
+    """Add aggregates of each row's group, keeping only the groups that meet `having`.
+
+    A window would gather a group in one task. Here the aggregates are combined before their shuffle, and go
+    back only to the salts that the group's rows have. Adaptive execution can split the join further.
+    """
+    salted = rows.withColumn("salt", F.pmod(F.hash(spread_by), F.lit(_SALTS)))
+    groups = salted.groupBy(*group).agg(*totals, F.expr("bit_or(shiftleft(1L, salt)) AS salt"))
+    if having is not None:
+        groups = groups.where(having)
+    in_use = F.filter(F.sequence(F.lit(0), F.lit(_SALTS - 1)), lambda salt: F.getbit("salt", salt) == 1)
+    return salted.join(groups.withColumn("salt", F.explode(in_use)), [*group, "salt"]).drop("salt")
+
+
+def _both_ways(links: DataFrame) -> DataFrame:
+    return links.selectExpr("inline(array(struct(node, root), struct(root AS node, node AS root)))")
+
+
+def _with_least(links: DataFrame) -> DataFrame:
+    return with_totals(links, ["node"], F.min(F.least("root", "node")).alias("least"), spread_by="root")
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Link every node's larger neighbours to the least node around it."""
+    larger = _with_least(_both_ways(links)).where("root > node")
+    return larger.selectExpr("root AS node", "least AS root")
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Link every node and its smaller neighbours to the least of them."""
+    return _with_least(links).selectExpr("if(root = least, node, root) AS node", "least AS root").distinct()
+
+
+def _are_stars(links: DataFrame) -> bool:
+    around = _both_ways(links).groupBy("node").agg(F.count("*").alias("degree"), F.min("root").alias("least"))
+    return around.where("least < node AND degree > 1").count() == 0
+
+
+def components(links: DataFrame) -> DataFrame:
+    """The least node, as `root`, of the connected component of every other linked `node`.
+
+    `links` has a `node` and a `root` in either order. Alternating the two star steps (Kiveris and others, 2014)
+    takes a number of passes that grows with the logarithm of the longest chain.
+    """
+    ordered = links.selectExpr("greatest(node, root) AS node", "least(node, root) AS root")
+    links = materialize(ordered.where("node != root").distinct())
+    while not _are_stars(links):
+        links = materialize(_small_star(_large_star(links)))
+    return links
