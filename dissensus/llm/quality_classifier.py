@@ -4,6 +4,7 @@ It is trained by FTRL-Proximal (McMahan and others, 2013). In each epoch, every
 the shared state example by example, and Spark averages the shards' changes (McDonald, Hall and Mann, 2010).
 """
 
+import string
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import groupby
@@ -14,11 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dissensus.llm.words import Words, chunks, encoded, gram_hashes, offsets_of
+from dissensus.llm.words import Words, chunks, encoded, gram_hashes, mix, offsets_of
 from dissensus.sources.scratch import materialize
 
 _INTERCEPT = 0
-_DITTO = 1
+_CHARACTER_KINDS = bytes.maketrans((string.ascii_letters + string.digits).encode(), b"a" * 26 + b"A" * 26 + b"0" * 10)
 _FIXED_POINT = 2**36
 
 
@@ -29,10 +30,10 @@ class Settings:
     max_examples: int = 40_000
     longest_gram: int = 2
     bits: int = 18
-    epochs: int = 4
+    epochs: int = 6
     shards: int = 8
-    learning_rate: float = 2.0
-    smoothing: float = 0.1
+    learning_rate: float = 20.0
+    smoothing: float = 2.0
     l1_penalty: float = 0.001
     l2_penalty: float = 0.01
 
@@ -42,19 +43,25 @@ class Settings:
         return -shrunk / ((self.smoothing + np.sqrt(squares)) / self.learning_rate + self.l2_penalty)
 
 
+def _shapes(words: Words, hashes: np.ndarray) -> np.ndarray:
+    """A hash of each word's outline: the kinds of its first and last character, and whether it repeats."""
+    outline, pairs = np.frombuffer(words.data.translate(_CHARACTER_KINDS), np.uint8), words.windows(2)
+    shapes = outline[words.starts].astype(np.int32) << 9 | outline[words.ends - 1].astype(np.int32) << 1
+    shapes[pairs + 1] |= hashes[pairs] == hashes[pairs + 1]
+    return mix(shapes)
+
+
 def sparse_vectors(texts: pa.Array, settings: Settings) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The row, feature and value of each entry, by row. A value is the root of the n-gram's share of its text.
 
-    A word that repeats the one before it is read as a ditto mark, so that such runs look alike whatever the
-    word. Every text, even an empty one, has the intercept with the value 1.
+    Each word also counts as its shape, so that shouting, stuttering and strings of symbols look alike whatever
+    the words. Every text, even an empty one, has the intercept with the value 1.
     """
     words = Words(encoded(texts))
-    hashes, pairs = words.hashes(), words.windows(2)
-    hashes[pairs[hashes[pairs] == hashes[pairs + 1]] + 1] = _DITTO
-    row_keys = np.arange(len(texts)) << settings.bits
+    hashes, row_keys = words.hashes(), np.arange(len(texts)) << settings.bits
     keys = [row_keys + _INTERCEPT]
-    for n in range(1, settings.longest_gram + 1):
-        features = np.maximum(gram_hashes(hashes, n) >> (64 - settings.bits), _INTERCEPT + 1).view(np.int64)
+    for tokens, n in [(_shapes(words, hashes), 1), *((hashes, n + 1) for n in range(settings.longest_gram))]:
+        features = np.maximum(gram_hashes(tokens, n) >> (64 - settings.bits), _INTERCEPT + 1).view(np.int64)
         keys.append((row_keys[words.owner] + features)[words.windows(n)])
     entries, counts = np.unique(np.concatenate(keys), return_counts=True)
     rows, features = entries >> settings.bits, entries & (2**settings.bits - 1)
