@@ -2,8 +2,6 @@
 
 import re
 from dataclasses import dataclass
-from functools import reduce
-from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,7 +38,6 @@ NAVIGATION = (
     "skip to content",
 )
 
-_SPACES = " \t\n\v\f\r"
 _MENU_SEPARATORS = "|»›•·"
 _SENTENCE_END = r"""[.!?:;…]["'”’»)\]]*(?:\s|$)|[。！？؟।]"""
 
@@ -60,12 +57,12 @@ class Rules:
 
 
 def _occurrences(text: Column, characters: str) -> Column:
-    """How many of a text's characters are among the given ones. Unlike a pattern, this decodes nothing."""
-    counts = (
-        (F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))) / len(character.encode())
-        for character in characters
-    )
-    return reduce(add, counts).cast("long")
+    """How many of a text's characters are among the given ones."""
+    return F.regexp_count(text, F.lit(f"[{re.escape(characters)}]")).cast("long")
+
+
+def _word_chars(words: Column) -> Column:
+    return F.length(F.array_join(words, "")).cast("long")
 
 
 def _any_of(phrases: tuple[str, ...]) -> str:
@@ -122,7 +119,7 @@ def _measures(text: Column, rules: Rules) -> Column:
         words_of(text),
         lambda words: F.struct(
             F.size(words).cast("long").alias("n_words"),
-            (F.length(text) - _occurrences(text, _SPACES)).alias("word_chars"),
+            _word_chars(words).alias("word_chars"),
             _occurrences(text, SYMBOLS).alias("n_symbols"),
             let(worded_lines, lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
             .cast("long")
@@ -135,7 +132,7 @@ def _measures(text: Column, rules: Rules) -> Column:
 def _verdict(measures: Column, lines: Column, rules: Rules) -> Column:
     cleaned = F.array_join(F.filter(lines, lambda line: line["fault"].isNull())["text"], "\n")
     removed = F.filter(lines, lambda line: line["fault"].isNotNull())
-    lost = let(F.array_join(removed["text"], ""), lambda text: F.length(text) - _occurrences(text, _SPACES))
+    lost = F.length(F.regexp_replace(F.array_join(removed["text"], ""), r"\s+", "")).cast("long")
     n_words = measures["n_words"]
     failed = (n_words < rules.min_words) | (100 * measures["n_repeat_words"] > rules.max_repeat_percent * n_words)
     return F.struct(
