@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from dissensus.llm.words import encoded, list_array, run_starts
 
 BLOCK_BYTES = 4 * 2**20
-OCCURRENCES = "high long, low long, doc_id long, place long"
+OCCURRENCES = "high long, low long, doc_id long, places array<long>"
 
 _ROW_BYTES = 64
 _PARCELS = "block int, sender int, highs array<int>, lows array<int>, counts array<long>"
@@ -140,19 +140,28 @@ class Blocks:
 def occurrences(high: np.ndarray, low: np.ndarray, ids: np.ndarray, places: np.ndarray, rank: np.ndarray) -> pa.Table:
     """Rows for `later_occurrences` from a block's 128-bit digests, which come in ascending `rank`.
 
-    An occurrence that follows an equal one of lower rank is settled here. It travels without its digest, so
-    the copies of a frequent passage never meet in one task.
+    Each digest gets one row, with the places of its least rank. Its other places are settled here. They travel
+    in one row per document, without a digest, so the copies of a frequent passage never meet in one task.
     """
     order = np.argsort(high, kind="stable")
-    high, low, ids, places, rank = (column[order] for column in (high, low, ids, places, rank))
-    fresh = run_starts(high, low)
-    settled = rank > rank[fresh][np.cumsum(fresh) - 1]
-    return pa.table(
-        {"high": np.where(settled, places, high), "low": pa.array(low, mask=settled), "doc_id": ids, "place": places}
-    )
+    fresh = run_starts(high[order], low[order])
+    first = np.empty_like(order)
+    first[order] = order[fresh][np.cumsum(fresh) - 1]
+
+    def rows(members: np.ndarray, groups: np.ndarray, high: np.ndarray, low: pa.Array) -> pa.Table:
+        _, starts, sizes = np.unique(groups[members], return_index=True, return_counts=True)
+        heads, grouped = members[starts], places[members[np.argsort(groups[members], kind="stable")]]
+        return pa.table(
+            {"high": high[heads], "low": low.take(heads), "doc_id": ids[heads], "places": list_array(grouped, sizes)}
+        )
+
+    settled = rank > rank[first]
+    still_open = rows(np.flatnonzero(~settled), first, high, pa.array(low))
+    return pa.concat_tables([still_open, rows(np.flatnonzero(settled), ids, places, pa.nulls(len(low), pa.int64()))])
 
 
 def later_occurrences(found: DataFrame, order: Sequence[str]) -> DataFrame:
-    """The rows that are settled already, or whose digest also stands on a row that is earlier in `order`."""
+    """Each `place` of the rows that are settled already, or whose digest is also on a row earlier in `order`."""
     rank = F.rank().over(Window.partitionBy("high", "low").orderBy(*order))
-    return found.withColumn("rank", rank).where("low IS NULL OR rank > 1").drop("high", "low", "doc_id", "rank")
+    later = found.withColumn("rank", rank).where("low IS NULL OR rank > 1")
+    return later.withColumn("place", F.explode("places")).drop("high", "low", "doc_id", "places", "rank")

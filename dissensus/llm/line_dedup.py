@@ -167,6 +167,6 @@ def remove_repeated_lines(
     if max_edits < 0:
         raise ValueError("max_edits must not be negative")
     blocks = Blocks(documents, block_bytes)
-    exact = later_occurrences(blocks.scan(_whole_lines, OCCURRENCES), ["doc_id", "place"])
+    exact = later_occurrences(blocks.scan(_whole_lines, OCCURRENCES), ["doc_id", "places"])
     near = _near_repeats(_suspects(blocks, max_edits, min_words), max_edits)
     return blocks.rewrite(exact.union(near), _without_lines, "n_lines long, n_removed long")

@@ -82,4 +82,5 @@ def remove_repeated_windows(
         raise ValueError("window and depth must be at least 1")
     blocks = Blocks(documents, block_bytes)
     repeated = later_occurrences(candidate_windows(blocks, window, depth), ["doc_id"])
-    return cut_windows(blocks, repeated.withColumn("mask", F.lit(1)), window)
+    # In order, the places compress to little more than half in their shuffle.
+    return cut_windows(blocks, repeated.sortWithinPartitions("place").withColumn("mask", F.lit(1)), window)

@@ -144,5 +144,4 @@ def remove_repeated_passages(
     blocks = Blocks(documents, block_bytes)
     suffixes = _shared_suffixes(blocks, min_words, bucket_suffixes)
     matches = suffixes.groupBy("shard").applyInArrow(lambda shard: _compare(shard, min_words), _MATCHES)
-    marks = later_occurrences(matches, ["doc_id"]).select(F.explode("places").alias("place"), "mask")
-    return cut_windows(blocks, marks, min_words)
+    return cut_windows(blocks, later_occurrences(matches, ["doc_id"]), min_words)
