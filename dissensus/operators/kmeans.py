@@ -4,23 +4,26 @@ A sweep is 140 fits of the same points. Fitted one by one, they would scan the p
 times. Here one Spark job advances all unfinished fits by one Lloyd iteration: tasks add up their
 points per nearest centre, and only those totals are collected.
 
-As in MLlib, the starting centres are picked from a weighted pool of candidates that has a fixed size.
+The starts come from k-means|| (Bahmani and others, 2012), as in MLlib. Its rounds over all points are shared
+by the fits, each of which then picks its own centres among the weighted candidates.
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dissensus.defaults import SEED
 from dissensus.functions.draws import uniform_draw
 from dissensus.operators.points import MAX_CLUSTERS, as_matrix, cluster_centres, memberships
 from dissensus.session import collect_summary
+from dissensus.sources.scratch import materialize
 
 # Added once per cluster number, so that of equally near centres the first wins despite noise.
 _TIE_BREAK = 1e-11
@@ -34,12 +37,16 @@ Totals = Callable[[Sequence[np.ndarray]], list[np.ndarray]]
 
 @dataclass(frozen=True)
 class KMeansSettings:
-    """A fit has converged once its centres' squared moves add up to at most `tolerance`."""
+    """A fit has converged once its centres' squared moves add up to at most `tolerance`.
+
+    Each of the `seeding_rounds` draws `oversampling` times the largest k of candidates for the starts.
+    """
 
     restarts: int = 10
     max_iterations: int = 300
     tolerance: float = 1e-4
-    pool_size: int = 1024
+    seeding_rounds: int = 3
+    oversampling: int = 8
     seed: int = SEED
 
 
@@ -90,9 +97,9 @@ def _lloyd(
     totals_of: Totals,
     max_iterations: int,
     tolerance: float,
-    spare_points: np.ndarray | None = None,
+    farthest_from: Callable[[np.ndarray], np.ndarray] | None = None,
 ) -> list[Fit]:
-    """Iterate all fits together. An empty cluster moves to a spare point, or else stays put."""
+    """Iterate all fits together. An empty cluster moves to the point `farthest_from` the centres, or stays put."""
     moving, fits = dict(enumerate(starts)), {}
     for _ in range(max_iterations):
         if not moving:
@@ -103,38 +110,56 @@ def _lloyd(
             means = np.divide(sums, sizes, out=centres.copy(), where=sizes > 0)
             empty = np.flatnonzero(sizes == 0)
             fits[run] = Fit(centres, max(squares.sum() - (sums * means).sum(), 0.0), len(empty))
-            refill = spare_points is not None and len(empty) > 0
+            refill = farthest_from is not None and len(empty) > 0
             if refill:
-                gaps = spare_points - means[_nearest(spare_points, means)]
-                means[empty[0]] = spare_points[(gaps**2).sum(axis=1).argmax()]
+                means[empty[0]] = farthest_from(np.delete(means, empty, axis=0))
             if refill or ((means - centres) ** 2).sum() > tolerance:
                 moving[run] = means
     return [fits[run] for run in range(len(starts))]
 
 
-def _candidate_pool(points: DataFrame, size: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """Draw up to `size` distinct points, and estimate how many points each stands for.
+def _cost(centres: np.ndarray) -> Column:
+    """A point's squared distance to the nearest of the centres."""
+
+    @F.arrow_udf("double")
+    def squared_distances(scaled: pa.Array) -> pa.Array:
+        vectors = as_matrix(scaled)
+        return pa.array(((vectors - centres[_nearest(vectors, centres)]) ** 2).sum(axis=1))
+
+    return squared_distances("scaled")
+
 
-    This is priority sampling. It favours remote points, which often deserve a cluster of their own.
+def _leading(points: DataFrame, priority: Column, n: int) -> np.ndarray:
+    """The n points with the highest priority. Each task hands on only its own best n."""
+    best = points.select("scaled", priority.alias("priority")).orderBy(F.desc("priority"), "scaled").limit(n)
+    return np.array([row.scaled for row in best.collect()])
+
+
+def _farthest(points: DataFrame, centres: np.ndarray) -> np.ndarray:
+    return _leading(points, _cost(centres), 1)[0]
+
+
+def _candidates(points: DataFrame, per_round: int, settings: KMeansSettings) -> np.ndarray:
+    """Distinct points, drawn from all in rounds by their squared distance to those drawn before.
+
+    Dividing by an exponential variable draws without replacement, by hashes that no partitioning changes.
     """
-    draw = uniform_draw(seed, "subreddit")
-    remoteness = 1 + F.aggregate("scaled", F.lit(0.0), lambda total, x: total + x * x) / F.size("scaled")
-    distinct = points.groupBy("scaled").agg(F.count("*").alias("copies"), F.min(draw).alias("draw"))
-    ranked = distinct.withColumns({"remoteness": remoteness, "priority": remoteness / F.col("draw")})
-    drawn = ranked.orderBy(F.desc("priority")).limit(size + 1).collect()
+    distinct = points.groupBy("scaled").agg(F.count("*").alias("copies"), F.min(F.xxhash64("subreddit")).alias("name"))
+    distinct = materialize(distinct)
+
+    def luck(number: int) -> Column:
+        return F.try_divide("copies", -F.log(uniform_draw(settings.seed + number, "name")))
 
-    pool = drawn[:size]
-    copies = np.array([row.copies for row in pool], dtype=float)
-    if len(drawn) > size:
-        chance = np.minimum([row.remoteness / drawn[size].priority for row in pool], 1)
-        copies /= 1 - (1 - chance) ** copies
-    return np.array([row.scaled for row in pool]), copies
+    drawn = _leading(distinct, luck(0), 1)
+    for number in range(settings.seeding_rounds if len(drawn) else 0):
+        drawn = np.unique([*drawn, *_leading(distinct, _cost(drawn) * luck(number + 1), per_round)], axis=0)
+    return drawn
 
 
 def _spread_out(costs: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> list[int]:
-    """Greedy k-means++ on the pool: each centre is the best of a few points drawn by their cost.
+    """Greedy k-means++ on the candidates: each centre is the best of a few drawn by their cost.
 
-    `costs` has a row per possible centre, with every point's weighted squared distance to it.
+    `costs` has a row per possible centre, with every candidate's weighted squared distance to it.
     """
     chosen = [random.choice(len(costs), p=weights / weights.sum())]
     while len(chosen) < k:
@@ -151,12 +176,15 @@ def fit_kmeans(
 
     The points are read several times, so they should be materialised.
     """
-    pool, weights = _candidate_pool(points, max(settings.pool_size, max(ks) + surplus), settings.seed)
-    runs = [(k, restart) for k in ks if k + surplus <= len(pool) for restart in range(settings.restarts)]
-    costs = np.array([weights * ((pool - point) ** 2).sum(axis=1) for point in pool])
-    starts = [pool[_spread_out(costs, weights, k, np.random.default_rng([settings.seed, k, n]))] for k, n in runs]
+    drawn = _candidates(points, settings.oversampling * (max(ks) + surplus), settings)
+    runs = [(k, restart) for k in ks if k + surplus <= len(drawn) for restart in range(settings.restarts)]
+    if not runs:
+        return {}
     with _passes_over(points) as totals_of:
-        fits = _lloyd(starts, totals_of, settings.max_iterations, settings.tolerance, spare_points=pool)
+        weights = np.maximum(totals_of([drawn])[0][:, -1], 1)
+        costs = np.array([weights * ((drawn - point) ** 2).sum(axis=1) for point in drawn])
+        starts = [drawn[_spread_out(costs, weights, k, np.random.default_rng([settings.seed, k, n]))] for k, n in runs]
+        fits = _lloyd(starts, totals_of, settings.max_iterations, settings.tolerance, partial(_farthest, points))
 
     def merit(fit: Fit) -> tuple[int, float]:
         return fit.empty_clusters, float(f"{fit.inertia:.9g}")
