@@ -5,8 +5,8 @@ point's summed distance to every cluster. Points are hashed into blocks, and a t
 a block of scored points against a block of all points. It reduces the tile's distances to those sums
 at once, so pairs never become rows and no task holds more than two blocks.
 
-Scoring every point is quadratic in the number of communities. Scoring a sample of fixed size, still
-against all points, is linear and unbiased.
+Scoring every point is quadratic in the number of communities. Scoring a sample of fixed size, drawn
+within each cluster and still set against all points, is linear.
 """
 
 import logging
@@ -30,8 +30,10 @@ log = logging.getLogger(__name__)
 
 SPACES = ("scaled", "raw")
 BLOCK_SIZE = 8192
-# Scores lie within [-1, 1], so the mean of this many has a standard error of at most 0.01.
-SAMPLE_SIZE = 10_000
+# Scores lie within [-1, 1]. By Hoeffding's bound, the mean of this many is off by 0.02 less than once in a million.
+SAMPLE_SIZE = 75_000
+# However small its share, a cluster has about this many of its points scored, or all of them.
+MIN_PER_CLUSTER = 100
 TIE_PLACES = 9
 
 # A tile hands on sums for each scored point, so it pays to hold many more of the others.
@@ -93,7 +95,7 @@ def _tile_sums(tile: pa.Table, slots: _Slots, spaces: Sequence[str]) -> Iterator
 
 
 def _strip_scores(own: np.ndarray, sums: np.ndarray, slots: _Slots) -> Iterator[dict]:
-    """For each k, how many of a strip's points it scores and their total score in each space."""
+    """For each cluster, how many of a strip's points it scores and their total score in each space."""
     for k in np.unique(slots.ks):
         columns = slots.ks == k
         mine, to_cluster, sizes = own[:, columns], sums[:, :, columns], slots.sizes[columns]
@@ -102,22 +104,20 @@ def _strip_scores(own: np.ndarray, sums: np.ndarray, slots: _Slots) -> Iterator[
         between = np.where(mine, np.inf, to_cluster / sizes).min(axis=2)
         larger = np.maximum(within, between)
         scores = np.divide(between - within, larger, out=np.zeros_like(larger), where=(larger > 0) & (companions > 0))
-        yield {"k": int(k), "scored": int(mine.sum()), "totals": scores.sum(axis=1).tolist()}
+        for code, size, scored, totals in zip(slots.codes[columns], sizes, mine.sum(axis=0), (scores @ mine).T):
+            yield {"k": k, "code": code, "size": size, "scored": scored, "totals": totals}
 
 
 def _tiles(
     clustered: DataFrame, rates: dict[int, float], spaces: Sequence[str], block_size: int, seed: int
 ) -> GroupedData:
-    """Send every point to its tiles. It is scored for a k with the probability in `rates`."""
-    rate = F.map_from_arrays(F.lit(list(rates)), F.lit(list(rates.values())))
+    """Send every point to its tiles. It is scored for a cluster with the probability of its code in `rates`."""
+    rate = F.expr(f"map({', '.join(f'{code}L, {share!r}D' for code, share in rates.items())})")
     draw = uniform_draw(seed, "subreddit")
 
     def side(scored: bool) -> DataFrame:
-        def takes_part(entry: Column) -> Column:
-            return (draw if scored else F.lit(0)) <= F.try_element_at(rate, entry["key"])
-
-        entries = F.filter(F.map_entries("clusters"), takes_part)
-        codes = F.transform(entries, lambda entry: entry["key"].cast("long") * 2**32 + entry["value"])
+        every = F.transform(F.map_entries("clusters"), lambda entry: entry["key"].cast("long") * 2**32 + entry["value"])
+        codes = F.filter(every, lambda code: (draw if scored else F.lit(0)) <= F.try_element_at(rate, code))
         points = clustered.select("subreddit", *spaces, codes.alias("codes"), F.lit(scored).alias("scored"))
         return points.where(F.size("codes") > 0)
 
@@ -155,14 +155,14 @@ def silhouettes(
     for k, _, size in sizes:
         by_k.setdefault(k, []).append(size)
     totals = small_frame(spark, [(k, sum(counts)) for k, counts in by_k.items()], "k int, points bigint")
+    strata = [(k, k * 2**32 + cluster, size) for k, cluster, size in sizes if 1 < len(by_k[k]) < sum(by_k[k])]
+    if not strata:
+        return totals.withColumns({f"{space}_silhouette": F.lit(None).cast("double") for space in spaces})
+    slots = _Slots(*np.array(strata).T)
     rates = {
-        k: sample_size / sum(counts) if sample_size else 1.0
-        for k, counts in by_k.items()
-        if 1 < len(counts) < sum(counts)
+        code: max(sample_size / sum(by_k[k]), MIN_PER_CLUSTER / size) if sample_size else 1.0
+        for k, code, size in strata
     }
-    if not rates:
-        return totals.withColumns({f"{space}_silhouette": F.lit(None).cast("double") for space in spaces})
-    slots = _Slots(*np.array([(k, k * 2**32 + cluster, size) for k, cluster, size in sizes if k in rates]).T)
 
     def sum_tile(tile: pa.Table) -> pa.Table:
         schema = pa.schema({"strip": pa.string(), "own": pa.binary(), "sums": pa.binary()})
@@ -174,20 +174,26 @@ def silhouettes(
             own = np.frombuffer(batch["own"][0].as_py(), dtype=bool).reshape(-1, len(slots.codes))
             sums = sum((np.frombuffer(part.as_py()) for part in batch["sums"]), sums)
         scores = _strip_scores(own, sums.reshape(len(spaces), *own.shape), slots)
-        schema = pa.schema({"k": pa.int32(), "scored": pa.int64(), "totals": pa.list_(pa.float64())})
+        counts = dict.fromkeys(("code", "size", "scored"), pa.int64())
+        schema = pa.schema({"k": pa.int32(), **counts, "totals": pa.list_(pa.float64())})
         yield pa.RecordBatch.from_pylist(list(scores), schema)
 
     strips = (
         _tiles(clustered, rates, spaces, block_size, seed)
         .applyInArrow(sum_tile, "strip string, own binary, sums binary")
         .groupBy("strip")
-        .applyInArrow(score_strip, "k int, scored bigint, totals array<double>")
+        .applyInArrow(score_strip, "k int, code bigint, size bigint, scored bigint, totals array<double>")
     )
     means = (
-        F.try_divide(stable_sum(f"totals[{index}]"), F.sum("scored")).alias(f"{space}_silhouette")
-        for index, space in enumerate(spaces)
+        F.try_divide(stable_sum(f"totals[{index}]"), F.sum("scored")).alias(space) for index, space in enumerate(spaces)
     )
-    return totals.join(strips.groupBy("k").agg(*means), "k", "left")
+    weighted = ((stable_sum(f"size * {space}") / F.sum("size")).alias(f"{space}_silhouette") for space in spaces)
+    return totals.join(strips.groupBy("k", "code", "size").agg(*means).groupBy("k").agg(*weighted), "k", "left")
+
+
+def is_estimate(sample_size: int | None) -> Column:
+    """Whether a row of `silhouettes` was worked out from a sample."""
+    return (F.col("points") > sample_size if sample_size else F.lit(False)).alias("is_estimate")
 
 
 def best_k(scores: DataFrame, by: str = "raw_silhouette") -> DataFrame:

@@ -84,6 +84,18 @@ def test_a_sampled_silhouette_is_close_and_repeatable(spark):
     assert_rows(silhouette.silhouettes(table.repartition(7), ["scaled"], sample_size=1000, block_size=300), estimate)
 
 
+def test_the_default_sample_keeps_its_bound_where_scores_lie_at_both_extremes(spark):
+    # Each of two places has its own cluster. A third cluster has members in both, who all score -1.
+    rows = spark.range(90_000).selectExpr(
+        "string(id) AS subreddit",
+        "array(double(id % 2)) AS scaled",
+        "map(3, int(IF(id < 45_450, id % 2, 2))) AS clusters",
+    )
+    scores = silhouette.silhouettes(materialize(rows), ["scaled"], silhouette.SAMPLE_SIZE)
+    (estimate,) = scores.select("*", silhouette.is_estimate(silhouette.SAMPLE_SIZE)).collect()
+    assert estimate.is_estimate and estimate.scaled_silhouette == pytest.approx(0.01, abs=1e-6)
+
+
 def test_the_estimate_is_exact_when_there_are_few_communities(spark, awkward_data):
     exact = clustering.silhouette_by_k(spark, awkward_data).collect()
     assert_rows(clustering.approx_silhouette(spark, awkward_data), exact)
@@ -109,16 +121,24 @@ def test_well_separated_blobs_are_recovered_however_uneven(spark):
     assert fits[4].inertia == pytest.approx(by_hand.inertia(vectors, labels))
 
 
-def test_fits_converge_from_a_tiny_pool_alike_on_few_and_on_many_tasks(spark):
+def test_fits_converge_from_few_candidates_alike_on_few_and_on_many_tasks(spark):
     vectors, _ = blobs([250, 150, 100], spread=6)
     table = point_table(spark, vectors)
-    settings = kmeans.KMeansSettings(pool_size=12)
+    settings = kmeans.KMeansSettings(seeding_rounds=2, oversampling=2)
     labels = labels_of(kmeans.assign(table, kmeans.fit_kmeans(table, [3], settings)), 3)
     assert_good_clustering(vectors, labels, 3)
     reordered = materialize(table.repartition(20).sortWithinPartitions(F.desc("subreddit")))
     assert np.array_equal(labels_of(kmeans.assign(reordered, kmeans.fit_kmeans(reordered, [3], settings)), 3), labels)
 
 
+def test_thousands_of_points_are_clustered_well_for_every_k(spark):
+    vectors, _ = blobs([1500, 700, 400, 200, 100, 60, 25, 10, 4, 1], seed=3, spread=1.5)
+    table = point_table(spark, vectors)
+    clustered = materialize(kmeans.assign(table, kmeans.fit_kmeans(table, SWEEP_KS)))
+    for k in SWEEP_KS:
+        assert_good_clustering(vectors, labels_of(clustered, k), k)
+
+
 def test_copies_of_a_point_count_as_one_distinct_point(spark):
     table = point_table(spark, [[0.0]] * 50 + [[1.0]] * 2 + [[5.0]])
     assert list(kmeans.fit_kmeans(table, [2, 3, 4], surplus=1)) == [2]
