@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _ONE_FLAT_ARRAY = r"\A[ \t\r\n]*+\[[-0-9, \t\r\n]*+\][ \t\r\n]*+\z"
 
 
@@ -40,3 +41,32 @@ def last_entries(mapping: Column) -> Column:
 
     repeats = F.size(F.array_distinct(names)) < F.size(names)
     return F.when(repeats, F.filter(entries, is_last)).otherwise(entries)
+
+
+def _without_repeats(members: Column, depth: int) -> Column:
+    """Write an object with marked strings anew, keeping only the last of each name down to the given depth."""
+
+    def written(entry: Column) -> Column:
+        name = F.regexp_extract(F.to_json(F.array(F.substr(entry["key"], F.lit(2)))), r"(?s)\[(.*)\]", 1)
+        value = F.when(entry["value"].startswith("$"), '""')
+        if depth > 1:
+            inner = _without_repeats(F.from_json(entry["value"], "map<string, string>", _STRICT), depth - 1)
+            value = value.when(entry["value"].startswith("{"), inner)
+        return F.concat(name, F.lit(":"), value.otherwise(F.coalesce(entry["value"], F.lit("null"))))
+
+    def rewritten(parsed: Column) -> Column:
+        return F.concat(F.lit("{"), F.array_join(F.transform(last_entries(parsed), written), ","), F.lit("}"))
+
+    return F.transform(F.array(members), rewritten)[0]
+
+
+def nested_numbers(text: Column, depth: int) -> Column:
+    """Read objects nested to the given depth around numbers. A value that a repeated name overrides may be anything.
+
+    A text that doesn't fit as it stands is read level by level, and tried again without the overridden values.
+    Reading so yields strings without their quotes, so each is first marked with a dollar sign.
+    """
+    value_type = "map<string, " * (depth - 1) + "double" + ">" * (depth - 1)
+    marked = whole_object(F.regexp_replace(text, _STRING, r'"\$$1"'), "string")
+    resolved = F.transform(F.array(_without_repeats(marked, depth)), lambda again: whole_object(again, value_type))
+    return F.coalesce(whole_object(text, value_type), resolved[0])

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dissensus.defaults import MODELS
-from dissensus.functions.json_values import last_entries, whole_object
+from dissensus.functions.json_values import last_entries, nested_numbers
 from dissensus.functions.text import fixed_point, title
 
 BY_RUN = ("run_id", "k")
@@ -23,7 +23,7 @@ CHANCE_METRICS = ("accuracy", "macro_precision", "macro_recall", "macro_f1")
 
 def flatten_documents(documents: DataFrame, by: Sequence[str] = BY_RUN) -> DataFrame:
     """One row per number in each `body`. A body of any other shape gives no rows at all."""
-    parsed = whole_object(F.col("body"), "map<string, map<string, double>>")
+    parsed = nested_numbers(F.col("body"), len(LEVELS))
     rows, keys = documents.select(*by, parsed.alias("value")), list(by)
     for level in LEVELS:
         rows = rows.select(*keys, F.inline(last_entries(F.col("value"))).alias(level, "value"))

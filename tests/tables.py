@@ -39,6 +39,11 @@ METRIC_BODIES = (
     '{"k_NEAREST  two": {"test": {"accuracy": 0.5, "Accuracy": 0.7}, "other": {"loss": -2.5}}}',
     '{"a": {"test": {"accuracy": 0.1, "accuracy": 0.2}}, "b": {"test": {"f": 1}}, "b": {"cv": {"g": 2}}}',
     '{"a": {"test": {"accuracy": 0.1, "accuracy": null, "macro_f1": 0.3}, "cv": null}, "b": null}',
+    '{"a": 3, "a": {"test": {"accuracy": 0.5}}}',
+    '{"a": {"test": {"accuracy": "x", "accuracy": 0.30000000000000004}}, "$\\"\\u00e9": {"cv": [], "cv": {"": 1}}}',
+    '{"a": 3, "a": {"test": {"accuracy": "0.5"}}}',
+    '{"a": {"test": {"accuracy": 0.5}}, "b": "{}"}',
+    '{"a": 3, "a": {"test": {"accuracy": 0.5}}} trailing',
     '{"a": {"test": {"accuracy": 0.1}}, "b": {"test": {"accur',
     '{"a": {"test": {"accuracy": 0.1}}} trailing',
     '{"a": {"test": {"accuracy": 0.1, "macro_f1": "0.2"}}}',
