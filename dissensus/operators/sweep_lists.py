@@ -40,7 +40,7 @@ def decode(lists: DataFrame, members: DataFrame) -> DataFrame:
     ).select("run_id", "k", "group_size", F.posexplode("labels").alias("position", "cluster"))
     placed = number_rows(members, ["run_id"], ["subreddit"])
     # Spark would take the entries to be as small as the packed lists, and broadcast them.
-    matched = entries.join(placed.hint("shuffle_hash"), ["run_id", "group_size", "position"])
+    matched = entries.join(placed.hint("merge"), ["run_id", "group_size", "position"])
     return matched.select("run_id", "k", "subreddit", "cluster")
 
 

@@ -4,12 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType, StructField
 
-from dissensus.session import collect_summary, small_frame
+from dissensus.operators.joins import fits_broadcast, lookup_join
+from dissensus.operators.ranking import number_rows
 from dissensus.sources.schemas import INPUTS, check_schema
+from dissensus.sources.scratch import materialize
 
 # A verdict's number holds its file's place above these bits and its row within them.
-_ROW_BITS = 40
-MAX_FILES = 1_000_000
+_ROW_BITS = 34
 
 
 def _conformed(found: StructField, declared: StructField) -> Column:
@@ -26,9 +27,9 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
     export = spark.read.parquet(path)
     rows = export.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
 
-    files = sorted(collect_summary(rows.select("_file").distinct(), "files", MAX_FILES))
-    starts = [(file, place << _ROW_BITS) for place, (file,) in enumerate(files)]
-    numbered = rows.join(F.broadcast(small_frame(spark, starts, "_file string, _start bigint")), "_file")
+    files = number_rows(rows.select("_file", F.lit(0).alias("export")).distinct(), ["export"], ["_file"])
+    starts = materialize(files.select("_file", (F.col("position") * 2**_ROW_BITS).alias("_start")))
+    numbered = lookup_join(rows, starts, "_file", "inner", spread_by="_row", small=fits_broadcast(starts))
     annotations = numbered.select(
         (F.col("_start") + F.col("_row")).alias("seq"), *(name for name in export.columns if name != "seq")
     )
