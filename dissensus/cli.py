@@ -1,6 +1,7 @@
 """The command line: one command per job, each with its input and output paths."""
 
 import argparse
+import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dissensus.defaults import LABELLED_KS, MAIN_K, MODELS, PUBLISHED_KS, SEED, STUDY_KS, SWEEP_KS
 from dissensus.operators import labelling, lookup
 from dissensus.operators.communities import community_vectors
-from dissensus.operators.features import comment_features
+from dissensus.operators.features import comment_features, taxonomy_of
 from dissensus.plans import classification, clustering, exchange, features, intake
 from dissensus.plans.study import STAGES, Study
 from dissensus.queries import all_queries
@@ -20,7 +21,8 @@ from dissensus.sources.exports import read_export
 from dissensus.sources.models import load_classifier
 from dissensus.sources.output import FORMATS, Output
 from dissensus.sources.predictions import read_model_predictions
-from dissensus.sources.schemas import COMMENT_FEATURES, INPUTS, SchemaError
+from dissensus.sources.schemas import INPUTS, METADATA, SchemaError, schema_of
+from dissensus.sources.stored import Stored, read_stored
 from dissensus.sources.tables import read_table, stream_table
 from dissensus.streaming import aggregates, communities, deduplication
 
@@ -29,7 +31,12 @@ log = logging.getLogger(__name__)
 OPTIONS = {
     "export": {"required": True, "help": "Parquet file or folder of verdicts that have no seq column"},
     "annotations": {"required": True, "help": "Parquet file or folder with one row per verdict"},
-    "clusters": {"required": True, "help": "Parquet table of subreddit, k and cluster"},
+    "clusters": {"required": True, "help": "CSV or Parquet table of subreddit, k and cluster"},
+    "features": {"required": True, "help": "output folder of the features or integrate command"},
+    "vectors": {"required": True, "help": "output folder of the vectors or sweep command"},
+    "selection": {"required": True, "help": "output folder of the select-labels command"},
+    "labelled": {"required": True, "help": "output folder of the label-comments command"},
+    "categories": {"required": True, "type": json.loads, "help": 'labels by category, as in {"warm": ["joy", "love"]}'},
     "holdout": {"required": True, "help": "Parquet table of held-out comment_id, k and cluster"},
     "predictions": {"required": True, "help": "Parquet table of comment_id, k, model and predicted cluster"},
     "folds": {"required": True, "help": "Parquet table of cross-validation folds and their predictions"},
@@ -51,6 +58,14 @@ OPTIONS = {
     "output": {"required": True, "help": "folder in which the job keeps its tables"},
     "format": {"choices": FORMATS, "default": "csv", "help": "format of the stage tables (default: %(default)s)"},
 }
+# A table can be read as an earlier command stored it, or be computed from the tables before it.
+FEATURES = "annotations|features"
+VECTORS = "annotations|features|vectors"
+LABELLED = ("annotations|features|labelled", "clusters?")
+
+
+class UsageError(ValueError):
+    """The options of a command don't go together."""
 
 
 class Job:
@@ -67,8 +82,14 @@ class Job:
     def annotations(self) -> DataFrame:
         return self._table(self.options.annotations, "annotations")
 
+    def export(self) -> DataFrame:
+        """The annotations, with whatever label columns they have."""
+        return read_table(self.spark, self.options.annotations, schema_of(**METADATA))
+
     def clusters(self) -> DataFrame:
-        return self._table(self.options.clusters, "community_clusters")
+        if not self.options.clusters:
+            raise UsageError("--clusters is needed unless --labelled is given")
+        return read_stored(self.spark, self.options.clusters, INPUTS["community_clusters"])
 
     def holdout(self) -> DataFrame:
         return self._table(self.options.holdout, "holdout_labels")
@@ -81,10 +102,22 @@ class Job:
 
     def features(self) -> DataFrame:
         if self.options.features:
-            stored = Output(self.spark, self.options.features, self.options.format)
-            return stored.load("comment_features", COMMENT_FEATURES)
+            return Stored(self.spark, self.options.features).features()
         return comment_features(self.annotations())
 
+    def vectors(self) -> DataFrame:
+        if self.options.vectors:
+            return Stored(self.spark, self.options.vectors).vectors()
+        return community_vectors(self.features())
+
+    def selection(self) -> Stored:
+        return Stored(self.spark, self.options.selection)
+
+    def labelled(self) -> DataFrame:
+        if self.options.labelled:
+            return labelling.for_ks(Stored(self.spark, self.options.labelled).labelled(), self.options.ks)
+        return labelling.label_comments(self.features(), self.clusters(), self.options.ks)
+
     def arriving_annotations(self) -> DataFrame:
         options = self.options
         return stream_table(self.spark, options.annotations, INPUTS["annotations"], options.files_per_batch)
@@ -96,7 +129,7 @@ class Job:
 
 @dataclass(frozen=True)
 class Command:
-    """A job's function and options. 'features' stands for either --annotations or --features."""
+    """A job's function and options. 'a|b' stands for exactly one of them, and 'a?' for one that may be left out."""
 
     run: Callable[[Job], None]
     options: Sequence[str]
@@ -137,7 +170,7 @@ def _profile(job: Job) -> None:
 @command("label-counts", "annotations")
 def _label_counts(job: Job) -> None:
     """Store each comment's number of emotions and its unclear marks."""
-    features.label_counts(job.annotations(), job.output)
+    features.label_counts(job.export(), job.output)
 
 
 @command("disagreement", "annotations")
@@ -172,58 +205,78 @@ def _merge_delivery(job: Job) -> None:
 
 @command("text-lookup", "annotations", "holdout", "ks", ks=STUDY_KS)
 def _text_lookup(job: Job) -> None:
-    """Store the text and first three verdicts of each held-out comment."""
-    features.text_lookup(job.annotations(), job.holdout(), job.output, job.options.ks)
+    """Store the text and first three verdicts of each held-out comment, whatever the label columns are."""
+    export = job.export()
+    features.text_lookup(export, job.holdout(), job.output, job.options.ks, taxonomy_of(export))
+
 
+@command("custom-taxonomy", "annotations", "holdout", "categories")
+def _custom_taxonomy(job: Job) -> None:
+    """Store the feature table and the held-out lookup of annotations that have labels of their own."""
+    features.features_and_lookup(job.export(), job.holdout(), job.options.categories, job.output)
 
-@command("vectors", "features")
+
+@command("vectors", FEATURES)
 def _vectors(job: Job) -> None:
     """Store the 30 statistics of each community."""
     clustering.community_vectors(job.features(), job.output)
 
 
-@command("sweep", "features", "ks", "seed", "silhouette-sample", ks=SWEEP_KS)
+@command("sweep", VECTORS, "ks", "seed", "silhouette-sample", ks=SWEEP_KS)
 def _sweep(job: Job) -> None:
-    """Store the community vectors and cluster them for every k."""
-    options = job.options
-    clustering.vectors_and_sweep(job.features(), job.output, options.ks, options.seed, options.silhouette_sample)
+    """Cluster the communities for every k, and store their vectors too unless these are given."""
+    settings = job.options.ks, job.options.seed, job.options.silhouette_sample
+    if job.options.vectors:
+        clustering.sweep(job.vectors(), job.output, *settings)
+    else:
+        clustering.vectors_and_sweep(job.features(), job.output, *settings)
 
 
-@command("select-labels", "features", "clusters", "ks", "silhouette-sample", ks=PUBLISHED_KS)
+@command("select-labels", VECTORS, "clusters", "ks", "silhouette-sample", ks=PUBLISHED_KS)
 def _select_labels(job: Job) -> None:
     """Choose the best k by silhouette and store its labels, with those of --ks."""
-    vectors, options = community_vectors(job.features()), job.options
-    clustering.select_labels(vectors, job.clusters(), job.output, options.ks, options.silhouette_sample)
+    options = job.options
+    clustering.select_labels(job.vectors(), job.clusters(), job.output, options.ks, options.silhouette_sample)
 
 
-@command("label-comments", "features", "clusters", "ks", ks=LABELLED_KS)
+@command("label-comments", FEATURES, "clusters|selection", "ks", ks=LABELLED_KS)
 def _label_comments(job: Job) -> None:
-    """Store the comments with their communities' clusters."""
-    clustering.label_comments(job.features(), job.clusters(), job.output, job.options.ks)
+    """Store the comments with their communities' clusters, for --ks or for every k of a selection."""
+    if job.options.selection:
+        labels = job.selection().labels()
+        clustering.label_comments(job.features(), labels, job.output, labelling.ks_of(labels))
+    else:
+        clustering.label_comments(job.features(), job.clusters(), job.output, job.options.ks)
+
+
+@command("label-best", FEATURES, "selection")
+def _label_best(job: Job) -> None:
+    """Store the comments with their communities' clusters at the best k of a selection."""
+    clustering.label_with_best_k(job.features(), job.selection().labels(), job.selection().scores(), job.output)
 
 
-@command("characterize", "features", "clusters", "ks", ks=STUDY_KS)
+@command("characterize", *LABELLED, "ks", ks=STUDY_KS)
 def _characterize(job: Job) -> None:
     """Report what sets each cluster apart, and list its communities."""
-    clustering.characterize(job.features(), job.clusters(), job.output, job.options.ks)
+    if job.options.labelled:
+        clustering.characterize_labelled(job.labelled(), job.output, job.options.ks)
+    else:
+        clustering.characterize(job.features(), job.clusters(), job.output, job.options.ks)
 
 
-@command("examples", "features", "clusters", "ks", ks=STUDY_KS)
+@command("examples", *LABELLED, "ks", ks=STUDY_KS)
 def _examples(job: Job) -> None:
     """Store each k's labelled examples without their constant columns."""
-    examples = labelling.examples(job.features(), job.clusters(), job.options.ks)
-    classification.drop_constant_columns(examples, job.output)
+    classification.drop_constant_columns(job.labelled().dropna(subset="cluster"), job.output)
 
 
-@command("experiment", "features", "clusters", "ks", "models", "seed", ks=STUDY_KS)
+@command("experiment", *LABELLED, "ks", "models", "seed", ks=STUDY_KS)
 def _experiment(job: Job) -> None:
     """Cross-validate, refit and test classifiers on a fresh split."""
-    options = job.options
-    examples = labelling.examples(job.features(), job.clusters(), options.ks)
-    classification.experiment(examples, job.output, options.ks, options.models, options.seed)
+    classification.experiment(job.labelled(), job.output, job.options.ks, job.options.models, job.options.seed)
 
 
-@command("train", "features", "clusters", "holdout", "model", "k", "seed")
+@command("train", FEATURES, "clusters", "holdout", "model", "k", "seed")
 def _train(job: Job) -> None:
     """Fit and save one classifier, and predict a stored holdout."""
     options = job.options
@@ -231,7 +284,7 @@ def _train(job: Job) -> None:
     classification.train(*tables, job.output, options.model, options.k, options.seed)
 
 
-@command("cross-validate", "features", "clusters", "folds", "model", "ks", "seed", ks=STUDY_KS)
+@command("cross-validate", FEATURES, "clusters", "folds", "model", "ks", "seed", ks=STUDY_KS)
 def _cross_validate(job: Job) -> None:
     """Cross-validate one classifier on stored folds."""
     options = job.options
@@ -337,6 +390,15 @@ def _query_catalogue() -> str:
     return "\n".join(["queries:", *(f"  {name:<31}{query.__doc__}" for name, query in all_queries().items())])
 
 
+def _add_option(parser: argparse.ArgumentParser, option: str) -> None:
+    if option in OPTIONS:
+        parser.add_argument(f"--{option}", **OPTIONS[option])
+        return
+    choice = parser.add_mutually_exclusive_group(required=not option.endswith("?"))
+    for name in option.removesuffix("?").split("|"):
+        choice.add_argument(f"--{name}", help=OPTIONS[name]["help"])
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="dissensus", description="Measure and study rater disagreement on Spark.")
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
@@ -349,12 +411,7 @@ def build_parser() -> argparse.ArgumentParser:
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         for option in entry.options:
-            if option == "features":
-                source = subparser.add_mutually_exclusive_group(required=True)
-                source.add_argument("--annotations", help=OPTIONS["annotations"]["help"])
-                source.add_argument("--features", help="output folder of the features or integrate command")
-            else:
-                subparser.add_argument(f"--{option}", **OPTIONS[option])
+            _add_option(subparser, option)
         subparser.set_defaults(**entry.defaults)
     return parser
 
@@ -366,7 +423,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("dissensus").setLevel(logging.INFO)
     try:
         COMMANDS[options.command].run(Job(build_session(f"dissensus {options.command}"), options))
-    except (SchemaError, AnalysisException) as error:
+    except (SchemaError, UsageError, AnalysisException) as error:
         log.error("%s", error)
         return 2
     return 0

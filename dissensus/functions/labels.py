@@ -1,7 +1,12 @@
-"""Sets of emotions as bit masks, so that union and consensus are one aggregate each."""
+"""Sets of emotions as bit masks, so that union and consensus are one aggregate each.
 
-from collections.abc import Sequence
+A set takes one column for each of the taxonomy's `parts`. It is referred to by the name of the first.
+"""
+
+from collections.abc import Collection, Sequence
+from functools import reduce
 from itertools import batched
+from operator import add
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,41 +18,60 @@ NO_EMOTION = "(none)"
 _SPELLED_BITS = 6
 
 
-def chosen_mask(taxonomy: Taxonomy) -> Column:
-    """The emotions that a verdict chooses. Only a flag equal to 1 chooses its emotion."""
-    bits = (f"IF(`{name}` = 1, {taxonomy.mask(name)}L, 0L)" for name in taxonomy.emotions)
-    return F.expr(" | ".join(bits))
+def quoted(name: str) -> str:
+    """A column's name as an SQL identifier, whatever characters it has."""
+    return f"`{name.replace('`', '``')}`"
+
+
+def chosen_masks(taxonomy: Taxonomy) -> list[Column]:
+    """The set `chosen`: the emotions that a verdict chooses. Only a flag equal to 1 chooses its emotion."""
+
+    def packed(names: Sequence[str]) -> Column:
+        return F.expr(" | ".join(f"IF({quoted(name)} = 1, {1 << bit}L, 0L)" for bit, name in enumerate(names)))
+
+    return [packed(names).alias(f"chosen{part}") for part, names in taxonomy.parts.items()]
+
+
+def mask_size(mask: str, taxonomy: Taxonomy, among: Collection[str] | None = None) -> Column:
+    """The number of emotions in a set, or of those `among` the given ones."""
+    wanted = taxonomy.masks(taxonomy.emotions if among is None else among)
+    return reduce(add, (F.bit_count(F.col(f"{mask}{part}").bitwiseAND(bits)) for part, bits in wanted.items()))
+
+
+def holds(mask: str, emotion: str, taxonomy: Taxonomy) -> Column:
+    """Whether a set has the emotion."""
+    return F.expr(next(f"({mask}{part} & {bit}L) != 0" for part, bit in taxonomy.masks([emotion]).items() if bit))
 
 
 def label_string(mask: str, taxonomy: Taxonomy) -> Column:
-    """Name the emotions in a mask column alphabetically, such as 'anger, joy'. Null stays null.
+    """Name the emotions of a set in the taxonomy's order, such as 'anger, joy'. Null stays null.
 
     The mask is spelled a few bits at a time from short tables. Testing each bit would make the generated
     code too long for the JVM to compile.
     """
-    parts = []
-    for number, names in enumerate(batched(sorted(taxonomy.emotions), _SPELLED_BITS)):
-        subsets = range(1, 2 ** len(names))
-        table = "|".join(", ".join(name for bit, name in enumerate(names) if bits >> bit & 1) for bits in subsets)
-        parts.append(f"get(split('{table}', '[|]'), int(({mask} >> {number * _SPELLED_BITS}) & {subsets[-1]}) - 1)")
-    spelled = f"concat_ws(', ', {', '.join(parts)})"
-    return F.expr(f"CASE WHEN {mask} = 0 THEN '{NO_EMOTION}' WHEN {mask} > 0 THEN {spelled} END")
+    pieces = []
+    for part, emotions in taxonomy.parts.items():
+        for number, names in enumerate(batched(emotions, _SPELLED_BITS)):
+            subsets = range(1, 2 ** len(names))
+            table = "\0".join(", ".join(name for bit, name in enumerate(names) if bits >> bit & 1) for bits in subsets)
+            entry = F.expr(f"int(({mask}{part} >> {number * _SPELLED_BITS}) & {subsets[-1]}) - 1")
+            pieces.append(F.get(F.split(F.lit(table), r"\x00"), entry))
+    size = mask_size(mask, taxonomy)
+    return F.when(size == 0, NO_EMOTION).when(size > 0, F.concat_ws(", ", *pieces))
 
 
 def vote_counts(labels: Sequence[str]) -> list[Column]:
     """Aggregates, named after the labels, that count the verdicts choosing each."""
-    return [F.expr(f"count_if(`{name}` = 1) AS `{name}`") for name in labels]
+    return [F.expr(f"count_if({quoted(name)} = 1) AS {quoted(name)}") for name in labels]
 
 
 def mask_counts(mask: str, taxonomy: Taxonomy) -> Column:
-    """Aggregate into a map from each emotion to the number of rows whose mask holds it."""
-    entries = (
-        f"'{name}', count_if(({mask} & {taxonomy.mask(name)}L) != 0)" for name in taxonomy.emotions
-    )
-    return F.expr(f"map({', '.join(entries)})")
+    """Aggregate into a map from each emotion to the number of rows whose set holds it."""
+    counts = (F.count_if(holds(mask, name, taxonomy)) for name in taxonomy.emotions)
+    return F.map_from_arrays(F.lit(list(taxonomy.emotions)), F.array(*counts))
 
 
 def has_bad_flag(labels: Sequence[str]) -> Column:
     """Whether any of the flags is null or neither 0 nor 1."""
-    merged = " | ".join(f"`{name}`" for name in labels)
+    merged = " | ".join(map(quoted, labels))
     return F.expr(f"NOT (({merged}) >> 1 <=> 0)")

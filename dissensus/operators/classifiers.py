@@ -2,30 +2,30 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
-from itertools import chain
+from functools import partial, reduce
 
 import numpy as np
-import pandas as pd
-from pyspark.ml.classification import RandomForestClassificationModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dissensus.defaults import MODELS, PREDICTORS, SEED
-from dissensus.operators.boosting import BoostedTrees, BoostingSettings, fit_boosted_trees
-from dissensus.operators.cells import MAX_CELLS, CellSummary, Key, has_key, summarize_cells
+from dissensus.operators.cells import CellSummary, Key, has_key, summarize_cells
 from dissensus.operators.mllib_models import (
     INPUTS,
     PROBABILITIES,
+    BoostedTrees,
+    BoostingSettings,
+    Forest,
     LinearModel,
+    fit_boosted_trees,
     fit_logistic_regression,
     fit_random_forest,
 )
-from dissensus.operators.scaling import Scaling, standardize_per_k
-from dissensus.session import collect_summary, run_together, small_frame
+from dissensus.operators.scaling import Scaling
+from dissensus.session import run_together, small_frame
 from dissensus.sources.schemas import DOUBLE, INT, STRING, schema_of
+from dissensus.sources.scratch import materialize
 
 BOOSTING = {
     "boosted_trees_deep": BoostingSettings(depth=6, learning_rate=0.3),
@@ -35,19 +35,19 @@ BOOSTING = {
 IMPORTANCE_MEASURES = {
     "logistic_regression": "mean_absolute_weight",
     "random_forest": "impurity_decrease",
-    "boosted_trees_deep": "mean_gain",
+    "boosted_trees_deep": "total_gain",
     "boosted_trees_light": "split_count",
 }
 
-Model = LinearModel | RandomForestClassificationModel | BoostedTrees
+Model = LinearModel | Forest | BoostedTrees
 
 
 @dataclass(frozen=True)
 class Classifier:
     """A fitted model with all it needs to score unscaled features.
 
-    With one cluster or no varying predictor there is nothing to fit. `model` is then None, and the
-    commonest cluster is predicted.
+    With one cluster, no varying predictor or too few examples for two leaves there is nothing to fit.
+    `model` is then None, and the commonest cluster is predicted.
     """
 
     name: str
@@ -67,18 +67,7 @@ class Classifier:
         model, sizes = self.model, self.training.sizes
         if model is None:
             return rows.withColumn(PROBABILITIES, F.lit([size / sum(sizes) for size in sizes]))
-        rows = rows.withColumn(INPUTS, self.scaling.of_columns(self.training.predictors))
-        if isinstance(model, LinearModel):
-            return model.with_probabilities(rows)
-        if isinstance(model, BoostedTrees):
-
-            @F.pandas_udf("array<double>")
-            def probabilities(vectors: pd.Series) -> pd.Series:
-                return pd.Series(list(model.probabilities(np.stack(vectors))))
-
-            return rows.withColumn(PROBABILITIES, probabilities(INPUTS))
-        scored = model.transform(rows.withColumn(INPUTS, array_to_vector(INPUTS)))
-        return scored.withColumn(PROBABILITIES, vector_to_array(PROBABILITIES))
+        return model.with_probabilities(rows.withColumn(INPUTS, self.scaling.of_columns(self.training.predictors)))
 
     def importances(self) -> dict[str, float]:
         """Each predictor's importance, 0 for a constant one. Those of tree models add up to 1."""
@@ -91,54 +80,45 @@ class Classifier:
             return ()
         if isinstance(model, LinearModel):
             return np.abs(model.weights).mean(axis=0)
-        if isinstance(model, RandomForestClassificationModel):
-            return model.featureImportances.toArray()
-        splits, width = model.gains > 0, len(self.training.predictors)
-        values = np.bincount(model.columns[splits], minlength=width)
-        if IMPORTANCE_MEASURES[self.name] == "mean_gain":
-            values = np.bincount(model.columns[splits], model.gains[splits], width) / np.maximum(values, 1)
+        if IMPORTANCE_MEASURES[self.name] == "split_count":
+            values = model.split_counts()
+        else:
+            values = model.trees.featureImportances.toArray()[: len(self.training.predictors)]
         return values / (values.sum() or 1)
 
 
+def _fit(name: str, cells: DataFrame, scaling: Scaling, training: CellSummary, seed: int) -> Model | None:
+    too_few = name in BOOSTING and sum(training.sizes) < 2 * BOOSTING[name].min_leaf_rows
+    if len(training.clusters) < 2 or not training.predictors or too_few:
+        return None
+    scaled = cells.select("cluster", scaling.of_columns(training.predictors).alias(INPUTS), "weight")
+    if name in BOOSTING:
+        return fit_boosted_trees(scaled, training, BOOSTING[name], seed)
+    if name == "random_forest":
+        return fit_random_forest(scaled, training, seed)
+    return fit_logistic_regression(scaled, training)
+
+
 def fit_classifiers(
     cells: DataFrame,
     by: Sequence[str],
     scalings: Mapping[int, Scaling],
     models: Sequence[str] = MODELS,
     seed: int = SEED,
-    exact_weights: bool = True,
 ) -> dict[tuple[Key, str], Classifier]:
     """Fit every model on every group of materialised cells, side by side. `by` starts with k."""
     unknown = set(models) - set(MODELS)
     if unknown:
         raise ValueError(f"unknown models {sorted(unknown)}; choose from {', '.join(MODELS)}")
-    spark = cells.sparkSession
     summaries = summarize_cells(cells, by)
-    learnable = {key: found for key, found in summaries.items() if len(found.clusters) > 1 and found.predictors}
-
-    def fit_with_mllib(name: str, key: Key) -> dict[Key, Model]:
-        inputs = scalings[key[0]].of_columns(learnable[key].predictors)
-        own = cells.where(has_key(by, key)).select("cluster", inputs.alias(INPUTS), "weight")
-        if name == "random_forest":
-            return {key: fit_random_forest(own, learnable[key], seed)}
-        return {key: fit_logistic_regression(own, learnable[key], exact_weights)}
-
-    def fit_boosted(name: str) -> dict[Key, Model]:
-        rows = [(k, scaling.means, scaling.stds) for k, scaling in scalings.items()]
-        moments = small_frame(spark, rows, "k int, means array<double>, stds array<double>")
-        return fit_boosted_trees(standardize_per_k(cells, moments, PREDICTORS), by, learnable, BOOSTING[name])
-
-    jobs = [(name, partial(fit_boosted, name)) for name in models if name in BOOSTING]
-    jobs += [
-        (name, partial(fit_with_mllib, name, key)) for name in models if name not in BOOSTING for key in learnable
-    ]
-    results = run_together(spark, [job for _, job in jobs])
-    fitted = {(key, name): model for (name, _), result in zip(jobs, results) for key, model in result.items()}
-    return {
-        (key, name): Classifier(name, scalings[key[0]], summary, fitted.get((key, name)))
-        for key, summary in summaries.items()
-        for name in models
-    }
+
+    def fit(key: Key, name: str) -> Classifier:
+        scaling, training = scalings[key[0]], summaries[key]
+        return Classifier(name, scaling, training, _fit(name, cells.where(has_key(by, key)), scaling, training, seed))
+
+    # Boosting has the longest chain of jobs, so it goes first.
+    wanted = [(key, name) for name in sorted(models, key=lambda name: name not in BOOSTING) for key in summaries]
+    return dict(zip(wanted, run_together(cells.sparkSession, [partial(fit, *each) for each in wanted])))
 
 
 def decision_table(
@@ -147,22 +127,16 @@ def decision_table(
     """What each classifier says to each combination of predictors in its group of cells.
 
     This is the models in tabulated form: joining comments to it scores them without walking a tree
-    per comment. Its size is checked, so it is marked for broadcast.
+    per comment. Each model scores in a job of its own, so that no task has to load all the ensembles.
     """
     spark = cells.sparkSession
-    combinations = cells.select(*by, *PREDICTORS).distinct()
-    groups: dict[Key, list[Row]] = {}
-    for row in collect_summary(combinations, "combinations of predictors", MAX_CELLS):
-        groups.setdefault(row[: len(by)], []).append(row)
-
-    def decide(rows: list[Row], classifier: Classifier) -> list[tuple]:
-        if not isinstance(classifier.model, LinearModel | BoostedTrees):
-            decided = classifier.predict(small_frame(spark, rows, combinations.schema)).collect()
-            return [(*row, classifier.name) for row in decided]
-        chances = classifier.model.probabilities(classifier.scaling.of_rows(rows, classifier.training.predictors))
-        predicted = np.take(classifier.training.clusters, chances.argmax(axis=1))
-        return [(*row, *verdict, classifier.name) for row, *verdict in zip(rows, predicted, chances.max(axis=1))]
-
-    jobs = [partial(decide, groups[key], classifier) for (key, _), classifier in classifiers.items() if key in groups]
+    combinations = materialize(cells.select(*by, *PREDICTORS).distinct())
+
+    def decide(key: Key, classifier: Classifier) -> DataFrame:
+        decided = classifier.predict(combinations.where(has_key(by, key)))
+        return materialize(decided.withColumn("model", F.lit(classifier.name)))
+
+    parts = run_together(spark, [partial(decide, key, classifier) for (key, _), classifier in classifiers.items()])
     schema = StructType([*combinations.schema, *schema_of(predicted=INT, probability=DOUBLE, model=STRING)])
-    return F.broadcast(small_frame(spark, chain.from_iterable(run_together(spark, jobs)), schema))
+    decisions = reduce(lambda so_far, part: so_far.union(part), parts, small_frame(spark, [], schema))
+    return materialize(decisions.hint("rebalance"))

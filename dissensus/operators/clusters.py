@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dissensus.defaults import PREDICTORS, STUDY_KS
+from dissensus.functions.labels import mask_counts
 from dissensus.operators import features
 from dissensus.operators.labelling import for_ks
 from dissensus.operators.ranking import top_per_group
@@ -70,8 +71,8 @@ def member_preview(members: DataFrame, n: int = 25) -> DataFrame:
     )
 
 
-def distinctiveness(comments: DataFrame, clusters: DataFrame, ks: Sequence[int] = STUDY_KS) -> DataFrame:
-    """Each cluster's mean of each predictor, as a z-score against all comments."""
+def predictor_moments(comments: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group, `moments`: the count, sum, sum of squares and extremes of each predictor."""
 
     def moments(name: str) -> Column:
         value = f"DOUBLE({name})"
@@ -80,10 +81,17 @@ def distinctiveness(comments: DataFrame, clusters: DataFrame, ks: Sequence[int]
             f" sum({value} * {value}) AS squares, min({value}) AS least, max({value}) AS most)"
         )
 
-    communities = comments.groupBy("subreddit").agg(F.array(*map(moments, PREDICTORS)).alias("moments"))
-    labelled = communities.withColumn("k", F.explode(F.lit(sorted(set(ks))))).join(
-        for_ks(clusters, ks), ["subreddit", "k"], "left"
-    )
+    return comments.groupBy(*by).agg(F.array(*map(moments, PREDICTORS)).alias("moments"))
+
+
+def labelled_moments(comments: DataFrame, clusters: DataFrame, ks: Sequence[int] = STUDY_KS) -> DataFrame:
+    """Per k and community, its `cluster` or null, and the moments of its comments."""
+    communities = predictor_moments(comments, ["subreddit"]).withColumn("k", F.explode(F.lit(sorted(set(ks)))))
+    return communities.join(for_ks(clusters, ks), ["subreddit", "k"], "left")
+
+
+def distinctiveness(labelled: DataFrame) -> DataFrame:
+    """From labelled moments: each cluster's mean of each predictor, as a z-score against all comments."""
     merges = {"comments": F.sum, "total": F.sum, "squares": F.sum, "least": F.min, "most": F.max}
     per_cluster = (
         labelled.select("k", "cluster", F.inline("moments"))
@@ -116,14 +124,14 @@ def emotion_profile(
 ) -> DataFrame:
     """The share of each cluster's comments that show each emotion, and its lift over all clusters."""
     emotions = taxonomy.emotions
-    comments = features.whole_comment_tallies(features.tally(annotations, features.BY_SIGHTING, taxonomy))
-    showing = (F.expr(f"count_if((any_mask & {taxonomy.mask(name)}L) != 0) AS `{name}`") for name in emotions)
-    communities = comments.groupBy("subreddit").agg(F.count("*").alias("_rows"), *showing)
-    totals = ", ".join(f"'{name}', sum(`{name}`)" for name in emotions)
+    comments = features.whole_comment_tallies(features.tally(annotations, features.BY_SIGHTING, taxonomy), taxonomy)
+    showing = F.map_values(mask_counts("any_mask", taxonomy)).alias("showing")
+    communities = comments.groupBy("subreddit").agg(F.count("*").alias("_rows"), showing)
+    totals = F.expr(f"array({', '.join(f'sum(showing[{number}])' for number in range(len(emotions)))})")
     counted = (
         communities.join(for_ks(clusters, ks), "subreddit")
         .groupBy("k", "cluster")
-        .agg(F.sum("_rows").alias("_rows"), F.expr(f"map({totals})").alias("showing"))
+        .agg(F.sum("_rows").alias("_rows"), F.map_from_arrays(F.lit(list(emotions)), totals).alias("showing"))
         .select("k", "cluster", "_rows", F.explode("showing").alias("emotion", "comments"))
     )
     everywhere = Window.partitionBy("k", "emotion")

@@ -6,11 +6,13 @@ from pyspark.sql.types import BooleanType
 
 from dissensus.defaults import FEATURES, STATISTICS
 from dissensus.functions.entropy import shannon_entropy
-from dissensus.functions.labels import vote_counts
+from dissensus.functions.labels import quoted, vote_counts
 from dissensus.functions.moments import stable_mean, stable_std
 from dissensus.functions.text import snippet
+from dissensus.operators.joins import semi_join
 from dissensus.operators.lookup import first_present
 from dissensus.operators.ranking import top_per_group, top_rows
+from dissensus.sources.scratch import materialize
 from dissensus.taxonomy import DEFAULT_TAXONOMY, Taxonomy
 
 # The means that summarise a community's disputes, and the feature behind each.
@@ -101,7 +103,7 @@ def approximate_counts(annotations: DataFrame, precision_bits: int = 13) -> Data
 
 def vote_entropy(annotations: DataFrame, taxonomy: Taxonomy = DEFAULT_TAXONOMY) -> DataFrame:
     """Per community, how evenly its votes spread over the emotions."""
-    votes = [F.col(name) for name in taxonomy.emotions]
+    votes = [F.col(quoted(name)) for name in taxonomy.emotions]
     counted = _in_a_community(annotations).groupBy("subreddit").agg(*vote_counts(taxonomy.emotions))
     return counted.select(
         "subreddit",
@@ -122,10 +124,10 @@ def most_disputed_comments(features: DataFrame, annotations: DataFrame, n: int =
     """Each community's n most disputed comments, with a snippet of each."""
     scores = ["annotator_disagreement_score", "valence_mixing"]
     order = [*(F.desc(name) for name in scores), "comment_id"]
-    picks = top_per_group(_in_a_community(features), ["subreddit"], order, n)
-    snippets = annotations.groupBy(F.col("id").alias("comment_id")).agg(
-        first_present(snippet(F.col("text"))).alias("snippet")
-    )
+    picks = materialize(top_per_group(_in_a_community(features), ["subreddit"], order, n))
+    texts = annotations.select(F.col("id").alias("comment_id"), "seq", "text")
+    picked = semi_join(texts, picks.select("comment_id"), spread_by="seq")
+    snippets = picked.groupBy("comment_id").agg(first_present(snippet(F.col("text"))).alias("snippet"))
     return picks.join(snippets, "comment_id", "left").select(
         "subreddit", "rank", "comment_id", *scores, "snippet"
     )

@@ -5,7 +5,7 @@ chose, and two counts. Tallies can be merged, so verdicts are combined before an
 stored tally can take in later verdicts without the earlier ones.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,26 +13,23 @@ from pyspark.sql import functions as F
 
 from dissensus.defaults import FEATURES
 from dissensus.functions.entropy import shannon_entropy, uniform_entropy
-from dissensus.functions.labels import chosen_mask, label_string, mask_counts
-from dissensus.sources.schemas import METADATA, annotation_schema, check_schema
+from dissensus.functions.labels import chosen_masks, label_string, mask_counts, mask_size
+from dissensus.sources.schemas import BIGINT, METADATA, check_schema, schema_of
 from dissensus.taxonomy import DEFAULT_TAXONOMY, NEUTRAL, Taxonomy
 
-# The columns of a tally, and how two values of each are merged.
-TALLY = {"any_mask": F.bit_or, "all_mask": F.bit_and, "row_count": F.sum, "unclear_rows": F.sum}
 BY_COMMENT = ("comment_id",)
 BY_SIGHTING = ("comment_id", "subreddit")
 
 
-def taxonomy_of(annotations: DataFrame) -> Taxonomy:
-    """Take every column that is neither metadata nor neutral as an emotion without a valence."""
+def taxonomy_of(annotations: DataFrame, valences: Mapping[str, Sequence[str]] | None = None) -> Taxonomy:
+    """Take every column that is neither metadata nor neutral as an emotion, in the table's order."""
     emotions = tuple(name for name in annotations.columns if name not in (*METADATA, NEUTRAL))
-    taxonomy = Taxonomy(emotions, {})
-    check_schema(annotations.schema, annotation_schema(taxonomy), "the annotation table")
-    return taxonomy
+    check_schema(annotations.schema, schema_of(**METADATA, **dict.fromkeys(emotions, BIGINT)), "the annotation table")
+    return Taxonomy(emotions, {valence: tuple(names) for valence, names in (valences or {}).items()})
 
 
 def verdicts(annotations: DataFrame, taxonomy: Taxonomy = DEFAULT_TAXONOMY) -> DataFrame:
-    """The verdicts that name a comment, with their flags packed into the mask `chosen`."""
+    """The verdicts that name a comment, with their flags packed into the set `chosen`."""
     return annotations.where(F.col("id").isNotNull()).select(
         F.col("id").alias("comment_id"),
         "seq",
@@ -40,15 +37,15 @@ def verdicts(annotations: DataFrame, taxonomy: Taxonomy = DEFAULT_TAXONOMY) -> D
         "rater_id",
         "text",
         "example_very_unclear",
-        chosen_mask(taxonomy).alias("chosen"),
+        *chosen_masks(taxonomy),
     )
 
 
-def tally_verdicts(packed: DataFrame, by: Sequence[str]) -> DataFrame:
+def tally_verdicts(packed: DataFrame, by: Sequence[str], taxonomy: Taxonomy = DEFAULT_TAXONOMY) -> DataFrame:
     """Reduce a batch or a stream of packed verdicts to one tally per group. Repeated rows count."""
     return packed.groupBy(*by).agg(
-        F.bit_or("chosen").alias("any_mask"),
-        F.bit_and("chosen").alias("all_mask"),
+        *(F.bit_or(f"chosen{part}").alias(f"any_mask{part}") for part in taxonomy.parts),
+        *(F.bit_and(f"chosen{part}").alias(f"all_mask{part}") for part in taxonomy.parts),
         F.count("*").alias("row_count"),
         F.count_if("example_very_unclear").alias("unclear_rows"),
     )
@@ -56,34 +53,36 @@ def tally_verdicts(packed: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def tally(annotations: DataFrame, by: Sequence[str] = BY_COMMENT, taxonomy: Taxonomy = DEFAULT_TAXONOMY) -> DataFrame:
     """Tally raw annotations."""
-    return tally_verdicts(verdicts(annotations, taxonomy), by)
+    return tally_verdicts(verdicts(annotations, taxonomy), by, taxonomy)
 
 
-def merged_tally() -> list[Column]:
+def _merges(taxonomy: Taxonomy) -> dict[str, Callable[[str], Column]]:
+    """The columns of a tally, and how values of each are merged."""
+    return (
+        {f"any_mask{part}": F.bit_or for part in taxonomy.parts}
+        | {f"all_mask{part}": F.bit_and for part in taxonomy.parts}
+        | {"row_count": F.sum, "unclear_rows": F.sum}
+    )
+
+
+def merged_tally(taxonomy: Taxonomy = DEFAULT_TAXONOMY) -> list[Column]:
     """Aggregates that merge the tallies of a group."""
-    return [merge(name).alias(name) for name, merge in TALLY.items()]
+    return [merge(name).alias(name) for name, merge in _merges(taxonomy).items()]
 
 
-def whole_comment_tallies(sightings: DataFrame) -> DataFrame:
+def whole_comment_tallies(sightings: DataFrame, taxonomy: Taxonomy = DEFAULT_TAXONOMY) -> DataFrame:
     """Give each of a comment's per-community tallies the tally of the whole comment."""
     comment = Window.partitionBy("comment_id")
-    return sightings.withColumns({name: merge(name).over(comment) for name, merge in TALLY.items()})
+    return sightings.withColumns({name: merge(name).over(comment) for name, merge in _merges(taxonomy).items()})
 
 
 def _valence_counts(taxonomy: Taxonomy) -> dict[str, Column]:
-    return {
-        valence: F.bit_count(F.col("any_mask").bitwiseAND(taxonomy.mask(*emotions)))
-        for valence, emotions in taxonomy.valences.items()
-    }
-
-
-def _disputed_mask() -> Column:
-    return F.col("any_mask").bitwiseXOR(F.col("all_mask"))
+    return {valence: mask_size("any_mask", taxonomy, emotions) for valence, emotions in taxonomy.valences.items()}
 
 
 def with_features(tallies: DataFrame, taxonomy: Taxonomy = DEFAULT_TAXONOMY) -> DataFrame:
     """Add the six features. They depend on which emotions were chosen, not on how often."""
-    label_count = F.bit_count("any_mask")
+    label_count = mask_size("any_mask", taxonomy)
     return tallies.withColumns(
         {
             "emotional_entropy": uniform_entropy(label_count),
@@ -91,7 +90,7 @@ def with_features(tallies: DataFrame, taxonomy: Taxonomy = DEFAULT_TAXONOMY) ->
             "multi_label_count": label_count,
             "example_very_unclear": F.col("unclear_rows") > 0,
             "unclear_fraction": F.col("unclear_rows") / F.col("row_count"),
-            "annotator_disagreement_score": F.bit_count(_disputed_mask()) / len(taxonomy.emotions),
+            "annotator_disagreement_score": (label_count - mask_size("all_mask", taxonomy)) / len(taxonomy.emotions),
         }
     )
 
@@ -108,7 +107,7 @@ def comment_features(annotations: DataFrame, taxonomy: Taxonomy = DEFAULT_TAXONO
     Verdicts are tallied per community first, so however many a comment has, the second shuffle
     carries one narrow row for each of its communities.
     """
-    tallies = whole_comment_tallies(tally(annotations, BY_SIGHTING, taxonomy))
+    tallies = whole_comment_tallies(tally(annotations, BY_SIGHTING, taxonomy), taxonomy)
     return with_features(tallies, taxonomy).select("comment_id", *FEATURES, "subreddit")
 
 
@@ -130,7 +129,8 @@ def merge_stage_tables(stages: Sequence[DataFrame], communities: DataFrame) -> D
 
 def label_sets(annotations: DataFrame, taxonomy: Taxonomy = DEFAULT_TAXONOMY) -> DataFrame:
     """Per comment, the emotions chosen by any verdict, by every verdict, and by only some."""
-    tallies = tally(annotations, BY_COMMENT, taxonomy).withColumn("disputed_mask", _disputed_mask())
+    disputed = {f"disputed_mask{part}": F.expr(f"any_mask{part} ^ all_mask{part}") for part in taxonomy.parts}
+    tallies = tally(annotations, BY_COMMENT, taxonomy).withColumns(disputed)
     return tallies.select(
         "comment_id",
         label_string("any_mask", taxonomy).alias("union_emotions"),

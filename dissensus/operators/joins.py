@@ -1,13 +1,17 @@
 """Joins that hold up when one key has a large part of the rows."""
 
 import re
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 SALTS = 16
+# The Bloom filter of a semi-join has at most this many cells of 64 bits, however many keys there are.
+MAX_FILTER_CELLS = 2**22
 
+_MASK_SALTS = 64
 _FIELD_BYTES = 8
 _SIZE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40}
 
@@ -18,38 +22,66 @@ def _broadcast_limit(table: DataFrame) -> int:
     return int(number) * _SIZE_UNITS[unit]
 
 
+def _rows_and_bytes(table: DataFrame) -> tuple[int, int]:
+    texts = [field.name for field in table.schema if isinstance(field.dataType, StringType)]
+    fixed = F.lit(_FIELD_BYTES * len(table.columns))
+    row_bytes = sum((F.zeroifnull(F.octet_length(name)) for name in texts), fixed)
+    return table.agg(F.count("*"), F.zeroifnull(F.sum(row_bytes))).first()
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure a flat table against the session's broadcast threshold.
 
     File sizes are no guide here: a column of repeated names can shrink a hundredfold in Parquet.
     """
     limit = _broadcast_limit(table)
-    if limit <= 0:
-        return False
-    texts = [field.name for field in table.schema if isinstance(field.dataType, StringType)]
-    fixed = F.lit(_FIELD_BYTES * len(table.columns))
-    row_bytes = sum((F.zeroifnull(F.octet_length(name)) for name in texts), fixed)
-    return table.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= limit
+    return limit > 0 and _rows_and_bytes(table)[1] <= limit
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str, *, spread_by: str, small: bool) -> DataFrame:
-    """Inner- or left-join a lookup. It is broadcast if it was measured to be `small`, and else salted.
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, key: str | Sequence[str], how: str, *, spread_by: str, small: bool
+) -> DataFrame:
+    """Inner-, left- or semi-join a lookup. It is broadcast if it was measured to be `small`, and else salted.
 
     Salting spreads the rows of each key over several tasks by `spread_by`. Both sides are then shuffled
     right before the join, which also lets adaptive execution split any part that is still too large.
     """
+    names = [key] if isinstance(key, str) else list(key)
     if small:
-        return rows.join(F.broadcast(lookup), key, how)
+        return rows.join(F.broadcast(lookup), names, how)
     spread = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return spread.join(copies.hint("merge"), [key, "_salt"], how).drop("_salt")
+    return spread.join(copies.hint("merge"), [*names, "_salt"], how).drop("_salt")
+
+
+def _probably_among(rows: DataFrame, keys: DataFrame, count: int) -> DataFrame:
+    """Drop most rows that match no key without a shuffle, by a Bloom filter that sets three bits of a cell."""
+    draw = f"xxhash64({', '.join(keys.columns)})"
+    cell = F.expr(f"pmod({draw}, {min(count // 4 + 1, MAX_FILTER_CELLS)})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({draw}, {shift}) & 63))" for shift in (40, 46, 52)))
+    cells = keys.groupBy(cell.alias("_cell")).agg(F.bit_or(bits).alias("_bits"))
+    return rows.join(F.broadcast(cells), (cell == F.col("_cell")) & (bits.bitwiseAND(F.col("_bits")) == bits), "semi")
+
+
+def semi_join(rows: DataFrame, keys: DataFrame, *, spread_by: str) -> DataFrame:
+    """The rows that match one of the keys. Few of the others are shuffled, whether or not the keys can be broadcast."""
+    count, size = _rows_and_bytes(keys)
+    small = size <= _broadcast_limit(keys)
+    likely = rows if small else _probably_among(rows, keys, count)
+    return lookup_join(likely, keys, keys.columns, "semi", spread_by=spread_by, small=small).select(*rows.columns)
 
 
-def narrow_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Drop the rows that match no key, if that can be done without a shuffle.
+def with_totals(
+    rows: DataFrame, group: Sequence[str], *totals: Column, spread_by: str, having: Column | None = None
+) -> DataFrame:
+    """Add aggregates of each row's group, keeping only the groups that meet `having`.
 
-    With too many keys all rows are returned, so this only ever prepares a later exact join.
+    A window would gather a group in one task. Here the aggregates are combined before their shuffle, and go
+    back only to the salts that the group's rows have. Adaptive execution can split the join further.
     """
-    if not fits_broadcast(keys):
-        return rows
-    return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(_MASK_SALTS)))
+    groups = salted.groupBy(*group).agg(*totals, F.expr("bit_or(shiftleft(1L, _salt)) AS _salt"))
+    if having is not None:
+        groups = groups.where(having)
+    in_use = F.filter(F.sequence(F.lit(0), F.lit(_MASK_SALTS - 1)), lambda salt: F.getbit("_salt", salt) == 1)
+    return salted.join(groups.withColumn("_salt", F.explode(in_use)), [*group, "_salt"]).drop("_salt")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dissensus.operators.joins import fits_broadcast, lookup_join
+from dissensus.session import collect_summary
 
 
 def for_ks(table: DataFrame, ks: Sequence[int]) -> DataFrame:
@@ -13,6 +14,11 @@ def for_ks(table: DataFrame, ks: Sequence[int]) -> DataFrame:
     return table.where(F.col("k").isin(list(ks)))
 
 
+def ks_of(table: DataFrame) -> list[int]:
+    """The numbers of clusters that a table has rows for."""
+    return sorted(k for (k,) in collect_summary(table.select("k").distinct(), "values of k"))
+
+
 def clusters_by_community(clusters: DataFrame) -> DataFrame:
     """One row per community, with `clusters`: a map from each k to its cluster."""
     entries = F.collect_list(F.struct("k", "cluster"))

@@ -1,17 +1,18 @@
 """What a person needs to inspect a comment: its text, its raters' labels and its predictions."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dissensus.defaults import FEATURES, MODELS, STUDY_KS
-from dissensus.functions.labels import chosen_mask, label_string
+from dissensus.functions.labels import chosen_masks, label_string, mask_size
 from dissensus.functions.text import display_label
 from dissensus.operators import features
-from dissensus.operators.joins import fits_broadcast, lookup_join, narrow_to
+from dissensus.operators.joins import semi_join
 from dissensus.operators.labelling import for_ks, label_comments
 from dissensus.operators.ranking import top_per_group
+from dissensus.sources.scratch import materialize
 from dissensus.taxonomy import DEFAULT_TAXONOMY, Taxonomy
 
 # A comment is shown with its first three verdicts.
@@ -23,36 +24,38 @@ def first_present(value: Column) -> Column:
     return F.min_by(value, F.when(value.isNotNull(), F.col("seq")))
 
 
-def _slots_equal() -> Column:
-    return F.size(F.array_distinct(F.array(*SLOTS))) == 1
+def _slots_equal(parts: Iterable[str] = ("",)) -> Column:
+    """Whether all slots hold the same. An empty slot differs from a filled one."""
+    return F.expr(" AND ".join(f"{SLOTS[0]}{part} <=> {slot}{part}" for slot in SLOTS[1:] for part in parts))
 
 
-def _slot_masks(annotations: DataFrame, taxonomy: Taxonomy) -> DataFrame:
-    """Per comment, the masks of its first verdicts, null where it has too few."""
-    verdicts = features.verdicts(annotations, taxonomy)
+def _slot_masks(verdicts: DataFrame, taxonomy: Taxonomy) -> DataFrame:
+    """Per comment, the sets of emotions of its first verdicts, null where it has too few."""
     first = top_per_group(verdicts, ["comment_id"], ["seq"], len(SLOTS), rank="place")
     masks = (
-        F.max(F.when(F.col("place") == place, F.col("chosen"))).alias(slot)
+        F.max(F.when(F.col("place") == place, F.col(f"chosen{part}"))).alias(f"{slot}{part}")
         for place, slot in enumerate(SLOTS, start=1)
+        for part in taxonomy.parts
     )
     return first.groupBy("comment_id").agg(*masks)
 
 
 def label_strings(annotations: DataFrame, taxonomy: Taxonomy = DEFAULT_TAXONOMY) -> DataFrame:
     """Each verdict with its emotions spelled out."""
-    return annotations.withColumn("chosen", chosen_mask(taxonomy)).select(
+    return annotations.select("seq", "id", "rater_id", *chosen_masks(taxonomy)).select(
         "seq", F.col("id").alias("comment_id"), "rater_id", label_string("chosen", taxonomy).alias("emotions")
     )
 
 
 def slot_agreement(annotations: DataFrame, taxonomy: Taxonomy = DEFAULT_TAXONOMY) -> DataFrame:
     """Per comment, whether its first three verdicts agree and whether all of them do."""
-    tallies = features.tally(annotations, features.BY_COMMENT, taxonomy)
-    return tallies.join(_slot_masks(annotations, taxonomy), "comment_id").select(
+    verdicts = features.verdicts(annotations, taxonomy)
+    tallies = features.tally_verdicts(verdicts, features.BY_COMMENT, taxonomy)
+    return tallies.join(_slot_masks(verdicts, taxonomy), "comment_id").select(
         "comment_id",
         "row_count",
-        _slots_equal().alias("slots_agree"),
-        (F.col("any_mask") == F.col("all_mask")).alias("rows_agree"),
+        _slots_equal(taxonomy.parts).alias("slots_agree"),
+        (mask_size("any_mask", taxonomy) == mask_size("all_mask", taxonomy)).alias("rows_agree"),
     )
 
 
@@ -61,39 +64,32 @@ def holdout_ids(holdout: DataFrame, ks: Sequence[int] = STUDY_KS) -> DataFrame:
     return for_ks(holdout, ks).select("comment_id").distinct()
 
 
+def held_out(annotations: DataFrame, ids: DataFrame, taxonomy: Taxonomy = DEFAULT_TAXONOMY) -> DataFrame:
+    """The packed verdicts on the comments with the given ids. Those on one comment stay spread over tasks."""
+    return semi_join(features.verdicts(annotations, taxonomy), ids, spread_by="seq")
+
+
 def holdout_verdicts(annotations: DataFrame, holdout: DataFrame, ks: Sequence[int] = STUDY_KS) -> DataFrame:
     """Every verdict on a held-out comment, with its emotions spelled out."""
-    ids = holdout_ids(holdout, ks)
-    verdicts = features.verdicts(annotations)
-    held_out = lookup_join(verdicts, ids, "comment_id", "inner", spread_by="seq", small=fits_broadcast(ids))
-    return held_out.select("seq", "comment_id", "rater_id", label_string("chosen", DEFAULT_TAXONOMY).alias("emotions"))
+    verdicts = held_out(annotations, holdout_ids(holdout, ks))
+    return verdicts.select("seq", "comment_id", "rater_id", label_string("chosen", DEFAULT_TAXONOMY).alias("emotions"))
 
 
-def rater_lookup(annotations: DataFrame, taxonomy: Taxonomy = DEFAULT_TAXONOMY) -> DataFrame:
-    """Per comment, its first text and community, its first verdicts and its `row_count`."""
-    firsts = features.verdicts(annotations, taxonomy).groupBy("comment_id").agg(
+def rater_lookup(verdicts: DataFrame, taxonomy: Taxonomy = DEFAULT_TAXONOMY) -> DataFrame:
+    """From packed verdicts: each comment's first text and community, its first verdicts and its `row_count`.
+
+    The verdicts are read twice, so they should be materialised.
+    """
+    firsts = verdicts.groupBy("comment_id").agg(
         first_present(F.col("text")).alias("text"),
         first_present(F.col("subreddit")).alias("subreddit"),
         F.count("*").alias("row_count"),
     )
     spelled = (F.coalesce(label_string(slot, taxonomy), F.lit("")).alias(slot) for slot in SLOTS)
-    joined = firsts.join(_slot_masks(annotations, taxonomy), "comment_id")
+    joined = firsts.join(_slot_masks(verdicts, taxonomy), "comment_id")
     return joined.select("comment_id", "text", "subreddit", *spelled, "row_count")
 
 
-def _narrowed_to_holdout(annotations: DataFrame, holdout: DataFrame, ks: Sequence[int]) -> DataFrame:
-    return narrow_to(annotations, for_ks(holdout, ks).select(F.col("comment_id").alias("id")))
-
-
-def holdout_lookup(annotations: DataFrame, holdout: DataFrame, ks: Sequence[int] = STUDY_KS) -> DataFrame:
-    """The rater lookup of the held-out comments.
-
-    The exact join comes after the aggregation, so no comment's raw verdicts meet in one task.
-    """
-    lookup = rater_lookup(_narrowed_to_holdout(annotations, holdout, ks))
-    return lookup.join(holdout_ids(holdout, ks), "comment_id", "left_semi")
-
-
 def _complete_predictions(predictions: DataFrame, models: Sequence[str]) -> DataFrame:
     """One row per k and comment that every model predicted, with a `pred_` column per model."""
     columns = (
@@ -111,12 +107,10 @@ def inference_view(
     models: Sequence[str] = MODELS,
 ) -> DataFrame:
     """Each fully predicted held-out comment, with every prediction marked right or wrong."""
-    narrowed = _narrowed_to_holdout(annotations, holdout, ks)
-    comments = (
-        features.comment_features(narrowed)
-        .join(holdout_ids(holdout, ks), "comment_id", "left_semi")
-        .join(rater_lookup(narrowed).select("comment_id", "text", *SLOTS), "comment_id")
-    )
+    verdicts = materialize(held_out(annotations, holdout_ids(holdout, ks)))
+    tallies = features.whole_comment_tallies(features.tally_verdicts(verdicts, features.BY_SIGHTING))
+    shown = rater_lookup(verdicts).select("comment_id", "text", *SLOTS)
+    comments = features.with_features(tallies).join(shown, "comment_id")
     predicted = _complete_predictions(for_ks(predictions, ks), models)
     return label_comments(comments, clusters, ks).join(predicted, ["k", "comment_id"]).select(
         "k",

@@ -1,24 +1,31 @@
-"""The logistic regression and the random forest, fitted by MLlib on scaled, weighted cells."""
+"""The logistic regression, the random forest and the boosted trees, fitted by MLlib from scaled, weighted cells."""
 
+import math
+import re
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression, RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.classification import (
+    GBTClassificationModel,
+    GBTClassifier,
+    LogisticRegression,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dissensus.operators.boosting import softmax
 from dissensus.operators.cells import CellSummary
+from dissensus.sources.scratch import materialize
 
 INPUTS = "_inputs"
 PROBABILITIES = "_probabilities"
-# The forest's bootstrap draws the examples of a cell in at most this many equal bundles.
-BOOTSTRAP_BUNDLES = 20
 
 _WEIGHT_ERROR = 1e-4
-_LOSS_ERROR = 1e-5
 _NO_VARIANCE = 1e-12
+# More bins than a predictor has values, so that the trees may cut between any two of them.
+_BINS = 1024
 _COLUMNS = {
     "featuresCol": INPUTS,
     "labelCol": "label",
@@ -45,12 +52,8 @@ class LinearModel:
     weights: np.ndarray
     intercepts: np.ndarray
 
-    def probabilities(self, inputs: np.ndarray) -> np.ndarray:
-        """A row of class probabilities for each row of predictors."""
-        return softmax(self.weights @ inputs.T + self.intercepts[:, None]).T
-
     def with_probabilities(self, rows: DataFrame) -> DataFrame:
-        """The same for a table, as an expression that stays in generated code."""
+        """Add the classes' probabilities, as an expression that stays in generated code."""
         classes = range(len(self.intercepts))
         odds = ", ".join(f"exp(_margins[{index}] - array_max(_margins))" for index in classes)
         total = " + ".join(f"_odds[{index}]" for index in classes)
@@ -62,6 +65,49 @@ class LinearModel:
         )
 
 
+@dataclass(frozen=True)
+class Forest:
+    """A random forest."""
+
+    trees: RandomForestClassificationModel
+
+    def with_probabilities(self, rows: DataFrame) -> DataFrame:
+        """Add the classes' probabilities."""
+        scored = self.trees.transform(rows.withColumn(INPUTS, array_to_vector(INPUTS)))
+        return scored.withColumn(PROBABILITIES, vector_to_array(PROBABILITIES))
+
+
+@dataclass(frozen=True)
+class BoostingSettings:
+    depth: int
+    learning_rate: float
+    min_leaf_rows: int = 0
+    rounds: int = 100
+
+
+@dataclass(frozen=True)
+class BoostedTrees:
+    """Trees that tell one class from the rest. Their last input is the number of the class in question."""
+
+    trees: GBTClassificationModel
+    classes: int
+
+    def with_probabilities(self, rows: DataFrame) -> DataFrame:
+        """Ask about each class in turn, and scale the answers to add up to 1."""
+        scored = rows.withColumns({"_predictors": F.col(INPUTS), "_odds": F.array().cast("array<double>")})
+        for number in range(self.classes):
+            question = scored.withColumn(INPUTS, array_to_vector(F.array_append("_predictors", float(number))))
+            answer = F.array_append("_odds", vector_to_array(PROBABILITIES)[1])
+            scored = self.trees.transform(question).withColumn("_odds", answer).drop(PROBABILITIES)
+        total = F.aggregate("_odds", F.lit(0.0), lambda so_far, odds: so_far + odds)
+        return scored.withColumn(PROBABILITIES, F.transform("_odds", lambda odds: odds / total))
+
+    def split_counts(self) -> np.ndarray:
+        """How many of the trees' nodes split on each predictor."""
+        features = np.array(re.findall(r"If \(feature (\d+) ", self.trees.toDebugString), dtype=int)
+        return np.bincount(features, minlength=self.trees.numFeatures)[:-1]
+
+
 def _laid_out(cells: DataFrame) -> DataFrame:
     """Fix the order of the cells, since MLlib's sums and random draws depend on it.
 
@@ -114,23 +160,60 @@ def fit_logistic_regression(cells: DataFrame, training: CellSummary, exact_weigh
     return LinearModel(model.coefficientMatrix.toArray() @ axes, model.interceptVector.toArray())
 
 
-def fit_random_forest(cells: DataFrame, training: CellSummary, seed: int) -> RandomForestClassificationModel:
-    """Grow 100 trees on bootstrap samples.
+def _example_rows(cells: DataFrame, examples: int) -> DataFrame:
+    """Turn cells back into one row per example, each cell dealt evenly over the tasks.
 
-    Drawing whole cells would leave even the largest out of a third of the trees. So a small cell is
-    drawn example by example, and a large one in bundles that keep its full weight.
+    MLlib draws its bootstrap samples row by row within each task, so the layout follows from the counts alone.
     """
-    bundles = F.least("weight", F.lit(BOOTSTRAP_BUNDLES))
-    drawable = cells.withColumn("bundle", F.explode(F.sequence(F.lit(1), bundles)))
-    weighted = _laid_out(drawable.withColumn("weight", F.col("weight") / bundles))
+    tasks = math.ceil(math.sqrt(examples) / 64)
+    shares = cells.select("*", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))).alias("task"))
+    dealt = shares.repartitionById(tasks, "task").sortWithinPartitions(INPUTS, "cluster")
+    each = F.explode(F.array_repeat(F.lit(1), F.expr(f"int((weight + task) div {tasks})")))
+    return dealt.select("cluster", INPUTS, each.alias("weight"))
+
+
+def fit_random_forest(cells: DataFrame, training: CellSummary, seed: int) -> Forest:
+    """Grow 100 trees, each on a bootstrap sample of all examples."""
     estimator = RandomForestClassifier(
         numTrees=100,
         maxDepth=30,
-        maxBins=1024,
+        maxBins=_BINS,
         impurity="gini",
         featureSubsetStrategy=str(min(2, len(training.predictors))),
         seed=seed,
         **_COLUMNS,
     )
+    examples = _example_rows(cells, sum(training.sizes))
     # The copy leaves the training summary behind, which holds the session and can't be sent to tasks.
-    return estimator.fit(_training_table(weighted, F.col(INPUTS), len(training.predictors), training)).copy()
+    return Forest(estimator.fit(_training_table(examples, F.col(INPUTS), len(training.predictors), training)).copy())
+
+
+def fit_boosted_trees(cells: DataFrame, training: CellSummary, settings: BoostingSettings, seed: int) -> BoostedTrees:
+    """Boost one class against the rest, for all classes in one ensemble (Schapire and Singer, 1999).
+
+    MLlib's boosting knows two classes only. So each cell is paired with every class, and the trees learn
+    whether it is the cell's own. An example thus counts once per class, which the least leaf size allows for.
+    """
+    classes, width = len(training.clusters), len(training.predictors)
+    paired = _laid_out(cells.select("*", F.posexplode(F.lit(list(training.clusters))).alias("number", "candidate")))
+    attributes = {"num_attrs": width + 1, "attrs": {"nominal": [{"idx": width, "num_vals": classes}]}}
+    questions = paired.select(
+        array_to_vector(F.array_append(INPUTS, F.col("number").cast("double"))).alias(
+            INPUTS, metadata={"ml_attr": attributes}
+        ),
+        (F.col("cluster") == F.col("candidate")).cast("double").alias("label"),
+        "weight",
+    )
+    estimator = GBTClassifier(
+        featuresCol=INPUTS,
+        weightCol="weight",
+        maxIter=settings.rounds,
+        maxDepth=settings.depth,
+        stepSize=settings.learning_rate,
+        minWeightFractionPerNode=max(settings.min_leaf_rows - 0.5, 0) / sum(training.sizes),
+        maxBins=_BINS,
+        seed=seed,
+    )
+    # Each level of each tree is a job that ships its input's lineage, which the checkpoint keeps short.
+    trees = estimator.fit(materialize(questions))
+    return BoostedTrees(trees.setProbabilityCol(PROBABILITIES).setRawPredictionCol("").setPredictionCol(""), classes)

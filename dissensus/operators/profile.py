@@ -1,16 +1,18 @@
 """The exploratory profile of raw annotations. Every row counts here, repeats included."""
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dissensus.defaults import FEATURES
-from dissensus.functions.labels import chosen_mask, has_bad_flag, vote_counts
+from dissensus.functions.labels import chosen_masks, has_bad_flag, mask_size, quoted
 from dissensus.functions.text import word_count
 from dissensus.operators import features
 from dissensus.operators.ranking import top_rows
-from dissensus.session import small_frame
+from dissensus.session import collect_summary, small_frame
 from dissensus.taxonomy import DEFAULT_TAXONOMY, Taxonomy
 
 LENGTHS = ("char_len", "word_len")
@@ -18,11 +20,40 @@ COMMENT_MEASURES = (*(name for name in FEATURES if name != "example_very_unclear
 QUARTILES = (25, 50, 75)
 
 
-def _by_column(totals: DataFrame, names: Sequence[str], name: str, value: str, share: str) -> DataFrame:
-    """Turn one row of counts, with its `_rows`, into a row per count."""
-    entries = ", ".join(f"'{column}', `{column}`" for column in names)
-    long = totals.select(F.explode(F.expr(f"map({entries})")).alias(name, value), "_rows")
-    return long.select(name, value, F.try_divide(value, "_rows").alias(share))
+@dataclass(frozen=True)
+class Conditions:
+    """Named SQL conditions whose rows are counted, and the headings of the name, the count and its share."""
+
+    sql: Mapping[str, str]
+    headings: tuple[str, str, str]
+
+    def counts(self) -> Column:
+        """Aggregate into an array of the counts."""
+        return F.expr(f"array({', '.join(f'count_if({condition})' for condition in self.sql.values())})")
+
+    def tabulate(self, totals: DataFrame) -> DataFrame:
+        """Turn one row, of the `counts` and the number of `rows`, into a row per condition."""
+        name, count, share = self.headings
+        named = totals.select(F.explode(F.map_from_arrays(F.lit(list(self.sql)), "counts")).alias(name, count), "rows")
+        return named.select(name, count, F.try_divide(count, "rows").alias(share))
+
+    def of(self, table: DataFrame, rows: str = "*") -> DataFrame:
+        """Count a table's rows. The shares are of those in which the column `rows` is not null."""
+        return self.tabulate(table.agg(self.counts().alias("counts"), F.count(rows).alias("rows")))
+
+
+def _nulls(columns: Sequence[str]) -> Conditions:
+    return Conditions({name: f"{quoted(name)} IS NULL" for name in columns}, ("column_name", "null_count", "null_share"))
+
+
+def _votes(labels: Sequence[str]) -> Conditions:
+    return Conditions({name: f"{quoted(name)} = 1" for name in labels}, ("label", "votes", "share"))
+
+
+_MARKS = Conditions(
+    {"true": "example_very_unclear", "false": "NOT example_very_unclear", "missing": "example_very_unclear IS NULL"},
+    ("mark", "row_count", "share"),
+)
 
 
 def with_problem(annotations: DataFrame, taxonomy: Taxonomy = DEFAULT_TAXONOMY) -> DataFrame:
@@ -38,15 +69,12 @@ def with_problem(annotations: DataFrame, taxonomy: Taxonomy = DEFAULT_TAXONOMY)
 
 def null_counts(table: DataFrame) -> DataFrame:
     """The number and share of nulls in each column."""
-    counts = (F.expr(f"count_if(`{name}` IS NULL) AS `{name}`") for name in table.columns)
-    totals = table.agg(F.count("*").alias("_rows"), *counts)
-    return _by_column(totals, table.columns, "column_name", "null_count", "null_share")
+    return _nulls(table.columns).of(table)
 
 
 def label_frequency(annotations: DataFrame, labels: Sequence[str] = DEFAULT_TAXONOMY.labels) -> DataFrame:
     """The votes for each label, and their share of all rows."""
-    totals = annotations.agg(F.count("*").alias("_rows"), *vote_counts(labels))
-    return _by_column(totals, labels, "label", "votes", "share")
+    return _votes(labels).of(annotations)
 
 
 def top_emotions(annotations: DataFrame, n: int = 10, taxonomy: Taxonomy = DEFAULT_TAXONOMY) -> DataFrame:
@@ -57,7 +85,7 @@ def top_emotions(annotations: DataFrame, n: int = 10, taxonomy: Taxonomy = DEFAU
 
 def label_counts(annotations: DataFrame, taxonomy: Taxonomy = DEFAULT_TAXONOMY) -> DataFrame:
     """Per verdict, the number of emotions it chooses."""
-    return annotations.select(F.bit_count(chosen_mask(taxonomy)).alias("label_count"))
+    return annotations.select(*chosen_masks(taxonomy)).select(mask_size("chosen", taxonomy).alias("label_count"))
 
 
 def labels_per_annotation(annotations: DataFrame, taxonomy: Taxonomy = DEFAULT_TAXONOMY) -> DataFrame:
@@ -72,25 +100,28 @@ def raters_per_comment(annotations: DataFrame) -> DataFrame:
     return raters.groupBy("raters").agg(F.count("*").alias("comments"))
 
 
+def _as_percent(rates: DataFrame) -> DataFrame:
+    return rates.select("mark", "row_count", F.when(F.col("mark") != "missing", 100 * F.col("share")).alias("percent"))
+
+
 def unclear_rate(table: DataFrame) -> DataFrame:
     """The rows marked unclear, not unclear and unmarked, with percentages of the marked ones."""
-    mark = F.col("example_very_unclear")
-    totals = table.agg(
-        F.count(mark).alias("_rows"),
-        F.count_if(mark).alias("true"),
-        F.count_if(~mark).alias("false"),
-        F.count_if(mark.isNull()).alias("missing"),
-    )
-    rates = _by_column(totals, ["true", "false", "missing"], "mark", "row_count", "share")
-    percent = F.when(F.col("mark") != "missing", 100 * F.col("share"))
-    return rates.select("mark", "row_count", percent.alias("percent"))
+    return _as_percent(_MARKS.of(table, rows="example_very_unclear"))
+
+
+def community_sizes(annotations: DataFrame) -> DataFrame:
+    """Each community's number of different `comments`, which is 0 if none of its verdicts names one."""
+    return annotations.dropna(subset="subreddit").groupBy("subreddit").agg(F.count_distinct("id").alias("comments"))
+
+
+def largest(sizes: DataFrame, n: int = 15) -> DataFrame:
+    """From community sizes: the n communities with the most comments."""
+    return top_rows(sizes.where("comments > 0"), [F.desc("comments"), "subreddit"], n)
 
 
 def top_communities(annotations: DataFrame, n: int = 15) -> DataFrame:
     """The n communities with the most comments."""
-    pairs = features.comment_communities(annotations).where(F.col("subreddit").isNotNull())
-    sizes = pairs.groupBy("subreddit").agg(F.count("*").alias("comments"))
-    return top_rows(sizes, [F.desc("comments"), "subreddit"], n)
+    return largest(community_sizes(annotations), n)
 
 
 def preview(annotations: DataFrame, n: int = 5) -> DataFrame:
@@ -199,15 +230,35 @@ def histogram(counts: DataFrame, variable: str, bins: int) -> DataFrame:
     )
 
 
-def basic_counts(annotations: DataFrame) -> DataFrame:
-    """One row with the headline figures that no other table of the profile implies."""
-    mark = F.col("example_very_unclear")
-    return annotations.agg(
-        F.count("*").alias("row_count"),
-        F.count_if(F.col("text").isNotNull()).alias("rows_with_text"),
-        F.count_if(F.col("id").isNotNull() & F.col("rater_id").isNotNull()).alias("rows_with_rater"),
-        F.count_distinct("subreddit").alias("communities"),
-        F.count_distinct("rater_id").alias("raters"),
-        (F.count("*") - F.count_distinct("seq")).alias("repeated_rows"),
-        F.try_divide(100 * F.count_if(mark), F.count(mark)).alias("unclear_percent"),
-    )
+class VerdictCounts:
+    """Everything that the profile counts row by row, from one scan of all columns but the text."""
+
+    def __init__(self, annotations: DataFrame, taxonomy: Taxonomy = DEFAULT_TAXONOMY):
+        self._spark, self._columns, self._labels = annotations.sparkSession, annotations.columns, taxonomy.labels
+        narrow = annotations.drop("text")
+        kinds = _nulls(narrow.columns), _votes(taxonomy.labels), _MARKS
+        grouped = narrow.select("*", *chosen_masks(taxonomy)).groupBy(mask_size("chosen", taxonomy))
+        with_rater = F.count_if(F.col("id").isNotNull() & F.col("rater_id").isNotNull())
+        groups = collect_summary(grouped.agg(F.count("*"), with_rater, *(kind.counts() for kind in kinds)), "sizes")
+
+        self.by_label_count = {label_count: rows for label_count, rows, *_ in groups}
+        self.rows, self.rows_with_rater = (sum(group[field] for group in groups) for field in (1, 2))
+        self.nulls, self.votes, self.marks = (
+            sum((Counter(dict(zip(kind.sql, group[field]))) for group in groups), Counter())
+            for field, kind in enumerate(kinds, start=3)
+        )
+
+    def tables(self, null_texts: int) -> dict[str, DataFrame]:
+        """The tables that follow from the counts, under the names of the functions that compute them alone."""
+
+        def table(kind: Conditions, counts: Counter, rows: int = self.rows) -> DataFrame:
+            totals = [([counts[name] for name in kind.sql], rows)]
+            return kind.tabulate(small_frame(self._spark, totals, "counts array<bigint>, rows bigint"))
+
+        sizes = small_frame(self._spark, self.by_label_count.items(), "label_count int, row_count bigint")
+        return {
+            "null_counts": table(_nulls(self._columns), self.nulls + Counter(text=null_texts)),
+            "label_frequency": table(_votes(self._labels), self.votes),
+            "unclear_rate": _as_percent(table(_MARKS, self.marks, self.rows - self.marks["missing"])),
+            "labels_per_annotation": sizes.coalesce(1),
+        }

@@ -15,6 +15,7 @@ from dissensus.defaults import METRICS, MODELS, PREDICTORS, SEED
 from dissensus.operators import evaluation
 from dissensus.operators.cells import Key, cells_and_test_rows, count_cells, leave_each_fold_out, summarize_cells
 from dissensus.operators.classifiers import IMPORTANCE_MEASURES, Classifier, decision_table, fit_classifiers
+from dissensus.operators.joins import fits_broadcast, lookup_join
 from dissensus.operators.labelling import for_ks
 from dissensus.operators.ranking import top_per_group
 from dissensus.operators.scaling import Scaling
@@ -36,9 +37,9 @@ def _fit_per_k(cells: DataFrame, models: Sequence[str], seed: int) -> dict[tuple
 
 
 def _predictions(test_rows: DataFrame, decisions: DataFrame) -> DataFrame:
-    return test_rows.join(decisions, ["k", *PREDICTORS]).select(
-        "k", "model", *EXAMPLE_KEY, F.col("cluster").alias("actual"), "predicted", "probability"
-    )
+    key, small = ["k", *PREDICTORS], fits_broadcast(decisions)
+    decided = lookup_join(test_rows, decisions, key, "inner", spread_by="comment_id", small=small)
+    return decided.select("k", "model", *EXAMPLE_KEY, F.col("cluster").alias("actual"), "predicted", "probability")
 
 
 def _outcomes(cells: DataFrame, decisions: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -67,7 +68,7 @@ def cross_validate(examples: DataFrame, models: Sequence[str], seed: int = SEED)
     cells = materialize(count_cells(examples, by))
     scalings = Scaling.fit_per_k(cells, PREDICTORS, "weight")
     training_sets = materialize(leave_each_fold_out(cells))
-    classifiers = fit_classifiers(training_sets, by, scalings, models, seed, exact_weights=False)
+    classifiers = fit_classifiers(training_sets, by, scalings, models, seed)
     outcomes = _outcomes(cells, decision_table(classifiers, cells, by), by)
     everyone = F.sum("comments").over(Window.partitionBy(*evaluation.BY_MODEL))
     return evaluation.classification_metrics(outcomes, evaluation.BY_FOLD).select(
@@ -108,7 +109,8 @@ def _usable_ks(cells: DataFrame, ks: Sequence[int]) -> list[int]:
     for k in ks:
         summary = summaries.get((k,))
         if summary is None or len(summary.clusters) < 2:
-            log.warning("Skipping k=%d: its examples have fewer than two clusters", k)
+            reason = "its examples have fewer than two clusters" if summary else "it has no labelled comments"
+            log.warning("Skipping k=%d: %s", k, reason)
             continue
         constant = [name for name in PREDICTORS if name not in summary.predictors]
         if constant:
@@ -141,7 +143,8 @@ def run_experiment(
     The test part is treated as one more fold, the null one, whose models learn from all the others.
     """
     by = ["k", "fold"]
-    cells, test_rows = cells_and_test_rows(stratify(for_ks(examples, ks), seed=seed), [*by, "split"])
+    narrow = materialize(for_ks(examples, ks).select("k", *EXAMPLE_KEY, "cluster", *PREDICTORS))
+    cells, test_rows = cells_and_test_rows(stratify(narrow, seed=seed), [*by, "split"])
     usable = _usable_ks(cells, ks)
     cells, test_rows = for_ks(cells, usable), for_ks(test_rows, usable)
 
@@ -149,7 +152,7 @@ def run_experiment(
     all_folds = count_cells(learning.withColumn("fold", F.lit(None).cast("int")), by)
     training_sets = materialize(leave_each_fold_out(learning).unionByName(all_folds))
     scalings = Scaling.fit_per_k(learning, PREDICTORS, "weight")
-    classifiers = fit_classifiers(training_sets, by, scalings, models, seed, exact_weights=False)
+    classifiers = fit_classifiers(training_sets, by, scalings, models, seed)
 
     decisions = decision_table(classifiers, cells, by)
     final_decisions = decisions.where(F.col("fold").isNull()).drop("fold")

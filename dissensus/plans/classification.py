@@ -11,7 +11,7 @@ from dissensus.defaults import MAIN_K, MODELS, SEED, STUDY_KS
 from dissensus.operators import evaluation, labelling, metric_reports, splits, training
 from dissensus.operators.classifiers import Classifier
 from dissensus.operators.features import features_by_comment
-from dissensus.plans.reporting import log_table
+from dissensus.plans.reporting import report
 from dissensus.session import collect_summary, run_together, small_frame
 from dissensus.sources.metric_documents import write_metric_documents
 from dissensus.sources.models import save_classifier
@@ -102,7 +102,7 @@ def cross_validate(
     """Cross-validate a model on stored folds, and store each fold's scores."""
     scores = training.cross_validate(splits.stored_folds(features, clusters, folds, ks), [model], seed)
     stored = output.store("fold_scores", scores)
-    log_table(log, "Scores over folds", evaluation.summarize_folds(stored))
+    report(log, "Scores over folds", evaluation.summarize_folds(stored), output, "fold_summary")
     return stored.drop("model")
 
 
@@ -119,12 +119,14 @@ def experiment(
     models: Sequence[str] = MODELS,
     seed: int = SEED,
 ) -> DataFrame:
-    """Cross-validate, refit and test the models; store predictions, models, metrics and reports."""
-    result = training.run_experiment(examples, ks, models, seed)
+    """Cross-validate, refit and test the models; store predictions, models, metrics and reports.
+
+    Labelled comments without a cluster are no examples, and are left out.
+    """
+    result = training.run_experiment(examples.dropna(subset="cluster"), ks, models, seed)
     scores = output.csv.store("scores", result.scores)
     metrics = _as_split_metrics(scores)
     reports = {
-        "class_counts": result.class_counts,
         "confusion_matrix": evaluation.confusion_matrix(result.test_outcomes),
         "model_comparison": metric_reports.comparison(metrics, ["k"], models),
         "baseline_comparison": metric_reports.against_chance(metrics, ["k"]),
@@ -134,11 +136,11 @@ def experiment(
         output.spark,
         [
             *_saves(result.classifiers, output),
+            partial(report, log, "Examples per cluster", result.class_counts, output, "class_counts"),
             partial(output.parquet.store, "holdout_labels", result.truth, ["k"]),
             partial(write_predictions, result.predictions, output.path("predictions"), keep_others=False),
             partial(write_metric_documents, metrics, output.path("metrics")),
             *(partial(output.csv.store, name, table) for name, table in reports.items()),
         ],
     )
-    log_table(log, "Examples per cluster", result.class_counts)
     return scores

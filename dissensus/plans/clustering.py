@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from dissensus.defaults import LABELLED_KS, PREDICTORS, PUBLISHED_KS, SEED, STUDY_KS, SWEEP_KS, VECTOR_COLUMNS
 from dissensus.operators import clusters as cluster_reports
 from dissensus.operators import communities, kmeans, labelling, points, silhouette
-from dissensus.plans.reporting import log_table, observed
+from dissensus.plans.reporting import observed, report
 from dissensus.session import collect_summary, run_together, small_frame
 from dissensus.sources.member_lists import write_member_lists
 from dissensus.sources.output import Output
+from dissensus.sources.schemas import SILHOUETTE_SCORES
 from dissensus.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -21,24 +22,41 @@ log = logging.getLogger(__name__)
 ELBOW_PLACES = 4
 
 
-def community_vectors(features: DataFrame, output: Output) -> DataFrame:
-    """Store the 30 statistics of each community's comment features."""
-    comments = F.zeroifnull(F.sum("comment_count")).alias("comments")
-    vectors, written = observed(communities.community_vectors(features), comments)
+def _store_vectors(vectors: DataFrame, output: Output) -> DataFrame:
+    vectors, written = observed(vectors, F.zeroifnull(F.sum("comment_count")).alias("comments"))
     stored = output.store("community_vectors", vectors)
     log.info("Summarised %d comments in %d communities", written.get["comments"], written.get["rows"])
     return stored
 
 
+def community_vectors(features: DataFrame, output: Output) -> DataFrame:
+    """Store the 30 statistics of each community's comment features."""
+    return _store_vectors(communities.community_vectors(features), output)
+
+
+def _store_scores(measured: DataFrame, sample_size: int | None, output: Output) -> DataFrame:
+    """Store every k's silhouette on unscaled vectors, and which is best. Return that as a small table."""
+    found = measured.select("k", F.col("raw_silhouette").alias("silhouette"), silhouette.is_estimate(sample_size))
+    scores = small_frame(output.spark, sorted(collect_summary(found, "ks")), found.schema)
+    best = [row.k for row in silhouette.best_k(scores, "silhouette").collect()]
+    scores = scores.withColumn("is_best", F.col("k").isin(best)).select(*SILHOUETTE_SCORES.names)
+    report(log, "Silhouettes on unscaled vectors", scores, output, "silhouette_scores")
+    return scores
+
+
 def sweep(
     vectors: DataFrame,
     output: Output,
     ks: Sequence[int] = SWEEP_KS,
     seed: int = SEED,
     silhouette_sample: int | None = None,
+    choose_k: bool = False,
 ) -> DataFrame:
-    """Cluster stored community vectors for every k; store the assignments and the elbow table."""
-    scaled = points.with_scaled(materialize(points.raw_points(vectors))).drop("raw")
+    """Cluster community vectors for every k; store the assignments and the elbow table.
+
+    With `choose_k`, the same pass over the pairs of communities also gives the scores of `select_labels`.
+    """
+    scaled = points.with_scaled(materialize(points.raw_points(vectors)))
     fits = kmeans.fit_kmeans(scaled, ks, kmeans.KMeansSettings(seed=seed), surplus=1)
     skipped = [k for k in ks if k not in fits]
     if skipped:
@@ -47,11 +65,15 @@ def sweep(
 
     def store_elbow() -> DataFrame:
         inertia = small_frame(output.spark, [(k, fit.inertia) for k, fit in fits.items()], "k int, inertia double")
-        scores = silhouette.silhouettes(clustered, ["scaled"], silhouette_sample, seed=seed)
+        spaces = silhouette.SPACES if choose_k else ["scaled"]
+        scores = materialize(silhouette.silhouettes(clustered, spaces, silhouette_sample, seed=seed))
+        if choose_k:
+            _store_scores(scores, silhouette_sample, output)
         elbow = scores.join(inertia, "k").select(
             "k",
             F.round("inertia", ELBOW_PLACES).alias("inertia"),
             F.round("scaled_silhouette", ELBOW_PLACES).alias("silhouette_score"),
+            *([silhouette.is_estimate(silhouette_sample)] if silhouette_sample else []),
         )
         return output.csv.store("elbow", elbow.repartition(1).sortWithinPartitions("k"))
 
@@ -70,14 +92,18 @@ def vectors_and_sweep(
     silhouette_sample: int | None = None,
 ) -> DataFrame:
     """Store the community vectors, then cluster them for every k."""
-    return sweep(community_vectors(features, output), output, ks, seed, silhouette_sample)
+    vectors = materialize(communities.community_vectors(features))
+    jobs = [partial(sweep, vectors, output, ks, seed, silhouette_sample), partial(_store_vectors, vectors, output)]
+    return run_together(output.spark, jobs)[0]
 
 
-def _raw_silhouettes(clustered: DataFrame, clusters: DataFrame, sample_size: int | None) -> DataFrame:
-    """Every stored k's `silhouette`, computed once and kept as a small table."""
-    measured = silhouette.silhouettes(clustered, ["raw"], sample_size)
-    scores = points.for_every_k(measured, clusters, zero=["points"]).select("k", "raw_silhouette")
-    return small_frame(clustered.sparkSession, sorted(collect_summary(scores, "ks")), "k int, silhouette double")
+def store_labels(clusters: DataFrame, scores: DataFrame, output: Output, ks: Sequence[int] = PUBLISHED_KS) -> DataFrame:
+    """Store a label table for `ks` and for the k that the scores mark as best, and report the clusters' sizes."""
+    chosen = labelling.for_ks(clusters, [*ks, *(row.k for row in collect_summary(scores, "ks") if row.is_best)])
+    labels = output.store("cluster_labels", chosen.select("k", "subreddit", "cluster"), ["k"])
+    sizes = labels.groupBy("k", "cluster").agg(F.count("*").alias("communities"))
+    report(log, "Communities per cluster", sizes, output, "cluster_sizes")
+    return labels.join(F.broadcast(scores.drop("is_estimate")), "k")
 
 
 def select_labels(
@@ -94,52 +120,69 @@ def select_labels(
     if read.get["gaps"]:
         log.warning("The community vectors have %d missing values, taken as 0", read.get["gaps"])
 
-    scores = _raw_silhouettes(clustered, clusters, silhouette_sample)
-    best = [row.k for row in silhouette.best_k(scores, "silhouette").collect()]
-    scores = scores.select("k", "silhouette", F.col("k").isin(best).alias("is_best"))
-    log.info("Best k by silhouette: %s", best[0] if best else "none")
-
-    chosen = labelling.for_ks(points.memberships(clustered), [*ks, *best]).select("k", "subreddit", "cluster")
-    _, labels = run_together(
-        output.spark,
-        [
-            partial(output.csv.store, "silhouette_scores", scores.coalesce(1)),
-            partial(output.store, "cluster_labels", chosen, ["k"]),
-        ],
-    )
-    log_table(log, "Communities per cluster", labels.groupBy("k", "cluster").count())
-    return labels.join(F.broadcast(scores), "k")
+    measured = points.for_every_k(silhouette.silhouettes(clustered, ["raw"], silhouette_sample), clusters, ["points"])
+    return store_labels(points.memberships(clustered), _store_scores(measured, silhouette_sample, output), output, ks)
 
 
-def label_comments(
-    features: DataFrame, clusters: DataFrame, output: Output, ks: Sequence[int] = LABELLED_KS
-) -> DataFrame:
-    """Store the comments with their communities' clusters, as one table per k."""
-    ks, figures = sorted(set(ks)), []
+def _store_labelled(name: str, labelled: DataFrame, ks: Sequence[int], output: Output) -> DataFrame:
+    figures = []
     for k in ks:
         figures.append(F.expr(f"count_if(k = {k} AND cluster IS NULL) AS `missing {k}`"))
         figures.append(F.expr(f"collect_set(IF(k = {k}, cluster, NULL)) AS `clusters {k}`"))
-    labelled, written = observed(labelling.label_comments(features, clusters, ks), *figures)
-    stored = output.store("labelled_comments", labelled, ["k"])
-    seen = written.get
+    labelled, written = observed(labelled, *figures)
+    stored = output.store(name, labelled, ["k"])
     for k in ks:
+        seen = written.get
         log.info("k=%d: %d rows in clusters %s", k, seen["rows"] // len(ks), sorted(seen[f"clusters {k}"]))
         if seen[f"missing {k}"]:
             log.warning("k=%d: %d rows have no cluster", k, seen[f"missing {k}"])
     return stored
 
 
+def label_comments(
+    features: DataFrame, clusters: DataFrame, output: Output, ks: Sequence[int] = LABELLED_KS
+) -> DataFrame:
+    """Store the comments with their communities' clusters, as one table per k."""
+    ks = sorted(set(ks))
+    return _store_labelled("labelled_comments", labelling.label_comments(features, clusters, ks), ks, output)
+
+
+def label_with_best_k(features: DataFrame, labels: DataFrame, scores: DataFrame, output: Output) -> DataFrame:
+    """Store the comments with their clusters at a selection's best k, and its silhouette. Without one, no rows."""
+    best = {row.k: row.silhouette for row in collect_summary(scores, "ks") if row.is_best}
+    if not best:
+        log.warning("The selection has no best k")
+    labelled = labelling.label_comments(features, labels, list(best)).select(
+        "k", F.lit(max(best.values(), default=None)).cast("double").alias("silhouette"), *features.columns, "cluster"
+    )
+    return _store_labelled("best_k_comments", labelled, list(best), output)
+
+
+def _characterize(moments: DataFrame, output: Output) -> DataFrame:
+    moments = materialize(moments)
+    members = moments.select("k", "cluster", "subreddit").dropna(subset="cluster")
+
+    def store_profiles() -> DataFrame:
+        profiles = output.store("cluster_profiles", cluster_reports.distinctiveness(moments))
+        z_scores = profiles.groupBy("k", "cluster").pivot("feature", PREDICTORS).agg(F.round(F.max("z"), 2))
+        report(log, "Cluster means as z-scores against all comments", z_scores, output, "cluster_z_scores")
+        return profiles
+
+    preview = cluster_reports.member_preview(members)
+    jobs = [
+        store_profiles,
+        partial(write_member_lists, members, output.path("cluster_member_lists")),
+        partial(report, log, "First communities of each cluster", preview, output, "member_preview"),
+    ]
+    return run_together(output.spark, jobs)[0]
+
+
 def characterize(features: DataFrame, clusters: DataFrame, output: Output, ks: Sequence[int] = STUDY_KS) -> DataFrame:
     """Store what sets each cluster apart, and the list of its communities."""
-    members = cluster_reports.active_members(features, clusters, ks)
-    profiles, _ = run_together(
-        output.spark,
-        [
-            partial(output.store, "cluster_profiles", cluster_reports.distinctiveness(features, clusters, ks)),
-            partial(write_member_lists, members, output.path("cluster_member_lists")),
-        ],
-    )
-    z_scores = profiles.groupBy("k", "cluster").pivot("feature", PREDICTORS).agg(F.round(F.max("z"), 2))
-    log_table(log, "Cluster means as z-scores against all comments", z_scores)
-    log_table(log, "First communities of each cluster", cluster_reports.member_preview(members))
-    return profiles
+    return _characterize(cluster_reports.labelled_moments(features, clusters, ks), output)
+
+
+def characterize_labelled(labelled: DataFrame, output: Output, ks: Sequence[int] = STUDY_KS) -> DataFrame:
+    """The same from comments that have their clusters already."""
+    by = ["k", "cluster", "subreddit"]
+    return _characterize(cluster_reports.predictor_moments(labelling.for_ks(labelled, ks), by), output)

@@ -1,14 +1,16 @@
 """Jobs that turn annotations into per-comment tables."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dissensus.defaults import FEATURES, STUDY_KS
 from dissensus.operators import features, lookup, profile
-from dissensus.plans.reporting import log_table, observed
+from dissensus.plans.reporting import observed, report
+from dissensus.session import run_together, small_frame
 from dissensus.sources.output import Output
 from dissensus.sources.schemas import FEATURE_STAGES, FEATURE_TYPES, INT, STRING, TALLY_TYPES, schema_of
 from dissensus.sources.scratch import materialize
@@ -37,7 +39,8 @@ def _stage(name: str, annotations: DataFrame, output: Output, taxonomy: Taxonomy
 def label_counts(annotations: DataFrame, output: Output) -> DataFrame:
     """Store each comment's number of emotions and how often raters found it unclear."""
     stored = _stage("comment_label_counts", annotations, output, features.taxonomy_of(annotations))
-    log_table(log, "Emotions per comment", profile.describe(profile.value_counts(stored, ["multi_label_count"])))
+    summary = profile.describe(profile.value_counts(stored, ["multi_label_count"]))
+    report(log, "Emotions per comment", summary, output, "label_count_summary")
     return stored
 
 
@@ -51,9 +54,9 @@ def entropy_valence(annotations: DataFrame, output: Output) -> DataFrame:
     return _stage("comment_entropy_valence", annotations, output)
 
 
-def comment_features(annotations: DataFrame, output: Output) -> DataFrame:
+def comment_features(annotations: DataFrame, output: Output, taxonomy: Taxonomy = DEFAULT_TAXONOMY) -> DataFrame:
     """Store all six features and the community of each comment, from one scan."""
-    return _store_counted("comment_features", features.comment_features(annotations), output)
+    return _store_counted("comment_features", features.comment_features(annotations, taxonomy), output)
 
 
 def integrate(annotations: DataFrame, stages: Output, output: Output) -> DataFrame:
@@ -64,18 +67,43 @@ def integrate(annotations: DataFrame, stages: Output, output: Output) -> DataFra
 
 
 def text_lookup(
-    annotations: DataFrame, holdout: DataFrame, output: Output, ks: Sequence[int] = STUDY_KS
+    annotations: DataFrame,
+    holdout: DataFrame,
+    output: Output,
+    ks: Sequence[int] = STUDY_KS,
+    taxonomy: Taxonomy = DEFAULT_TAXONOMY,
 ) -> DataFrame:
     """Store the text, community and first three verdicts of every held-out comment."""
-    verdicts = F.zeroifnull(F.sum("row_count")).alias("verdicts")
-    table, found = observed(lookup.holdout_lookup(annotations, holdout, ks), verdicts)
+    ids = materialize(lookup.holdout_ids(holdout, ks))
+    table = lookup.rater_lookup(materialize(lookup.held_out(annotations, ids, taxonomy)), taxonomy)
+    table, found = observed(table, F.zeroifnull(F.sum("row_count")).alias("verdicts"))
     stored = output.store("holdout_text_lookup", table.drop("row_count"))
-    if log.isEnabledFor(logging.INFO):
-        wanted = lookup.holdout_ids(holdout, ks).count()
-        log.info("Of %d wanted comments, found %d on %d rows", wanted, found.get["rows"], found.get["verdicts"])
+    figures = [(ids.count(), found.get["verdicts"], found.get["rows"])]
+    summary = small_frame(output.spark, figures, "wanted_ids bigint, matching_rows bigint, found_comments bigint")
+    report(log, "How many of the wanted comments were found", summary, output, "lookup_summary")
     return stored
 
 
+def features_and_lookup(
+    export: DataFrame, holdout: DataFrame, categories: Mapping[str, Sequence[str]], output: Output
+) -> DataFrame:
+    """Store the feature table and the held-out lookup over whatever label columns an export has.
+
+    `categories` lists the labels of each category, which take the place of the valences. Returns a row per
+    comment with the features that depend on the labels, and its first verdicts if it is held out.
+    """
+    taxonomy = features.taxonomy_of(export, categories)
+    table, shown = run_together(
+        output.spark,
+        [
+            partial(comment_features, export, output, taxonomy),
+            partial(text_lookup, export, holdout, output, taxonomy=taxonomy),
+        ],
+    )
+    comments = table.drop("subreddit", "example_very_unclear", "unclear_fraction").dropDuplicates(["comment_id"])
+    return comments.join(shown.select("comment_id", *lookup.SLOTS), "comment_id", "left")
+
+
 def merge_delivery(annotations: DataFrame, delivery: str, output: Output) -> DataFrame:
     """Merge a named delivery of annotations into the stored feature table, at most once.
 

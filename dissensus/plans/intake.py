@@ -30,56 +30,63 @@ def ingest(annotations: DataFrame, output: Output) -> DataFrame:
     return accepted.unionByName(quarantine, allowMissingColumns=True)
 
 
-def _store_length_tables(annotations: DataFrame, output: Output) -> None:
-    counts = materialize(profile.value_counts(profile.text_lengths(annotations), profile.LENGTHS))
+def _store_length_tables(annotations: DataFrame, output: Output) -> int:
+    """Return the number of texts that are not null."""
+    counts = profile.value_counts(profile.text_lengths(annotations), profile.LENGTHS)
+    counts, measured = observed(counts, F.sum("count").alias("lengths"))
+    counts = materialize(counts)
     output.store("describe_text_lengths", profile.describe(counts))
     output.store("word_count_histogram", profile.histogram(counts, "word_len", WORD_COUNT_BINS))
+    return measured.get["lengths"] // len(profile.LENGTHS)
+
+
+def _store_top_communities(annotations: DataFrame, output: Output) -> int:
+    """Return the number of communities."""
+    sizes, counted = observed(profile.community_sizes(annotations))
+    output.store("top_communities", profile.largest(materialize(sizes)))
+    return counted.get["rows"]
 
 
 def exploratory_report(annotations: DataFrame, output: Output) -> DataFrame:
     """Store every table of the exploratory report, and return its headline figures.
 
-    The costly distinct counts, of texts, comments and their raters, are added up from the report's own
-    tables while those are written.
+    The flags are read once and the text twice. The costly distinct counts, of texts, comments and their raters,
+    are added up from the report's own tables while those are written.
     """
 
     def total(expression: str, name: str) -> Column:
         return F.expr(f"coalesce(sum({expression}), 0) AS {name}")
 
-    nulls, of_nulls = observed(profile.null_counts(annotations), total("null_count", "cells"))
     repeats, of_repeats = observed(profile.repeated_texts(annotations), total("row_count - 1", "copies"))
-    raters, of_raters = observed(
+    per_comment, of_raters = observed(
         profile.raters_per_comment(annotations), total("comments", "comments"), total("comments * raters", "pairs")
     )
-    tables = {
-        "repeated_texts": repeats,
-        "raters_per_comment": raters,
-        "null_counts": nulls,
-        "unclear_rate": profile.unclear_rate(annotations),
-        "label_frequency": profile.label_frequency(annotations),
-        "labels_per_annotation": profile.labels_per_annotation(annotations),
-        "top_communities": profile.top_communities(annotations),
-    }
-    basics, *_ = run_together(
+    counts, texts, communities, raters, verdicts, *_ = run_together(
         output.spark,
         [
-            profile.basic_counts(annotations).first,
+            partial(profile.VerdictCounts, annotations),
             partial(_store_length_tables, annotations, output),
-            *(partial(output.store, name, table) for name, table in tables.items()),
+            partial(_store_top_communities, annotations, output),
+            *(annotations.select(name).dropna().distinct().count for name in ("rater_id", "seq")),
+            partial(output.store, "repeated_texts", repeats),
+            partial(output.store, "raters_per_comment", per_comment),
         ],
     )
+    marked = counts.rows - counts.marks["missing"]
     figures = {
-        "row_count bigint": basics.row_count,
+        "row_count bigint": counts.rows,
         "column_count int": len(annotations.columns),
         "comments bigint": of_raters.get["comments"],
-        "communities bigint": basics.communities,
-        "raters bigint": basics.raters,
-        "texts bigint": basics.rows_with_text - of_repeats.get["copies"],
-        "repeated_rows bigint": basics.repeated_rows,
-        "null_cells bigint": of_nulls.get["cells"],
-        "comment_rater_unique boolean": basics.rows_with_rater == of_raters.get["pairs"],
-        "unclear_percent double": basics.unclear_percent,
+        "communities bigint": communities,
+        "raters bigint": raters,
+        "texts bigint": texts - of_repeats.get["copies"],
+        "repeated_rows bigint": counts.rows - verdicts,
+        "null_cells bigint": counts.nulls.total() + counts.rows - texts,
+        "comment_rater_unique boolean": counts.rows_with_rater == of_raters.get["pairs"],
+        "unclear_percent double": 100 * counts.marks["true"] / marked if marked else None,
     }
-    overview = output.store("overview", small_frame(output.spark, [figures.values()], ", ".join(figures)))
-    log.info("Wrote the report on %d rows to %s", basics.row_count, output.folder)
-    return overview
+    overview = small_frame(output.spark, [figures.values()], ", ".join(figures))
+    tables = {"overview": overview} | counts.tables(null_texts=counts.rows - texts)
+    stored, *_ = run_together(output.spark, [partial(output.store, name, table) for name, table in tables.items()])
+    log.info("Wrote the report on %d rows to %s", counts.rows, output.folder)
+    return stored

@@ -1,4 +1,4 @@
-"""Figures and small tables for a job's log."""
+"""The figures and small tables that a job reports."""
 
 import logging
 
@@ -6,7 +6,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from dissensus.session import collect_summary
+from dissensus.session import collect_summary, small_frame
+from dissensus.sources.output import Output
 
 
 def observed(table: DataFrame, *figures: Column) -> tuple[DataFrame, Observation]:
@@ -15,8 +16,9 @@ def observed(table: DataFrame, *figures: Column) -> tuple[DataFrame, Observation
     return table.observe(observation, F.count("*").alias("rows"), *figures), observation
 
 
-def log_table(log: logging.Logger, heading: str, summary: DataFrame) -> None:
-    """Log a summary, sorted by its columns. It is computed only if the log would show it."""
-    if log.isEnabledFor(logging.INFO):
-        rows = pd.DataFrame(collect_summary(summary, f"rows of {heading!r}"), columns=summary.columns)
-        log.info("%s\n%s", heading, rows.sort_values(summary.columns).to_string(index=False))
+def report(log: logging.Logger, heading: str, summary: DataFrame, output: Output, name: str) -> None:
+    """Store a summary as one CSV file, sorted by its columns, and log it."""
+    rows = collect_summary(summary, f"rows of {name}")
+    rows.sort(key=lambda row: [(value is None, value) for value in row])
+    output.csv.store(name, small_frame(output.spark, rows, summary.schema).coalesce(1))
+    log.info("%s\n%s", heading, pd.DataFrame(rows, columns=summary.columns).to_string(index=False))

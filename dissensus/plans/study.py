@@ -13,12 +13,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dissensus.defaults import MODELS, SEED, STUDY_KS
+from dissensus.defaults import LABELLED_KS, MODELS, SEED, STUDY_KS, SWEEP_KS
 from dissensus.operators import labelling
 from dissensus.plans import classification, clustering, features
 from dissensus.sources import filesystem, schemas
 from dissensus.sources.output import Output
 from dissensus.sources.predictions import read_predictions
+from dissensus.sources.stored import Stored
 from dissensus.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -80,8 +81,8 @@ class Study:
             F.count_if(model == MODELS[0]).alias("test_comments"),
             *(F.count_if(right & (model == name)).alias(f"correct_{name}") for name in MODELS),
         )
-        sizes = self._vectors().select("subreddit", F.col("comment_count").alias("comments"))
-        members = sizes.join(labelling.for_ks(self._clusters(), STUDY_KS), "subreddit")
+        sizes = self._stored.vectors().select("subreddit", F.col("comment_count").alias("comments"))
+        members = sizes.join(labelling.for_ks(self._stored.sweep(), STUDY_KS), "subreddit")
         return members.join(tested, ["k", "subreddit"], "left").fillna(0)
 
     def _run(self, stage: str, annotations: DataFrame) -> None:
@@ -92,34 +93,29 @@ class Study:
         log.info("Finished stage %s", stage)
 
     def _build(self, stage: str, annotations: DataFrame) -> None:
-        output, sample = self.output, self.silhouette_sample
+        output, stored = self.output, self._stored
         match stage:
             case "features":
                 features.comment_features(annotations, output)
             case "vectors":
-                clustering.community_vectors(self._features(), output)
+                clustering.community_vectors(stored.features(), output)
             case "sweep":
-                clustering.sweep(self._vectors(), output, seed=self.seed, silhouette_sample=sample)
+                clustering.sweep(stored.vectors(), output, SWEEP_KS, self.seed, self.silhouette_sample, choose_k=True)
             case "selection":
-                clustering.select_labels(self._vectors(), self._clusters(), output, silhouette_sample=sample)
+                clustering.store_labels(stored.sweep(), stored.scores(), output)
             case "labelling":
-                clustering.label_comments(self._features(), self._clusters(), output)
+                ks = [*LABELLED_KS, *labelling.ks_of(stored.labels())]
+                clustering.label_comments(stored.features(), stored.sweep(), output, ks)
             case "experiment":
-                labelled = output.load("labelled_comments", schemas.LABELLED_COMMENTS)
-                classification.experiment(labelled.dropna(subset="cluster"), output, seed=self.seed)
+                classification.experiment(stored.labelled(), output, seed=self.seed)
+
+    @property
+    def _stored(self) -> Stored:
+        return Stored(self.output.spark, self.output.folder)
 
     def _annotations(self) -> DataFrame:
         return read_table(self.output.spark, self.annotations_path, schemas.INPUTS["annotations"])
 
-    def _features(self) -> DataFrame:
-        return self.output.load("comment_features", schemas.COMMENT_FEATURES)
-
-    def _vectors(self) -> DataFrame:
-        return self.output.load("community_vectors", schemas.COMMUNITY_VECTORS)
-
-    def _clusters(self) -> DataFrame:
-        return self.output.parquet.load("community_clusters", schemas.INPUTS["community_clusters"])
-
     def _basis(self, stage: str) -> dict:
         if stage != STAGES[0]:
             return {"stage": self._receipt(STAGES[STAGES.index(stage) - 1]).get("id")}

@@ -8,8 +8,10 @@ from dissensus.operators.communities import community_vectors
 from dissensus.operators.features import comment_features
 from dissensus.operators.labelling import for_ks
 from dissensus.plans import clustering
+from dissensus.plans import features as feature_jobs
 from dissensus.sources.output import Output
 from dissensus.sources.scratch import materialize
+from dissensus.sources.stored import Stored
 from dissensus.sources.tables import Dataset
 
 
@@ -78,3 +80,12 @@ def select_cluster_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the labels of the k with the best silhouette and of k 3, 4 and 5."""
     data = Dataset(spark, data_dir)
     return clustering.select_labels(_vectors(data), data.clusters, Output.scratch(spark, "selection"))
+
+
+def best_k_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the features and the selection, then label every comment at the best k."""
+    data, output = Dataset(spark, data_dir), Output.scratch(spark, "best-k")
+    stored = Stored(spark, output.folder)
+    feature_jobs.comment_features(data.annotations, output)
+    clustering.select_labels(community_vectors(stored.features()), data.clusters, output)
+    return clustering.label_with_best_k(stored.features(), stored.labels(), stored.scores(), output)

@@ -1,7 +1,7 @@
 """The queries on the geometry of stored clusterings in DuckDB SQL, by brute force."""
 
-from dissensus.defaults import VECTOR_COLUMNS
-from dissensus.queries import communities_sql
+from dissensus.defaults import FEATURES, VECTOR_COLUMNS
+from dissensus.queries import comments_sql, communities_sql
 
 _VECTOR = f"[{', '.join(f'coalesce({name}, 0)' for name in VECTOR_COLUMNS)}]"
 _CENTRE = f"[{', '.join(f'avg(scaled[{axis}])' for axis in range(1, len(VECTOR_COLUMNS) + 1))}]"
@@ -58,3 +58,9 @@ scores AS (
     FROM ({_silhouette("raw")}))
 SELECT k, subreddit, cluster, silhouette, is_best
 FROM members JOIN scores USING (k) WHERE is_best OR k IN (3, 4, 5)"""
+
+BEST_K_COMMENTS = f"""
+WITH best AS MATERIALIZED (SELECT * FROM ({SELECT_CLUSTER_LABELS}) WHERE is_best)
+SELECT k, silhouette, comment_id, {", ".join(FEATURES)}, subreddit, cluster
+FROM (SELECT * FROM ({comments_sql.COMMENT_FEATURES}), (SELECT DISTINCT k, silhouette FROM best))
+LEFT JOIN (SELECT subreddit, cluster FROM best) USING (subreddit)"""

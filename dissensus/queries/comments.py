@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dissensus.operators import features, lookup, profile
+from dissensus.operators import disputes, features, lookup, profile
 from dissensus.plans import features as feature_jobs
 from dissensus.sources.output import Output
 from dissensus.sources.tables import Dataset
@@ -57,6 +57,16 @@ def emotion_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.emotion_disagreement(Dataset(spark, data_dir).annotations)
 
 
+def emotion_pair_disputes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which emotions raters choose together, and which in place of each other."""
+    return disputes.emotion_pair_disputes(Dataset(spark, data_dir).annotations)
+
+
+def rater_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each rater's verdicts raise the disagreement on the comments they judged."""
+    return disputes.rater_influence(Dataset(spark, data_dir).annotations)
+
+
 def annotation_label_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each verdict's emotions as readable text."""
     return lookup.label_strings(Dataset(spark, data_dir).annotations)

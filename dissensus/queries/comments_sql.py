@@ -87,6 +87,39 @@ FROM (SELECT emotion, count(comment_id) AS chosen,
       LEFT JOIN (SELECT comment_id, by_all, unnest(by_any) AS emotion FROM ({label_sets()})) USING (emotion)
       GROUP BY emotion)"""
 
+_SAID = f"SELECT id, rater_id, {VERDICT_EMOTIONS} AS chosen FROM annotations WHERE id IS NOT NULL"
+_VALENCE_ROWS = ", ".join(f"('{name}', '{valence}')" for valence, names in VALENCES.items() for name in names)
+
+EMOTION_PAIR_DISPUTES = f"""
+WITH said AS MATERIALIZED (SELECT DISTINCT id, unnest(chosen) AS emotion, chosen FROM ({_SAID})),
+emotions(emotion, valence) AS (VALUES {_VALENCE_ROWS}),
+seen AS (
+    SELECT id, a.emotion AS emotion_a, b.emotion AS emotion_b, bool_or(b.emotion IN a.chosen) AS in_one,
+           bool_or(b.emotion NOT IN a.chosen AND a.emotion NOT IN b.chosen) AS apart
+    FROM said a JOIN said b USING (id) WHERE a.emotion < b.emotion GROUP BY ALL)
+SELECT emotion_a, emotion_b, same_valence, count(id) AS comments, count(*) FILTER (in_one) AS together,
+       count(*) FILTER (apart) AS swapped, swapped / nullif(comments, 0) AS swapped_share
+FROM (SELECT a.emotion AS emotion_a, b.emotion AS emotion_b, a.valence = b.valence AS same_valence
+      FROM emotions a JOIN emotions b ON a.emotion < b.emotion)
+LEFT JOIN seen USING (emotion_a, emotion_b) GROUP BY emotion_a, emotion_b, same_valence"""
+
+_DISPUTED = "len(list_distinct(flatten({0}))) - len(list_reduce({0}, lambda a, b: list_intersect(a, b)))"
+
+RATER_INFLUENCE = f"""
+WITH said AS MATERIALIZED ({_SAID}),
+views AS (
+    SELECT judge, id, list(chosen) AS everyone, list(chosen) FILTER (rater_id IS DISTINCT FROM judge) AS rest
+    FROM (SELECT DISTINCT id, rater_id AS judge FROM said WHERE rater_id IS NOT NULL) JOIN said USING (id)
+    GROUP BY ALL),
+scores AS (
+    SELECT judge, ({_DISPUTED.format("rest")}) / {len(EMOTIONS)} AS lacking,
+           CASE WHEN rest IS NOT NULL THEN ({_DISPUTED.format("everyone")}) / {len(EMOTIONS)} END AS score
+    FROM views)
+SELECT judge AS rater_id, count(*) AS comments, count(score) AS shared_comments, avg(score) AS mean_disagreement,
+       avg(lacking) AS mean_without, avg(score - lacking) AS influence,
+       count(*) FILTER (score > 0 AND lacking = 0) AS sole_dissents
+FROM scores GROUP BY judge"""
+
 ANNOTATION_LABEL_STRINGS = f"""
 SELECT seq, id AS comment_id, rater_id, {_spelled("chosen")} AS emotions
 FROM (SELECT *, {VERDICT_EMOTIONS} AS chosen FROM annotations)"""

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from dissensus.defaults import MODELS, STUDY_KS
 from dissensus.operators import labelling, splits, training
 from dissensus.operators.features import comment_communities, comment_features
-from dissensus.plans import classification
+from dissensus.plans import chain, classification
 from dissensus.plans.study import Study
 from dissensus.session import small_frame
 from dissensus.sources.models import load_classifier
@@ -114,3 +114,10 @@ def full_study_run(spark: SparkSession, data_dir: str) -> DataFrame:
     study = Study(Dataset(spark, data_dir).path("annotations"), Output.scratch(spark, "study").parquet)
     study.run()
     return study.summary()
+
+
+def chain_stored_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the study as separate jobs that pass on CSV tables, and trace each community through them."""
+    output = Output.scratch(spark, "chain")
+    chain.run_chain(Dataset(spark, data_dir).annotations, output)
+    return chain.chain_summary(output)

@@ -21,11 +21,6 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Otherwise a stream would pile up the intermediate results of every batch.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Per-comment stream state grows with the data, so it is kept off the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording a Python call site for each column expression slows down wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -37,6 +37,20 @@ def has_data(spark: SparkSession, path: str) -> bool:
     return any(name[0] not in "._" for name in list_names(spark, path))
 
 
+def first_file(spark: SparkSession, path: str) -> str | None:
+    """The path of any one data file at or below a path."""
+    if is_file(spark, path):
+        return path
+    found = (first_file(spark, f"{path}/{name}") for name in list_names(spark, path) if name[0] not in "._")
+    return next(filter(None, found), None)
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder that the caller has made itself."""
+    system, location = _resolve(spark, path)
+    system.delete(location, True)
+
+
 def fingerprint(spark: SparkSession, path: str) -> dict:
     """What changes when files are added to a file or folder, or it is written anew."""
     system, location = _resolve(spark, path)

@@ -3,19 +3,18 @@
 import json
 from dataclasses import asdict
 
-from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
 from pyspark.sql import SparkSession
 
-from dissensus.operators.boosting import BoostedTrees
 from dissensus.operators.cells import CellSummary
 from dissensus.operators.classifiers import BOOSTING, Classifier
-from dissensus.operators.mllib_models import LinearModel
+from dissensus.operators.mllib_models import BoostedTrees, Forest, LinearModel
 from dissensus.operators.scaling import Scaling
 from dissensus.sources import filesystem
 from dissensus.sources.arrays import pack_arrays, unpack_arrays
 
 DESCRIPTION = "classifier.json"
-FOREST = "forest"
+TREES = "trees"
 PARAMETERS = "parameters.npz"
 
 
@@ -24,10 +23,10 @@ def save_classifier(spark: SparkSession, classifier: Classifier, folder: str) ->
     model = classifier.model
     # Until the new description is written, an old one must not vouch for a new model.
     filesystem.write_bytes(spark, f"{folder}/{DESCRIPTION}", b"")
-    if isinstance(model, RandomForestClassificationModel):
-        model.write().overwrite().save(f"{folder}/{FOREST}")
-    elif model is not None:
+    if isinstance(model, LinearModel):
         filesystem.write_bytes(spark, f"{folder}/{PARAMETERS}", pack_arrays(vars(model)))
+    elif model is not None:
+        model.trees.write().overwrite().save(f"{folder}/{TREES}")
     description = {
         "name": classifier.name,
         "has_model": model is not None,
@@ -43,16 +42,17 @@ def load_classifier(spark: SparkSession, folder: str) -> Classifier:
     if not content:
         raise ValueError(f"the classifier in {folder} was not saved completely")
     description = json.loads(content)
-    name = description["name"]
-    if not description["has_model"]:
-        model = None
-    elif name == "random_forest":
-        model = RandomForestClassificationModel.load(f"{folder}/{FOREST}")
-    else:
-        parameters = unpack_arrays(filesystem.read_bytes(spark, f"{folder}/{PARAMETERS}"))
-        model = BoostedTrees(**parameters) if name in BOOSTING else LinearModel(**parameters)
 
     def fields(part: str) -> dict[str, tuple]:
         return {field: tuple(values) for field, values in description[part].items()}
 
-    return Classifier(name, Scaling(**fields("scaling")), CellSummary(**fields("training")), model)
+    name, training = description["name"], CellSummary(**fields("training"))
+    if not description["has_model"]:
+        model = None
+    elif name in BOOSTING:
+        model = BoostedTrees(GBTClassificationModel.load(f"{folder}/{TREES}"), len(training.clusters))
+    elif name == "random_forest":
+        model = Forest(RandomForestClassificationModel.load(f"{folder}/{TREES}"))
+    else:
+        model = LinearModel(**unpack_arrays(filesystem.read_bytes(spark, f"{folder}/{PARAMETERS}")))
+    return Classifier(name, Scaling(**fields("scaling")), training, model)

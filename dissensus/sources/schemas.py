@@ -97,6 +97,15 @@ FEATURE_STAGES = {
 }
 COMMENT_FEATURES = schema_of(comment_id=STRING, **FEATURE_TYPES, subreddit=STRING)
 COMMUNITY_VECTORS = schema_of(subreddit=STRING, **dict.fromkeys(VECTOR_COLUMNS, DOUBLE), comment_count=BIGINT)
+SILHOUETTE_SCORES = schema_of(k=INT, silhouette=DOUBLE, is_best=BOOLEAN, is_estimate=BOOLEAN)
+CLUSTER_PROFILES = schema_of(
+    k=INT,
+    cluster=INT,
+    feature=STRING,
+    comments=BIGINT,
+    **dict.fromkeys(("centroid", "overall_mean", "overall_std", "z"), DOUBLE),
+    weak=BOOLEAN,
+)
 LABELLED_COMMENTS = schema_of(k=INT, comment_id=STRING, **FEATURE_TYPES, subreddit=STRING, cluster=INT)
 PREDICTIONS = schema_of(k=INT, model=STRING, comment_id=STRING, actual=INT, predicted=INT)
 EXPERIMENT_PREDICTIONS = schema_of(

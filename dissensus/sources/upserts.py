@@ -1,76 +1,141 @@
 """A Parquet table with one row per key, changed by deliveries that apply wholly and at most once."""
 
-from collections.abc import Sequence
-from urllib.parse import quote, unquote
+import json
+from collections import deque
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dissensus.operators.joins import narrow_to
+from dissensus.operators.joins import semi_join
 from dissensus.operators.ranking import top_per_group
 from dissensus.session import small_frame
 from dissensus.sources import filesystem
 
+# A bucket's folders, oldest first. Each is given by its version and by how often its rows have been merged.
+Folders = list[tuple[int, int]]
+
 
 class UpsertTable:
     """The table at a path, as of opening it and of the deliveries applied through this object since.
 
-    A delivery's rows are written to a folder `version=<n>` of their own. They count only once an empty
-    marker file names them, so a writer that stops midway leaves the table as it was. Every
-    `full_every`-th version holds the whole table, so a reader never merges more versions than that.
-    There must be only one writer at a time.
+    Rows lie in buckets by a hash of the first key column, as many as there were shuffle partitions at first.
+    A delivery writes a folder `version=<n>/bucket=<b>` for each bucket that it touches, and a list of all live
+    folders. They count only once a marker file names the version, so a writer that stops midway leaves the table
+    as it was. A bucket's newest folders are merged once `merge_every` of them are of like age, so a row is
+    rewritten only a few times. The table knows its last `remembered` deliveries, or all of them.
+
+    There must be only one writer at a time. It deletes what it wrote itself once that has been superseded for
+    `grace` versions, which gives readers time to finish. `superseded_folders` lists what else may go.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], full_every: int = 16):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        key: Sequence[str],
+        merge_every: int = 8,
+        remembered: int | None = None,
+        grace: int = 16,
+    ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.key = key
-        self.full_every = full_every
+        self.merge_every = merge_every
+        self.grace = grace
         markers = filesystem.list_names(spark, f"{path}/_applied")
-        self.deliveries = {unquote(marker.partition("-")[2]) for marker in markers}
-
-    @property
-    def version(self) -> int:
-        """The number of deliveries applied."""
-        return len(self.deliveries)
+        self.version = max(map(int, markers), default=0)
+        state = json.loads(filesystem.read_bytes(spark, self._state_file(self.version))) if markers else {}
+        self.buckets = state.get("buckets") or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.deliveries = deque(state.get("deliveries", ()), remembered)
+        self._live: dict[int, Folders] = {int(bucket): folders for bucket, folders in state.get("live", {}).items()}
+        self._last_needed: dict[str, int] = {}
 
     def apply(self, delivery: str, changed: DataFrame) -> bool:
         """Insert or replace rows by key, unless the delivery has been applied. Tell whether it was new."""
         if delivery in self.deliveries:
             return False
-        version, rows = self.version + 1, changed.select(*self.schema.names)
-        if 1 < version == self._last_full(version):
-            rows = self._latest(self._live_versions().unionByName(rows.withColumn("version", F.lit(version))))
-        rows.write.mode("overwrite").parquet(self._folder(version))
-        filesystem.write_bytes(self.spark, f"{self.path}/_applied/{version:09d}-{quote(delivery, safe='')}", b"")
-        self.deliveries.add(delivery)
+        version, due = self.version + 1, self._due_for_merging()
+        rows = changed.select(*self.schema.names)
+        if due:
+            rows = self._latest(self._scan(due).unionByName(rows.withColumn("version", F.lit(version))))
+        bucketed = rows.withColumn("bucket", self._bucket()).repartitionById(self.buckets, "bucket")
+        writer = bucketed.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy("bucket").parquet(self._folder(version))
+
+        live = {bucket: folders[: len(folders) - len(due.get(bucket, ()))] for bucket, folders in self._live.items()}
+        written = self._buckets_of(version)
+        for bucket in written:
+            live.setdefault(bucket, []).append((version, due[bucket][0][1] + 1 if bucket in due else 0))
+        deliveries = deque([*self.deliveries, delivery], self.deliveries.maxlen)
+        state = {"buckets": self.buckets, "deliveries": list(deliveries), "live": live}
+        filesystem.write_bytes(self.spark, self._state_file(version), json.dumps(state).encode())
+        filesystem.write_bytes(self.spark, self._marker(version), b"")
+        self.version, self.deliveries, self._live = version, deliveries, live
+        self._retire([self._marker(version), self._folder(version), *(self._folder(version, each) for each in written)])
         return True
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows; given a table of some key columns, only those that match it."""
-        rows = self._live_versions()
+        """The current rows. Given `keys`, values of the first key column, only their rows and buckets are read."""
+        live = self._live
         if keys is not None:
-            rows = narrow_to(rows, keys).join(keys, keys.columns, "left_semi")
-        return self._latest(rows) if self._last_full(self.version) < self.version else rows.drop("version")
+            wanted = {bucket for (bucket,) in keys.select(self._bucket()).distinct().collect()}
+            live = {bucket: folders for bucket, folders in live.items() if bucket in wanted}
+        rows = self._scan(live) if keys is None else semi_join(self._scan(live), keys, spread_by=self.key[-1])
+        return self._latest(rows) if any(len(folders) > 1 for folders in live.values()) else rows.drop("version")
 
     def superseded_folders(self) -> list[str]:
         """The folders that new readers no longer open, for a retention policy to clear."""
-        return [self._folder(version) for version in range(1, self._last_full(self.version))]
+        stored = (
+            self._folder(version, bucket)
+            for version in self._numbered(self.path, "version")
+            for bucket in self._buckets_of(version)
+            if version <= self.version
+        )
+        return sorted(set(stored) - set(self._paths(self._live)))
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.key[0]), F.lit(self.buckets)).cast("int")
+
+    def _folder(self, version: int, bucket: int | None = None) -> str:
+        return f"{self.path}/version={version}" + ("" if bucket is None else f"/bucket={bucket}")
 
-    def _folder(self, version: int) -> str:
-        return f"{self.path}/version={version}"
+    def _state_file(self, version: int) -> str:
+        return f"{self._folder(version)}/_state.json"
 
-    def _last_full(self, version: int) -> int:
-        return max(version - (version - 1) % self.full_every, 1)
+    def _marker(self, version: int) -> str:
+        return f"{self.path}/_applied/{version:09d}"
 
-    def _live_versions(self) -> DataFrame:
+    def _numbered(self, folder: str, kind: str) -> list[int]:
+        names = filesystem.list_names(self.spark, folder)
+        return [int(name.removeprefix(f"{kind}=")) for name in names if name.startswith(f"{kind}=")]
+
+    def _buckets_of(self, version: int) -> list[int]:
+        return self._numbered(self._folder(version), "bucket")
+
+    def _paths(self, live: dict[int, Folders]) -> list[str]:
+        return [self._folder(version, bucket) for bucket, folders in live.items() for version, _ in folders]
+
+    def _due_for_merging(self) -> dict[int, Folders]:
+        newest = {bucket: folders[-self.merge_every :] for bucket, folders in self._live.items()}
+        return {bucket: own for bucket, own in newest.items() if len(own) == self.merge_every and own[0][1] == own[-1][1]}
+
+    def _scan(self, live: dict[int, Folders]) -> DataFrame:
         schema = StructType(list(self.schema)).add("version", "integer")
-        folders = [self._folder(version) for version in range(self._last_full(self.version), self.version + 1)]
-        if not folders:
+        if not live:
             return small_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*self._paths(live)).drop("bucket")
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         return top_per_group(rows, self.key, [F.desc("version")], 1, rank="_age").select(*self.schema.names)
+
+    def _retire(self, just_written: Iterable[str]) -> None:
+        versions = {self._folder(version) for folders in self._live.values() for version, _ in folders}
+        still_needed = self._last_needed.keys() & versions.union(self._paths(self._live))
+        self._last_needed |= dict.fromkeys([*still_needed, *just_written], self.version)
+        for path in [path for path, version in self._last_needed.items() if version + self.grace < self.version]:
+            filesystem.remove(self.spark, path)
+            del self._last_needed[path]

@@ -10,13 +10,12 @@ from dissensus.functions.labels import vote_counts
 from dissensus.operators import features
 from dissensus.operators.classifiers import Classifier
 from dissensus.sources.output import Output
-from dissensus.sources.upserts import UpsertTable
-from dissensus.streaming.runner import upsert_updates
+from dissensus.streaming.runner import live_table, upsert_updates
 from dissensus.taxonomy import DEFAULT_TAXONOMY
 
 
 def _keep_current(rows: DataFrame, name: str, key: Sequence[str], output: Output, every: str | None) -> DataFrame:
-    return upsert_updates(rows, UpsertTable(output.spark, output.path(name), rows.schema, key), every)
+    return upsert_updates(rows, live_table(output, name, rows.schema, key), every)
 
 
 def _running_features(annotations: DataFrame) -> DataFrame:

@@ -14,8 +14,7 @@ from dissensus.operators.communities import DISPUTE_MEANS
 from dissensus.sources.output import Output
 from dissensus.sources.schemas import BIGINT, DOUBLE, STRING, TALLY_TYPES, schema_of
 from dissensus.sources.scratch import materialize
-from dissensus.sources.upserts import UpsertTable
-from dissensus.streaming.runner import follow
+from dissensus.streaming.runner import follow, live_table
 
 _FIXED_POINT = DecimalType(38, 18)
 _TOTALS = {f"total_{feature}": feature for feature in DISPUTE_MEANS.values()}
@@ -41,8 +40,8 @@ def _added_up(parts: DataFrame) -> DataFrame:
 
 def community_disagreement(annotations: DataFrame, output: Output, every: str | None = None) -> DataFrame:
     """Keep each community's mean disagreement, entropy and valence mixing current."""
-    sightings = UpsertTable(output.spark, output.path("comment_sightings"), _SIGHTINGS, features.BY_SIGHTING)
-    communities = UpsertTable(output.spark, output.path("community_disagreement"), _COMMUNITIES, ["subreddit"])
+    sightings = live_table(output, "comment_sightings", _SIGHTINGS, features.BY_SIGHTING)
+    communities = live_table(output, "community_disagreement", _COMMUNITIES, ["subreddit"])
 
     def take_batch(batch: DataFrame, delivery: str) -> None:
         if delivery in sightings.deliveries:
@@ -51,7 +50,7 @@ def community_disagreement(annotations: DataFrame, output: Output, every: str |
         parts = _contributions(after, +1)
         if sightings.version:
             before = materialize(sightings.read(after.select("comment_id")))
-            after = before.unionByName(after).groupBy(*features.BY_SIGHTING).agg(*features.merged_tally())
+            after = materialize(before.unionByName(after).groupBy(*features.BY_SIGHTING).agg(*features.merged_tally()))
             standing = communities.read(after.select("subreddit").distinct()).drop(*DISPUTE_MEANS)
             parts = standing.unionByName(_contributions(before, -1)).unionByName(_contributions(after, +1))
         # The sightings are stored last, so that a replay takes back the same old scores.

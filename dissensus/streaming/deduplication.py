@@ -4,39 +4,18 @@ The keys seen so far live in Spark's state store. Copies are combined before the
 row that is delivered a million times does not swamp one task.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dissensus.operators.evaluation import BY_MODEL, with_truth
 from dissensus.sources.output import Output
 from dissensus.sources.schemas import BIGINT, DOUBLE, INT, STRING, schema_of
-from dissensus.sources.upserts import UpsertTable
 from dissensus.streaming import runner
 
 _COUNTS = ("scored", "correct", "unmatched")
 _ACCURACY = schema_of(k=INT, model=STRING, **dict.fromkeys(_COUNTS, BIGINT), accuracy=DOUBLE)
 
 
-def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        _, firsts = np.unique(batch["seq"], return_index=True)
-        yield batch.take(firsts) if len(firsts) < len(batch) else batch
-
-
-def ingest(annotations: DataFrame, output: Output, every: str | None = None) -> DataFrame:
-    """Append each arriving verdict to a Parquet table once, however often it is delivered."""
-    # Streaming deduplication, unlike an aggregate, has no step of its own before the shuffle.
-    thinned = annotations.mapInArrow(_drop_nearby_copies, annotations.schema)
-    verdicts = thinned.dropDuplicates(["seq"]).withColumn("created_day", F.col("created_utc").cast("date"))
-    path = output.path("verdicts")
-    runner.run(verdicts.writeStream.format("parquet").option("path", path), path, every)
-    return output.parquet.load("verdicts", verdicts.schema)
-
-
 def _first_deliveries(rows: DataFrame) -> DataFrame:
     """Each distinct row of a narrow stream, in the batch in which it first comes."""
     # In a stream, the current time is that of the batch, and a replayed batch keeps it.
@@ -45,9 +24,29 @@ def _first_deliveries(rows: DataFrame) -> DataFrame:
     return seen.where("is_new").drop("is_new")
 
 
+def ingest(annotations: DataFrame, output: Output, every: str | None = None) -> DataFrame:
+    """Append each arriving verdict to a Parquet table once, however often it is delivered.
+
+    Only the verdicts' numbers go through the state store. Each batch then picks one row for every new number.
+    """
+    verdicts = annotations.withColumn("created_day", F.col("created_utc").cast("date"))
+    new_numbers = _first_deliveries(annotations.select("seq"))
+    arrivals = verdicts.select("seq", F.struct("*").alias("verdict")).unionByName(new_numbers, allowMissingColumns=True)
+
+    def take_batch(batch: DataFrame, name: str) -> None:
+        copies = batch.groupBy("seq").agg(
+            F.any_value("verdict", ignoreNulls=True).alias("verdict"), F.bool_or(F.isnull("verdict")).alias("is_new")
+        )
+        # A replay replaces the folder of its batch.
+        output.parquet.store(f"verdicts/{name}", copies.where("is_new").select("verdict.*"))
+
+    runner.run(arrivals, output.path("verdicts"), take_batch, every)
+    return output.parquet.load("verdicts", verdicts.schema)
+
+
 def model_accuracy(predictions: DataFrame, holdout: DataFrame, output: Output, every: str | None = None) -> DataFrame:
     """Keep each model's accuracy current as its predictions arrive. A repeat counts once."""
-    scores = UpsertTable(output.spark, output.path("model_accuracy"), _ACCURACY, BY_MODEL, full_every=1)
+    scores = runner.live_table(output, "model_accuracy", _ACCURACY, BY_MODEL)
 
     def new_scores(fresh: DataFrame) -> DataFrame:
         counts = with_truth(fresh, holdout, how="left").groupBy(*BY_MODEL).agg(

@@ -4,29 +4,47 @@ Spark replays a batch that was under way when a stream stopped. Each table recor
 taken, so a replay changes nothing. None of the jobs uses a watermark: a row counts however late it comes.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
+from dissensus.sources.output import Output
 from dissensus.sources.upserts import UpsertTable
 
+# State grows with the data and is never evicted, so it is kept off the heap unless the session says otherwise.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
-def run(writer: DataStreamWriter, table_path: str, every: str | None) -> None:
-    """Run a stream until it has caught up or, given an interval such as '1 minute', until it is stopped.
+TakeBatch = Callable[[DataFrame, str], None]
 
-    Its progress is kept inside the table's folder, so that the two can't drift apart.
+
+def live_table(output: Output, name: str, schema: StructType, key: Sequence[str]) -> UpsertTable:
+    """A table for a stream to keep current. Only the last batch is ever replayed, so it remembers no others."""
+    return UpsertTable(output.spark, output.path(name), schema, key, remembered=1)
+
+
+def run(rows: DataFrame, table_path: str, take_batch: TakeBatch, every: str | None) -> None:
+    """Pass each batch and its name to `take_batch`, until the stream has caught up.
+
+    Given an interval such as '1 minute', it runs until it is stopped. Its progress is kept inside the table's
+    folder, so that the two can't drift apart.
     """
+    settings = rows.sparkSession.conf
+    for name, value in STATE_STORE.items():
+        settings.set(name, settings.get(name, value))
+    writer = rows.writeStream.outputMode("update").foreachBatch(lambda batch, n: take_batch(batch, f"batch={n}"))
     timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     timed.option("checkpointLocation", f"{table_path}/_checkpoint").start().awaitTermination()
 
 
-def follow(
-    rows: DataFrame, table: UpsertTable, take_batch: Callable[[DataFrame, str], None], every: str | None
-) -> DataFrame:
-    """Pass each batch and its delivery name to `take_batch`; return the table when the stream ends."""
-    writer = rows.writeStream.outputMode("update")
-    run(writer.foreachBatch(lambda batch, number: take_batch(batch, f"batch-{number}")), table.path, every)
+def follow(rows: DataFrame, table: UpsertTable, take_batch: TakeBatch, every: str | None) -> DataFrame:
+    """Run a stream whose batches change a table, and return the table when it ends."""
+    run(rows, table.path, take_batch, every)
     return table.read()
 
 

@@ -1,8 +1,8 @@
 """The labels that raters choose from, and the valence of each."""
 
-import re
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
+from itertools import batched
 
 # The 27 emotions by valence. "neutral" is a verdict, but it is no emotion and has no valence.
 VALENCES = {
@@ -19,23 +19,20 @@ VALENCES = {
 NEUTRAL = "neutral"
 EMOTIONS = tuple(sorted(name for names in VALENCES.values() for name in names))
 
-# A set of emotions travels as the bits of one signed 64-bit integer.
-MAX_EMOTIONS = 63
+# A set of emotions travels as the bits of signed 64-bit integers.
+MASK_BITS = 63
 
 
 @dataclass(frozen=True)
 class Taxonomy:
-    """The emotion flag columns of an annotation table. An emotion need not have a valence."""
+    """The emotion flag columns of an annotation table, in order. An emotion need not have a valence."""
 
     emotions: tuple[str, ...]
     valences: Mapping[str, tuple[str, ...]]
 
     def __post_init__(self) -> None:
-        if not 1 <= len(self.emotions) <= MAX_EMOTIONS:
-            raise ValueError(f"expected 1 to {MAX_EMOTIONS} emotions, got {len(self.emotions)}")
-        unusable = [name for name in self.emotions if not re.fullmatch(r"[\w -]+", name)]
-        if unusable:
-            raise ValueError(f"emotion names must be plain words: {unusable}")
+        if not self.emotions or len(set(self.emotions)) < len(self.emotions):
+            raise ValueError(f"expected one or more different emotions, got {list(self.emotions)}")
         unknown = {name for names in self.valences.values() for name in names} - set(self.emotions)
         if unknown:
             raise ValueError(f"valences name unknown emotions: {sorted(unknown)}")
@@ -45,9 +42,17 @@ class Taxonomy:
         """Every flag column: the emotions, then neutral."""
         return (*self.emotions, NEUTRAL)
 
-    def mask(self, *emotions: str) -> int:
-        """The bit mask that stands for the given emotions. Bits run in alphabetical order."""
-        return sum(1 << sorted(self.emotions).index(name) for name in set(emotions))
+    @property
+    def parts(self) -> dict[str, tuple[str, ...]]:
+        """The emotions in runs that fit one integer, each under the suffix of its column. The first has none."""
+        return {f"_{number}" if number else "": names for number, names in enumerate(batched(self.emotions, MASK_BITS))}
+
+    def masks(self, emotions: Collection[str]) -> dict[str, int]:
+        """For each part, the bits that stand for the given emotions."""
+        return {
+            part: sum(1 << bit for bit, name in enumerate(names) if name in emotions)
+            for part, names in self.parts.items()
+        }
 
 
 DEFAULT_TAXONOMY = Taxonomy(EMOTIONS, VALENCES)

@@ -74,6 +74,17 @@ def logistic_regression(inputs, labels, copies=1):
     return parameters
 
 
+def metrics(actual, predicted) -> list[float]:
+    """Accuracy, then precision, recall and F1 as plain means over the classes and as weighted ones."""
+    scores, sizes = [], []
+    for label in np.union1d(actual, predicted):
+        right, said, size = ((actual == label) & (predicted == label)).sum(), sum(predicted == label), sum(actual == label)
+        scores.append((right / max(said, 1), right / max(size, 1), 2 * right / (said + size)))
+        sizes.append(size)
+    means = (*np.mean(scores, axis=0), *np.average(scores, axis=0, weights=sizes))
+    return list(map(float, ((actual == predicted).mean(), *means)))
+
+
 def lookup_accuracy(train: pd.DataFrame, test: pd.DataFrame) -> float:
     """The accuracy of predicting the commonest training cluster of each combination of predictors."""
     commonest = train.groupby(list(PREDICTORS))["cluster"].agg(lambda labels: labels.mode().min()).rename("guess")

@@ -6,7 +6,9 @@ from pathlib import Path
 
 import duckdb
 import pandas as pd
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from dissensus.sources.schemas import INPUTS
 
@@ -28,6 +30,18 @@ def sql_frame(sql: str, folder: str) -> pd.DataFrame:
         return database.sql(sql).df()
 
 
+def stored_csv(folder: str | Path, name: str) -> pd.DataFrame:
+    """A CSV table as another program would read it."""
+    return pd.concat(map(pd.read_csv, Path(folder, name).glob("*.csv")), ignore_index=True)
+
+
+def counting_reads(table: DataFrame, column: str) -> tuple[DataFrame, Accumulator]:
+    """The same table, and a count of the values of one column that jobs read from it."""
+    reads = table.sparkSession.sparkContext.accumulator(0)
+    counted = F.udf(lambda value: reads.add(1) or value, table.schema[column].dataType)
+    return table.withColumn(column, counted.asNondeterministic()(column)), reads
+
+
 def physical_plan(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString()
 

@@ -1,7 +1,9 @@
 import os
+from dataclasses import replace
 
 import pytest
 
+from dissensus.operators.classifiers import BOOSTING
 from dissensus.session import build_session
 from dissensus.sources.output import Output
 from tests import tables
@@ -60,14 +62,29 @@ def output(spark, tmp_path):
     return Output(spark, str(tmp_path / "output"))
 
 
+@pytest.fixture(scope="module")
+def brief_boosting():
+    """For tests of how jobs fit together. The models' own tests boost for all rounds."""
+    with pytest.MonkeyPatch.context() as patch:
+        for name, full in BOOSTING.items():
+            patch.setitem(BOOSTING, name, replace(full, rounds=2))
+        yield
+
+
+def sample_tables(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")

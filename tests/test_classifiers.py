@@ -3,20 +3,23 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from dissensus.defaults import MODELS, PREDICTORS
-from dissensus.operators import training
-from dissensus.operators.boosting import BoostingSettings, boost
+from dissensus.defaults import METRICS, MODELS, PREDICTORS
+from dissensus.operators import labelling, training
 from dissensus.operators.classifiers import fit_classifiers
+from dissensus.operators.features import comment_features
 from dissensus.operators.scaling import Scaling
+from dissensus.plans import classification
 from dissensus.queries import comments_sql, training_sql
 from dissensus.queries import training as queries
 from dissensus.queries.clusters_sql import EXAMPLES
 from dissensus.sources.models import load_classifier, save_classifier
 from dissensus.sources.scratch import materialize
+from dissensus.sources.tables import Dataset
 from tests import by_hand
-from tests.compare import assert_rows, sql_frame
+from tests.compare import assert_rows, counting_reads, sql_frame
 
 INPUTS = list(PREDICTORS)
+COMBINATIONS = [(np.log2(n), 0.0, n, bool(n % 2), d / 27) for n in range(1, 7) for d in range(n + 1)]
 
 
 def parts(folder, k=4):
@@ -59,21 +62,49 @@ def test_linear_importances_are_the_exact_minimisers(spark, folder):
         assert list(rows.sort_values("importance", ascending=False)["rank"]) == [1, 2, 3, 4, 5]
 
 
-def assert_exact_weights(spark, rows):
+def fit_cells(spark, rows, model):
     cells = pd.DataFrame(rows, columns=["k", "cluster", *INPUTS, "weight"])
     table = spark.createDataFrame(cells)
-    scalings = Scaling.fit_per_k(table, INPUTS, "weight")
-    (classifier,) = fit_classifiers(table, ["k"], scalings, ["logistic_regression"]).values()
-    scaled = scalings[4].of_rows(cells.to_dict("records"), INPUTS)
-    exact = by_hand.logistic_regression(scaled, cells["cluster"].to_numpy(), cells["weight"].to_numpy())
+    (classifier,) = fit_classifiers(table, ["k"], Scaling.fit_per_k(table, INPUTS, "weight"), [model]).values()
+    return cells, table, classifier
+
+
+def assert_minimises(classifier, rows, copies):
+    means, stds = np.array(classifier.scaling.means), np.array(classifier.scaling.stds)
+    scaled = (rows[INPUTS].to_numpy(float) - means) / np.where(stds > 0, stds, np.inf)
+    exact = by_hand.logistic_regression(scaled, rows["cluster"].to_numpy(), copies)
     assert np.allclose(list(classifier.importances().values()), np.abs(exact[:, :-1]).mean(axis=0), atol=1e-3)
 
 
+def assert_exact_weights(spark, rows):
+    cells, _, classifier = fit_cells(spark, rows, "logistic_regression")
+    assert_minimises(classifier, cells, cells["weight"].to_numpy())
+
+
 def test_the_weights_of_a_tiny_cluster_among_millions_of_examples_are_exact(spark):
     random = np.random.default_rng(1)
-    combinations = [(np.log2(n), 0.0, n, bool(n % 2), d / 27) for n in range(1, 7) for d in range(n + 1)]
-    rows = [(4, cluster, *x, random.integers(1, 100_000)) for x in combinations for cluster in (0, 1, 2)]
-    assert_exact_weights(spark, [*rows, (4, 3, *combinations[5], 2)])
+    rows = [(4, cluster, *x, random.integers(1, 100_000)) for x in COMBINATIONS for cluster in (0, 1, 2)]
+    assert_exact_weights(spark, [*rows, (4, 3, *COMBINATIONS[5], 2)])
+
+
+def test_the_experiment_saves_the_exact_logistic_model_even_with_a_tiny_cluster(spark, output):
+    random = np.random.default_rng(1)
+    rows = [(4, cluster, *x) for x in COMBINATIONS for cluster in (0, 1, 2) for _ in range(random.integers(1, 2000))]
+    examples = pd.DataFrame([*rows, *[(4, 3, *COMBINATIONS[5])] * 2], columns=["k", "cluster", *INPUTS])
+    examples = examples.assign(comment_id=examples.index.astype(str), subreddit="place")
+    classification.experiment(spark.createDataFrame(examples), output, [4], ["logistic_regression"])
+    saved = load_classifier(spark, classification.model_folder(output, 4, "logistic_regression"))
+    held_out = pd.read_parquet(output.path("holdout_labels"))["comment_id"]
+    cells = examples[~examples["comment_id"].isin(held_out)].value_counts(["cluster", *INPUTS]).reset_index()
+    assert_minimises(saved, cells, cells["count"].to_numpy())
+
+
+def test_the_experiment_scans_the_annotations_once(spark, awkward_data, output, as_if_large):
+    data = Dataset(spark, awkward_data)
+    annotations, rows_read = counting_reads(data.annotations, "id")
+    examples = labelling.examples(comment_features(annotations), data.clusters, [3])
+    classification.experiment(examples, output, [3], ["logistic_regression"]).collect()
+    assert rows_read.value == data.annotations.count()
 
 
 def test_predictors_that_move_in_lockstep_share_their_weight(spark):
@@ -97,10 +128,10 @@ def test_cross_validation_fits_a_fresh_model_without_each_fold(spark, awkward_da
         for fold, test in rows.groupby("fold"):
             train = rows.drop(test.index)
             chances = by_hand.class_probabilities(test[INPUTS].to_numpy(), exact_parameters(train))
-            accuracy = float((np.unique(train["cluster"])[chances.argmax(axis=1)] == test["cluster"]).mean())
-            expected.append((k, fold, len(train), len(test), accuracy, accuracy))
+            metrics = by_hand.metrics(test["cluster"].to_numpy(), np.unique(train["cluster"])[chances.argmax(axis=1)])
+            expected.append((k, fold, len(train), len(test), *metrics))
     scores = queries.cross_validate(spark, awkward_data)
-    assert_rows(scores.select("k", "fold", "train_rows", "test_rows", "accuracy", "weighted_recall"), expected)
+    assert_rows(scores.select("k", "fold", "train_rows", "test_rows", *METRICS), expected)
 
 
 @pytest.mark.parametrize(
@@ -185,26 +216,33 @@ def test_tree_importances_cover_each_k_and_model(spark, awkward_data):
     assert all(sorted(rows["feature"]) == sorted(PREDICTORS) for _, rows in ranked)
 
 
-def test_one_boosting_step_worked_by_hand():
-    # Each cell has residual 10 and curvature 2 * 1/4 * 40 = 20 for its commoner class.
-    counts = np.array([[30.0, 10.0], [10.0, 30.0]])
-    trees = boost(np.array([[0.0], [2.0]]), counts, BoostingSettings(depth=1, learning_rate=0.3, iterations=1))
-    assert np.allclose(trees.thresholds, 1)
-    assert np.allclose(trees.leaves[0], 0.3 * 10 / 21 * np.array([[1, -1], [-1, 1]]))
-
-
-def test_boosting_converges_to_the_class_shares_even_where_predictors_interact():
-    inputs = np.array([[a, b] for a in range(4) for b in range(4)], dtype=float)
-    counts = np.random.default_rng(0).integers(1, 500, size=(3, len(inputs))).astype(float)
-    trees = boost(inputs, counts, BoostingSettings(depth=6, learning_rate=0.3))
-    assert np.allclose(trees.probabilities(inputs), (counts / counts.sum(axis=0)).T, atol=1e-3)
-
-
-@pytest.mark.parametrize(("rare", "predicted"), [(19, 0), (20, 1)])
-def test_boosting_gives_no_leaf_to_fewer_rows_than_allowed(rare, predicted):
-    inputs, counts = np.array([[0.0], [1.0]]), np.array([[100.0, 0.0], [0.0, rare]])
-    trees = boost(inputs, counts, BoostingSettings(depth=5, learning_rate=0.1, min_leaf_rows=20))
-    assert trees.probabilities(inputs)[1].argmax() == predicted
+def test_the_forest_follows_a_narrow_but_certain_majority_in_every_large_cell(spark):
+    # The margin is over four deviations of a bootstrap of the rows, but far less than that of any coarser draw.
+    rows = [
+        (2, cluster, *x, 2650 if cluster == number % 2 else 2350)
+        for number, x in enumerate(COMBINATIONS)
+        for cluster in (0, 1)
+    ]
+    _, table, forest = fit_cells(spark, rows, "random_forest")
+    scored = forest.predict(table.where("weight = 2650")).toPandas()
+    assert (scored["predicted"] == scored["cluster"]).all()
+    assert np.allclose(scored["probability"], 0.53, atol=0.02)
+
+
+def test_boosting_finds_each_cells_commonest_cluster_even_where_predictors_interact(spark):
+    winners = np.random.default_rng(0).integers(3, size=len(COMBINATIONS))
+    rows = [(3, c, *x, 300 if c == winner else 100) for x, winner in zip(COMBINATIONS, winners) for c in range(3)]
+    _, table, boosted = fit_cells(spark, rows, "boosted_trees_deep")
+    assert boosted.predict(table.where("weight = 300")).where("predicted != cluster").count() == 0
+    assert (boosted.model.trees.getNumTrees, max(tree.depth for tree in boosted.model.trees.trees)) == (100, 6)
+
+
+def test_boosting_gives_no_leaf_to_fewer_rows_than_allowed(spark):
+    sizes = {0: (1, 19), 1: (0, 100), 2: (1, 20)}
+    rows = [(2, cluster, 0.0, 0.0, labels, False, 0.0, size) for labels, (cluster, size) in sizes.items()]
+    _, table, boosted = fit_cells(spark, rows, "boosted_trees_light")
+    too_rare, common, enough = boosted.predict(table).orderBy("multi_label_count").collect()
+    assert too_rare.probability == common.probability != enough.probability
 
 
 @pytest.mark.parametrize(

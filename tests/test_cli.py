@@ -5,6 +5,9 @@ import pytest
 
 from dissensus import cli
 from dissensus.queries import all_queries
+from tests.compare import stored_csv
+
+pytestmark = pytest.mark.usefixtures("brief_boosting")
 
 ANNOTATIONS = "--annotations {data}/annotations.parquet"
 FEATURES = "--features {made}"
@@ -12,6 +15,7 @@ CLUSTERS = "--clusters {data}/community_clusters.parquet"
 HOLDOUT = "--holdout {data}/holdout_labels.parquet"
 PREDICTIONS = "--predictions {data}/model_predictions.parquet"
 FOLDS = "--folds {data}/fold_predictions.parquet"
+CATEGORIES = '--categories {{"warm":["joy","love"],"cold":["fear"]}}'
 MODEL = "--saved-model {made}/models/k=3/boosted_trees_light"
 
 # A command line, a table it must store, and something it must log.
@@ -26,6 +30,8 @@ CASES = [
     (f"sweep {FEATURES} --ks 2 3 99", "elbow", "Too few distinct communities for k in [99]"),
     (f"select-labels {FEATURES} {CLUSTERS}", "cluster_labels/k=5", "Communities per cluster"),
     (f"label-comments {FEATURES} {CLUSTERS} --ks 3 99", "labelled_comments/k=99", "rows have no cluster"),
+    (f"label-best {FEATURES} --selection {{made}}", "best_k_comments", "rows in clusters"),
+    (f"custom-taxonomy {ANNOTATIONS} {HOLDOUT} {CATEGORIES}", "holdout_text_lookup", "rows to"),
     (f"characterize {FEATURES} {CLUSTERS}", "cluster_member_lists/k=4", "z-scores"),
     (f"examples {FEATURES} {CLUSTERS}", "examples/k=3", "constant columns: none"),
     (f"inference-view {ANNOTATIONS} {CLUSTERS} {HOLDOUT} {PREDICTIONS}", "inference_view", ""),
@@ -47,6 +53,7 @@ CASES = [
 ]
 PREPARATIONS = [
     *(f"{name} {ANNOTATIONS}" for name in ("label-counts", "disagreement", "entropy-valence", "features")),
+    f"select-labels {FEATURES} {CLUSTERS}",
     f"train {FEATURES} {CLUSTERS} {HOLDOUT} --model boosted_trees_light --k 3",
 ]
 
@@ -62,7 +69,7 @@ def restore_log_level(spark):
 
 
 @pytest.fixture(scope="module")
-def made(small_data, tmp_path_factory):
+def made(small_data, tmp_path_factory, brief_boosting):
     """The output of the commands whose tables later commands read."""
     folder = tmp_path_factory.mktemp("made")
     assert [run(line, folder, data=small_data, made=folder) for line in PREPARATIONS] == [0] * len(PREPARATIONS)
@@ -76,6 +83,26 @@ def test_command(small_data, made, tmp_path, caplog, line, table, message):
     assert message in caplog.text
 
 
+def test_each_command_takes_the_default_output_of_the_one_before(small_data, made, tmp_path, caplog):
+    chain = [
+        f"vectors {FEATURES}",
+        "sweep --vectors {out}/vectors --ks 3 9 --silhouette-sample 10",
+        "select-labels --vectors {out}/vectors --clusters {out}/sweep/community_clusters --ks 3 9",
+        f"label-comments {FEATURES} --selection {{out}}/select-labels",
+        "characterize --labelled {out}/label-comments --ks 3",
+        "experiment --labelled {out}/label-comments --models boosted_trees_light",
+        f"examples {FEATURES} --clusters {{out}}/select-labels/cluster_labels --ks 9",
+    ]
+    for line in chain:
+        assert run(line, tmp_path / line.split()[0], made=made, out=tmp_path) == 0
+    assert stored_csv(tmp_path, "sweep/elbow")["is_estimate"].all()
+    for table in ("label-comments/labelled_comments/k=3", "label-comments/labelled_comments/k=9"):
+        assert len(stored_csv(tmp_path, table)) == len(stored_csv(made, "comment_features"))
+    assert set(stored_csv(tmp_path, "experiment/scores")["k"]) == {3}
+    assert "Skipping k=4: it has no labelled comments" in caplog.text
+    assert run(f"experiment {FEATURES}", tmp_path, made=made) == 2
+
+
 def test_every_command_is_tried():
     assert {line.split()[0] for line in [*PREPARATIONS, *(case[0] for case in CASES)]} == set(cli.COMMANDS)
 

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from dissensus.functions.entropy import shannon_entropy, uniform_entropy
 from dissensus.functions.text import word_count
-from dissensus.operators import communities, features, lookup
+from dissensus.operators import communities, disputes, features, lookup
 from dissensus.plans import features as jobs
 from dissensus.session import small_frame
 from dissensus.sources.schemas import SchemaError
 from dissensus.sources.tables import Dataset
 from dissensus.taxonomy import EMOTIONS, Taxonomy
 from tests.compare import assert_rows
-from tests.tables import annotations, verdict
+from tests.tables import annotations, frame, verdict
 
 CASES = {
     "unanimous": [["joy"], ["joy"], ["joy"]],
@@ -89,13 +89,35 @@ def test_another_taxonomy(spark):
 
 @pytest.mark.parametrize(
     ("emotions", "valences"),
-    [((), {}), (tuple(f"e{n}" for n in range(64)), {}), (("a`b",), {}), (("joy",), {"up": ("glee",)})],
+    [((), {}), (("joy", "joy"), {}), (("joy",), {"up": ("glee",)})],
 )
 def test_unusable_taxonomies_are_refused(emotions, valences):
     with pytest.raises(ValueError):
         Taxonomy(emotions, valences)
 
 
+def test_an_export_may_have_any_number_of_labels_with_any_names(spark, output):
+    labels = [*(f"mood {number}" for number in range(70, 0, -1)), "it's `odd`", "a.b|c"]
+    said = {0: [labels[0], labels[65], labels[70]], 1: [labels[65], labels[71]], 2: [labels[62]]}
+    flags = (F.col("seq").isin([seq for seq in said if name in said[seq]]).cast("long").alias(name) for name in labels)
+    export = annotations(spark, map(verdict, "ccd")).drop(*EMOTIONS, "neutral").select("*", *flags)
+    categories = {"plain": labels[:70], "odd": labels[70:]}
+    assert_rows(
+        jobs.features_and_lookup(export, frame(spark, "holdout_labels", [("c", 3, 0)]), categories, output),
+        [
+            ("c", 2.0, 1.0, 4, 3 / 72, "mood 70, mood 5, it's `odd`", "mood 5, a.b|c", ""),
+            ("d", 0.0, 0.0, 1, 0.0, None, None, None),
+        ],
+    )
+    taxonomy = features.taxonomy_of(export, categories)
+    assert_rows(
+        disputes.emotion_pair_disputes(export, taxonomy).where("swapped > 0").drop("swapped_share"),
+        [("mood 70", "a.b|c", False, 1, 0, 1), ("it's `odd`", "a.b|c", True, 1, 0, 1)],
+    )
+    influence = disputes.rater_influence(export, taxonomy).select("rater_id", "influence", "sole_dissents")
+    assert_rows(influence, [(0, 3 / 72, 1), (1, 3 / 72, 1), (2, None, 0)])
+
+
 def test_label_counts_take_an_added_flag_as_an_emotion_but_refuse_a_stray_text(spark, output):
     table = annotations(spark, [verdict("c", "joy", "neutral")])
     assert_rows(jobs.label_counts(table.withColumn("awe", F.lit(1)), output), [("c", 2, False, 0.0)])

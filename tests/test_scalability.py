@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dissensus.operators import communities, features, joins, labelling, lookup, ranking
 from dissensus.session import small_frame
 from dissensus.sources.tables import Dataset
-from tests.compare import assert_rows, physical_plan
+from tests.compare import assert_rows, counting_reads, physical_plan
 
 
 @pytest.fixture
@@ -30,14 +30,45 @@ def test_features_and_vectors_take_one_scan_without_text_and_few_shuffles(data):
         assert "partial_bit_or" in plan and "ObjectHashAggregate" not in plan and "Python" not in plan
 
 
-def test_a_comments_first_verdicts_are_picked_before_the_shuffle(data, as_if_large):
-    plan = physical_plan(lookup.holdout_lookup(data.annotations, data.holdout))
+@pytest.fixture
+def one_plan(monkeypatch):
+    """Leave out the lookup's checkpoint, so that a single plan shows all steps."""
+    monkeypatch.setattr(lookup, "materialize", lambda table: table)
+
+
+def test_held_out_verdicts_are_filtered_and_combined_before_they_are_shuffled(data, as_if_large):
+    plan = physical_plan(lookup.rater_lookup(lookup.held_out(data.annotations, lookup.holdout_ids(data.holdout))))
     assert re.search(r"Exchange hashpartitioning\(comment_id.*\n.*WindowGroupLimit .* 3, Partial", plan)
     assert re.search(r"Exchange hashpartitioning\(comment_id.*\n.*partial_min_by", plan)
     assert "Exchange hashpartitioning(id" not in plan
+    assert_filtered_below_the_text_aggregate(plan)
+
+
+def test_only_picked_comments_get_a_snippet(data, as_if_large):
+    picks = communities.most_disputed_comments(features.comment_features(data.annotations), data.annotations)
+    assert_filtered_below_the_text_aggregate(physical_plan(picks))
+
+
+def assert_filtered_below_the_text_aggregate(plan):
+    steps = plan[plan.index("partial_min_by") :].partition("FileScan")[0]
+    assert re.search(r"(?s)SortMergeJoin .* LeftSemi.*Exchange .*_salt.*BroadcastHashJoin .* LeftSemi", steps)
+
+
+def test_the_inference_view_scans_the_annotations_once(data, as_if_large):
+    annotations, rows_read = counting_reads(data.annotations, "id")
+    view = lookup.inference_view(annotations, data.clusters, data.holdout, data.predictions)
+    assert view.collect() and rows_read.value == data.annotations.count()
+
+
+def test_a_hot_held_out_comment_is_spread_over_tasks(spark, as_if_large, settings):
+    settings("spark.sql.shuffle.partitions", "32")
+    verdicts = spark.range(30_000).selectExpr("id AS seq", "string(IF(id % 3 = 0, 0, id)) AS comment_id")
+    kept = joins.semi_join(verdicts, spark.range(3).selectExpr("string(id) AS comment_id"), spread_by="seq")
+    per_task = [rows for _, rows in kept.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 10_002 and max(per_task) < 3_000
 
 
-def test_inspected_ids_are_pushed_into_every_scan_of_annotations(data):
+def test_inspected_ids_are_pushed_into_every_scan_of_annotations(data, one_plan):
     plan = physical_plan(lookup.inspect(data.annotations, data.clusters, data.holdout, data.predictions, ["a", "b"]))
     scans = [line for line in plan.splitlines() if "annotations.parquet" in line]
     assert scans and all("In(id, [a,b])" in scan for scan in scans)

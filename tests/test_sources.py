@@ -125,17 +125,44 @@ def test_a_half_written_delivery_is_not_seen_and_can_be_repeated(spark, tmp_path
     assert_rows(reopened().read(), [("a", 1), ("b", 2)])
 
 
-def test_upserts_read_the_same_before_and_after_a_full_version(spark, tmp_path):
-    table, expected = UpsertTable(spark, str(tmp_path), PAIRS, ["key"], full_every=3), {}
-    for number, keys in enumerate(["ab", "bc", "", "ad", "c"]):
+def opened_folders(rows) -> set[tuple[str, str]]:
+    return {Path(file).parts[-3:-1] for file in rows.inputFiles()}
+
+
+def test_upserts_read_the_same_before_and_after_folders_are_merged(spark, tmp_path, settings):
+    settings("spark.sql.shuffle.partitions", "2")
+    table, expected = UpsertTable(spark, str(tmp_path), PAIRS, ["key"], merge_every=2), {}
+    for number, keys in enumerate(["abcdef", "bc", "", "ad", "c", "abef", "cf", "abcd"]):
         changes = dict.fromkeys(keys, number)
         table.apply(f"delivery {number}", small_frame(spark, changes.items(), PAIRS))
         expected |= changes
         assert_rows(table.read(), expected.items())
-    assert_rows(table.read(small_frame(spark, [("b",), ("c",), ("z",)], "key string")), [("b", 1), ("c", 4)])
-    opened = {Path(file).parent.name for file in table.read().inputFiles()}
-    assert opened == {"version=4", "version=5"}
-    assert [Path(folder).name for folder in table.superseded_folders()] == ["version=1", "version=2", "version=3"]
+    settings("spark.sql.shuffle.partitions", "5")
+    reopened = UpsertTable(spark, str(tmp_path), PAIRS, ["key"])
+    assert_rows(reopened.read(small_frame(spark, [("b",), ("e",), ("z",)], "key string")), [("b", 7), ("e", 5)])
+    superseded, opened = {Path(folder).parts[-2:] for folder in table.superseded_folders()}, opened_folders(table.read())
+    assert len(opened) <= 4 and not superseded & opened
+    assert superseded | opened == {folder.parts[-2:] for folder in tmp_path.glob("version=*/bucket=*")}
+
+
+def test_a_delivery_of_one_key_opens_and_writes_one_bucket(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), PAIRS, ["key"])
+    table.apply("all", small_frame(spark, [(f"key {number}", 0) for number in range(200)], PAIRS))
+    table.apply("one", small_frame(spark, [("key 7", 1)], PAIRS))
+    found = table.read(small_frame(spark, [("key 7",)], "key string"))
+    assert_rows(found, [("key 7", 1)])
+    assert len(opened_folders(table.read())) == table.buckets + 1
+    assert len({bucket for _, bucket in opened_folders(found)}) == 1
+
+
+def test_a_writer_retires_only_what_it_wrote_itself(spark, tmp_path):
+    UpsertTable(spark, str(tmp_path), PAIRS, ["key"]).apply("earlier run", small_frame(spark, [("a", 0)], PAIRS))
+    table = UpsertTable(spark, str(tmp_path), PAIRS, ["key"], merge_every=1, remembered=1, grace=1)
+    for number in range(2, 7):
+        table.apply(f"batch {number}", small_frame(spark, [("a", number)], PAIRS))
+    assert sorted(folder.name for folder in tmp_path.glob("version=*")) == ["version=1", "version=5", "version=6"]
+    assert sorted(int(marker.name) for marker in tmp_path.glob("_applied/0*")) == [1, 5, 6]
+    assert_rows(UpsertTable(spark, str(tmp_path), PAIRS, ["key"]).read(), [("a", 6)])
 
 
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):

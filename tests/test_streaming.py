@@ -47,9 +47,10 @@ def run_with_stops(spark, inbox, monkeypatch):
     write_marker = filesystem.write_bytes
 
     def crash(session, path, content, after_writing):
-        if after_writing:
+        if after_writing or "_applied" not in path:
             write_marker(session, path, content)
-        raise InterruptedError("power cut")
+        if "_applied" in path:
+            raise InterruptedError("power cut")
 
     def run(name, job):
         def catch_up():
@@ -94,12 +95,18 @@ def test_aggregates(run_with_stops, output, awkward_data, job, sql):
     assert_matches_sql(run_with_stops("annotations", partial(job, output=output)), sql, awkward_data)
 
 
+def test_a_stream_keeps_its_state_in_rocksdb_on_any_session(spark, output, awkward_data):
+    session = spark.newSession()
+    deduplication.ingest(Dataset(session, awkward_data).stream("annotations"), output)
+    assert any(Path(output.path("verdicts/_checkpoint/state")).rglob("*.changelog"))
+
+
 def test_model_accuracy(spark, run_with_stops, output, awkward_data):
     job = partial(deduplication.model_accuracy, holdout=Dataset(spark, awkward_data).holdout, output=output)
     assert_matches_sql(run_with_stops("model_predictions", job), streams_sql.STREAM_MODEL_ACCURACY, awkward_data)
 
 
-def test_predictions_are_revised_as_verdicts_arrive(spark, run_with_stops, output, awkward_data):
+def test_predictions_are_revised_as_verdicts_arrive(spark, run_with_stops, output, awkward_data, brief_boosting):
     data = Dataset(spark, awkward_data)
     examples = stored_split(comment_features(data.annotations), data.clusters, data.holdout, [4])
     (classifier,) = training.train(examples, ["boosted_trees_deep"]).values()

@@ -14,33 +14,37 @@ from dissensus.operators import labelling, lookup
 from dissensus.operators.features import comment_features
 from dissensus.plans import classification, clustering
 from dissensus.plans.study import STAGES, Study
+from dissensus.queries import comments_sql
 from dissensus.queries.clustering import kmeans_sweep
+from dissensus.queries.training import chain_stored_stages, full_study_run
 from dissensus.sources.models import load_classifier
 from dissensus.sources.output import Output
 from dissensus.sources.predictions import read_model_predictions
 from dissensus.sources.schemas import INPUTS, SchemaError
 from dissensus.sources.tables import Dataset, read_table
 from tests import by_hand
-from tests.compare import assert_rows
+from tests.compare import assert_rows, sql_frame, stored_csv
 
+pytestmark = pytest.mark.usefixtures("brief_boosting")
 
-def stop_halfway(vectors, clusters, output, **_):
+
+def stop_halfway(clusters, scores, output):
     output.store("cluster_labels", clusters.limit(1), ["k"])
     raise InterruptedError
 
 
 @pytest.fixture(scope="module")
-def study(spark, medium_data, tmp_path_factory):
+def study(spark, medium_data, tmp_path_factory, brief_boosting):
     study = Study(f"{medium_data}/annotations.parquet", Output(spark, str(tmp_path_factory.mktemp("study"))))
     with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(clustering, "select_labels", stop_halfway)
+        patch.setattr(clustering, "store_labels", stop_halfway)
         study.run()
     assert study.run() == ["selection", "labelling", "experiment"]
     return study
 
 
 def report(output, name):
-    return pd.concat(map(pd.read_csv, Path(output.path(name)).glob("*.csv")))
+    return stored_csv(output.folder, name)
 
 
 def test_a_finished_study_is_not_run_again_unless_its_basis_changes(study, small_data):
@@ -55,10 +59,32 @@ def test_the_resumed_study_has_the_clusters_of_an_unbroken_sweep(spark, study, m
     assert_rows(study.summary().select(*columns), unbroken.select(*columns).collect())
 
 
+def test_the_resumed_study_equals_an_unbroken_one_in_every_column(spark, study, medium_data):
+    assert_rows(study.summary(), full_study_run(spark, medium_data).collect())
+
+
+def test_the_chain_of_separate_jobs_agrees_with_the_study(spark, study, medium_data):
+    chain = chain_stored_stages(spark, medium_data).toPandas()
+    scores = report(study.output, "silhouette_scores").drop(columns="is_estimate")
+    assert_rows(chain[scores.columns].drop_duplicates().itertuples(index=False), scores.itertuples(index=False))
+    chosen, studied = chain["is_best"] | chain["k"].isin([3, 4, 5]), chain["k"].isin(STUDY_KS)
+    assert chain["labelled_rows"].equals(chain["comment_count"].where(chosen))
+    assert chain.loc[~studied, ["disagreement_z", "test_comments"]].isna().all(axis=None)
+
+    traced = chain.loc[studied, ["k", "subreddit", "cluster", "comment_count", "test_comments"]]
+    summary = study.summary().select("k", "subreddit", "cluster", "comments", "test_comments")
+    assert_rows(summary, traced.astype({"test_comments": int}).itertuples(index=False))
+    comments = sql_frame(comments_sql.COMMENT_FEATURES, medium_data)
+    score = comments["annotator_disagreement_score"]
+    members = comments.assign(z=(score - score.mean()) / score.std()).merge(chain[studied])
+    assert members.groupby(["k", "cluster"])["z"].transform("mean").tolist() == pytest.approx(members["disagreement_z"])
+
+
 def test_label_tables_exist_for_the_best_and_the_published_ks(study):
     (best,) = report(study.output, "silhouette_scores").query("is_best")["k"]
     folders = {path.name for path in Path(study.output.path("cluster_labels")).glob("k=*")}
     assert folders == {f"k={k}" for k in (best, 3, 4, 5)}
+    assert folders <= {path.name for path in Path(study.output.path("labelled_comments")).glob("k=*")}
 
 
 def test_the_summary_obeys_the_quotas_and_agrees_with_the_scores(study):
