@@ -1,30 +1,11 @@
-"""Work on groups of rows that holds up when one group has a large part of them."""
+"""Connected components of a graph in which one node may have a large part of the links."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dissensus.operators.joins import with_totals
 from dissensus.sources.scratch import materialize
 
-_SALTS = 64
-
-
-def with_totals(
-    rows: DataFrame, group: Sequence[str], *totals: Column, spread_by: str, having: Column | None = None
-) -> DataFrame:
-    """Add aggregates of each row's group, keeping only the groups that meet `having`.
-
-    A window would gather a group in one task. Here the aggregates are combined before their shuffle, and go
-    back only to the salts that the group's rows have. Adaptive execution can split the join further.
-    """
-    salted = rows.withColumn("salt", F.pmod(F.hash(spread_by), F.lit(_SALTS)))
-    groups = salted.groupBy(*group).agg(*totals, F.expr("bit_or(shiftleft(1L, salt)) AS salt"))
-    if having is not None:
-        groups = groups.where(having)
-    in_use = F.filter(F.sequence(F.lit(0), F.lit(_SALTS - 1)), lambda salt: F.getbit("salt", salt) == 1)
-    return salted.join(groups.withColumn("salt", F.explode(in_use)), [*group, "salt"]).drop("salt")
-
 
 def _both_ways(links: DataFrame) -> DataFrame:
     return links.selectExpr("inline(array(struct(node, root), struct(root AS node, node AS root)))")

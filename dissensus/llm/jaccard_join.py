@@ -15,10 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dissensus.llm.components import components
 from dissensus.llm.documents import attach, broadcast_if_small, identified, identity, unused_name
-from dissensus.llm.groups import components, with_totals
 from dissensus.llm.lsh_forest import matched_prefixes, signatures
 from dissensus.llm.words import Words, chunks, encoded, gram_hashes, list_array, mix, offsets_of, run_starts
+from dissensus.operators.joins import with_totals
 from dissensus.sources.scratch import materialize
 
 # One side of a tile holds about this many sketches, or this many texts with at most this many shingles in all.

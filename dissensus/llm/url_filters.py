@@ -14,8 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dissensus.llm.documents import is_small, unused_name
-from dissensus.llm.groups import with_totals
-from dissensus.operators.joins import lookup_join
+from dissensus.operators.joins import lookup_join, with_totals
 from dissensus.sources.scratch import materialize
 
 log = logging.getLogger(__name__)

@@ -5,9 +5,10 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from dissensus.llm.groups import components, with_totals
+from dissensus.llm.components import components
 from dissensus.llm.key_filter import KeyFilter
 from dissensus.llm.words import mix
+from dissensus.operators.joins import with_totals
 from dissensus.session import small_frame
 from tests.compare import assert_rows
 
