@@ -34,7 +34,7 @@ class Layout:
     """The shape of the output, and the seed of its order."""
 
     block_tokens: int = 2048
-    shard_blocks: int = 1024
+    shard_blocks: int = 256
     seed: int = 42
 
 
@@ -216,7 +216,7 @@ class Mix:
 
             return F.transform("uses", with_text)
 
-        texts = self._texts.distinct().join(uses, ["doc", "origin"])
+        texts = self._texts.dropDuplicates(["doc", "origin"]).join(uses, ["doc", "origin"])
         parts = texts.select("doc.doc_id", "origin", F.inline(let(words_of(F.col("text")), cut)))
         in_order = F.sort_array(F.collect_list(F.struct("at", "doc_id", "text")))
         filled = parts.repartition("shard").groupBy(*slot).agg(F.sum("n_words").alias("n_tokens"), in_order.alias("parts"))
