@@ -6,12 +6,14 @@ import tempfile
 import threading
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from dissensus.sources import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_NARROW_ROWS_PER_TASK = 250_000
 _choosing_folder = threading.Lock()
 
 
@@ -46,3 +48,11 @@ def materialize(table: DataFrame) -> DataFrame:
     """Compute a table once into the shared folder, for steps that read it several times."""
     shared_folder(table.sparkSession)
     return table.checkpoint()
+
+
+def materialize_narrow(table: DataFrame) -> DataFrame:
+    """The same for a table of short rows. However many tasks wrote it, it is read in as few as its rows need."""
+    written = Observation()
+    stored = materialize(table.observe(written, F.count("*").alias("rows")))
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return stored.coalesce(max(cores, written.get["rows"] // _NARROW_ROWS_PER_TASK))
