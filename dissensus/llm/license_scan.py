@@ -22,7 +22,7 @@ from dissensus.llm.license_templates import COMMON_LICENSES, Template
 from dissensus.llm.words import SPACES_AND_PUNCTUATION, Words, chunks, encoded, gram_hashes, list_array
 from dissensus.operators.joins import lookup_join
 from dissensus.session import small_frame
-from dissensus.sources.scratch import materialize
+from dissensus.sources.scratch import materialize_narrow
 
 MAX_DIAGONAL_GAP = 8
 
@@ -159,6 +159,6 @@ def scan_licenses(documents: DataFrame, templates: Sequence[Template] = COMMON_L
                 rows.append((words.counts[row], _verified(words, row, own or (), patterns)))
         return pa.array(rows, arrow_type)
 
-    bands = materialize(_voted_bands(documents, patterns).withColumnRenamed("bands", "matches"))
+    bands = materialize_narrow(_voted_bands(documents, patterns).withColumnRenamed("bands", "matches"))
     judged = attach(documents, broadcast_if_small(bands)).withColumn("matches", scanned("text", "matches"))
     return judged.withColumns({name: F.col("matches")[name] for name in schema.names})

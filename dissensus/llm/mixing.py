@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from dissensus.llm.documents import identity, is_small, let, words_of
 from dissensus.operators.joins import lookup_join
 from dissensus.operators.ranking import number_rows
-from dissensus.sources.scratch import materialize
+from dissensus.sources.scratch import materialize_narrow
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
@@ -73,7 +73,7 @@ def _targets(sizes: DataFrame, weights: Weights, share: float, max_epochs: float
     totals = sizes.groupBy("origin").agg(F.sum("size").alias("source_size")).withColumn("corpus", F.lit(0))
     numbered = number_rows(totals, ["corpus"], [F.col("origin.source").asc_nulls_last()])
     sources = numbered.select("origin", "source_size", F.col("position").alias("source_number"))
-    sources = materialize(sources.withColumn("weight", _weight(weights)))
+    sources = materialize_narrow(sources.withColumn("weight", _weight(weights)))
 
     level, cap = 0.0, F.col("source_size") * float(max_epochs)
     while True:
@@ -109,12 +109,12 @@ class Mix:
         # In a struct, the null source joins like any other.
         origin = F.struct(F.col("source").cast("string").alias("source")).alias("origin")
         self._texts = documents.select(identity().alias("doc"), origin, "text")
-        sizes = materialize(self._texts.select("doc", "origin", F.size(words_of(F.col("text"))).cast("long").alias("size")))
+        sizes = materialize_narrow(self._texts.select("doc", "origin", F.size(words_of(F.col("text"))).cast("long").alias("size")))
         self.sources = _targets(sizes, weights, share, max_epochs)
         self._few_sources = is_small(self.sources)
         drawn = self._with_source(sizes, "origin", "doc").withColumn("draw", F.xxhash64(F.lit(layout.seed), "doc"))
         sliced = drawn.withColumn("slice", F.shiftright("draw", 64 - _SLICE_BITS))
-        self._placed = materialize(_with_offsets(sliced, "size", ["draw", "doc"]))
+        self._placed = materialize_narrow(_with_offsets(sliced, "size", ["draw", "doc"]))
 
     def _with_source(self, rows: DataFrame, key: str, spread_by: str) -> DataFrame:
         return lookup_join(rows, self.sources, key, "inner", spread_by=spread_by, small=self._few_sources)
@@ -165,7 +165,7 @@ class Mix:
         A source's last block may be short, and ends each epoch. Its last slot is cut where the target is met.
         """
         length, seed = self.layout.block_tokens, F.lit(self.layout.seed)
-        counts = materialize(self.shard_counts().withColumn("slice", F.expr(f"shard div {_SHARDS_PER_SLICE}")))
+        counts = materialize_narrow(self.shard_counts().withColumn("slice", F.expr(f"shard div {_SHARDS_PER_SLICE}")))
         numbered = self._with_source(_with_offsets(counts, "count", ["shard"]), "source_number", "shard")
         turns = numbered.repartition("source_number", "shard").selectExpr(
             "*",

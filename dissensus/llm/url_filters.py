@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from dissensus.llm.documents import is_small, unused_name
 from dissensus.operators.joins import lookup_join, with_totals
-from dissensus.sources.scratch import materialize
+from dissensus.sources.scratch import materialize_narrow
 
 log = logging.getLogger(__name__)
 
@@ -108,16 +108,16 @@ def propagate(links: DataFrame, seeds: DataFrame, settings: Propagation = Propag
     directed = forward.union(links.select(F.lit(BLOCK), "target", "host"))
     counted = with_totals(directed, _NODE, F.count("*").alias("degree"), spread_by="target")
     part = F.pmod(F.xxhash64("target"), F.ceil(F.col("degree") / _EDGES_PER_PART))
-    edges = materialize(counted.withColumn("part", part))
-    parts = materialize(edges.select(*_NODE, "part").distinct())
+    edges = materialize_narrow(counted.withColumn("part", part))
+    parts = materialize_narrow(edges.select(*_NODE, "part").distinct())
 
     # `mass` is what reached a host in the last step, and `score` all that has reached it.
-    state = materialize(seeds.select(*_NODE, "mass", F.col("mass").alias("score")))
+    state = materialize_narrow(seeds.select(*_NODE, "mass", F.col("mass").alias("score")))
     for _ in range(settings.max_steps):
         moving = state.where("mass > 0").join(parts, _NODE).join(edges, [*_NODE, "part"])
         passed = settings.damping * F.col("mass") / F.col("degree")
         merged = state.withColumn("mass", F.lit(0.0)).union(moving.select("kind", "target", passed, passed))
-        state = materialize(merged.groupBy(*_NODE).agg(*(F.sum(name).alias(name) for name in ("mass", "score"))))
+        state = materialize_narrow(merged.groupBy(*_NODE).agg(*(F.sum(name).alias(name) for name in ("mass", "score"))))
         if (state.agg(F.max("mass")).first()[0] or 0) < settings.tolerance:
             break
     else:
@@ -141,8 +141,8 @@ def judge_urls(
     A null URL or one without `://` has an empty host and path, takes no part in the graph and is allowed. Null
     markup has no links, and long markup is read whole. Repeated rows each count as a page and get a verdict.
     """
-    summary = materialize(_host_summary(pages, rules))
-    scores = materialize(propagate(summary.where("target IS NOT NULL"), _seeds(summary, blocked_words), settings))
+    summary = materialize_narrow(_host_summary(pages, rules))
+    scores = materialize_narrow(propagate(summary.where("target IS NOT NULL"), _seeds(summary, blocked_words), settings))
 
     results = ("host", "path", "rule", "verdict", "trust", "distrust")
     page = unused_name(pages, "page")
