@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dissensus.operators.joins import fits_broadcast
 
 WORD = r"[^\x20\x09-\x0D]+"
+IDENTITY = "struct<doc_id: long, text_hash: long>"
 
 
 def words_of(text: Column) -> Column:

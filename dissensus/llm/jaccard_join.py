@@ -4,23 +4,26 @@
 2. An LSH forest proposes nodes that share a prefix. Unless their sketches rule it out, they become neighbours.
 3. Within each connected neighbourhood, the shingles give the exact Jaccard similarities.
 
-Both comparisons run in tiles of bounded size, and a tile returns one row per member, never its pairs.
+Both comparisons run in bounded tiles. In a large group, every member is first compared with one leader, and
+those that prove close enough to it are not compared with each other.
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dissensus.llm.components import components
-from dissensus.llm.documents import attach, broadcast_if_small, identified, identity, unused_name
-from dissensus.llm.lsh_forest import matched_prefixes, signatures
+from dissensus.llm.documents import IDENTITY, attach, broadcast_if_small, identified, identity, unused_name
+from dissensus.llm.lsh_forest import DEPTH, matched_prefixes, signatures
+from dissensus.llm.tiles import compare_parts, in_one_part, in_parts
 from dissensus.llm.words import Words, chunks, encoded, gram_hashes, list_array, mix, offsets_of, run_starts
-from dissensus.operators.joins import with_totals
-from dissensus.sources.scratch import materialize
+from dissensus.operators.joins import lookup_join, with_totals
+from dissensus.sources.scratch import materialize, materialize_narrow
 
 # One side of a tile holds about this many sketches, or this many texts with at most this many shingles in all.
 TILE_SKETCHES = 1024
@@ -29,9 +32,24 @@ TILE_SHINGLES = 2**19
 
 _COLUMNS_AT_ONCE = 4096
 _SKETCH_DEVIATIONS = 6
-_SIGNED = "doc struct<doc_id: long, text_hash: long>, high long, low long, size long, paths array<long>, sketch binary"
+_SIGNED = f"doc {IDENTITY}, high long, low long, size long, paths array<long>, sketch array<long>"
 
-Comparison = Callable[[Sequence[bytes], Sequence[bytes]], np.ndarray]
+
+@dataclass(frozen=True)
+class Similarity:
+    """Documents are linked from a Jaccard similarity of `threshold` between their sets of `shingle_words` words.
+
+    The forest finds a link right at the threshold with the probability `target_recall`, and closer ones more surely.
+    """
+
+    threshold: float = 0.8
+    shingle_words: int = 5
+    trees: int = 32
+    target_recall: float = 0.9999
+
+    def __post_init__(self) -> None:
+        if not (0 < self.threshold <= 1 and 0 < self.target_recall < 1 and self.shingle_words >= 1):
+            raise ValueError("threshold must be in (0, 1], target_recall in (0, 1) and shingle_words at least 1")
 
 
 def _shingle_sets(texts: Sequence[bytes], n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -64,174 +82,149 @@ def _signed(documents: DataFrame, n: int, trees: int) -> DataFrame:
                     "low": np.add.reduceat(mix(shingles), firsts).view(np.int64),
                     "size": np.diff(firsts, append=len(shingles)),
                     "paths": list_array(paths.ravel(), [trees] * len(firsts)),
-                    "sketch": pa.array([sketch.tobytes() for sketch in sketches], pa.binary()),
+                    "sketch": list_array(sketches.ravel(), [sketches.shape[1]] * len(firsts)),
                 }
             )
 
     return identified(documents).mapInArrow(sign, _SIGNED)
 
 
-def _sketches_agree(threshold: float) -> Comparison:
-    """Rules out only the pairs whose sketches differ far more than those of a pair at the threshold would."""
-
-    def compare(left: Sequence[bytes], right: Sequence[bytes]) -> np.ndarray:
-        bits, chance = 8 * len(left[0]), (1 - threshold) / 2
-        width = math.ceil(bits / 64)
-        ours, theirs = (np.array(side, f"S{8 * width}").view(np.uint64).reshape(-1, width).T for side in (left, right))
-        differing = sum(np.bitwise_count(own[:, None] ^ other).astype(np.int32) for own, other in zip(ours, theirs))
-        return differing <= bits * chance + _SKETCH_DEVIATIONS * math.sqrt(bits * chance * (1 - chance))
-
-    return compare
+def _jaccard(left: Sequence[bytes], right: Sequence[bytes], n: int) -> np.ndarray:
+    """Exact similarities. Intersections are a product of incidence matrices over the shingles that texts share."""
+    texts = left if left is right else [*left, *right]
+    owners, shingles = _shingle_sets(texts, n)
+    sizes, order = np.bincount(owners), np.argsort(shingles)
+    fresh = run_starts(shingles[order])
+    shared = ~(fresh & np.roll(fresh, -1))
+    rows, columns = owners[order][shared], np.cumsum(fresh[shared]) - 1
+    common = np.diag(sizes - np.bincount(rows, minlength=len(sizes))) if left is right else np.int64(0)
+    cuts = offsets_of(np.bincount(columns // _COLUMNS_AT_ONCE))
+    for start, end in zip(cuts, cuts[1:]):
+        held = np.zeros((len(texts), columns[end - 1] % _COLUMNS_AT_ONCE + 1), np.float32)
+        held[rows[start:end], columns[start:end] % _COLUMNS_AT_ONCE] = 1
+        common = common + (held[: len(left)] @ held[-len(right) :].T).astype(np.int64)
+    return common / (sizes[: len(left), None] + sizes[-len(right) :] - common)
 
 
-def _texts_agree(threshold: float, n: int) -> Comparison:
-    """The exact test. Intersections are a product of incidence matrices over the shingles that texts share."""
-
-    def compare(left: Sequence[bytes], right: Sequence[bytes]) -> np.ndarray:
-        texts = left if left is right else [*left, *right]
-        owners, shingles = _shingle_sets(texts, n)
-        sizes, order = np.bincount(owners), np.argsort(shingles)
-        fresh = run_starts(shingles[order])
-        shared = ~(fresh & np.roll(fresh, -1))
-        rows, columns = owners[order][shared], np.cumsum(fresh[shared]) - 1
-        common = np.diag(sizes - np.bincount(rows, minlength=len(sizes))) if left is right else np.int64(0)
-        cuts = offsets_of(np.bincount(columns // _COLUMNS_AT_ONCE))
-        for start, end in zip(cuts, cuts[1:]):
-            held = np.zeros((len(texts), columns[end - 1] % _COLUMNS_AT_ONCE + 1), np.float32)
-            held[rows[start:end], columns[start:end] % _COLUMNS_AT_ONCE] = 1
-            common = common + (held[: len(left)] @ held[-len(right) :].T).astype(np.int64)
-        return common / (sizes[: len(left), None] + sizes[-len(right) :] - common) >= threshold
-
-    return compare
-
-
-def _tiles(members: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Cut each group into its `parts` and pair them up. A part that meets itself has an empty `right` side."""
-    dealt = members.select(
-        *group,
-        F.struct("node", "copies", "content").alias("member"),
-        F.pmod(F.xxhash64("node"), "parts").alias("part"),
-        F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"),
-    )
-    sides = {"left": F.expr("part <= other"), "right": F.expr("part > other")}
-    tiles = dealt.groupBy(*group, F.least("part", "other"), F.greatest("part", "other")).agg(
-        *(F.sort_array(F.collect_list(F.when(side, F.col("member")))).alias(name) for name, side in sides.items())
-    )
-    return tiles.select(*sides)
-
+def _neighbourhoods(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each `node` that has a candidate, with the `root` of all nodes that candidates connect it to.
 
-def _least_connected(left: np.ndarray, right: np.ndarray, linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For the nodes on both sides of a tile, the least node that its links lead to."""
-    while True:
-        right = np.minimum(right, np.where(linked, left[:, None], right).min(axis=0))
-        lowered = np.minimum(left, np.where(linked, right, left[:, None]).min(axis=1))
-        if np.array_equal(lowered, left):
-            return left, right
-        left = lowered
+    Sketches rule out only the pairs that differ in far more bits than a pair at the threshold would.
+    """
+    bits, chance = similarity.trees * DEPTH, (1 - similarity.threshold) / 2
+    tolerance = bits * chance + _SKETCH_DEVIATIONS * math.sqrt(bits * chance * (1 - chance))
 
+    def sketches_agree(left: Sequence, right: Sequence) -> np.ndarray:
+        ours, theirs = (np.array(side, np.int64).view(np.uint64).T for side in (left, right))
+        differing = (np.bitwise_count(own[:, None] ^ other).astype(np.int32) for own, other in zip(ours, theirs))
+        return sum(differing) <= tolerance
 
-def _compared(tiles: DataFrame, compare: Comparison) -> DataFrame:
-    """For each linked `node` of each tile: the least node it is connected to, and its `links` to documents."""
+    bucket = ["tree", "prefix"]
+    matched = matched_prefixes(sets, similarity.trees, similarity.threshold, similarity.target_recall)
+    sketched = matched.join(sets.select("node", "copies", F.col("sketch").alias("content")), "node")
+    totals = F.count("*").alias("nodes"), F.min("node").alias("root"), F.min_by("content", "node").alias("leader")
+    led = with_totals(sketched, bucket, *totals, spread_by="node", having=F.expr("nodes > 1"))
+    from_leader = F.expr("aggregate(zip_with(content, leader, (a, b) -> bit_count(a ^ b)), 0, (sum, n) -> sum + n)")
+    members = materialize_narrow(led.withColumn("core", from_leader <= tolerance).drop("leader"))
+
+    strays = compare_parts(in_parts(members, bucket, F.lit(1 / TILE_SKETCHES)), bucket, sketches_agree)
+    stars = components(members.where("core").select("node", "root").union(strays.drop("links")))
+    return stars.select(F.explode(F.array("node", "root")).alias("node"), "root").distinct()
 
-    def summarise(left: list[dict], right: list[dict]) -> Iterator[np.ndarray]:
-        nodes, copies, contents = ours = list(zip(*(member.values() for member in left)))
-        other_nodes, other_copies, other_contents = zip(*(member.values() for member in right)) if right else ours
-        linked = compare(contents, other_contents)
-        roots, other_roots = _least_connected(np.array(nodes), np.array(other_nodes), linked)
-        if right:
-            yield np.array([other_nodes, other_roots, copies @ linked])
-        else:
-            np.fill_diagonal(linked, False)
-        yield np.array([nodes, roots, linked @ other_copies])
 
-    def compare_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sides = ((left.as_py(), right.as_py()) for left, right in zip(batch["left"], batch["right"]))
-            found = [rows for left, right in sides if left for rows in summarise(left, right)]
-            if found:
-                yield pa.record_batch(list(np.hstack(found)), ["node", "root", "links"])
+def _with_cores(members: DataFrame, closeness: float, n: int) -> DataFrame:
+    """Mark as `core` the members whose similarity to their group's most copied text is at least `closeness`."""
 
-    return tiles.mapInArrow(compare_tiles, "node long, root long, links long").where("links > 0")
+    @F.arrow_udf("boolean")
+    def is_close(contents: pa.Array, leaders: pa.Array) -> pa.Array:
+        pairs = zip(encoded(contents), encoded(leaders))
+        return pa.array([_jaccard([own], [leader], n).item() >= closeness for own, leader in pairs], pa.bool_())
 
+    leader = F.min_by("content", F.struct(-F.col("copies"), "doc")).alias("leader")
+    led = with_totals(members, ["root"], leader, spread_by="node")
+    return materialize(led.withColumn("core", is_close("content", "leader")).drop("leader"))
 
-def _with_roots(stars: DataFrame) -> DataFrame:
-    return stars.select(F.explode(F.array("node", "root")).alias("node"), "root").distinct()
 
+def _verified(documents: DataFrame, neighbours: DataFrame, similarity: Similarity, closeness: float) -> DataFrame:
+    """Rows of a `node`, a `root` that exact links connect it to, and a share of its `links` to documents."""
+    threshold, n = similarity.threshold, similarity.shingle_words
 
-def _neighbourhoods(sets: DataFrame, trees: int, threshold: float, target_recall: float) -> DataFrame:
-    """Each `node` that has a candidate, with the `root` of all nodes that candidates connect it to."""
-    bucket = ["tree", "prefix"]
-    matched = matched_prefixes(sets, trees, threshold, target_recall)
-    crowded = with_totals(matched, bucket, F.count("*").alias("nodes"), spread_by="node", having=F.expr("nodes > 1"))
-    members = crowded.join(sets.select("node", "copies", F.col("sketch").alias("content")), "node")
-    # Similar nodes meet in most trees, so most tiles come up many times.
-    tiles = _tiles(members.withColumn("parts", F.ceil(F.col("nodes") / TILE_SKETCHES)), bucket).distinct()
-    return _with_roots(components(_compared(tiles, _sketches_agree(threshold))))
-
+    def texts_agree(left: Sequence[bytes], right: Sequence[bytes]) -> np.ndarray:
+        return _jaccard(left, right, n) >= threshold
 
-def _verified(documents: DataFrame, neighbours: DataFrame, threshold: float, n: int) -> DataFrame:
     load = F.greatest(F.col("size") / TILE_SHINGLES, F.lit(1 / TILE_TEXTS))
-    members = with_totals(neighbours, ["root"], F.ceil(F.sum(load)).alias("parts"), spread_by="node")
-    members = materialize(members.select("doc", "root", "parts", "node", "copies"))
+    members = with_totals(neighbours, ["root"], (F.sum(load) > 1).alias("large"), spread_by="node")
+    members = materialize_narrow(members.select("doc", "root", "large", "node", "copies", "size"))
     texts = identified(documents).join(broadcast_if_small(members), "doc").dropDuplicates(["doc"])
-    tiles = _tiles(texts.withColumn("content", F.col("text").cast("binary")), ["root"])
-    return materialize(_compared(tiles, _texts_agree(threshold, n)))
+    texts = materialize(texts.withColumn("content", F.col("text").cast("binary")).drop("text"))
+    found = compare_parts(in_one_part(texts.where("NOT large")), ["root"], texts_agree)
+    if not members.where("large").isEmpty():
+        large = _with_cores(texts.where("large"), closeness, n)
+        totals = F.min("node").alias("first"), F.sum("copies").alias("documents")
+        cores = with_totals(large.where("core").select("node", "root", "copies"), ["root"], *totals, spread_by="node")
+        found = found.union(cores.selectExpr("node", "first", "documents - copies"))
+        found = found.union(compare_parts(in_parts(large, ["root"], load), ["root"], texts_agree))
+    return materialize_narrow(found)
+
 
+def _classes(documents: DataFrame, similarity: Similarity, closeness: float) -> DataFrame:
+    """For each `doc` that is linked to another row: its number of `rows`, its class's `first` doc, and its `n_links`.
 
-def _classes(documents: DataFrame, threshold: float, n: int, trees: int, target_recall: float) -> DataFrame:
-    """For each `doc` that is linked to another row: the `first` doc of its class, and its `n_links`."""
-    if not (0 < threshold <= 1 and 0 < target_recall < 1 and n >= 1):
-        raise ValueError("threshold must be in (0, 1], target_recall in (0, 1) and shingle_words at least 1")
-    signed = materialize(_signed(documents, n, trees))
+    Members that are at least `closeness` similar to the leader of a large group count as linked to each other.
+    """
+    signed = materialize_narrow(_signed(documents, similarity.shingle_words, similarity.trees))
     earliest = F.min(F.struct(F.isnull("doc.doc_id"), "doc"))["doc"]
     alike = (F.first(name).alias(name) for name in ("size", "paths", "sketch"))
     sets = signed.groupBy("high", "low").agg(earliest.alias("doc"), F.count("*").alias("copies"), *alike)
-    sets = materialize(sets.withColumn("node", F.monotonically_increasing_id()))
+    sets = materialize_narrow(sets.withColumn("node", F.monotonically_increasing_id()))
 
-    neighbours = _neighbourhoods(sets, trees, threshold, target_recall).join(sets, "node")
-    verified = _verified(documents, neighbours, threshold, n)
+    neighbours = _neighbourhoods(sets, similarity).join(sets.select("node", "doc", "copies", "size"), "node")
+    verified = _verified(documents, neighbours, similarity, closeness)
 
     links = verified.groupBy("node").agg(F.sum("links").alias("links"))
     linked = (
         sets.join(links, "node", "left")
         .join(components(verified), "node", "left")
         .selectExpr("high", "low", "doc", "coalesce(root, node) AS root", "zeroifnull(links) + copies - 1 AS n_links")
-        .where("n_links > 0")
     )
-    classes = with_totals(linked, ["root"], earliest.alias("first"), spread_by="high").drop("doc")
-    return signed.select("doc", "high", "low").distinct().join(classes, ["high", "low"]).select("doc", "first", "n_links")
+    classes = with_totals(linked.where("n_links > 0"), ["root"], earliest.alias("first"), spread_by="high").drop("doc")
+    rows = signed.groupBy("doc", "high", "low").agg(F.count("*").alias("rows"))
+    labelled = lookup_join(rows, classes, ["high", "low"], "inner", spread_by="doc", small=False)
+    return materialize_narrow(labelled.select("doc", "rows", "first", "n_links"))
 
 
-def jaccard_join(
-    documents: DataFrame, threshold: float = 0.8, shingle_words: int = 5, trees: int = 32, target_recall: float = 0.9999
-) -> DataFrame:
-    """Link the documents whose sets of word shingles have a Jaccard similarity of at least `threshold`.
+def jaccard_join(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """Link the documents whose sets of word shingles are similar. No link is false.
 
     Returns the documents with `n_links`, the number of other rows each is linked to, and `class_id`, the least
-    id among the rows its links lead to. No link is false. One right at the threshold is found with the
-    probability `target_recall`, and closer ones more surely. The work within a neighbourhood grows with the
-    square of its different texts, but not with their copies.
+    id among the rows its links lead to. Copies cost no comparisons, and nor do texts within half the allowed
+    distance of their group's leader, which the triangle inequality links. Any other text is compared with its
+    whole neighbourhood.
 
     Words lie between ASCII white space. Texts are read whole, and one that is shorter than a shingle is linked
     to its copies only. Null and blank texts have no links. Repeated rows are linked like any copies, and rows
     are compared whatever their ids; a class in which no row has an id has a null `class_id`.
     """
-    classes = materialize(_classes(documents, threshold, shingle_words, trees, target_recall))
+    classes = _classes(documents, similarity, closeness=(1 + similarity.threshold) / 2 + 1e-12)
     findings = broadcast_if_small(classes.select("doc", F.col("first.doc_id").alias("class_id"), "n_links"))
     return attach(documents, findings).withColumns(
         {"class_id": F.coalesce("class_id", "doc_id"), "n_links": F.zeroifnull("n_links")}
     )
 
 
-def drop_near_duplicates(
-    documents: DataFrame, threshold: float = 0.8, shingle_words: int = 5, trees: int = 32, target_recall: float = 0.9999
-) -> DataFrame:
-    """Keep exactly one row, with the least id, of each class of `jaccard_join`. Rows without links all stay."""
-    key, first, copy = (unused_name(documents, name) for name in ("doc", "first", "copy"))
-    classes = materialize(_classes(documents, threshold, shingle_words, trees, target_recall))
-    verdicts = classes.select(F.col("doc").alias(key), (F.col("doc") == F.col("first")).alias(first))
-    judged = documents.withColumn(key, identity()).join(verdicts, key, "left")
-    numbered = judged.where(F.coalesce(first, F.lit(True))).withColumn(
-        copy, F.row_number().over(Window.partitionBy(key).orderBy(key))
-    )
-    return numbered.where(F.isnull(first) | (F.col(copy) == 1)).drop(key, first, copy)
+def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """Keep exactly one row, with the least id, of each class of `jaccard_join`. Rows without links all stay.
+
+    No links have to be counted, so any text that is linked to its group's leader costs no further comparison.
+    """
+    classes = _classes(documents, similarity, closeness=similarity.threshold)
+    key = unused_name(documents, "doc")
+
+    def among(docs: DataFrame, how: str) -> DataFrame:
+        listed = broadcast_if_small(docs.select(F.col("doc").alias(key)))
+        return documents.withColumn(key, identity()).join(listed, key, how)
+
+    kept, repeated = among(classes.where("doc != first OR rows > 1"), "anti"), classes.where("doc = first AND rows > 1")
+    if not repeated.isEmpty():
+        kept = kept.union(among(repeated, "semi").dropDuplicates([key]))
+    return kept.drop(key)

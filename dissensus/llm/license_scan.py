@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from dissensus.llm.documents import attach, broadcast_if_small, identified, is_small
+from dissensus.llm.documents import IDENTITY, attach, broadcast_if_small, identified, is_small
 from dissensus.llm.license_templates import COMMON_LICENSES, Template
 from dissensus.llm.words import SPACES_AND_PUNCTUATION, Words, chunks, encoded, gram_hashes, list_array
 from dissensus.operators.joins import lookup_join
@@ -26,7 +26,8 @@ from dissensus.sources.scratch import materialize_narrow
 
 MAX_DIAGONAL_GAP = 8
 
-_SCANNED = "n_words long, matches array<struct<first_word: long, last_word: long, template: int, label: string, score: double>>"
+_MATCH = "struct<first_word: long, last_word: long, template: int, label: string, score: double>"
+_SCANNED = f"n_words long, matches array<{_MATCH}>"
 
 
 def _folded_words(texts: Sequence[bytes]) -> Words:
@@ -100,7 +101,7 @@ def _document_grams(documents: DataFrame, lengths: Sequence[int]) -> DataFrame:
                 grams = gram_hashes(hashes, k)[words.windows(k)].view(np.int64)
                 yield pa.record_batch({"doc": batch["doc"], "grams": list_array(grams, (words.counts - k + 1).clip(0))})
 
-    rolled = identified(documents).mapInArrow(roll, "doc struct<doc_id: long, text_hash: long>, grams array<long>")
+    rolled = identified(documents).mapInArrow(roll, f"doc {IDENTITY}, grams array<long>")
     return rolled.select("doc", F.posexplode("grams").alias("position", "gram"))
 
 

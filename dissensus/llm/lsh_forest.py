@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from dissensus.llm.words import mix
 from dissensus.operators.joins import with_totals
 from dissensus.session import collect_summary
-from dissensus.sources.scratch import materialize
+from dissensus.sources.scratch import materialize_narrow
 
 DEPTH = 8
 
@@ -25,7 +25,8 @@ def signatures(shingles: np.ndarray, firsts: np.ndarray, trees: int) -> tuple[np
     values = shingles.astype(np.uint32) | 1
     factors = mix(np.arange(1, trees * DEPTH + 1)).astype(np.uint32) | 1
     least = mix(np.column_stack([np.minimum.reduceat(values * factor, firsts) for factor in factors]))
-    return least.astype(np.uint8).view("<i8"), np.packbits(least >> 63 == 1, axis=1)
+    bits = np.pad(least >> 63 == 1, ((0, 0), (0, -len(factors) % 64)))
+    return least.astype(np.uint8).view("<i8"), np.packbits(bits, axis=1).view("<i8")
 
 
 def recall(depths: Sequence[int], similarity: float) -> float:
@@ -84,7 +85,7 @@ def matched_prefixes(sets: DataFrame, trees: int, threshold: float, target_recal
         raise ValueError(f"{trees} trees can't reach a recall of {target_recall} at a similarity of {threshold}")
     floor = max(1, enough[-1] - 1)
     entries = sets.select("node", F.posexplode("paths").alias("tree", "path")).withColumn("stem", _prefix(floor))
-    company = F.count("*").alias("company")
-    entries = materialize(with_totals(entries, ["tree", "stem"], company, spread_by="node", having=F.expr("company > 1")))
+    company, not_alone = F.count("*").alias("company"), F.expr("company > 1")
+    entries = materialize_narrow(with_totals(entries, ["tree", "stem"], company, spread_by="node", having=not_alone))
     depths = shorten_prefixes(_pairs_by_depth(entries, floor), trees, floor, threshold, target_recall)
     return entries.select("tree", _prefix(F.lit(depths)[F.col("tree")]).alias("prefix"), "node")

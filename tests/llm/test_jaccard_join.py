@@ -5,7 +5,7 @@ import pytest
 
 from dissensus.llm import jaccard_join as module
 from dissensus.llm import queries
-from dissensus.llm.jaccard_join import drop_near_duplicates, jaccard_join
+from dissensus.llm.jaccard_join import Similarity, drop_near_duplicates, jaccard_join
 from dissensus.llm.lsh_forest import DEPTH, recall, shorten_prefixes, signatures
 from dissensus.llm.words import mix
 from tests.compare import assert_rows
@@ -66,8 +66,10 @@ def test_links_and_classes_are_exact(spark):
 def test_groups_larger_than_a_tile_lose_no_link(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(module, "TILE_SKETCHES", 9)
     monkeypatch.setattr(module, "TILE_TEXTS", 4)
-    result = jaccard_join(documents(spark, corpus()), threshold=0.85, shingle_words=3)
-    assert_rows(result.select("doc_id", "class_id", "n_links"), by_all_pairs(corpus(), 0.85, 3))
+    table, similarity, expected = documents(spark, corpus()), Similarity(0.85, 3), by_all_pairs(corpus(), 0.85, 3)
+    assert_rows(jaccard_join(table, similarity).select("doc_id", "class_id", "n_links"), expected)
+    kept = {row.doc_id for row in drop_near_duplicates(table, similarity).collect()}
+    assert kept == {class_id for _, class_id, _ in expected}
 
 
 def test_one_row_of_each_class_stays(spark):
