@@ -136,14 +136,14 @@ def _principal_axes(cells: DataFrame, width: int) -> np.ndarray:
     return axes.T[variances > _NO_VARIANCE * variances.max()]
 
 
-def fit_logistic_regression(cells: DataFrame, training: CellSummary, exact_weights: bool) -> LinearModel:
+def fit_logistic_regression(cells: DataFrame, training: CellSummary) -> LinearModel:
     """Minimise the summed log loss plus half the squared weights.
 
     The predictors are strongly correlated, and each step of the optimiser is a Spark job. Turning them
     to their principal axes changes neither loss nor penalty, but usually saves most of the steps.
 
     Probabilities settle long before the weights of a tiny cluster do, which hardly move the mean loss.
-    Only `exact_weights` waits for those, at up to seven times the steps.
+    The tolerance is therefore set by the penalty, which bounds the error of every weight.
     """
     cells = _laid_out(cells)
     axes = _principal_axes(cells, len(training.predictors))
@@ -153,7 +153,7 @@ def fit_logistic_regression(cells: DataFrame, training: CellSummary, exact_weigh
         regParam=penalty,
         standardization=False,
         maxIter=1000,
-        tol=penalty * _WEIGHT_ERROR**2 if exact_weights else _LOSS_ERROR,
+        tol=penalty * _WEIGHT_ERROR**2,
         **_COLUMNS,
     )
     model = estimator.fit(_training_table(cells, F.expr(_affine(axes, np.zeros(len(axes)))), len(axes), training))

@@ -140,8 +140,10 @@ def test_upserts_read_the_same_before_and_after_folders_are_merged(spark, tmp_pa
     settings("spark.sql.shuffle.partitions", "5")
     reopened = UpsertTable(spark, str(tmp_path), PAIRS, ["key"])
     assert_rows(reopened.read(small_frame(spark, [("b",), ("e",), ("z",)], "key string")), [("b", 7), ("e", 5)])
-    superseded, opened = {Path(folder).parts[-2:] for folder in table.superseded_folders()}, opened_folders(table.read())
-    assert len(opened) <= 4 and not superseded & opened
+    superseded = {Path(folder).parts[-2:] for folder in table.superseded_folders()}
+    opened = opened_folders(table.read())
+    # Merging in pairs leaves a bucket about one folder for each doubling of the deliveries.
+    assert len(opened) <= 3 * table.buckets and superseded and not superseded & opened
     assert superseded | opened == {folder.parts[-2:] for folder in tmp_path.glob("version=*/bucket=*")}
 
 
