@@ -53,7 +53,8 @@ def _suspects(blocks: Blocks, max_edits: int, min_words: int) -> DataFrame:
     """The distinct lines that may be near a different one, each with its first occurrence as `line`.
 
     The vocabulary is hashed into 2 * max_edits + 1 classes. An edit touches at most two, so near lines have
-    the same words in at least one class. Lines that share no class with another need no variants.
+    the same words in at least one class. Lines that share no class with another need no variants. And for a
+    single edit, a line may lack a word only if it shares a class with one whose length has the other parity.
     """
     classes = 2 * max_edits + 1
 
@@ -63,22 +64,26 @@ def _suspects(blocks: Blocks, max_edits: int, min_words: int) -> DataFrame:
         sums = np.tile(np.arange(classes, dtype=np.uint64), len(lines.texts))
         np.add.at(sums, words.owner * classes + (hashes >> 40).astype(np.int32) % classes, hashes)
         long_enough = np.flatnonzero(words.counts >= min_words)
-        return long_enough, np.column_stack([lines.high.view(np.uint64), mix(sums).reshape(-1, classes)])[long_enough]
+        by_class = mix(sums).reshape(-1, classes)
+        by_parity = mix(by_class + (words.counts[:, None] % 2).astype(np.uint64))
+        return long_enough, np.column_stack([lines.high.view(np.uint64), by_class, by_parity])[long_enough]
 
     def suspected(block: Block, shared: pa.Table) -> pa.Table:
         lines = _Lines(block)
         rows, keys = keyed(lines)
         counts = corpus_counts(shared, keys.ravel()).reshape(keys.shape)
-        rows = rows[(counts[:, 1:] != counts[:, :1]).any(axis=1)]
+        copies, by_class, by_parity = np.split(counts, [1, 1 + classes], axis=1)
+        suspect = (by_class != copies).any(axis=1)
+        rows, may_lack = rows[suspect], (by_class != by_parity).any(axis=1)[suspect] | (max_edits > 1)
         texts = pa.array([lines.texts[row] for row in rows], pa.binary())
-        return pa.table({"text": texts, "doc_id": lines.ids[rows], "place": lines.places[rows]})
+        return pa.table({"text": texts, "may_lack": may_lack, "doc_id": lines.ids[rows], "place": lines.places[rows]})
 
     shared = blocks.shared_keys(lambda block: keyed(_Lines(block))[1].ravel())
-    found = blocks.meet(shared, suspected, "text binary, doc_id long, place long")
-    return found.groupBy("text").agg(F.min(F.struct("doc_id", "place")).alias("line"))
+    found = blocks.meet(shared, suspected, "text binary, may_lack boolean, doc_id long, place long")
+    return found.groupBy("text", "may_lack").agg(F.min(F.struct("doc_id", "place")).alias("line"))
 
 
-def variant_keys(words: Words, max_edits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def variant_keys(words: Words, max_edits: int, may_lack: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The line and the polynomial hash of every variant with up to `max_edits` holes, in bounded batches."""
     powers = np.cumprod(np.full(words.counts.max(initial=0) + 1, BASE, np.uint64))
     terms = words.hashes() * powers[expand(words.counts)[1]]
@@ -93,7 +98,7 @@ def variant_keys(words: Words, max_edits: int) -> Iterator[tuple[np.ndarray, np.
         if holes == max_edits:
             return
         for deleted in (1, 0):
-            choices = words.counts[lines] - free + 1 - deleted
+            choices = (words.counts[lines] - free + 1 - deleted) * (may_lack[lines] | deleted)
             for rows in bounded_slices(choices, _VARIANTS_AT_ONCE):
                 parent, step = expand(choices[rows])
                 line, hole, now_moved = lines[rows][parent], free[rows][parent] + step, moved + 1 - deleted
@@ -121,7 +126,7 @@ def _near_repeats(suspects: DataFrame, max_edits: int) -> DataFrame:
 
     def variants(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
-            for rows, keys in variant_keys(Words(encoded(batch["text"])), max_edits):
+            for rows, keys in variant_keys(Words(encoded(batch["text"])), max_edits, np.array(batch["may_lack"])):
                 yield pa.record_batch({"key": keys.view(np.int64), "line": batch["line"].take(rows)})
 
     def verified(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,7 +138,7 @@ def _near_repeats(suspects: DataFrame, max_edits: int) -> DataFrame:
     totals = F.min("line").alias("earliest"), F.count("*").alias("lines")
     joined = with_totals(keys, ["key"], *totals, spread_by="line", having=F.col("lines") > 1)
     pairs = joined.where("line != earliest").select("line", "earliest").distinct()
-    texts = pairs.join(suspects.toDF("earlier", "earliest"), "earliest").join(suspects, "line")
+    texts = pairs.join(suspects.selectExpr("text AS earlier", "line AS earliest"), "earliest").join(suspects, "line")
     return texts.select("line.place", "text", "earlier").mapInArrow(verified, "place long")
 
 

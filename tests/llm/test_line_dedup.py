@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -44,8 +45,8 @@ def by_all_pairs(rows: Rows, max_edits: int, min_words: int) -> list[tuple]:
 
 @given(LINES, LINES, st.integers(1, 3))
 def test_lines_share_a_variant_exactly_if_they_are_within_the_bound(left, right, edits):
-    keys = [set(), set()]
-    for lines, variants in variant_keys(Words([" ".join(line).encode() for line in (left, right)]), edits):
+    keys, both = [set(), set()], Words([" ".join(line).encode() for line in (left, right)])
+    for lines, variants in variant_keys(both, edits, np.ones(2, bool)):
         for line, key in zip(lines, variants):
             keys[line].add(key)
     assert bool(keys[0] & keys[1]) == within_edits(left, right, edits) == (distance(left, right) <= edits)
