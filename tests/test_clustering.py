@@ -84,18 +84,22 @@ def test_a_sampled_silhouette_is_close_and_repeatable(spark):
     assert_rows(silhouette.silhouettes(table.repartition(7), ["scaled"], sample_size=1000, block_size=300), estimate)
 
 
-def test_the_default_sample_keeps_its_bound_where_scores_lie_at_both_extremes(spark):
+def test_a_sample_keeps_its_bound_where_scores_lie_at_both_extremes(spark):
     # Each of two places has its own cluster. A third cluster has members in both, who all score -1.
-    rows = spark.range(90_000).selectExpr(
+    rows = spark.range(20_000).selectExpr(
         "string(id) AS subreddit",
         "array(double(id % 2)) AS scaled",
-        "map(3, int(IF(id < 45_450, id % 2, 2))) AS clusters",
+        "map(3, int(IF(id < 10100, id % 2, 2))) AS clusters",
     )
-    scores = silhouette.silhouettes(materialize(rows), ["scaled"], silhouette.SAMPLE_SIZE)
-    (estimate,) = scores.select("*", silhouette.is_estimate(silhouette.SAMPLE_SIZE)).collect()
+    scores = silhouette.silhouettes(materialize(rows), ["scaled"], sample_size=2000)
+    (estimate,) = scores.select("*", silhouette.is_estimate(2000)).collect()
     assert estimate.is_estimate and estimate.scaled_silhouette == pytest.approx(0.01, abs=1e-6)
 
 
+def test_the_default_sample_is_large_enough_for_any_scores():
+    assert 2 * np.exp(-silhouette.SAMPLE_SIZE * 0.02**2 / 2) < 1e-6
+
+
 def test_the_estimate_is_exact_when_there_are_few_communities(spark, awkward_data):
     exact = clustering.silhouette_by_k(spark, awkward_data).collect()
     assert_rows(clustering.approx_silhouette(spark, awkward_data), exact)
