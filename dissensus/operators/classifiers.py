@@ -88,8 +88,7 @@ class Classifier:
 
 
 def _fit(name: str, cells: DataFrame, scaling: Scaling, training: CellSummary, seed: int) -> Model | None:
-    too_few = name in BOOSTING and sum(training.sizes) < 2 * BOOSTING[name].min_leaf_rows
-    if len(training.clusters) < 2 or not training.predictors or too_few:
+    if len(training.clusters) < 2 or not training.predictors:
         return None
     scaled = cells.select("cluster", scaling.of_columns(training.predictors).alias(INPUTS), "weight")
     if name in BOOSTING:

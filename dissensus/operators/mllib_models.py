@@ -87,20 +87,21 @@ class BoostingSettings:
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Trees that tell one class from the rest. Their last input is the number of the class in question."""
+    """Trees that tell a class from those after it. Their last input is the number of the class in question."""
 
     trees: GBTClassificationModel
     classes: int
 
     def with_probabilities(self, rows: DataFrame) -> DataFrame:
-        """Ask about each class in turn, and scale the answers to add up to 1."""
-        scored = rows.withColumns({"_predictors": F.col(INPUTS), "_odds": F.array().cast("array<double>")})
-        for number in range(self.classes):
+        """Ask about each class in turn. It gets that share of what the classes before it have left."""
+        start = {"_predictors": F.col(INPUTS), "_shares": F.array().cast("array<double>"), "_left": F.lit(1.0)}
+        scored = rows.withColumns(start)
+        for number in range(self.classes - 1):
             question = scored.withColumn(INPUTS, array_to_vector(F.array_append("_predictors", float(number))))
-            answer = F.array_append("_odds", vector_to_array(PROBABILITIES)[1])
-            scored = self.trees.transform(question).withColumn("_odds", answer).drop(PROBABILITIES)
-        total = F.aggregate("_odds", F.lit(0.0), lambda so_far, odds: so_far + odds)
-        return scored.withColumn(PROBABILITIES, F.transform("_odds", lambda odds: odds / total))
+            no, yes = (F.col("_left") * vector_to_array(PROBABILITIES)[answer] for answer in (0, 1))
+            answered = self.trees.transform(question)
+            scored = answered.withColumns({"_shares": F.array_append("_shares", yes), "_left": no}).drop(PROBABILITIES)
+        return scored.withColumn(PROBABILITIES, F.array_append("_shares", F.col("_left")))
 
     def split_counts(self) -> np.ndarray:
         """How many of the trees' nodes split on each predictor."""
@@ -188,29 +189,35 @@ def fit_random_forest(cells: DataFrame, training: CellSummary, seed: int) -> For
     return Forest(estimator.fit(_training_table(examples, F.col(INPUTS), len(training.predictors), training)).copy())
 
 
-def fit_boosted_trees(cells: DataFrame, training: CellSummary, settings: BoostingSettings, seed: int) -> BoostedTrees:
-    """Boost one class against the rest, for all classes in one ensemble (Schapire and Singer, 1999).
+def fit_boosted_trees(
+    cells: DataFrame, training: CellSummary, settings: BoostingSettings, seed: int
+) -> BoostedTrees | None:
+    """Boost each class against the rest, that is, against the rarer classes after it, all in one ensemble.
 
-    MLlib's boosting knows two classes only. So each cell is paired with every class, and the trees learn
-    whether it is the cell's own. An example thus counts once per class, which the least leaf size allows for.
+    MLlib's boosting knows two classes only. So a cell is asked about each class up to its own, and the trees
+    learn the answers. An example may thus be in a leaf several times, which the least leaf size allows for.
+    There is no model if the examples can't fill two leaves.
     """
     classes, width = len(training.clusters), len(training.predictors)
-    paired = _laid_out(cells.select("*", F.posexplode(F.lit(list(training.clusters))).alias("number", "candidate")))
-    attributes = {"num_attrs": width + 1, "attrs": {"nominal": [{"idx": width, "num_vals": classes}]}}
-    questions = paired.select(
-        array_to_vector(F.array_append(INPUTS, F.col("number").cast("double"))).alias(
-            INPUTS, metadata={"ml_attr": attributes}
-        ),
-        (F.col("cluster") == F.col("candidate")).cast("double").alias("label"),
+    own = F.array_position(F.lit(list(training.clusters)), F.col("cluster")) - 1
+    asked = _laid_out(cells.withColumn("number", F.explode(F.sequence(F.lit(0), F.least(own, F.lit(classes - 2))))))
+    inputs = array_to_vector(F.array_append(INPUTS, F.col("number").cast("double")))
+    questions = asked.select(
+        inputs.alias(INPUTS, metadata={"ml_attr": {"num_attrs": width + 1}}),
+        (F.col("number") == own).cast("double").alias("label"),
         "weight",
     )
+    answers = sum(size * min(number + 1, classes - 1) for number, size in enumerate(training.sizes))
+    least_share = max((settings.min_leaf_rows - 1) * (classes - 1) + 0.5, 0) / answers
+    if least_share >= 0.5:
+        return None
     estimator = GBTClassifier(
         featuresCol=INPUTS,
         weightCol="weight",
         maxIter=settings.rounds,
         maxDepth=settings.depth,
         stepSize=settings.learning_rate,
-        minWeightFractionPerNode=max(settings.min_leaf_rows - 0.5, 0) / sum(training.sizes),
+        minWeightFractionPerNode=least_share,
         maxBins=_BINS,
         seed=seed,
     )

@@ -1,4 +1,5 @@
 import os
+from contextlib import contextmanager
 from dataclasses import replace
 
 import pytest
@@ -62,12 +63,18 @@ def output(spark, tmp_path):
     return Output(spark, str(tmp_path / "output"))
 
 
-@pytest.fixture(scope="module")
-def brief_boosting():
-    """For tests of how jobs fit together. The models' own tests boost for all rounds."""
+@contextmanager
+def boosting_rounds(rounds: int):
+    """Boost briefly, where a test is not about how well the full models predict. Each round takes several jobs."""
     with pytest.MonkeyPatch.context() as patch:
         for name, full in BOOSTING.items():
-            patch.setitem(BOOSTING, name, replace(full, rounds=2))
+            patch.setitem(BOOSTING, name, replace(full, rounds=rounds))
+        yield
+
+
+@pytest.fixture(scope="module")
+def brief_boosting():
+    with boosting_rounds(2):
         yield
 
 
