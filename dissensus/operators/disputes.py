@@ -7,7 +7,6 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dissensus.functions.labels import mask_size
 from dissensus.operators import features
 from dissensus.operators.joins import with_totals
 from dissensus.session import small_frame
@@ -22,7 +21,8 @@ def _with_other_raters(by_rater: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     for part, emotions in taxonomy.parts.items():
         for name, mask in (("chosen", f"any_mask{part}"), ("skipped", f"~all_mask{part}")):
             twice = (f"IF(sum(getbit({mask}, {bit})) > 1, {1 << bit}L, 0L)" for bit in range(len(emotions)))
-            totals += [F.expr(f"bit_or({mask}) AS {name}{part}"), F.expr(" | ".join(twice)).alias(f"{name}_twice{part}")]
+            totals.append(F.expr(f"bit_or({mask}) AS {name}{part}"))
+            totals.append(F.expr(" | ".join(twice)).alias(f"{name}_twice{part}"))
     return with_totals(by_rater, ["comment_id"], *totals, spread_by="rater_id")
 
 

@@ -54,20 +54,21 @@ def lookup_join(
     return spread.join(copies.hint("merge"), [*names, "_salt"], how).drop("_salt")
 
 
-def _probably_among(rows: DataFrame, keys: DataFrame, count: int) -> DataFrame:
-    """Drop most rows that match no key without a shuffle, by a Bloom filter that sets three bits of a cell."""
+def bloom_split(rows: DataFrame, keys: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
+    """Without a shuffle, part the rows that may match one of `count` keys from those that surely don't."""
     draw = f"xxhash64({', '.join(keys.columns)})"
     cell = F.expr(f"pmod({draw}, {min(count // 4 + 1, MAX_FILTER_CELLS)})")
     bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({draw}, {shift}) & 63))" for shift in (40, 46, 52)))
-    cells = keys.groupBy(cell.alias("_cell")).agg(F.bit_or(bits).alias("_bits"))
-    return rows.join(F.broadcast(cells), (cell == F.col("_cell")) & (bits.bitwiseAND(F.col("_bits")) == bits), "semi")
+    cells = F.broadcast(keys.groupBy(cell.alias("_cell")).agg(F.bit_or(bits).alias("_bits")))
+    passes = (cell == cells["_cell"]) & (bits.bitwiseAND(cells["_bits"]) == bits)
+    return rows.join(cells, passes, "semi"), rows.join(cells, passes, "anti")
 
 
 def semi_join(rows: DataFrame, keys: DataFrame, *, spread_by: str) -> DataFrame:
     """The rows that match one of the keys. Few of the others are shuffled, whether or not the keys can be broadcast."""
     count, size = _rows_and_bytes(keys)
     small = size <= _broadcast_limit(keys)
-    likely = rows if small else _probably_among(rows, keys, count)
+    likely = rows if small else bloom_split(rows, keys, count)[0]
     return lookup_join(likely, keys, keys.columns, "semi", spread_by=spread_by, small=small).select(*rows.columns)
 
 

@@ -43,7 +43,8 @@ class Conditions:
 
 
 def _nulls(columns: Sequence[str]) -> Conditions:
-    return Conditions({name: f"{quoted(name)} IS NULL" for name in columns}, ("column_name", "null_count", "null_share"))
+    conditions = {name: f"{quoted(name)} IS NULL" for name in columns}
+    return Conditions(conditions, ("column_name", "null_count", "null_share"))
 
 
 def _votes(labels: Sequence[str]) -> Conditions:

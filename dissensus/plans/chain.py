@@ -28,12 +28,12 @@ def chain_summary(output: Output) -> DataFrame:
     stored = Stored(output.spark, output.folder)
     labelled = labelling.members_of(stored.labelled()).withColumnRenamed("comments", "labelled_rows")
     disagreement = stored.profiles().where(F.col("feature") == "annotator_disagreement_score")
-    held_out = output.parquet.load("holdout_labels", schema_of(subreddit=STRING, k=INT)).groupBy("k", "subreddit").count()
+    held_out = output.parquet.load("holdout_labels", schema_of(subreddit=STRING, k=INT))
     return (
         stored.sweep()
         .join(stored.vectors().select("subreddit", "comment_count"), "subreddit")
         .join(labelled, ["k", "cluster", "subreddit"], "left")
-        .join(held_out, ["k", "subreddit"], "left")
+        .join(held_out.groupBy("k", "subreddit").count(), ["k", "subreddit"], "left")
         .join(F.broadcast(stored.scores()), "k")
         .join(F.broadcast(disagreement.select("k", "cluster", "z")), ["k", "cluster"], "left")
         .select(

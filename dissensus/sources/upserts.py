@@ -120,8 +120,9 @@ class UpsertTable:
         return [self._folder(version, bucket) for bucket, folders in live.items() for version, _ in folders]
 
     def _due_for_merging(self) -> dict[int, Folders]:
-        newest = {bucket: folders[-self.merge_every :] for bucket, folders in self._live.items()}
-        return {bucket: own for bucket, own in newest.items() if len(own) == self.merge_every and own[0][1] == own[-1][1]}
+        count = self.merge_every
+        newest = {bucket: folders[-count:] for bucket, folders in self._live.items() if len(folders) >= count}
+        return {bucket: folders for bucket, folders in newest.items() if len({merges for _, merges in folders}) == 1}
 
     def _scan(self, live: dict[int, Folders]) -> DataFrame:
         schema = StructType(list(self.schema)).add("version", "integer")

@@ -78,7 +78,7 @@ def metrics(actual, predicted) -> list[float]:
     """Accuracy, then precision, recall and F1 as plain means over the classes and as weighted ones."""
     scores, sizes = [], []
     for label in np.union1d(actual, predicted):
-        right, said, size = ((actual == label) & (predicted == label)).sum(), sum(predicted == label), sum(actual == label)
+        right, said, size = sum(predicted[actual == label] == label), sum(predicted == label), sum(actual == label)
         scores.append((right / max(said, 1), right / max(size, 1), 2 * right / (said + size)))
         sizes.append(size)
     means = (*np.mean(scores, axis=0), *np.average(scores, axis=0, weights=sizes))
