@@ -122,18 +122,18 @@ class Blocks:
         """
         new = StructType.fromDDL(added)
         kept = {own: name for own, name in zip(self._own_names, self._names) if name.lower() not in new.names}
-        new_columns = to_arrow_schema(new)
+        schema = StructType([*self._rows.select(*kept).schema, *new])
+        expected = to_arrow_schema(schema)
 
         def edited(block: Block, own: pa.Table) -> pa.Table:
             values, before = edit(block, own), block.rows["text"]
             text = pc.if_else(before.is_null(), before, pa.array(values["text"], pa.binary()).view(pa.string()))
             columns = {name: block.rows[name] for name in kept} | {"text": text}
-            return pa.table(columns | {field.name: pa.array(values[field.name], field.type) for field in new_columns})
+            return pa.table(values | columns, expected)
 
         addressed = marks.withColumns(
             {"block": F.shiftright("place", 32).cast("int"), "position": F.col("place") % 2**32}
         ).drop("place")
-        schema = StructType([*self._rows.select(*kept).schema.toNullable(), *new])
         return self.meet(addressed, edited, schema).toDF(*kept.values(), *new.names)
 
 

@@ -99,6 +99,13 @@ def test_tables_without_words(spark, remove, rows):
     assert_rows(remove(documents(spark, rows)), [(*row, 0, 0, []) for row in rows])
 
 
+def test_columns_of_any_type_pass_through(spark, settings):
+    settings("spark.sql.session.timeZone", "Asia/Tokyo")
+    extras = "timestamp'2025-03-01' AS seen", "map('a', array(1)) AS tags", "struct(1.5 AS x) AS point", "NULL AS gap"
+    table = documents(spark, [(1, "one"), (2, None)]).selectExpr("*", *extras)
+    assert_rows(remove_repeated_windows(table).select(*table.columns), table.collect())
+
+
 def test_the_sketch_spares_unique_windows_the_exact_pass(spark):
     rows = [(n, prose(n, 500)) for n in range(1, 40)] + [(50, PASSAGE), (51, PASSAGE), (52, "same " * 200)]
     assert candidate_windows(Blocks(documents(spark, rows)), 13, 2).count() == 2 * (64 - 12)
