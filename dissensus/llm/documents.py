@@ -2,10 +2,10 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dissensus.operators.joins import fits_broadcast
+from dissensus.operators.joins import bloom_split, fits_broadcast
 
 WORD = r"[^\x20\x09-\x0D]+"
 IDENTITY = "struct<doc_id: long, text_hash: long>"
@@ -49,6 +49,26 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if is_small(stored) else stored.hint("merge")
 
 
+def with_texts(wanted: DataFrame, documents: DataFrame) -> DataFrame:
+    """Add the `text` to a materialised table with one row per `doc`. Few of the other texts are shuffled."""
+    likely, _ = bloom_split(identified(documents), wanted.select("doc"), wanted.count())
+    return likely.dropDuplicates(["doc"]).join(wanted.hint("merge"), "doc")
+
+
+def without(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """Drop the rows of each `doc` of a materialised table, all but one where it says `keep_one`.
+
+    Few of the other rows are shuffled.
+    """
+    key, keep_one, copy = (unused_name(documents, name) for name in ("doc", "keep_one", "copy"))
+    listed = unwanted.select(F.col("doc").alias(key), F.col("keep_one").alias(keep_one))
+    likely, spared = bloom_split(documents.withColumn(key, identity()), listed.select(key), listed.count())
+    numbered = likely.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key)))
+    stays = F.isnull(keep_one) | F.col(keep_one) & (F.col(copy) == 1)
+    checked = numbered.join(listed.hint("merge"), key, "left").where(stays)
+    return spared.drop(key).union(checked.drop(key, keep_one, copy))
+
+
 def attach(documents: DataFrame, findings: DataFrame) -> DataFrame:
     """Add the columns of `findings`, which has at most one row per `doc`. They are null where it has none."""
     key = unused_name(documents, "doc")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dissensus.llm.components import components
-from dissensus.llm.documents import IDENTITY, attach, broadcast_if_small, identified, identity, unused_name
+from dissensus.llm.documents import IDENTITY, attach, broadcast_if_small, identified, with_texts, without
 from dissensus.llm.lsh_forest import DEPTH, matched_prefixes, signatures
 from dissensus.llm.tiles import compare_parts, in_one_part, in_parts
 from dissensus.llm.words import Words, chunks, encoded, gram_hashes, list_array, mix, offsets_of, run_starts
@@ -155,8 +155,7 @@ def _verified(documents: DataFrame, neighbours: DataFrame, similarity: Similarit
     load = F.greatest(F.col("size") / TILE_SHINGLES, F.lit(1 / TILE_TEXTS))
     members = with_totals(neighbours, ["root"], (F.sum(load) > 1).alias("large"), spread_by="node")
     members = materialize_narrow(members.select("doc", "root", "large", "node", "copies", "size"))
-    texts = identified(documents).join(broadcast_if_small(members), "doc").dropDuplicates(["doc"])
-    texts = materialize(texts.withColumn("content", F.col("text").cast("binary")).drop("text"))
+    texts = materialize(with_texts(members, documents).withColumn("content", F.col("text").cast("binary")).drop("text"))
     found = compare_parts(in_one_part(texts.where("NOT large")), ["root"], texts_agree)
     if not members.where("large").isEmpty():
         large = _with_cores(texts.where("large"), closeness, n)
@@ -218,13 +217,4 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     No links have to be counted, so any text that is linked to its group's leader costs no further comparison.
     """
     classes = _classes(documents, similarity, closeness=similarity.threshold)
-    key = unused_name(documents, "doc")
-
-    def among(docs: DataFrame, how: str) -> DataFrame:
-        listed = broadcast_if_small(docs.select(F.col("doc").alias(key)))
-        return documents.withColumn(key, identity()).join(listed, key, how)
-
-    kept, repeated = among(classes.where("doc != first OR rows > 1"), "anti"), classes.where("doc = first AND rows > 1")
-    if not repeated.isEmpty():
-        kept = kept.union(among(repeated, "semi").dropDuplicates([key]))
-    return kept.drop(key)
+    return without(documents, classes.where("doc != first OR rows > 1").withColumn("keep_one", F.expr("doc = first")))
