@@ -15,9 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType
 
-from dissensus.llm.documents import IDENTITY, attach, broadcast_if_small, identified, is_small
+from dissensus.llm.documents import IDENTITY, attach, identified, is_small, with_texts
 from dissensus.llm.license_templates import COMMON_LICENSES, Template
 from dissensus.llm.words import SPACES_AND_PUNCTUATION, Words, chunks, encoded, gram_hashes, list_array
 from dissensus.operators.joins import lookup_join
@@ -26,8 +26,7 @@ from dissensus.sources.scratch import materialize_narrow
 
 MAX_DIAGONAL_GAP = 8
 
-_MATCH = "struct<first_word: long, last_word: long, template: int, label: string, score: double>"
-_SCANNED = f"n_words long, matches array<{_MATCH}>"
+_MATCHES = "array<struct<first_word: long, last_word: long, template: int, label: string, score: double>>"
 
 
 def _folded_words(texts: Sequence[bytes]) -> Words:
@@ -148,18 +147,20 @@ def scan_licenses(documents: DataFrame, templates: Sequence[Template] = COMMON_L
     texts have no words and no matches.
     """
     patterns = [_Pattern.of(template, k) for template in templates]
-    schema = StructType.fromDDL(_SCANNED)
-    arrow_type = to_arrow_type(schema)
+    matches_type = to_arrow_type(DataType.fromDDL(_MATCHES))
 
-    @F.arrow_udf(schema)
-    def scanned(texts: pa.Array, bands: pa.Array) -> pa.Array:
-        rows = []
-        for batch in chunks([pa.record_batch({"text": texts, "bands": bands})]):
+    def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches):
             words = _folded_words(encoded(batch["text"]))
-            for row, own in enumerate(batch["bands"].to_pylist()):
-                rows.append((words.counts[row], _verified(words, row, own or (), patterns)))
-        return pa.array(rows, arrow_type)
-
-    bands = materialize_narrow(_voted_bands(documents, patterns).withColumnRenamed("bands", "matches"))
-    judged = attach(documents, broadcast_if_small(bands)).withColumn("matches", scanned("text", "matches"))
-    return judged.withColumns({name: F.col("matches")[name] for name in schema.names})
+            matches = [_verified(words, row, own, patterns) for row, own in enumerate(batch["bands"].to_pylist())]
+            yield pa.record_batch({"doc": batch["doc"], "matches": pa.array(matches, matches_type)})
+
+    @F.arrow_udf("long")
+    def word_counts(texts: pa.Array) -> pa.Array:
+        batches = chunks([pa.record_batch({"text": texts})])
+        return pa.array(np.concatenate([_folded_words(encoded(batch["text"])).counts for batch in batches]))
+
+    bands = materialize_narrow(_voted_bands(documents, patterns))
+    found = with_texts(bands, documents).mapInArrow(verify, f"doc {IDENTITY}, matches {_MATCHES}")
+    scanned = attach(documents.withColumn("n_words", word_counts("text")), found.hint("merge"))
+    return scanned.withColumn("matches", F.coalesce("matches", F.array().cast(_MATCHES)))
