@@ -23,7 +23,8 @@ class KeyFilter:
         """Build the filter on Spark from a column of 64-bit hashes. It takes 32 MB at most."""
         size = min(2 ** table.count().bit_length(), MAX_CELLS)
         bits = " | ".join(f"shiftleft(1L, int(shiftright({column}, {shift}) & 63))" for shift in _BIT_FIELDS)
-        filled = table.groupBy(F.expr(f"{column} & {size - 1} AS cell")).agg(F.expr(f"bit_or({bits}) AS bits")).toArrow()
+        by_cell = table.groupBy(F.expr(f"{column} & {size - 1} AS cell"))
+        filled = by_cell.agg(F.expr(f"bit_or({bits}) AS bits")).toArrow()
         cells = np.zeros(size, np.int64)
         cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
         return cls(cells.view(np.uint64))

@@ -109,7 +109,8 @@ class Mix:
         # In a struct, the null source joins like any other.
         origin = F.struct(F.col("source").cast("string").alias("source")).alias("origin")
         self._texts = documents.select(identity().alias("doc"), origin, "text")
-        sizes = materialize_narrow(self._texts.select("doc", "origin", F.size(words_of(F.col("text"))).cast("long").alias("size")))
+        size = F.size(words_of(F.col("text"))).cast("long")
+        sizes = materialize_narrow(self._texts.select("doc", "origin", size.alias("size")))
         self.sources = _targets(sizes, weights, share, max_epochs)
         self._few_sources = is_small(self.sources)
         drawn = self._with_source(sizes, "origin", "doc").withColumn("draw", F.xxhash64(F.lit(layout.seed), "doc"))
@@ -218,8 +219,8 @@ class Mix:
 
         texts = self._texts.dropDuplicates(["doc", "origin"]).join(uses, ["doc", "origin"])
         parts = texts.select("doc.doc_id", "origin", F.inline(let(words_of(F.col("text")), cut)))
-        in_order = F.sort_array(F.collect_list(F.struct("at", "doc_id", "text")))
-        filled = parts.repartition("shard").groupBy(*slot).agg(F.sum("n_words").alias("n_tokens"), in_order.alias("parts"))
+        in_order = F.sort_array(F.collect_list(F.struct("at", "doc_id", "text"))).alias("parts")
+        filled = parts.repartition("shard").groupBy(*slot).agg(F.sum("n_words").alias("n_tokens"), in_order)
         return filled.select(
             "shard",
             (F.row_number().over(Window.partitionBy("shard").orderBy(*slot[1:])) - 1).alias("slot"),

@@ -142,7 +142,8 @@ def judge_urls(
     markup has no links, and long markup is read whole. Repeated rows each count as a page and get a verdict.
     """
     summary = materialize_narrow(_host_summary(pages, rules))
-    scores = materialize_narrow(propagate(summary.where("target IS NOT NULL"), _seeds(summary, blocked_words), settings))
+    links, seeds = summary.where("target IS NOT NULL"), _seeds(summary, blocked_words)
+    scores = materialize_narrow(propagate(links, seeds, settings))
 
     results = ("host", "path", "rule", "verdict", "trust", "distrust")
     page = unused_name(pages, "page")

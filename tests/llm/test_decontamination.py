@@ -109,5 +109,5 @@ def test_query_flags_the_sample_documents_that_share_long_runs_with_items(spark,
         return {row.doc_id for row in corpus if runs(row.text, length) & tested}
 
     corpus, items = (queries.read(spark, medium_data, name).collect() for name in ("documents", "benchmark"))
-    flagged = {row.doc_id for row in queries.benchmark_contamination(spark, medium_data).where("contaminated").collect()}
+    flagged = {row.doc_id for row in queries.benchmark_contamination(spark, medium_data).collect() if row.contaminated}
     assert flagged and sharing(13) <= flagged <= sharing(5)

@@ -69,10 +69,12 @@ def test_removes_exactly_the_lines_near_an_earlier_one(spark, as_if_large, max_e
 
 def test_odd_rows(spark):
     line, long_line = prose(1, 9), prose(2, 50_000)
-    rows = [(1, None), (2, ""), (None, line), (3, line), (3, line), (4, long_line), (5, f"{edited(long_line, 1, 1)}\nend")]
+    rows = [(1, None), (2, ""), (None, line), (3, line), (3, line), (4, long_line)]
+    rows.append((5, f"{edited(long_line, 1, 1)}\nend"))
     expected = [(1, None, 0, 0), (2, "", 0, 0), (None, line, 1, 0), (3, line, 1, 0), (3, "", 1, 1)]
+    expected += [(4, long_line, 1, 0), (5, "end", 2, 1)]
     result = remove_repeated_lines(with_clashing_columns(documents(spark, rows)))
-    assert_rows(result.select("doc_id", "text", "n_lines", "n_removed"), [*expected, (4, long_line, 1, 0), (5, "end", 2, 1)])
+    assert_rows(result.select("doc_id", "text", "n_lines", "n_removed"), expected)
     assert_columns_survive(result, ["n_lines", "n_removed"])
 
 

@@ -17,7 +17,8 @@ PAGES = "page_id long, url string, html string"
 def ruled(url: str | None) -> tuple:
     host, path = re.match("([^/?#]*)([^?#]*)", (url or "").partition("://")[2]).groups()
     host = re.sub("[A-Z]", lambda letter: letter[0].lower(), host)
-    fitting = [rule for rule in queries.URL_RULES if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)]
+    on_host = [rule for rule in queries.URL_RULES if f".{host}".endswith(f".{rule.host}")]
+    fitting = [rule for rule in on_host if path.startswith(rule.path)]
     rule = max(fitting, key=lambda rule: len(rule.name), default=None)
     return host, path, rule and rule.name, rule and rule.verdict
 
@@ -30,8 +31,9 @@ def assert_follows_rules(result, pages) -> None:
 def test_parsing_and_the_longest_rule(spark):
     urls = [
         *(None, "", "example.net/en/", "://", "http://net", "http://net/", "http://planet/", "http://x.net?a=/en/"),
-        *("HTTP://WWW.Example.NET/en/A?b#c", "http://example.net/EN/", "http://example.net/en", "http://badexample.net/en/"),
-        *("http://É.example.com/de/é", "http://example.com:80/de/", "http://a.org/fr/#x", "a://b/c://d.net/", "x://a\n.net/\nb"),
+        *("HTTP://WWW.Example.NET/en/A?b#c", "http://example.net/EN/", "http://example.net/en"),
+        *("http://É.example.com/de/é", "http://example.com:80/de/", "http://a.org/fr/#x", "a://b/c://d.net/"),
+        *("http://badexample.net/en/", "x://a\n.net/\nb"),
         *("http://example.net/en/", "http://example.net/en/", f"http://a.org/fr/{'x' * 100_000}"),
     ]
     pages = [(n % 18 or None, url, None if n % 2 else f"<a {'x' * 100_000}") for n, url in enumerate(urls)]
@@ -67,7 +69,7 @@ def test_distrust_reaches_those_who_link_to_blocked_hosts_unless_they_are_truste
     sites = {
         "trusted.test": '<a href="https://reviewer.test/">a review</a>',
         "reviewer.test": "<a class=x href='//Casino-Win.test/play'>avoid this</a>",
-        "farm.test": '<A HREF=http://bad.test>1</A> <a href="http://bad.test/2">2</a> <a href="http://farm.test/">3</a>',
+        "farm.test": '<A HREF=http://bad.test>1</A> <a href="http://bad.test/2">2</a> <a href="//farm.test/">3</a>',
         "feeder.test": '<a href="https://farm.test/">more</a>',
         "tout.test": '<a href="https://casino-win.test/">1</a> <a href="https://casino.test/">2</a>',
         "bad.test": '<a href="https://victim.test/">we like them</a>',
