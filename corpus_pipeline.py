@@ -5,6 +5,8 @@ but the last return the same columns that they were given. Null, empty and repea
 stage's operator describes.
 """
 
+import argparse
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from dissensus.llm.line_dedup import remove_repeated_lines
 from dissensus.llm.mixing import Mix
 from dissensus.llm.quality_rules import apply_rules
 from dissensus.llm.queries import SOURCE_WEIGHTS, read
+from dissensus.session import build_session
 from dissensus.sources.output import Output
 
 
@@ -77,3 +80,15 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     for name, stage in STAGES:
         docs = folder.store(name, stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="folder in which each stage stores its result")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.data, options.output)
+
+
+if __name__ == "__main__":
+    main()
