@@ -57,7 +57,8 @@ def test_failing_lines_go_and_a_document_that_loses_most_is_rejected(spark):
 def test_a_filter_on_the_verdict_neither_repeats_the_work_nor_shuffles(spark, small_data):
     judged = apply_rules(queries.read(spark, small_data, "documents"))
     plan = physical_plan(judged.where("kept"))
-    assert plan.count("regexp_extract_all") == 1 and not re.search("Exchange|Python|Arrow", plan)
+    assert plan.count("regexp_extract_all") == physical_plan(judged).count("regexp_extract_all")
+    assert plan.count("xxhash64") == 1 and not re.search("Exchange|Python|Arrow", plan)
 
 
 def test_empty_table(spark):
