@@ -24,6 +24,7 @@ ALLOW, BLOCK = "allow", "block"
 _LINKED_HOST = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s<>]+)"""
 _EDGES_PER_PART = 100_000
 _NODE = ["kind", "host"]
+_PART = [*_NODE, "part"]
 
 
 @dataclass(frozen=True)
@@ -98,6 +99,21 @@ def _seeds(summary: DataFrame, blocked_words: Sequence[str]) -> DataFrame:
     return ruled.union(suspicious).where("mass > 0").groupBy(*_NODE).agg(F.max("mass").alias("mass"))
 
 
+def _walk(edges: DataFrame, seeds: DataFrame, settings: Propagation) -> DataFrame:
+    """Per kind and host, its `score`: all the `mass` that has reached it, step by step."""
+    parts = materialize_narrow(edges.select(*_PART).distinct())
+    state = materialize_narrow(seeds.select(*_NODE, "mass", F.col("mass").alias("score")))
+    for _ in range(settings.max_steps):
+        moving = state.where("mass > 0").join(parts, _NODE).join(edges.hint("merge"), _PART)
+        passed = settings.damping * F.col("mass") / F.col("degree")
+        merged = state.withColumn("mass", F.lit(0.0)).union(moving.select("kind", "target", passed, passed))
+        state = materialize_narrow(merged.groupBy(*_NODE).agg(*(F.sum(name).alias(name) for name in ("mass", "score"))))
+        if (state.agg(F.max("mass")).first()[0] or 0) < settings.tolerance:
+            return state
+    log.warning("Trust and distrust were still spreading after %d steps", settings.max_steps)
+    return state
+
+
 def propagate(links: DataFrame, seeds: DataFrame, settings: Propagation = Propagation()) -> DataFrame:
     """The `trust` and `distrust` of every `host` that gets any.
 
@@ -108,20 +124,12 @@ def propagate(links: DataFrame, seeds: DataFrame, settings: Propagation = Propag
     directed = forward.union(links.select(F.lit(BLOCK), "target", "host"))
     counted = with_totals(directed, _NODE, F.count("*").alias("degree"), spread_by="target")
     part = F.pmod(F.xxhash64("target"), F.ceil(F.col("degree") / _EDGES_PER_PART))
-    edges = materialize_narrow(counted.withColumn("part", part))
-    parts = materialize_narrow(edges.select(*_NODE, "part").distinct())
-
-    # `mass` is what reached a host in the last step, and `score` all that has reached it.
-    state = materialize_narrow(seeds.select(*_NODE, "mass", F.col("mass").alias("score")))
-    for _ in range(settings.max_steps):
-        moving = state.where("mass > 0").join(parts, _NODE).join(edges, [*_NODE, "part"])
-        passed = settings.damping * F.col("mass") / F.col("degree")
-        merged = state.withColumn("mass", F.lit(0.0)).union(moving.select("kind", "target", passed, passed))
-        state = materialize_narrow(merged.groupBy(*_NODE).agg(*(F.sum(name).alias(name) for name in ("mass", "score"))))
-        if (state.agg(F.max("mass")).first()[0] or 0) < settings.tolerance:
-            break
-    else:
-        log.warning("Trust and distrust were still spreading after %d steps", settings.max_steps)
+    # Cached in the join's own order, the edges are shuffled once for all steps. A lost part is recomputed.
+    edges = counted.withColumn("part", part).repartition(*_PART).sortWithinPartitions(*_PART).persist()
+    try:
+        state = _walk(edges, seeds, settings)
+    finally:
+        edges.unpersist()
 
     def total(kind: str) -> Column:
         return F.sum(F.when(F.col("kind") == kind, F.col("score")).otherwise(0.0))
