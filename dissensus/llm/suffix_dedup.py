@@ -10,7 +10,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from dissensus.llm.blocks import BLOCK_BYTES, Block, Blocks, corpus_counts, later_occurrences
 from dissensus.llm.spans import cut_windows
