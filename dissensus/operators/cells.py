@@ -3,7 +3,7 @@
 The predictors follow from three valence counts, the number of disputed emotions and one flag. That
 allows fewer than 10,000 combinations however many comments there are, and their counts are all that
 any of the classifiers can learn from. So the examples are scanned once, and every fit, fold and
-score works on the cells.
+score starts from the cells.
 """
 
 from collections.abc import Sequence

@@ -113,7 +113,7 @@ def _lloyd(
             refill = farthest_from is not None and len(empty) > 0
             if refill:
                 means[empty[0]] = farthest_from(np.delete(means, empty, axis=0))
-            if refill or ((means - centres) ** 2).sum() > tolerance:
+            if ((means - centres) ** 2).sum() > (_STANDSTILL if refill else tolerance):
                 moving[run] = means
     return [fits[run] for run in range(len(starts))]
 
