@@ -4,6 +4,7 @@ Within one query the texts are shuffled once, and each pass reads that shuffle a
 keys and places move, and a block sends each key once however often it has it.
 """
 
+import math
 from collections.abc import Callable, Sequence
 
 import numpy as np
@@ -17,6 +18,7 @@ from pyspark.sql.types import StructType
 from dissensus.llm.words import encoded, list_array, run_starts
 
 BLOCK_BYTES = 4 * 2**20
+MAX_FAN_OUT = 2**15
 OCCURRENCES = "high long, low long, doc_id long, places array<long>"
 
 _ROW_BYTES = 64
@@ -58,6 +60,44 @@ def _contents(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return highs.astype(np.uint64) << 32 | lows.view(np.uint32), counts
 
 
+def _receivers(sender: int, keys: np.ndarray, fan_out: int, hop: int) -> np.ndarray:
+    """Each hop replaces one digit of the sender's number by that digit of the key's shard."""
+    unit = fan_out**hop
+    return sender + ((keys >> 32).astype(np.int64) // unit % fan_out - sender // unit % fan_out) * unit
+
+
+def _answers(parcels: pa.Table, keys: np.ndarray, totals: np.ndarray) -> pa.Table:
+    """Tell the senders of parcels the totals of their keys, where these are above 1."""
+    senders = np.repeat(parcels["sender"].to_numpy(), pc.list_value_length(parcels["counts"]).to_numpy())
+    shared = totals > 1
+    return _parcels(parcels["block"][0].as_py(), senders[shared], keys[shared], totals[shared])
+
+
+def _add_up(parcels: pa.Table) -> pa.Table:
+    keys, counts = _contents(parcels)
+    distinct = pc.dictionary_encode(keys).indices.to_numpy()
+    return _answers(parcels, keys, np.bincount(distinct, counts)[distinct])
+
+
+def _pass_back(parcels: pa.Table, answers: pa.Table) -> pa.Table:
+    keys, _ = _contents(parcels)
+    return _answers(parcels, keys, corpus_counts(answers, keys))
+
+
+def _answered(parcels: DataFrame, fan_out: int, hops: range) -> DataFrame:
+    """The answers to parcels that have the given hops still to go."""
+    if not hops:
+        return parcels.groupBy("block").applyInArrow(_add_up, _PARCELS)
+
+    def relay(received: pa.Table) -> pa.Table:
+        number, (keys, counts) = received["block"][0].as_py(), _contents(received)
+        keys, distinct = np.unique(keys, return_inverse=True)
+        return _parcels(number, _receivers(number, keys, fan_out, hops[0]), keys, np.bincount(distinct, counts))
+
+    answers = _answered(parcels.groupBy("block").applyInArrow(relay, _PARCELS), fan_out, hops[1:])
+    return parcels.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_pass_back, _PARCELS)
+
+
 def corpus_counts(shared: pa.Table, keys: np.ndarray) -> np.ndarray:
     """How often the corpus has each of a block's own keys, given the block's part of `Blocks.shared_keys`."""
     repeated, counts = _contents(shared)
@@ -97,23 +137,18 @@ class Blocks:
     def shared_keys(self, keys_of: Callable[[Block], np.ndarray]) -> DataFrame:
         """Messages that tell each block which of its 64-bit keys the corpus has more than once, and how often.
 
-        The blocks' counts are added up in as many shards as there are blocks, by the upper half of the key.
+        The blocks' counts are added up in as many shards as there are blocks, by the upper half of the key. With
+        more than `MAX_FAN_OUT` blocks they get there in hops, and are combined on the way, so that no task sends
+        or receives more parcels than that.
         """
-        shards = self.count
+        hops = max(1, math.ceil(math.log(self.count, MAX_FAN_OUT)))
+        fan_out = math.ceil(self.count ** (1 / hops))
 
         def count(block: Block) -> pa.Table:
             keys, counts = np.unique(keys_of(block), return_counts=True)
-            return _parcels(block.number, (keys >> 32) % shards, keys, counts)
-
-        def merge(parcels: pa.Table) -> pa.Table:
-            keys, counts = _contents(parcels)
-            senders = np.repeat(parcels["sender"].to_numpy(), pc.list_value_length(parcels["counts"]).to_numpy())
-            distinct = pc.dictionary_encode(keys).indices.to_numpy()
-            totals = np.bincount(distinct, counts)[distinct]
-            shared = totals > 1
-            return _parcels(parcels["block"][0].as_py(), senders[shared], keys[shared], totals[shared])
+            return _parcels(block.number, _receivers(block.number, keys, fan_out, 0), keys, counts)
 
-        return self.scan(count, _PARCELS).groupBy("block").applyInArrow(merge, _PARCELS)
+        return _answered(self.scan(count, _PARCELS), fan_out, range(1, hops))
 
     def rewrite(self, marks: DataFrame, edit: Callable[[Block, pa.Table], dict], added: str) -> DataFrame:
         """The documents with the `text` and the `added` columns that `edit` gives for all rows of a block.

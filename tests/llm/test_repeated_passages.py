@@ -4,7 +4,7 @@ from functools import partial
 
 import pytest
 
-from dissensus.llm import queries, queries_sql
+from dissensus.llm import blocks, queries, queries_sql
 from dissensus.llm.blocks import Blocks
 from dissensus.llm.substring_dedup import candidate_windows, remove_repeated_windows
 from dissensus.llm.suffix_dedup import remove_repeated_passages
@@ -83,6 +83,13 @@ def test_removes_exactly_the_windows_of_earlier_documents(spark, as_if_large, re
     assert_rows(observed(remove(documents(spark, corpus()))), by_dictionary(corpus(), window))
 
 
+@pytest.mark.parametrize("remove, window", list(zip(OPERATORS, (13, 50))))
+def test_counts_that_are_relayed_over_several_hops_give_the_same_result(spark, monkeypatch, remove, window):
+    monkeypatch.setattr(blocks, "MAX_FAN_OUT", 5)
+    result = remove(documents(spark, corpus()), block_bytes=20_000)
+    assert_rows(observed(result), by_dictionary(corpus(), window))
+
+
 @pytest.mark.parametrize("remove", OPERATORS)
 def test_keeps_the_layout_and_other_columns_and_shuffles_texts_once(spark, remove):
     rows = [(1, PASSAGE), (2, f"one\n\ntwo {PASSAGE}\nthree\tfour")]
@@ -108,7 +115,8 @@ def test_columns_of_any_type_pass_through(spark, settings):
 
 def test_the_sketch_spares_unique_windows_the_exact_pass(spark):
     rows = [(n, prose(n, 500)) for n in range(1, 40)] + [(50, PASSAGE), (51, PASSAGE), (52, "same " * 200)]
-    assert candidate_windows(Blocks(documents(spark, rows)), 13, 2).count() == 2 * (64 - 12)
+    candidates = candidate_windows(Blocks(documents(spark, rows)), 13, 2).collect()
+    assert sum(len(row.places) for row in candidates) == 2 * (64 - 12)
 
 
 def test_query_matches_its_sql(spark, small_data, tmp_path):
