@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ _BIT_FIELDS = (40, 46, 52)
 class KeyFilter:
     """Never denies a key it was built from. Beyond some 30 million keys it lets ever more others through."""
 
-    cells: np.ndarray
+    cells: Broadcast
 
     @classmethod
     def of(cls, table: DataFrame, column: str) -> "KeyFilter":
@@ -27,9 +28,10 @@ class KeyFilter:
         filled = by_cell.agg(F.expr(f"bit_or({bits}) AS bits")).toArrow()
         cells = np.zeros(size, np.int64)
         cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
-        return cls(cells.view(np.uint64))
+        return cls(table.sparkSession.sparkContext.broadcast(cells.view(np.uint64)))
 
     def find(self, keys: np.ndarray) -> np.ndarray:
         """The positions of the keys that may be in the filter."""
         wanted = np.bitwise_or.reduce([np.uint64(1) << (keys >> shift & 63) for shift in _BIT_FIELDS])
-        return np.flatnonzero(self.cells[keys.view(np.int64) & (len(self.cells) - 1)] & wanted == wanted)
+        cells = self.cells.value
+        return np.flatnonzero(cells[keys.view(np.int64) & (len(cells) - 1)] & wanted == wanted)
