@@ -56,3 +56,15 @@ def materialize_narrow(table: DataFrame) -> DataFrame:
     stored = materialize(table.observe(written, F.count("*").alias("rows")))
     cores = table.sparkSession.sparkContext.defaultParallelism
     return stored.coalesce(max(cores, written.get["rows"] // _NARROW_ROWS_PER_TASK))
+
+
+def materialize_measured(table: DataFrame) -> DataFrame:
+    """The same as a Parquet table, for a loop that joins each pass's result with itself.
+
+    A checkpoint inherits its plan's estimated size, and a join multiplies estimates. Their digits would thus
+    double with every join, until planning stalls. A table is estimated by its files instead.
+    """
+    spark = table.sparkSession
+    folder = fresh_folder(spark, "pass")
+    table.write.parquet(folder)
+    return spark.read.schema(table.schema).parquet(folder)
