@@ -5,7 +5,8 @@
 3. Within each connected neighbourhood, the shingles give the exact Jaccard similarities.
 
 Both comparisons run in bounded tiles. In a large group, every member is first compared with one leader, and
-those that prove close enough to it are not compared with each other.
+those that prove close enough to it are not compared with each other. If many are left, as in a long chain of
+revisions, each goes only to the tiles that hold its own candidates.
 """
 
 import math
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from dissensus.llm.components import components
 from dissensus.llm.documents import IDENTITY, attach, broadcast_if_small, identified, with_texts, without
 from dissensus.llm.lsh_forest import DEPTH, matched_prefixes, signatures
-from dissensus.llm.tiles import compare_parts, in_one_part, in_parts
+from dissensus.llm.tiles import compare_parts, in_one_part, in_parts, meet_all, meet_candidates
 from dissensus.llm.words import Words, chunks, encoded, gram_hashes, list_array, mix, offsets_of, run_starts
 from dissensus.operators.joins import lookup_join, with_totals
 from dissensus.sources.scratch import materialize, materialize_narrow
@@ -29,6 +30,8 @@ from dissensus.sources.scratch import materialize, materialize_narrow
 TILE_SKETCHES = 1024
 TILE_TEXTS = 512
 TILE_SHINGLES = 2**19
+# Meeting this many parts outright costs a text less than finding out which of them hold its candidates.
+FEW_PARTS = 4
 
 _COLUMNS_AT_ONCE = 4096
 _SKETCH_DEVIATIONS = 6
@@ -106,7 +109,7 @@ def _jaccard(left: Sequence[bytes], right: Sequence[bytes], n: int) -> np.ndarra
     return common / (sizes[: len(left), None] + sizes[-len(right) :] - common)
 
 
-def _neighbourhoods(sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _neighbourhoods(sets: DataFrame, matched: DataFrame, similarity: Similarity) -> DataFrame:
     """Each `node` that has a candidate, with the `root` of all nodes that candidates connect it to.
 
     Sketches rule out only the pairs that differ in far more bits than a pair at the threshold would.
@@ -120,14 +123,13 @@ def _neighbourhoods(sets: DataFrame, similarity: Similarity) -> DataFrame:
         return sum(differing) <= tolerance
 
     bucket = ["tree", "prefix"]
-    matched = matched_prefixes(sets, similarity.trees, similarity.threshold, similarity.target_recall)
     sketched = matched.join(sets.select("node", "copies", F.col("sketch").alias("content")), "node")
     totals = F.count("*").alias("nodes"), F.min("node").alias("root"), F.min_by("content", "node").alias("leader")
     led = with_totals(sketched, bucket, *totals, spread_by="node", having=F.expr("nodes > 1"))
     from_leader = F.expr("aggregate(zip_with(content, leader, (a, b) -> bit_count(a ^ b)), 0, (sum, n) -> sum + n)")
     members = materialize_narrow(led.withColumn("core", from_leader <= tolerance).drop("leader"))
 
-    strays = compare_parts(in_parts(members, bucket, F.lit(1 / TILE_SKETCHES)), bucket, sketches_agree)
+    strays = compare_parts(meet_all(in_parts(members, bucket, F.lit(1 / TILE_SKETCHES))), bucket, sketches_agree)
     stars = components(members.where("core").select("node", "root").union(strays.drop("links")))
     return stars.select(F.explode(F.array("node", "root")).alias("node"), "root").distinct()
 
@@ -145,7 +147,16 @@ def _with_cores(members: DataFrame, closeness: float, n: int) -> DataFrame:
     return materialize(led.withColumn("core", is_close("content", "leader")).drop("leader"))
 
 
-def _verified(documents: DataFrame, neighbours: DataFrame, similarity: Similarity, closeness: float) -> DataFrame:
+def _meetings(parts: DataFrame, matched: DataFrame) -> DataFrame:
+    """Send each member of a large group to every part that holds a node with one of its `matched` prefixes."""
+    compact = F.col("outer") <= FEW_PARTS
+    met, sprawling = meet_all(parts.where(compact)), parts.where(~compact)
+    return met if sprawling.isEmpty() else met.unionByName(meet_candidates(sprawling, ["root"], matched))
+
+
+def _verified(
+    documents: DataFrame, neighbours: DataFrame, matched: DataFrame, similarity: Similarity, closeness: float
+) -> DataFrame:
     """Rows of a `node`, a `root` that exact links connect it to, and a share of its `links` to documents."""
     threshold, n = similarity.threshold, similarity.shingle_words
 
@@ -162,7 +173,7 @@ def _verified(documents: DataFrame, neighbours: DataFrame, similarity: Similarit
         totals = F.min("node").alias("first"), F.sum("copies").alias("documents")
         cores = with_totals(large.where("core").select("node", "root", "copies"), ["root"], *totals, spread_by="node")
         found = found.union(cores.selectExpr("node", "first", "documents - copies"))
-        found = found.union(compare_parts(in_parts(large, ["root"], load), ["root"], texts_agree))
+        found = found.union(compare_parts(_meetings(in_parts(large, ["root"], load), matched), ["root"], texts_agree))
     return materialize_narrow(found)
 
 
@@ -177,8 +188,9 @@ def _classes(documents: DataFrame, similarity: Similarity, closeness: float) ->
     sets = signed.groupBy("high", "low").agg(earliest.alias("doc"), F.count("*").alias("copies"), *alike)
     sets = materialize_narrow(sets.withColumn("node", F.monotonically_increasing_id()))
 
-    neighbours = _neighbourhoods(sets, similarity).join(sets.select("node", "doc", "copies", "size"), "node")
-    verified = _verified(documents, neighbours, similarity, closeness)
+    matched = matched_prefixes(sets, similarity.trees, similarity.threshold, similarity.target_recall)
+    neighbours = _neighbourhoods(sets, matched, similarity).join(sets.select("node", "doc", "copies", "size"), "node")
+    verified = _verified(documents, neighbours, matched, similarity, closeness)
 
     links = verified.groupBy("node").agg(F.sum("links").alias("links"))
     linked = (
@@ -197,8 +209,8 @@ def jaccard_join(documents: DataFrame, similarity: Similarity = Similarity()) ->
 
     Returns the documents with `n_links`, the number of other rows each is linked to, and `class_id`, the least
     id among the rows its links lead to. Copies cost no comparisons, and nor do texts within half the allowed
-    distance of their group's leader, which the triangle inequality links. Any other text is compared with its
-    whole neighbourhood.
+    distance of their group's leader, which the triangle inequality links. Any other text is compared with all
+    its candidates, however many they are.
 
     Words lie between ASCII white space. Texts are read whole, and one that is shorter than a shingle is linked
     to its copies only. Null and blank texts have no links. Repeated rows are linked like any copies, and rows

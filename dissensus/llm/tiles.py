@@ -7,21 +7,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dissensus.operators.joins import with_totals
+from dissensus.operators.joins import lookup_join, with_totals
 
 # Given the contents on both sides of a tile, whether each pair is linked. Both sides may be the same object.
 Comparison = Callable[[Sequence, Sequence], np.ndarray]
 
 
 def in_one_part(members: DataFrame) -> DataFrame:
-    """Prepare the members of groups that are known to fit one tile."""
-    return members.withColumns({"part": F.lit(0), "partners": F.lit(1)})
+    """The meetings of groups that are known to fit one tile."""
+    return members.withColumns({"part": F.lit(0), "other": F.lit(0)})
 
 
 def in_parts(members: DataFrame, group: Sequence[str], load: Column) -> DataFrame:
     """Cut each group into parts with a `load` of about 1, and say how many parts, from the first, each must meet.
 
-    Members marked as `core` need no comparing with each other. They fill the last parts, which meet only the rest.
+    Members marked as `core` need no comparing with each other. Their parts come last, and meet only the `outer` ones.
     """
     core, draw = F.col("core"), F.xxhash64("node")
     outer, inner = (F.ceil(F.sum(F.when(side, load).otherwise(0))) for side in (~core, core))
@@ -32,12 +32,33 @@ def in_parts(members: DataFrame, group: Sequence[str], load: Column) -> DataFram
             "part": F.when(core, F.col("outer") + F.pmod(draw, "inner")).otherwise(F.pmod(draw, "outer")),
             "partners": F.col("outer") + F.when(core, 0).otherwise(F.col("inner")),
         }
-    ).drop("outer", "inner")
+    ).drop("inner")
 
 
-def _tiles(parts: DataFrame, group: Sequence[str]) -> DataFrame:
+def meet_all(parts: DataFrame) -> DataFrame:
+    """A row for each member and each of its partners, as `other`."""
+    return parts.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
+
+
+def meet_candidates(parts: DataFrame, group: Sequence[str], buckets: DataFrame) -> DataFrame:
+    """The same for just the partners that hold a node from one of the member's buckets.
+
+    `buckets` has a `node` and the columns that name a bucket. In a chain of similar members, each thus travels
+    to a few tiles however long the chain is. Sets of parts are bitmaps, in pages of 64 parts to a row.
+    """
+    bucket = [*group, *buckets.drop("node").columns]
+    placed = buckets.join(parts.select("node", *group, "part", "partners"), "node")
+    present = placed.groupBy(*bucket, F.expr("part div 64 AS page")).agg(
+        F.expr("bit_or(shiftleft(1L, int(part % 64))) AS bits")
+    )
+    reached = lookup_join(placed, present, bucket, "inner", spread_by="node", small=False).where("page * 64 < partners")
+    pages = reached.groupBy("node", "page").agg(F.bit_or("bits").alias("bits"))
+    numbers = F.expr("filter(sequence(page * 64, page * 64 + 63), part -> getbit(bits, int(part % 64)) = 1)")
+    return parts.join(pages.select("node", F.explode(numbers).alias("other")), "node").where("other < partners")
+
+
+def _tiles(met: DataFrame, group: Sequence[str]) -> DataFrame:
     """A row for each two parts that meet. A part that meets itself is `alone` on the left side."""
-    met = parts.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
     member = F.struct("node", "copies", "content")
     tiles = met.groupBy(*group, F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")).agg(
         F.collect_list(F.when(F.expr("part <= other"), member)).alias("left"),
@@ -68,7 +89,7 @@ def _summary(left: list[dict], right: list[dict], compare: Comparison) -> Iterat
     yield np.array([nodes, roots, linked @ other_copies])
 
 
-def compare_parts(parts: DataFrame, group: Sequence[str], compare: Comparison) -> DataFrame:
+def compare_parts(met: DataFrame, group: Sequence[str], compare: Comparison) -> DataFrame:
     """Compare members, each a `node` with a `content` that stands for a number of `copies`, wherever parts meet.
 
     Returns a row per tile and linked node: the least node it is connected to as `root`, and its `links` to copies.
@@ -85,4 +106,4 @@ def compare_parts(parts: DataFrame, group: Sequence[str], compare: Comparison) -
             if found := list(summaries(batch)):
                 yield pa.record_batch(list(np.hstack(found)), ["node", "root", "links"])
 
-    return _tiles(parts, group).mapInArrow(compare_tiles, "node long, root long, links long").where("links > 0")
+    return _tiles(met, group).mapInArrow(compare_tiles, "node long, root long, links long").where("links > 0")

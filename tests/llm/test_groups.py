@@ -1,4 +1,4 @@
-"""Group totals, connected components and the key filter."""
+"""Group totals, connected components, tiles and the key filter."""
 
 import random
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dissensus.llm.components import components
 from dissensus.llm.key_filter import KeyFilter
+from dissensus.llm.tiles import in_parts, meet_candidates
 from dissensus.llm.words import mix
 from dissensus.operators.joins import with_totals
 from dissensus.session import small_frame
@@ -28,6 +29,22 @@ def test_components_of_chains_rings_and_loops(spark):
     assert_rows(components(small_frame(spark, links, "node long, root long")), expected)
 
 
+def test_components_of_a_long_chain_take_many_passes(spark):
+    links = spark.range(5000).selectExpr("id + 1 AS node", "id AS root")
+    assert_rows(components(links).groupBy("root").count(), [(0, 5000)])
+
+
+def test_members_of_a_long_chain_meet_only_the_parts_of_their_neighbours(spark):
+    members = spark.range(2000).selectExpr("id AS node", "0 AS root", "id < 300 AS core")
+    buckets = members.selectExpr("node", "explode(array(node, node + 1)) AS bucket")
+    parts = in_parts(members, ["root"], F.lit(1 / 8))
+    part = {row.node: row.part for row in parts.collect()}
+    near = ((node, other) for node in part for other in (node - 1, node, node + 1) if other in part)
+    expected = {(node, part[other]) for node, other in near if max(node, other) >= 300}
+    assert len(set(part.values())) > 200
+    assert_rows(meet_candidates(parts, ["root"], buckets).select("node", "other"), list(expected))
+
+
 def test_key_filter_finds_all_its_keys_and_few_others(spark):
     keys = mix(np.arange(50_000))
     own = small_frame(spark, zip(keys[:2000].view(np.int64).tolist()), "key long")

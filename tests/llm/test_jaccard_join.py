@@ -72,6 +72,13 @@ def test_groups_larger_than_a_tile_lose_no_link(spark, as_if_large, monkeypatch)
     assert kept == {class_id for _, class_id, _ in expected}
 
 
+def test_a_long_chain_of_revisions_loses_no_link(spark, monkeypatch):
+    monkeypatch.setattr(module, "TILE_TEXTS", 4)
+    drifting = prose(7, 2500).split()
+    rows = [(n, " ".join(drifting[8 * n : 8 * n + 100])) for n in range(300)]
+    assert_rows(jaccard_join(documents(spark, rows)).select("doc_id", "class_id", "n_links"), by_all_pairs(rows))
+
+
 def test_one_row_of_each_class_stays(spark):
     stay = [(1, TEXT), (4, prose(4, 30)), (None, prose(5, 30)), (6, None), (6, None), (7, "")]
     rows = [*stay, (None, TEXT), (1, TEXT), (2, edited(TEXT, 1, 1)), (None, prose(5, 30))]
