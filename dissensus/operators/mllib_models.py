@@ -219,8 +219,9 @@ def fit_boosted_trees(
         stepSize=settings.learning_rate,
         minWeightFractionPerNode=least_share,
         maxBins=_BINS,
+        checkpointInterval=3,
         seed=seed,
     )
-    # Each level of each tree is a job that ships its input's lineage, which the checkpoint keeps short.
+    # Each level of each tree is a job that ships its lineage, with all trees since the last checkpoint.
     trees = estimator.fit(materialize(questions))
     return BoostedTrees(trees.setProbabilityCol(PROBABILITIES).setRawPredictionCol("").setPredictionCol(""), classes)
