@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dissensus.operators import communities, features, joins, labelling, lookup, ranking
 from dissensus.session import small_frame
+from dissensus.sources.scratch import materialize_measured
 from dissensus.sources.tables import Dataset
 from tests.compare import assert_rows, counting_reads, physical_plan
 
@@ -113,3 +114,12 @@ def test_a_group_that_spans_many_tasks_is_numbered_in_order(spark, as_if_large):
         (run, name, place, len(names)) for run, names in groups.items() for place, name in enumerate(sorted(names))
     ]
     assert_rows(ranking.number_rows(table, ["run"], ["name"]).select("run", "name", "position", "group_size"), expected)
+
+
+def test_repeated_self_joins_keep_a_true_size_estimate(spark, capsys):
+    table = spark.range(100)
+    for _ in range(4):
+        table = materialize_measured(table.join(table, "id"))
+    table.explain("cost")
+    assert table.count() == 100
+    assert set(re.findall(r"sizeInBytes=(?:[\d.]+ (\w+))?", capsys.readouterr().out)) in ({"B"}, {"KiB"})
