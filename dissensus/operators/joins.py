@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 SALTS = 16
-# The Bloom filter of a semi-join has at most this many cells of 64 bits, however many keys there are.
-MAX_FILTER_CELLS = 2**22
+# A Bloom filter is an array of 64-bit cells in pages. At its largest it is a broadcast of just under 32 MB.
+PAGE_CELLS = 512
+MAX_FILTER_PAGES = 7_500
+KEYS_PER_CELL = 4
 
 _MASK_SALTS = 64
 _FIELD_BYTES = 8
@@ -55,13 +57,22 @@ def lookup_join(
 
 
 def bloom_split(rows: DataFrame, keys: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
-    """Without a shuffle, part the rows that may match one of `count` keys from those that surely don't."""
+    """Without a shuffle, part the rows that may match one of `count` keys from those that surely don't.
+
+    A key sets three bits of one cell. The cells are packed into pages, so the broadcast holds little but the bits,
+    and generated code probes them in place. Beyond some 30 million keys, ever more of the other rows pass too.
+    """
+    cells = PAGE_CELLS * min(count // (KEYS_PER_CELL * PAGE_CELLS) + 1, MAX_FILTER_PAGES)
     draw = f"xxhash64({', '.join(keys.columns)})"
-    cell = F.expr(f"pmod({draw}, {min(count // 4 + 1, MAX_FILTER_CELLS)})")
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({draw}, {shift}) & 63))" for shift in (40, 46, 52)))
-    cells = F.broadcast(keys.groupBy(cell.alias("_cell")).agg(F.bit_or(bits).alias("_bits")))
-    passes = (cell == cells["_cell"]) & (bits.bitwiseAND(cells["_bits"]) == bits)
-    return rows.join(cells, passes, "semi"), rows.join(cells, passes, "anti")
+    cell = f"pmod({draw}, {cells})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({draw}, {shift}) & 63))" for shift in (40, 46, 52))
+
+    blank = keys.sparkSession.range(cells).selectExpr("id AS cell", "0L AS bits")
+    filled = blank.union(keys.selectExpr(cell, bits)).groupBy("cell").agg(F.bit_or("bits").alias("bits"))
+    packed = F.sort_array(F.collect_list(F.struct("cell", "bits")))["bits"].alias("_cells")
+    pages = F.broadcast(filled.groupBy(F.expr(f"cell DIV {PAGE_CELLS} AS _page")).agg(packed))
+    passes = F.expr(f"{cell} DIV {PAGE_CELLS} = _page AND (~_cells[int({cell} % {PAGE_CELLS})] & ({bits})) = 0")
+    return rows.join(pages, passes, "semi"), rows.join(pages, passes, "anti")
 
 
 def semi_join(rows: DataFrame, keys: DataFrame, *, spread_by: str) -> DataFrame:
