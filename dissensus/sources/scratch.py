@@ -58,13 +58,22 @@ def materialize_narrow(table: DataFrame) -> DataFrame:
     return stored.coalesce(max(cores, written.get["rows"] // _NARROW_ROWS_PER_TASK))
 
 
-def materialize_measured(table: DataFrame) -> DataFrame:
-    """The same as a Parquet table, for a loop that joins each pass's result with itself.
+class Passes:
+    """The results of a loop's passes, as Parquet tables in the shared folder. Each replaces the one before it.
 
-    A checkpoint inherits its plan's estimated size, and a join multiplies estimates. Their digits would thus
-    double with every join, until planning stalls. A table is estimated by its files instead.
+    A checkpoint inherits its plan's estimated size, and a join multiplies estimates. In a loop that joins each
+    result with itself, their digits would double until planning stalls. A table is estimated by its files instead.
     """
-    spark = table.sparkSession
-    folder = fresh_folder(spark, "pass")
-    table.write.parquet(folder)
-    return spark.read.schema(table.schema).parquet(folder)
+
+    def __init__(self) -> None:
+        self._latest: str | None = None
+
+    def store(self, table: DataFrame) -> DataFrame:
+        """Write a pass and read it back. The previous pass, which this object wrote, can then no longer be read."""
+        spark = table.sparkSession
+        folder = fresh_folder(spark, "pass")
+        table.write.parquet(folder)
+        if self._latest:
+            filesystem.remove(spark, self._latest)
+        self._latest = folder
+        return spark.read.schema(table.schema).parquet(folder)

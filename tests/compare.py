@@ -15,10 +15,10 @@ from dissensus.sources.schemas import INPUTS
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
-def connect(folder: str) -> duckdb.DuckDBPyConnection:
-    """An in-process database with a view of each input table that the folder holds."""
+def connect(folder: str, tables: Iterable[str] = tuple(INPUTS)) -> duckdb.DuckDBPyConnection:
+    """An in-process database with a view of each of the tables that the folder holds."""
     database = duckdb.connect()
-    for name in INPUTS:
+    for name in tables:
         path = Path(folder, f"{name}.parquet")
         if path.exists():
             database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
@@ -66,9 +66,9 @@ def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Seque
         assert len(left) == len(right) and all(map(_equal, left, right)), f"{left} != {right}"
 
 
-def assert_matches_sql(actual: DataFrame, sql: str, folder: str) -> None:
+def assert_matches_sql(actual: DataFrame, sql: str, folder: str, tables: Iterable[str] = tuple(INPUTS)) -> None:
     """The same column names, types and rows as the SQL gives on the folder's tables."""
-    with connect(folder) as database:
+    with connect(folder, tables) as database:
         expected = database.sql(sql)
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
         assert actual.dtypes == list(zip(expected.columns, types))

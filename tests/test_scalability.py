@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from dissensus.operators import communities, features, joins, labelling, lookup, ranking
 from dissensus.session import small_frame
-from dissensus.sources.scratch import materialize_measured
+from dissensus.sources import filesystem
+from dissensus.sources.scratch import Passes, shared_folder
 from dissensus.sources.tables import Dataset
 from tests.compare import assert_rows, counting_reads, physical_plan
 
@@ -69,6 +70,27 @@ def test_a_hot_held_out_comment_is_spread_over_tasks(spark, as_if_large, setting
     assert sum(per_task) == 10_002 and max(per_task) < 3_000
 
 
+def test_the_bloom_filter_passes_every_match_and_few_other_rows(spark):
+    rows = spark.range(100_000).selectExpr("nullif(string(id), '7') AS comment_id")
+    keys = rows.where("comment_id IS NULL OR int(comment_id) < 10000")
+    likely, spared = ({row.comment_id for row in part.collect()} for part in joins.bloom_split(rows, keys, 10_000))
+    assert {row.comment_id for row in keys.collect()} <= likely and len(likely) < 11_000
+    assert len(likely | spared) == len(likely) + len(spared) == 100_000
+
+
+def test_the_largest_bloom_filter_is_a_broadcast_of_at_most_32_mb(spark, settings):
+    settings("spark.sql.adaptive.enabled", "false")
+    likely, _ = joins.bloom_split(spark.range(5000), spark.range(1000), count=10**12)
+    assert_rows(likely, [(number,) for number in range(1000)])
+    step = likely._jdf.queryExecution().executedPlan()
+    while step.nodeName() != "BroadcastExchange":
+        step = step.children().last()
+    serializer = spark._jvm.org.apache.spark.SparkEnv.get().serializer().newInstance()
+    shipped = serializer.serialize(step.relationFuture().get().value(), spark._jvm.scala.reflect.ClassTag.Any())
+    assert 8 * joins.PAGE_CELLS * joins.MAX_FILTER_PAGES < shipped.limit() <= 32_000_000
+    assert step.metrics().apply("dataSize").value() < 33 * 2**20
+
+
 def test_inspected_ids_are_pushed_into_every_scan_of_annotations(data, one_plan):
     plan = physical_plan(lookup.inspect(data.annotations, data.clusters, data.holdout, data.predictions, ["a", "b"]))
     scans = [line for line in plan.splitlines() if "annotations.parquet" in line]
@@ -116,10 +138,14 @@ def test_a_group_that_spans_many_tasks_is_numbered_in_order(spark, as_if_large):
     assert_rows(ranking.number_rows(table, ["run"], ["name"]).select("run", "name", "position", "group_size"), expected)
 
 
-def test_repeated_self_joins_keep_a_true_size_estimate(spark, capsys):
-    table = spark.range(100)
+def test_repeated_self_joins_keep_a_true_size_estimate_and_only_their_last_pass(spark, capsys):
+    def stored_passes():
+        return sum(name.startswith("pass-") for name in filesystem.list_names(spark, shared_folder(spark)))
+
+    table, passes, before = spark.range(100), Passes(), stored_passes()
     for _ in range(4):
-        table = materialize_measured(table.join(table, "id"))
+        table = passes.store(table.join(table, "id"))
+    assert stored_passes() == before + 1
     table.explain("cost")
     assert table.count() == 100
     assert set(re.findall(r"sizeInBytes=(?:[\d.]+ (\w+))?", capsys.readouterr().out)) in ({"B"}, {"KiB"})
