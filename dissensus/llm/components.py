@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dissensus.operators.joins import with_totals
-from dissensus.sources.scratch import materialize_measured
+from dissensus.sources.scratch import Passes
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
@@ -38,7 +38,8 @@ def components(links: DataFrame) -> DataFrame:
     takes a number of passes that grows with the logarithm of the longest chain.
     """
     ordered = links.selectExpr("greatest(node, root) AS node", "least(node, root) AS root")
-    links = materialize_measured(ordered.where("node != root").distinct())
+    passes = Passes()
+    links = passes.store(ordered.where("node != root").distinct())
     while not _are_stars(links):
-        links = materialize_measured(_small_star(_large_star(links)))
+        links = passes.store(_small_star(_large_star(links)))
     return links

@@ -55,6 +55,15 @@ def with_texts(wanted: DataFrame, documents: DataFrame) -> DataFrame:
     return likely.dropDuplicates(["doc"]).join(wanted.hint("merge"), "doc")
 
 
+def rows_of(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The same with all columns of the documents, for any number of rows per `doc`, whose columns take precedence."""
+    key = unused_name(documents, "doc")
+    listed = wanted.withColumnRenamed("doc", key)
+    keyed = documents.withColumn(key, identity()).drop(*wanted.drop("doc").columns)
+    likely, _ = bloom_split(keyed, listed.select(key), listed.count())
+    return likely.dropDuplicates([key]).join(listed.hint("merge"), key).drop(key)
+
+
 def without(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     """Drop the rows of each `doc` of a materialised table, all but one where it says `keep_one`.
 

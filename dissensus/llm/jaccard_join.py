@@ -4,9 +4,7 @@
 2. An LSH forest proposes nodes that share a prefix. Unless their sketches rule it out, they become neighbours.
 3. Within each connected neighbourhood, the shingles give the exact Jaccard similarities.
 
-Both comparisons run in bounded tiles. In a large group, every member is first compared with one leader, and
-those that prove close enough to it are not compared with each other. If many are left, as in a long chain of
-revisions, each goes only to the tiles that hold its own candidates.
+Both comparisons run in bounded tiles, and members that are close to a leader are not compared with each other.
 """
 
 import math
@@ -19,21 +17,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dissensus.llm.components import components
-from dissensus.llm.documents import IDENTITY, attach, broadcast_if_small, identified, with_texts, without
+from dissensus.llm.documents import IDENTITY, attach, broadcast_if_small, identified, without
 from dissensus.llm.lsh_forest import DEPTH, matched_prefixes, signatures
-from dissensus.llm.tiles import compare_parts, in_one_part, in_parts, meet_all, meet_candidates
-from dissensus.llm.words import Words, chunks, encoded, gram_hashes, list_array, mix, offsets_of, run_starts
+from dissensus.llm.shingles import Shingles, confirm_links, set_digests
+from dissensus.llm.tiles import compare_parts, in_parts, meet_all
+from dissensus.llm.words import chunks, encoded, list_array, run_starts
 from dissensus.operators.joins import lookup_join, with_totals
-from dissensus.sources.scratch import materialize, materialize_narrow
+from dissensus.sources.scratch import materialize_narrow
 
-# One side of a tile holds about this many sketches, or this many texts with at most this many shingles in all.
+# One side of a tile holds about this many sketches.
 TILE_SKETCHES = 1024
-TILE_TEXTS = 512
-TILE_SHINGLES = 2**19
-# Meeting this many parts outright costs a text less than finding out which of them hold its candidates.
-FEW_PARTS = 4
 
-_COLUMNS_AT_ONCE = 4096
 _SKETCH_DEVIATIONS = 6
 _SIGNED = f"doc {IDENTITY}, high long, low long, size long, paths array<long>, sketch array<long>"
 
@@ -55,35 +49,18 @@ class Similarity:
             raise ValueError("threshold must be in (0, 1], target_recall in (0, 1) and shingle_words at least 1")
 
 
-def _shingle_sets(texts: Sequence[bytes], n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The text and the hash of each distinct shingle. A text of fewer than n words is a single shingle."""
-    words = Words(texts)
-    spaced = np.zeros(len(words.starts) + n * len(texts), np.uint64)
-    positions = np.arange(len(words.starts)) + n * words.owner
-    spaced[positions] = words.hashes()
-    starts = np.concatenate([words.windows(n), words.bounds[:-1][(words.counts > 0) & (words.counts < n)]])
-    starts.sort(kind="stable")
-    owners, shingles = words.owner[starts], gram_hashes(spaced, n)[positions[starts]]
-    for own in np.split(shingles, np.flatnonzero(run_starts(owners))):
-        own.sort()
-    distinct = run_starts(owners, shingles)
-    return owners[distinct], shingles[distinct]
-
-
 def _signed(documents: DataFrame, n: int, trees: int) -> DataFrame:
     """For each document with words: a 128-bit digest of its set of shingles, its size and its signature."""
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
-            owners, shingles = _shingle_sets(encoded(batch["text"]), n)
+            owners, shingles = Shingles(n).sets(encoded(batch["text"]))
             firsts = np.flatnonzero(run_starts(owners))
             paths, sketches = signatures(shingles, firsts, trees)
             yield pa.record_batch(
                 {
                     "doc": batch["doc"].take(owners[firsts]),
-                    "high": np.add.reduceat(shingles, firsts).view(np.int64),
-                    "low": np.add.reduceat(mix(shingles), firsts).view(np.int64),
-                    "size": np.diff(firsts, append=len(shingles)),
+                    **set_digests(shingles, firsts),
                     "paths": list_array(paths.ravel(), [trees] * len(firsts)),
                     "sketch": list_array(sketches.ravel(), [sketches.shape[1]] * len(firsts)),
                 }
@@ -92,23 +69,6 @@ def _signed(documents: DataFrame, n: int, trees: int) -> DataFrame:
     return identified(documents).mapInArrow(sign, _SIGNED)
 
 
-def _jaccard(left: Sequence[bytes], right: Sequence[bytes], n: int) -> np.ndarray:
-    """Exact similarities. Intersections are a product of incidence matrices over the shingles that texts share."""
-    texts = left if left is right else [*left, *right]
-    owners, shingles = _shingle_sets(texts, n)
-    sizes, order = np.bincount(owners), np.argsort(shingles)
-    fresh = run_starts(shingles[order])
-    shared = ~(fresh & np.roll(fresh, -1))
-    rows, columns = owners[order][shared], np.cumsum(fresh[shared]) - 1
-    common = np.diag(sizes - np.bincount(rows, minlength=len(sizes))) if left is right else np.int64(0)
-    cuts = offsets_of(np.bincount(columns // _COLUMNS_AT_ONCE))
-    for start, end in zip(cuts, cuts[1:]):
-        held = np.zeros((len(texts), columns[end - 1] % _COLUMNS_AT_ONCE + 1), np.float32)
-        held[rows[start:end], columns[start:end] % _COLUMNS_AT_ONCE] = 1
-        common = common + (held[: len(left)] @ held[-len(right) :].T).astype(np.int64)
-    return common / (sizes[: len(left), None] + sizes[-len(right) :] - common)
-
-
 def _neighbourhoods(sets: DataFrame, matched: DataFrame, similarity: Similarity) -> DataFrame:
     """Each `node` that has a candidate, with the `root` of all nodes that candidates connect it to.
 
@@ -134,49 +94,6 @@ def _neighbourhoods(sets: DataFrame, matched: DataFrame, similarity: Similarity)
     return stars.select(F.explode(F.array("node", "root")).alias("node"), "root").distinct()
 
 
-def _with_cores(members: DataFrame, closeness: float, n: int) -> DataFrame:
-    """Mark as `core` the members whose similarity to their group's most copied text is at least `closeness`."""
-
-    @F.arrow_udf("boolean")
-    def is_close(contents: pa.Array, leaders: pa.Array) -> pa.Array:
-        pairs = zip(encoded(contents), encoded(leaders))
-        return pa.array([_jaccard([own], [leader], n).item() >= closeness for own, leader in pairs], pa.bool_())
-
-    leader = F.min_by("content", F.struct(-F.col("copies"), "doc")).alias("leader")
-    led = with_totals(members, ["root"], leader, spread_by="node")
-    return materialize(led.withColumn("core", is_close("content", "leader")).drop("leader"))
-
-
-def _meetings(parts: DataFrame, matched: DataFrame) -> DataFrame:
-    """Send each member of a large group to every part that holds a node with one of its `matched` prefixes."""
-    compact = F.col("outer") <= FEW_PARTS
-    met, sprawling = meet_all(parts.where(compact)), parts.where(~compact)
-    return met if sprawling.isEmpty() else met.unionByName(meet_candidates(sprawling, ["root"], matched))
-
-
-def _verified(
-    documents: DataFrame, neighbours: DataFrame, matched: DataFrame, similarity: Similarity, closeness: float
-) -> DataFrame:
-    """Rows of a `node`, a `root` that exact links connect it to, and a share of its `links` to documents."""
-    threshold, n = similarity.threshold, similarity.shingle_words
-
-    def texts_agree(left: Sequence[bytes], right: Sequence[bytes]) -> np.ndarray:
-        return _jaccard(left, right, n) >= threshold
-
-    load = F.greatest(F.col("size") / TILE_SHINGLES, F.lit(1 / TILE_TEXTS))
-    members = with_totals(neighbours, ["root"], (F.sum(load) > 1).alias("large"), spread_by="node")
-    members = materialize_narrow(members.select("doc", "root", "large", "node", "copies", "size"))
-    texts = materialize(with_texts(members, documents).withColumn("content", F.col("text").cast("binary")).drop("text"))
-    found = compare_parts(in_one_part(texts.where("NOT large")), ["root"], texts_agree)
-    if not members.where("large").isEmpty():
-        large = _with_cores(texts.where("large"), closeness, n)
-        totals = F.min("node").alias("first"), F.sum("copies").alias("documents")
-        cores = with_totals(large.where("core").select("node", "root", "copies"), ["root"], *totals, spread_by="node")
-        found = found.union(cores.selectExpr("node", "first", "documents - copies"))
-        found = found.union(compare_parts(_meetings(in_parts(large, ["root"], load), matched), ["root"], texts_agree))
-    return materialize_narrow(found)
-
-
 def _classes(documents: DataFrame, similarity: Similarity, closeness: float) -> DataFrame:
     """For each `doc` that is linked to another row: its number of `rows`, its class's `first` doc, and its `n_links`.
 
@@ -190,7 +107,8 @@ def _classes(documents: DataFrame, similarity: Similarity, closeness: float) ->
 
     matched = matched_prefixes(sets, similarity.trees, similarity.threshold, similarity.target_recall)
     neighbours = _neighbourhoods(sets, matched, similarity).join(sets.select("node", "doc", "copies", "size"), "node")
-    verified = _verified(documents, neighbours, matched, similarity, closeness)
+    shingles = Shingles(similarity.shingle_words)
+    verified = confirm_links(documents, neighbours, matched, shingles, similarity.threshold, closeness)
 
     links = verified.groupBy("node").agg(F.sum("links").alias("links"))
     linked = (
@@ -214,7 +132,8 @@ def jaccard_join(documents: DataFrame, similarity: Similarity = Similarity()) ->
 
     Words lie between ASCII white space. Texts are read whole, and one that is shorter than a shingle is linked
     to its copies only. Null and blank texts have no links. Repeated rows are linked like any copies, and rows
-    are compared whatever their ids; a class in which no row has an id has a null `class_id`.
+    are compared whatever their ids; a class in which no row has an id has a null `class_id`. An empty table gives
+    no rows. The two results replace any columns of their names, and all other columns are kept.
     """
     classes = _classes(documents, similarity, closeness=(1 + similarity.threshold) / 2 + 1e-12)
     findings = broadcast_if_small(classes.select("doc", F.col("first.doc_id").alias("class_id"), "n_links"))

@@ -77,11 +77,11 @@ def bounded_slices(sizes: np.ndarray, limit: int) -> list[slice]:
     return [slice(start, end) for start, end in pairwise([*cuts, len(sizes)])]
 
 
-def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches with about `CHUNK_BYTES` of `text`. No text is cut."""
+def chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches with about `limit` bytes of `text`. No text is cut."""
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
-        yield from (batch[rows] for rows in bounded_slices(sizes, CHUNK_BYTES))
+        yield from (batch[rows] for rows in bounded_slices(sizes, limit))
 
 
 def encoded(texts: pa.Array | pa.ChunkedArray) -> list[bytes]:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dissensus.session import small_frame
+from tests.compare import assert_matches_sql
 
 Rows = list[tuple[int | None, str | None]]
 
@@ -23,6 +24,11 @@ def words(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
+def lowered(text: str | None) -> str:
+    """The text with only A to Z in lower case."""
+    return (text or "").encode().lower().decode()
+
+
 def prose(seed: int, length: int, vocabulary: int = 5000) -> str:
     """Random words of many lengths, some of them not ASCII."""
     numbers = random.Random(seed).choices(range(vocabulary), k=length)
@@ -73,3 +79,7 @@ def assert_columns_survive(result: DataFrame, results: Iterable[str]) -> None:
     assert replaced <= set(result.columns)
     assert all(row[name] == name for name in CLASHING if name.lower() not in replaced)
     assert all(row[name] != name for name in replaced)
+
+
+def assert_matches_corpus_sql(result: DataFrame, sql: str, folder: str) -> None:
+    assert_matches_sql(result, sql, folder, tables=("documents", "benchmark"))

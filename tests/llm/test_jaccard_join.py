@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from dissensus.llm import jaccard_join as module
-from dissensus.llm import queries
+from dissensus.llm import queries, shingles
 from dissensus.llm.jaccard_join import Similarity, drop_near_duplicates, jaccard_join
 from dissensus.llm.lsh_forest import DEPTH, recall, shorten_prefixes, signatures
 from dissensus.llm.words import mix
@@ -65,7 +65,7 @@ def test_links_and_classes_are_exact(spark):
 
 def test_groups_larger_than_a_tile_lose_no_link(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(module, "TILE_SKETCHES", 9)
-    monkeypatch.setattr(module, "TILE_TEXTS", 4)
+    monkeypatch.setattr(shingles, "TILE_TEXTS", 4)
     table, similarity, expected = documents(spark, corpus()), Similarity(0.85, 3), by_all_pairs(corpus(), 0.85, 3)
     assert_rows(jaccard_join(table, similarity).select("doc_id", "class_id", "n_links"), expected)
     kept = {row.doc_id for row in drop_near_duplicates(table, similarity).collect()}
@@ -73,7 +73,7 @@ def test_groups_larger_than_a_tile_lose_no_link(spark, as_if_large, monkeypatch)
 
 
 def test_a_long_chain_of_revisions_loses_no_link(spark, monkeypatch):
-    monkeypatch.setattr(module, "TILE_TEXTS", 4)
+    monkeypatch.setattr(shingles, "TILE_TEXTS", 4)
     drifting = prose(7, 2500).split()
     rows = [(n, " ".join(drifting[8 * n : 8 * n + 100])) for n in range(300)]
     assert_rows(jaccard_join(documents(spark, rows)).select("doc_id", "class_id", "n_links"), by_all_pairs(rows))
@@ -106,8 +106,8 @@ def test_prefixes_are_shortened_to_the_target_but_not_in_a_crowded_tree():
 
 def test_paths_match_as_often_as_the_recall_assumes():
     pairs, elements = 1500, np.concatenate([np.arange(90), np.arange(10, 100)])
-    shingles = mix((100 * np.arange(pairs)[:, None] + elements).ravel() + 1)
-    paths, _ = signatures(shingles, np.arange(0, len(shingles), 90), trees=32)
+    hashes = mix((100 * np.arange(pairs)[:, None] + elements).ravel() + 1)
+    paths, _ = signatures(hashes, np.arange(0, len(hashes), 90), trees=32)
     matched = (paths[0::2] ^ paths[1::2]) >> 8 * (DEPTH - 6) == 0
     assert matched.mean() == pytest.approx(0.8**6, abs=0.01)
     assert matched[:, :8].any(axis=1).mean() == pytest.approx(recall([6] * 8, 0.8), abs=0.02)
