@@ -4,13 +4,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dissensus.llm import quality_classifier
+from dissensus.llm.collocations import mine_collocations
 from dissensus.llm.decontamination import flag_contamination
+from dissensus.llm.importance_resampling import importance_draw
 from dissensus.llm.jaccard_join import jaccard_join
 from dissensus.llm.license_scan import scan_licenses
 from dissensus.llm.license_templates import COMMON_LICENSES, Template
 from dissensus.llm.line_dedup import remove_repeated_lines
+from dissensus.llm.minhash_dedup import MinHash, minhash_components
 from dissensus.llm.mixing import Mix
 from dissensus.llm.quality_rules import MEASURES, apply_rules
+from dissensus.llm.shingles import Shingles
 from dissensus.llm.substring_dedup import remove_repeated_windows
 from dissensus.llm.suffix_dedup import remove_repeated_passages
 from dissensus.llm.url_filters import ALLOW, BLOCK, Rule, judge_urls
@@ -19,6 +23,7 @@ from dissensus.sources.tables import Dataset
 SOURCE_WEIGHTS = (5, 2, 1)
 QUALITY_FOLDS = 5
 MIN_QUALITY_SCORE = 0.3
+NEAR_COPIES = MinHash(threshold=0.85, shingles=Shingles(3, fold_case=True))
 URL_RULES = (
     Rule(BLOCK, "net"),
     Rule(ALLOW, "example.net", "/en/"),
@@ -112,3 +117,20 @@ def license_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
         labels(F.col("matches")).alias("labels"),
         F.zeroifnull(F.array_max("matches.score")).alias("score"),
     )
+
+
+def top_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases, with their count `a`, their parts' `l` and `r`, and all words `n`."""
+    mined = mine_collocations(read(spark, sf_dir, "documents"))
+    return mined.withColumnsRenamed({"uses": "a", "left_uses": "l", "right_uses": "r", "n_words": "n"})
+
+
+def near_copy_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's component, at a Jaccard similarity of 0.85 on lower-cased three-word shingles."""
+    return minhash_components(read(spark, sf_dir, "documents"), NEAR_COPIES)
+
+
+def benchmark_like_draw(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much each document resembles the benchmark's texts, and its rank if it is in the quarter that is drawn."""
+    draw = importance_draw(read(spark, sf_dir, "documents"), read(spark, sf_dir, "benchmark"))
+    return draw.select("doc_id", "n_features", "weight", "score", "rank")
