@@ -57,6 +57,12 @@ def has_key(by: Sequence[str], key: Key) -> Column:
     return F.expr(" AND ".join(f"{name} <=> {'NULL' if value is None else value}" for name, value in zip(by, key)))
 
 
+def digest_per_k(cells: DataFrame) -> dict[int, int]:
+    """A number that changes whenever any of a k's cells does, in whatever order they come."""
+    digests = cells.groupBy("k").agg(F.bit_xor(F.xxhash64(*cells.columns)))
+    return dict(collect_summary(digests, "values of k"))
+
+
 def summarize_cells(cells: DataFrame, by: Sequence[str]) -> dict[Key, CellSummary]:
     """Summarise each group of cells, and make sure that it is as small as expected."""
     per_cluster = cells.groupBy(*by, "cluster").agg(

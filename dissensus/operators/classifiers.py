@@ -1,11 +1,11 @@
 """The four classifiers that predict a comment's cluster from its predictors."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -38,8 +38,14 @@ IMPORTANCE_MEASURES = {
     "boosted_trees_deep": "total_gain",
     "boosted_trees_light": "split_count",
 }
+# A fit mostly waits for its next small job, so far more of them than cores run at once.
+MAX_CONCURRENT_FITS = 32
 
 Model = LinearModel | Forest | BoostedTrees
+# By k and model name, each predictor's importance.
+Importances = Mapping[tuple[int, str], Mapping[str, float]]
+
+_LONGEST_FIRST = ("boosted_trees_deep", "boosted_trees_light", "random_forest", "logistic_regression")
 
 
 @dataclass(frozen=True)
@@ -63,6 +69,10 @@ class Classifier:
         predicted = F.element_at(F.lit(list(self.training.clusters)), place)
         return scored.select(*rows.columns, predicted.alias("predicted"), probability.alias("probability"))
 
+    def decisions(self, combinations: DataFrame, by: Sequence[str], key: Key) -> DataFrame:
+        """The predictions for the group of combinations with this key, under the name of the `model`."""
+        return self.predict(combinations.where(has_key(by, key))).withColumn("model", F.lit(self.name))
+
     def _with_probabilities(self, rows: DataFrame) -> DataFrame:
         model, sizes = self.model, self.training.sizes
         if model is None:
@@ -70,7 +80,12 @@ class Classifier:
         return model.with_probabilities(rows.withColumn(INPUTS, self.scaling.of_columns(self.training.predictors)))
 
     def importances(self) -> dict[str, float]:
-        """Each predictor's importance, 0 for a constant one. Those of tree models add up to 1."""
+        """Each predictor's importance, 0 for a constant one. Those of tree models add up to 1.
+
+        A classifier that had no clusters to tell apart has none.
+        """
+        if len(self.training.clusters) < 2:
+            return {}
         measured = dict(zip(self.training.predictors, map(float, self._measure())))
         return {name: measured.get(name, 0.0) for name in self.scaling.columns}
 
@@ -87,15 +102,52 @@ class Classifier:
         return values / (values.sum() or 1)
 
 
-def _fit(name: str, cells: DataFrame, scaling: Scaling, training: CellSummary, seed: int) -> Model | None:
-    if len(training.clusters) < 2 or not training.predictors:
-        return None
-    scaled = cells.select("cluster", scaling.of_columns(training.predictors).alias(INPUTS), "weight")
-    if name in BOOSTING:
-        return fit_boosted_trees(scaled, training, BOOSTING[name], seed)
-    if name == "random_forest":
-        return fit_random_forest(scaled, training, seed)
-    return fit_logistic_regression(scaled, training)
+@dataclass(frozen=True)
+class Fit:
+    """One model that is to be fitted on the group of cells whose columns `by` have the values `key`."""
+
+    name: str
+    cells: DataFrame
+    by: Sequence[str]
+    key: Key
+    scaling: Scaling
+    training: CellSummary
+    seed: int
+
+    def run(self) -> Classifier:
+        return Classifier(self.name, self.scaling, self.training, self._model())
+
+    def _model(self) -> Model | None:
+        training = self.training
+        if len(training.clusters) < 2 or not training.predictors:
+            return None
+        inputs = self.scaling.of_columns(training.predictors).alias(INPUTS)
+        scaled = self.cells.where(has_key(self.by, self.key)).select("cluster", inputs, "weight")
+        if self.name in BOOSTING:
+            return fit_boosted_trees(scaled, training, BOOSTING[self.name], self.seed)
+        if self.name == "random_forest":
+            return fit_random_forest(scaled, training, self.seed)
+        return fit_logistic_regression(scaled, training)
+
+
+def plan_fits(
+    cells: DataFrame, by: Sequence[str], scalings: Mapping[int, Scaling], models: Sequence[str], seed: int
+) -> list[Fit]:
+    """Every model on every group of materialised cells, the longest chains of jobs first. `by` starts with k."""
+    unknown = set(models) - set(MODELS)
+    if unknown:
+        raise ValueError(f"unknown models {sorted(unknown)}; choose from {', '.join(MODELS)}")
+    summaries = summarize_cells(cells, by)
+    return [
+        Fit(name, cells, by, key, scalings[key[0]], training, seed)
+        for name in sorted(set(models), key=_LONGEST_FIRST.index)
+        for key, training in summaries.items()
+    ]
+
+
+def run_fits[T](spark: SparkSession, fits: Sequence[Callable[[], T]]) -> list[T]:
+    """Run fits side by side, so that the short ones fill the gaps between the long ones' jobs."""
+    return run_together(spark, fits, MAX_CONCURRENT_FITS)
 
 
 def fit_classifiers(
@@ -105,19 +157,20 @@ def fit_classifiers(
     models: Sequence[str] = MODELS,
     seed: int = SEED,
 ) -> dict[tuple[Key, str], Classifier]:
-    """Fit every model on every group of materialised cells, side by side. `by` starts with k."""
-    unknown = set(models) - set(MODELS)
-    if unknown:
-        raise ValueError(f"unknown models {sorted(unknown)}; choose from {', '.join(MODELS)}")
-    summaries = summarize_cells(cells, by)
+    """Run all of `plan_fits`. The keys are those of the groups, and the models' names."""
+    fits = plan_fits(cells, by, scalings, models, seed)
+    classifiers = run_fits(cells.sparkSession, [fit.run for fit in fits])
+    return {(fit.key, fit.name): classifier for fit, classifier in zip(fits, classifiers)}
+
+
+def combinations_of(cells: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The combinations of predictors in each group of cells."""
+    return materialize(cells.select(*by, *PREDICTORS).distinct())
 
-    def fit(key: Key, name: str) -> Classifier:
-        scaling, training = scalings[key[0]], summaries[key]
-        return Classifier(name, scaling, training, _fit(name, cells.where(has_key(by, key)), scaling, training, seed))
 
-    # Boosting has the longest chain of jobs, so it goes first.
-    wanted = [(key, name) for name in sorted(models, key=lambda name: name not in BOOSTING) for key in summaries]
-    return dict(zip(wanted, run_together(cells.sparkSession, [partial(fit, *each) for each in wanted])))
+def decision_schema(cells: DataFrame, by: Sequence[str]) -> StructType:
+    decided = schema_of(predicted=INT, probability=DOUBLE, model=STRING)
+    return StructType([*cells.select(*by, *PREDICTORS).schema, *decided])
 
 
 def decision_table(
@@ -128,14 +181,12 @@ def decision_table(
     This is the models in tabulated form: joining comments to it scores them without walking a tree
     per comment. Each model scores in a job of its own, so that no task has to load all the ensembles.
     """
-    spark = cells.sparkSession
-    combinations = materialize(cells.select(*by, *PREDICTORS).distinct())
+    spark, combinations = cells.sparkSession, combinations_of(cells, by)
 
     def decide(key: Key, classifier: Classifier) -> DataFrame:
-        decided = classifier.predict(combinations.where(has_key(by, key)))
-        return materialize(decided.withColumn("model", F.lit(classifier.name)))
+        return materialize(classifier.decisions(combinations, by, key))
 
     parts = run_together(spark, [partial(decide, key, classifier) for (key, _), classifier in classifiers.items()])
-    schema = StructType([*combinations.schema, *schema_of(predicted=INT, probability=DOUBLE, model=STRING)])
-    decisions = reduce(lambda so_far, part: so_far.union(part), parts, small_frame(spark, [], schema))
+    nothing = small_frame(spark, [], decision_schema(cells, by))
+    decisions = reduce(lambda so_far, part: so_far.union(part), parts, nothing)
     return materialize(decisions.hint("rebalance"))

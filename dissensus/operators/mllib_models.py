@@ -1,7 +1,7 @@
 """The logistic regression, the random forest and the boosted trees, fitted by MLlib from scaled, weighted cells."""
 
 import math
-import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,16 +13,19 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dissensus.operators import convergence
 from dissensus.operators.cells import CellSummary
-from dissensus.sources.scratch import materialize
+from dissensus.sources.scratch import fresh_folder, materialize
 
 INPUTS = "_inputs"
 PROBABILITIES = "_probabilities"
+# The forest keeps a count per tree for every row, so a task of this many rows holds some 130 MB.
+MAX_TASK_ROWS = 2**18
+MAX_ITERATIONS = 1000
 
-_WEIGHT_ERROR = 1e-4
 _NO_VARIANCE = 1e-12
 # More bins than a predictor has values, so that the trees may cut between any two of them.
 _BINS = 1024
@@ -52,6 +55,9 @@ class LinearModel:
     weights: np.ndarray
     intercepts: np.ndarray
 
+    def margins_sql(self) -> str:
+        return _affine(self.weights, self.intercepts)
+
     def with_probabilities(self, rows: DataFrame) -> DataFrame:
         """Add the classes' probabilities, as an expression that stays in generated code."""
         classes = range(len(self.intercepts))
@@ -59,7 +65,7 @@ class LinearModel:
         total = " + ".join(f"_odds[{index}]" for index in classes)
         shares = ", ".join(f"_odds[{index}] / ({total})" for index in classes)
         return (
-            rows.withColumn("_margins", F.expr(_affine(self.weights, self.intercepts)))
+            rows.withColumn("_margins", F.expr(self.margins_sql()))
             .withColumn("_odds", F.expr(f"array({odds})"))
             .withColumn(PROBABILITIES, F.expr(f"array({shares})"))
         )
@@ -85,28 +91,69 @@ class BoostingSettings:
     rounds: int = 100
 
 
+def class_answers(classes: int) -> list[dict[int, int]]:
+    """For each class, commonest first, its answer to each question of a binary search for it.
+
+    The classes are seated in a row, alternately from both ends, and question q asks whether the seat is q or later.
+    The row's length is a power of two, so every class answers equally many questions.
+    """
+    levels = (classes - 1).bit_length()
+    seats = [2**levels - 1 - number // 2 if number % 2 else number // 2 for number in range(classes)]
+    return [{(seat >> bit | 1) << bit: seat >> bit & 1 for bit in range(levels)} for seat in seats]
+
+
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Trees that tell a class from those after it. Their last input is the number of the class in question."""
+    """Trees that answer the questions of `class_answers`. Their last input is the question."""
 
     trees: GBTClassificationModel
     classes: int
 
+    @property
+    def questions(self) -> list[int]:
+        """The questions that tell classes apart. The others only rule out empty seats."""
+        given = {entry for answers in class_answers(self.classes) for entry in answers.items()}
+        return sorted(question for question, answer in given if answer and (question, 0) in given)
+
+    def asking(self, question: int) -> GBTClassificationModel:
+        """The trees, with a column of inputs and one of both answers' probabilities that are the question's own."""
+        trees = self.trees.copy().setRawPredictionCol("").setPredictionCol("")
+        return trees.setFeaturesCol(f"_asked{question}").setProbabilityCol(f"_answers{question}")
+
+    def shares_sql(self, as_array: Callable[[str], str] = str) -> str:
+        """SQL for the classes' probabilities, each the product of those of its answers."""
+        factors = (
+            [f"{as_array(f'_answers{asked}')}[{answers[asked]}]" for asked in self.questions if asked in answers]
+            for answers in class_answers(self.classes)
+        )
+        return f"array({', '.join(map(' * '.join, factors))})"
+
     def with_probabilities(self, rows: DataFrame) -> DataFrame:
-        """Ask about each class in turn. It gets that share of what the classes before it have left."""
-        start = {"_predictors": F.col(INPUTS), "_shares": F.array().cast("array<double>"), "_left": F.lit(1.0)}
-        scored = rows.withColumns(start)
-        for number in range(self.classes - 1):
-            question = scored.withColumn(INPUTS, array_to_vector(F.array_append("_predictors", float(number))))
-            no, yes = (F.col("_left") * vector_to_array(PROBABILITIES)[answer] for answer in (0, 1))
-            answered = self.trees.transform(question)
-            scored = answered.withColumns({"_shares": F.array_append("_shares", yes), "_left": no}).drop(PROBABILITIES)
-        return scored.withColumn(PROBABILITIES, F.array_append("_shares", F.col("_left")))
+        """Add the classes' probabilities."""
+        for question in self.questions:
+            trees, inputs = self.asking(question), array_to_vector(F.array_append(INPUTS, float(question)))
+            answered = trees.transform(rows.withColumn(trees.getFeaturesCol(), inputs))
+            rows = answered.withColumn(trees.getProbabilityCol(), vector_to_array(trees.getProbabilityCol()))
+        return rows.withColumn(PROBABILITIES, F.expr(self.shares_sql()))
+
+    def nodes(self) -> DataFrame:
+        """The table of nodes that MLlib saves: a row per `tree` and `node`. A leaf's `feature` is negative."""
+        spark = SparkSession.active()
+        folder = fresh_folder(spark, "trees")
+        self.trees.save(folder)
+        return spark.read.parquet(f"{folder}/data").selectExpr(
+            "treeID AS tree",
+            "nodeData.id AS node",
+            "nodeData.split.featureIndex AS feature",
+            "get(nodeData.split.leftCategoriesOrThreshold, 0) AS threshold",
+            "nodeData.leftChild AS left_child",
+            "nodeData.rightChild AS right_child",
+        )
 
     def split_counts(self) -> np.ndarray:
         """How many of the trees' nodes split on each predictor."""
-        features = np.array(re.findall(r"If \(feature (\d+) ", self.trees.toDebugString), dtype=int)
-        return np.bincount(features, minlength=self.trees.numFeatures)[:-1]
+        counts = dict(self.nodes().groupBy("feature").count().collect())
+        return np.array([counts.get(feature, 0) for feature in range(self.trees.numFeatures - 1)])
 
 
 def _laid_out(cells: DataFrame) -> DataFrame:
@@ -118,8 +165,12 @@ def _laid_out(cells: DataFrame) -> DataFrame:
     return cells.coalesce(1).sortWithinPartitions(*cells.columns)
 
 
+def _class_number(training: CellSummary) -> Column:
+    return F.expr(f"array_position(array({', '.join(map(str, training.clusters))}), cluster) - 1")
+
+
 def _training_table(cells: DataFrame, inputs: Column, width: int, training: CellSummary) -> DataFrame:
-    label = F.array_position(F.lit(list(training.clusters)), F.col("cluster")) - 1.0
+    label = _class_number(training).cast("double")
     # The metadata saves MLlib two jobs that would look for the numbers of classes and predictors.
     return cells.select(
         array_to_vector(inputs).alias(INPUTS, metadata={"ml_attr": {"num_attrs": width}}),
@@ -143,34 +194,39 @@ def fit_logistic_regression(cells: DataFrame, training: CellSummary) -> LinearMo
     The predictors are strongly correlated, and each step of the optimiser is a Spark job. Turning them
     to their principal axes changes neither loss nor penalty, but usually saves most of the steps.
 
-    Probabilities settle long before the weights of a tiny cluster do, which hardly move the mean loss.
-    The tolerance is therefore set by the penalty, which bounds the error of every weight.
+    MLlib stops at its usual tolerance. The gradient is then checked, and the fit goes on or raises if it is too large.
     """
-    cells = _laid_out(cells)
+    cells, examples = _laid_out(cells), sum(training.sizes)
     axes = _principal_axes(cells, len(training.predictors))
-    penalty = 1 / sum(training.sizes)
+    turned = F.expr(_affine(axes, np.zeros(len(axes))))
     estimator = LogisticRegression(
         family="multinomial",
-        regParam=penalty,
+        regParam=1 / examples,
         standardization=False,
-        maxIter=1000,
-        tol=penalty * _WEIGHT_ERROR**2,
+        maxIter=MAX_ITERATIONS - convergence.MAX_STEPS,
         **_COLUMNS,
     )
-    model = estimator.fit(_training_table(cells, F.expr(_affine(axes, np.zeros(len(axes)))), len(axes), training))
-    return LinearModel(model.coefficientMatrix.toArray() @ axes, model.interceptVector.toArray())
+    model = estimator.fit(_training_table(cells, turned, len(axes), training))
+    reached = np.column_stack([model.coefficientMatrix.toArray(), model.interceptVector.toArray()])
+    labelled = cells.select(turned.alias("inputs"), _class_number(training).alias("label"), "weight")
+    parameters = convergence.converge(labelled, reached, examples)
+    return LinearModel(parameters[:, :-1] @ axes, parameters[:, -1])
 
 
-def _example_rows(cells: DataFrame, examples: int) -> DataFrame:
-    """Turn cells back into one row per example, each cell dealt evenly over the tasks.
+def forest_shares(cells: DataFrame, examples: int) -> DataFrame:
+    """Lay the cells' examples end to end, and cut them into tasks: a row per cell and `task`, with its `rows` there.
 
-    MLlib draws its bootstrap samples row by row within each task, so the layout follows from the counts alone.
+    Few examples get smaller tasks, to keep several cores busy. MLlib draws its bootstrap samples row by row within
+    each task, so the layout has to follow from the counts alone. The window holds only the cells, which are few.
     """
-    tasks = math.ceil(math.sqrt(examples) / 64)
-    shares = cells.select("*", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))).alias("task"))
-    dealt = shares.repartitionById(tasks, "task").sortWithinPartitions(INPUTS, "cluster")
-    each = F.explode(F.array_repeat(F.lit(1), F.expr(f"int((weight + task) div {tasks})")))
-    return dealt.select("cluster", INPUTS, each.alias("weight"))
+    size = min(64 * math.isqrt(examples), MAX_TASK_ROWS)
+    in_line = Window.orderBy(INPUTS, "cluster").rowsBetween(Window.unboundedPreceding, 0)
+    spread = cells.withColumn("end", F.sum("weight").over(in_line)).selectExpr(
+        "*", f"explode(sequence(int((end - weight) DIV {size}), int((end - 1) DIV {size}))) AS task"
+    )
+    rows = f"int(least(end, (task + 1L) * {size}) - greatest(end - weight, task * {size}L)) AS rows"
+    shares = spread.selectExpr("task", "cluster", INPUTS, rows)
+    return shares.repartitionById(math.ceil(examples / size), "task").sortWithinPartitions(INPUTS, "cluster")
 
 
 def fit_random_forest(cells: DataFrame, training: CellSummary, seed: int) -> Forest:
@@ -184,7 +240,7 @@ def fit_random_forest(cells: DataFrame, training: CellSummary, seed: int) -> For
         seed=seed,
         **_COLUMNS,
     )
-    examples = _example_rows(cells, sum(training.sizes))
+    examples = forest_shares(cells, sum(training.sizes)).selectExpr("*", "explode(array_repeat(1, rows)) AS weight")
     # The copy leaves the training summary behind, which holds the session and can't be sent to tasks.
     return Forest(estimator.fit(_training_table(examples, F.col(INPUTS), len(training.predictors), training)).copy())
 
@@ -192,36 +248,30 @@ def fit_random_forest(cells: DataFrame, training: CellSummary, seed: int) -> For
 def fit_boosted_trees(
     cells: DataFrame, training: CellSummary, settings: BoostingSettings, seed: int
 ) -> BoostedTrees | None:
-    """Boost each class against the rest, that is, against the rarer classes after it, all in one ensemble.
+    """Boost the answers to a binary search for the class, all in one ensemble, since MLlib knows two classes only.
 
-    MLlib's boosting knows two classes only. So a cell is asked about each class up to its own, and the trees
-    learn the answers. An example may thus be in a leaf several times, which the least leaf size allows for.
-    There is no model if the examples can't fill two leaves.
+    Every example answers equally many questions, so all weigh the same, and a leaf's share of the weight is at most
+    its share of the examples. The least leaf size is thus a number of examples. A leaf that serves only some of the
+    questions counts its examples in part. There is no model if the examples can't fill two leaves.
     """
-    classes, width = len(training.clusters), len(training.predictors)
-    own = F.array_position(F.lit(list(training.clusters)), F.col("cluster")) - 1
-    asked = _laid_out(cells.withColumn("number", F.explode(F.sequence(F.lit(0), F.least(own, F.lit(classes - 2))))))
-    inputs = array_to_vector(F.array_append(INPUTS, F.col("number").cast("double")))
-    questions = asked.select(
-        inputs.alias(INPUTS, metadata={"ml_attr": {"num_attrs": width + 1}}),
-        (F.col("number") == own).cast("double").alias("label"),
-        "weight",
-    )
-    answers = sum(size * min(number + 1, classes - 1) for number, size in enumerate(training.sizes))
-    least_share = max((settings.min_leaf_rows - 1) * (classes - 1) + 0.5, 0) / answers
-    if least_share >= 0.5:
+    classes, width, examples = len(training.clusters), len(training.predictors), sum(training.sizes)
+    if examples < 2 * settings.min_leaf_rows:
         return None
+    maps = (", ".join(f"{question}D, {answer}D" for question, answer in own.items()) for own in class_answers(classes))
+    answers = F.expr(f"array({', '.join(f'map({entries})' for entries in maps)})")[_class_number(training)]
+    asked = _laid_out(cells.select("*", F.explode(answers).alias("question", "label")))
+    inputs = array_to_vector(F.array_append(INPUTS, F.col("question")))
+    questions = asked.select(inputs.alias(INPUTS, metadata={"ml_attr": {"num_attrs": width + 1}}), "label", "weight")
     estimator = GBTClassifier(
         featuresCol=INPUTS,
         weightCol="weight",
         maxIter=settings.rounds,
         maxDepth=settings.depth,
         stepSize=settings.learning_rate,
-        minWeightFractionPerNode=least_share,
+        minWeightFractionPerNode=max(settings.min_leaf_rows - 0.5, 0) / examples,
         maxBins=_BINS,
         checkpointInterval=3,
         seed=seed,
     )
     # Each level of each tree is a job that ships its lineage, with all trees since the last checkpoint.
-    trees = estimator.fit(materialize(questions))
-    return BoostedTrees(trees.setProbabilityCol(PROBABILITIES).setRawPredictionCol("").setPredictionCol(""), classes)
+    return BoostedTrees(estimator.fit(materialize(questions)), classes)

@@ -66,13 +66,14 @@ class Scaling:
         moments = collect_summary(column_moments(table, columns, ["k"], weight), "values of k")
         return {k: cls(tuple(columns), tuple(means), tuple(stds)) for k, means, stds in moments}
 
+    def sql(self, name: str) -> str:
+        """SQL for the scaled value of one of the columns."""
+        index = self.columns.index(name)
+        return _standardized(name, f"({self.means[index]!r}D)", f"{self.stds[index]!r}D")
+
     def of_columns(self, names: Sequence[str]) -> Column:
         """An array of the scaled values of some of the columns."""
-        scaled = {
-            name: _standardized(name, f"({mean!r}D)", f"{std!r}D")
-            for name, mean, std in zip(self.columns, self.means, self.stds)
-        }
-        return F.expr(f"array({', '.join(scaled[name] for name in names)})")
+        return F.expr(f"array({', '.join(map(self.sql, names))})")
 
     def of_vector(self, vector: str) -> Column:
         """The scaled entries of an array column."""

@@ -14,13 +14,21 @@ from pyspark.sql import functions as F
 from dissensus.defaults import METRICS, MODELS, PREDICTORS, SEED
 from dissensus.operators import evaluation
 from dissensus.operators.cells import Key, cells_and_test_rows, count_cells, leave_each_fold_out, summarize_cells
-from dissensus.operators.classifiers import IMPORTANCE_MEASURES, Classifier, decision_table, fit_classifiers
+from dissensus.operators.classifiers import (
+    IMPORTANCE_MEASURES,
+    Classifier,
+    Importances,
+    decision_table,
+    fit_classifiers,
+    plan_fits,
+)
 from dissensus.operators.joins import fits_broadcast, lookup_join
 from dissensus.operators.labelling import for_ks
 from dissensus.operators.ranking import top_per_group
 from dissensus.operators.scaling import Scaling
 from dissensus.operators.splits import EXAMPLE_KEY, class_distribution, stratify
-from dissensus.session import small_frame
+from dissensus.session import run_together, small_frame
+from dissensus.sources.fit_results import BY_FIT, FitResults
 from dissensus.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -81,11 +89,15 @@ def cross_validate(examples: DataFrame, models: Sequence[str], seed: int = SEED)
 
 def ranked_importances(spark: SparkSession, classifiers: Classifiers, n: int = 10) -> DataFrame:
     """The n most important predictors of each classifier that had clusters to tell apart."""
+    measured = run_together(spark, [classifier.importances for classifier in classifiers.values()])
+    return _ranked(spark, dict(zip(classifiers, measured)), n)
+
+
+def _ranked(spark: SparkSession, importances: Importances, n: int = 10) -> DataFrame:
     rows = [
         (k, name, IMPORTANCE_MEASURES[name], feature, importance)
-        for (k, name), classifier in classifiers.items()
-        if len(classifier.training.clusters) > 1
-        for feature, importance in classifier.importances().items()
+        for (k, name), measured in importances.items()
+        for feature, importance in measured.items()
     ]
     table = small_frame(spark, rows, "k int, model string, measure string, feature string, importance double")
     return top_per_group(table, evaluation.BY_MODEL, [F.desc("importance"), "feature"], n)
@@ -95,7 +107,7 @@ def ranked_importances(spark: SparkSession, classifiers: Classifiers, n: int = 1
 class Experiment:
     """The results of cross-validating, refitting and testing models."""
 
-    classifiers: Classifiers
+    importances: DataFrame
     class_counts: DataFrame
     truth: DataFrame
     predictions: DataFrame
@@ -136,13 +148,14 @@ def _scores(outcomes: DataFrame, cells: DataFrame) -> DataFrame:
 
 
 def run_experiment(
-    examples: DataFrame, ks: Sequence[int], models: Sequence[str] = MODELS, seed: int = SEED
+    examples: DataFrame, results: FitResults, ks: Sequence[int], models: Sequence[str] = MODELS, seed: int = SEED
 ) -> Experiment:
     """Split each k's examples, cross-validate on the training part, refit on all of it, and test.
 
     The test part is treated as one more fold, the null one, whose models learn from all the others.
+    Fits that `results` holds from an earlier run on the same examples are not run again.
     """
-    by = ["k", "fold"]
+    by = BY_FIT
     narrow = materialize(for_ks(examples, ks).select("k", *EXAMPLE_KEY, "cluster", *PREDICTORS))
     cells, test_rows = cells_and_test_rows(stratify(narrow, seed=seed), [*by, "split"])
     usable = _usable_ks(cells, ks)
@@ -152,14 +165,13 @@ def run_experiment(
     all_folds = count_cells(learning.withColumn("fold", F.lit(None).cast("int")), by)
     training_sets = materialize(leave_each_fold_out(learning).unionByName(all_folds))
     scalings = Scaling.fit_per_k(learning, PREDICTORS, "weight")
-    classifiers = fit_classifiers(training_sets, by, scalings, models, seed)
+    decisions, importances = results.complete(plan_fits(training_sets, by, scalings, models, seed), cells)
 
-    decisions = decision_table(classifiers, cells, by)
     final_decisions = decisions.where(F.col("fold").isNull()).drop("fold")
     test_outcomes = _outcomes(_part("test", cells), final_decisions, ["k"])
     outcomes = _outcomes(learning, decisions, by).unionByName(test_outcomes, allowMissingColumns=True)
     return Experiment(
-        classifiers={(k, name): fitted for ((k, fold), name), fitted in classifiers.items() if fold is None},
+        importances=_ranked(cells.sparkSession, importances),
         class_counts=class_distribution(cells, "weight"),
         truth=test_rows.select("k", *EXAMPLE_KEY, "cluster"),
         predictions=_predictions(test_rows, final_decisions).drop("probability"),

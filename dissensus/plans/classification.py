@@ -13,8 +13,9 @@ from dissensus.operators.classifiers import Classifier
 from dissensus.operators.features import features_by_comment
 from dissensus.plans.reporting import report
 from dissensus.session import collect_summary, run_together, small_frame
+from dissensus.sources.fit_results import FitResults
 from dissensus.sources.metric_documents import write_metric_documents
-from dissensus.sources.models import save_classifier
+from dissensus.sources.models import model_folder, save_classifier
 from dissensus.sources.output import Output
 from dissensus.sources.predictions import write_predictions
 from dissensus.sources.scratch import materialize
@@ -24,11 +25,6 @@ log = logging.getLogger(__name__)
 DEFAULT_MODEL = "logistic_regression"
 
 
-def model_folder(output: Output, k: int, model: str) -> str:
-    """Where a job saves the model of this name and k."""
-    return output.path(f"models/k={k}/{model}")
-
-
 def _saves(classifiers: training.Classifiers, output: Output) -> list[Callable[[], None]]:
     return [
         partial(save_classifier, output.spark, classifier, model_folder(output, k, model))
@@ -121,21 +117,21 @@ def experiment(
 ) -> DataFrame:
     """Cross-validate, refit and test the models; store predictions, models, metrics and reports.
 
-    Labelled comments without a cluster are no examples, and are left out.
+    Labelled comments without a cluster are no examples, and are left out. After a stop, a run with the same
+    output folder redoes only the unfinished fits.
     """
-    result = training.run_experiment(examples.dropna(subset="cluster"), ks, models, seed)
+    result = training.run_experiment(examples.dropna(subset="cluster"), FitResults(output), ks, models, seed)
     scores = output.csv.store("scores", result.scores)
     metrics = _as_split_metrics(scores)
     reports = {
         "confusion_matrix": evaluation.confusion_matrix(result.test_outcomes),
         "model_comparison": metric_reports.comparison(metrics, ["k"], models),
         "baseline_comparison": metric_reports.against_chance(metrics, ["k"]),
-        "feature_importance": training.ranked_importances(output.spark, result.classifiers),
+        "feature_importance": result.importances,
     }
     run_together(
         output.spark,
         [
-            *_saves(result.classifiers, output),
             partial(report, log, "Examples per cluster", result.class_counts, output, "class_counts"),
             partial(output.parquet.store, "holdout_labels", result.truth, ["k"]),
             partial(write_predictions, result.predictions, output.path("predictions"), keep_others=False),

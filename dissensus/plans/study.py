@@ -2,10 +2,10 @@
 
 A stage reads only what earlier stages stored. When it ends it leaves a receipt that names what it was
 built from. A stage is skipped while its receipt still matches, so a restart redoes the half-written
-stage, and a changed input or a rerun stage redoes everything after it.
+stage, and a changed input or a rerun stage redoes everything after it. The experiment, which is by far
+the longest stage, also keeps its finished fits.
 """
 
-import json
 import logging
 import uuid
 from dataclasses import dataclass
@@ -19,6 +19,7 @@ from dissensus.plans import classification, clustering, features
 from dissensus.sources import filesystem, schemas
 from dissensus.sources.output import Output
 from dissensus.sources.predictions import read_predictions
+from dissensus.sources.receipts import Receipt
 from dissensus.sources.stored import Stored
 from dissensus.sources.tables import read_table
 
@@ -68,7 +69,7 @@ class Study:
         """The first stage that lacks a matching receipt or its table, and all after it."""
         for index, (stage, table) in enumerate(_MAIN_TABLES.items()):
             stored = filesystem.exists(self.output.spark, self.output.path(table))
-            if not stored or self._receipt(stage).get("built_from") != self._basis(stage):
+            if not stored or self._receipt(stage).read().get("built_from") != self._basis(stage):
                 return list(STAGES[index:])
         return []
 
@@ -87,9 +88,9 @@ class Study:
 
     def _run(self, stage: str, annotations: DataFrame) -> None:
         basis = self._basis(stage)
-        self._leave_receipt(stage, {})
+        self._receipt(stage).withdraw()
         self._build(stage, annotations)
-        self._leave_receipt(stage, {"built_from": basis, "id": uuid.uuid4().hex})
+        self._receipt(stage).leave({"built_from": basis, "id": uuid.uuid4().hex})
         log.info("Finished stage %s", stage)
 
     def _build(self, stage: str, annotations: DataFrame) -> None:
@@ -118,7 +119,7 @@ class Study:
 
     def _basis(self, stage: str) -> dict:
         if stage != STAGES[0]:
-            return {"stage": self._receipt(STAGES[STAGES.index(stage) - 1]).get("id")}
+            return {"stage": self._receipt(STAGES[STAGES.index(stage) - 1]).read().get("id")}
         return {
             "input": filesystem.fingerprint(self.output.spark, self.annotations_path),
             "format": self.output.format,
@@ -126,15 +127,5 @@ class Study:
             "silhouette_sample": self.silhouette_sample,
         }
 
-    def _receipt_path(self, stage: str) -> str:
-        return self.output.path(f"_receipts/{stage}.json")
-
-    def _receipt(self, stage: str) -> dict:
-        spark, path = self.output.spark, self._receipt_path(stage)
-        try:
-            return json.loads(filesystem.read_bytes(spark, path)) if filesystem.exists(spark, path) else {}
-        except json.JSONDecodeError:
-            return {}
-
-    def _leave_receipt(self, stage: str, content: dict) -> None:
-        filesystem.write_bytes(self.output.spark, self._receipt_path(stage), json.dumps(content).encode())
+    def _receipt(self, stage: str) -> Receipt:
+        return Receipt(self.output.spark, self.output.path(f"_receipts/{stage}.json"))

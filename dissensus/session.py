@@ -34,9 +34,12 @@ def build_session(name: str = "dissensus", settings: Mapping[str, str] | None =
     return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
-    """Submit independent Spark actions at the same time and return their results in order."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]], width: int = MAX_CONCURRENT_JOBS) -> list[T]:
+    """Submit independent Spark actions, up to `width` at the same time, and return their results in order.
+
+    If one fails, the others still run to their ends before its error is raised.
+    """
+    with ThreadPoolExecutor(width) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]
 

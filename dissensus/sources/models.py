@@ -1,9 +1,11 @@
-"""Saved classifiers. A folder holds the model, its scaling and its predictor names."""
+"""Saved classifiers. A folder holds the model, its scaling and its predictor names.
+
+Its subfolder `pipeline` is a Spark ML pipeline, so `PipelineModel.load` alone is enough to score a feature table.
+"""
 
-import json
 from dataclasses import asdict
 
-from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
+from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
 from dissensus.operators.cells import CellSummary
@@ -12,36 +14,52 @@ from dissensus.operators.mllib_models import BoostedTrees, Forest, LinearModel
 from dissensus.operators.scaling import Scaling
 from dissensus.sources import filesystem
 from dissensus.sources.arrays import pack_arrays, unpack_arrays
+from dissensus.sources.output import Output
+from dissensus.sources.pipelines import TREES_STAGE, scoring_pipeline
+from dissensus.sources.receipts import Receipt
 
 DESCRIPTION = "classifier.json"
-TREES = "trees"
+PIPELINE = "pipeline"
 PARAMETERS = "parameters.npz"
 
 
-def save_classifier(spark: SparkSession, classifier: Classifier, folder: str) -> None:
-    """Replace the classifier in a folder."""
-    model = classifier.model
-    # Until the new description is written, an old one must not vouch for a new model.
-    filesystem.write_bytes(spark, f"{folder}/{DESCRIPTION}", b"")
+def model_folder(output: Output, k: int, model: str) -> str:
+    """Where a job saves the model of this name and k."""
+    return output.path(f"models/k={k}/{model}")
+
+
+def _description(spark: SparkSession, folder: str) -> Receipt:
+    return Receipt(spark, f"{folder}/{DESCRIPTION}")
+
+
+def save_classifier(spark: SparkSession, classifier: Classifier, folder: str, origin: str | None = None) -> None:
+    """Replace the classifier in a folder. An `origin` lets a job recognise its own model later."""
+    model, description = classifier.model, _description(spark, folder)
+    description.withdraw()
+    scoring_pipeline(classifier).write().overwrite().save(f"{folder}/{PIPELINE}")
     if isinstance(model, LinearModel):
         filesystem.write_bytes(spark, f"{folder}/{PARAMETERS}", pack_arrays(vars(model)))
-    elif model is not None:
-        model.trees.write().overwrite().save(f"{folder}/{TREES}")
-    description = {
-        "name": classifier.name,
-        "has_model": model is not None,
-        "scaling": asdict(classifier.scaling),
-        "training": asdict(classifier.training),
-    }
-    filesystem.write_bytes(spark, f"{folder}/{DESCRIPTION}", json.dumps(description, indent=2).encode())
+    description.leave(
+        {
+            "name": classifier.name,
+            "origin": origin,
+            "has_model": model is not None,
+            "scaling": asdict(classifier.scaling),
+            "training": asdict(classifier.training),
+        }
+    )
+
+
+def saved_origin(spark: SparkSession, folder: str) -> str | None:
+    """The origin of the classifier in a folder, if one was saved there completely."""
+    return _description(spark, folder).read().get("origin")
 
 
 def load_classifier(spark: SparkSession, folder: str) -> Classifier:
     """Load a classifier from its folder alone."""
-    content = filesystem.read_bytes(spark, f"{folder}/{DESCRIPTION}")
-    if not content:
-        raise ValueError(f"the classifier in {folder} was not saved completely")
-    description = json.loads(content)
+    description = _description(spark, folder).read()
+    if not description:
+        raise ValueError(f"the classifier in {folder} is missing or was not saved completely")
 
     def fields(part: str) -> dict[str, tuple]:
         return {field: tuple(values) for field, values in description[part].items()}
@@ -49,10 +67,9 @@ def load_classifier(spark: SparkSession, folder: str) -> Classifier:
     name, training = description["name"], CellSummary(**fields("training"))
     if not description["has_model"]:
         model = None
-    elif name in BOOSTING:
-        model = BoostedTrees(GBTClassificationModel.load(f"{folder}/{TREES}"), len(training.clusters))
-    elif name == "random_forest":
-        model = Forest(RandomForestClassificationModel.load(f"{folder}/{TREES}"))
-    else:
+    elif name == "logistic_regression":
         model = LinearModel(**unpack_arrays(filesystem.read_bytes(spark, f"{folder}/{PARAMETERS}")))
+    else:
+        trees = PipelineModel.load(f"{folder}/{PIPELINE}").stages[TREES_STAGE]
+        model = BoostedTrees(trees, len(training.clusters)) if name in BOOSTING else Forest(trees)
     return Classifier(name, Scaling(**fields("scaling")), training, model)

@@ -1,10 +1,15 @@
+import json
+from collections import Counter
+from itertools import product
+
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from dissensus.defaults import METRICS, MODELS, PREDICTORS
-from dissensus.operators import labelling, training
+from dissensus.operators import convergence, labelling, mllib_models, training
 from dissensus.operators.classifiers import fit_classifiers
 from dissensus.operators.features import comment_features
 from dissensus.operators.scaling import Scaling
@@ -88,6 +93,35 @@ def test_the_weights_of_a_tiny_cluster_among_millions_of_examples_are_exact(spar
     assert_exact_weights(spark, [*rows, (4, 3, *COMBINATIONS[5], 2)])
 
 
+def gradient_norm(classifier, cells):
+    scaled = (cells[INPUTS].to_numpy(float) - classifier.scaling.means) / classifier.scaling.stds
+    model = classifier.model
+    chances = by_hand.class_probabilities(scaled, np.column_stack([model.weights, model.intercepts]))
+    errors = (chances - (cells[["cluster"]].to_numpy() == classifier.training.clusters)) * cells[["weight"]].to_numpy()
+    return np.linalg.norm(np.column_stack([errors.T @ scaled + model.weights, errors.sum(axis=0)]))
+
+
+def varied_cells(largest):
+    random = np.random.default_rng(2)
+    combinations = [(x[0], random.random(), *x[2:]) for x in COMBINATIONS]
+    rows = [(4, cluster, *x, random.integers(1, largest)) for x in combinations for cluster in (0, 1, 2)]
+    return [*rows, (4, 3, *combinations[5], 2)]
+
+
+@pytest.mark.parametrize("largest, first_iterations", [(10**9, 900), (100, 1)])
+def test_the_logistic_fit_goes_on_until_its_gradient_is_small(spark, monkeypatch, largest, first_iterations):
+    monkeypatch.setattr(mllib_models, "MAX_ITERATIONS", convergence.MAX_STEPS + first_iterations)
+    cells, _, classifier = fit_cells(spark, varied_cells(largest), "logistic_regression")
+    assert gradient_norm(classifier, cells) <= 2 * convergence.gradient_bound(cells["weight"].sum())
+
+
+def test_a_logistic_fit_that_misses_the_bound_raises(spark, monkeypatch):
+    monkeypatch.setattr(convergence, "MAX_STEPS", 2)
+    monkeypatch.setattr(mllib_models, "MAX_ITERATIONS", 3)
+    with pytest.raises(convergence.ConvergenceError, match="gradient"):
+        fit_cells(spark, varied_cells(100), "logistic_regression")
+
+
 def test_the_experiment_saves_the_exact_logistic_model_even_with_a_tiny_cluster(spark, output):
     random = np.random.default_rng(1)
     rows = [(4, cluster, *x) for x in COMBINATIONS for cluster in (0, 1, 2) for _ in range(random.integers(1, 2000))]
@@ -195,14 +229,20 @@ def test_models_depend_neither_on_row_order_nor_on_test_labels(separable, traine
 
 
 @pytest.mark.parametrize("k", [2, 3])
-def test_loaded_models_predict_what_the_fitted_ones_did(spark, separable, trained, tmp_path, k):
-    classifiers, predictions = trained
+def test_loaded_models_and_plain_pipelines_predict_what_the_fitted_ones_did(spark, separable, trained, tmp_path, k):
+    (classifiers, predictions), tested = trained, separable.where(f"k = {k} AND split = 'test'")
     for model in MODELS:
         save_classifier(spark, classifiers[k, model], str(tmp_path))
-        scored = load_classifier(spark, str(tmp_path)).predict(separable.where(f"k = {k} AND split = 'test'"))
+        scored = load_classifier(spark, str(tmp_path)).predict(tested)
         expected = [(row.comment_id, row.predicted, row.probability) for row in predictions if row[:2] == (k, model)]
         assert_rows(scored.select("comment_id", "predicted", "probability"), expected)
 
+        piped = PipelineModel.load(str(tmp_path / "pipeline")).transform(tested)
+        assert piped.dtypes == scored.dtypes
+        assert_rows(piped.select("comment_id", "predicted", "probability"), expected)
+        stages = [json.loads(path.read_text())["class"] for path in tmp_path.glob("pipeline/stages/*/metadata/part-*")]
+        assert stages and all(name.startswith("org.apache.spark.ml.") for name in stages)
+
 
 def test_every_model_ranks_the_deciding_predictor_first_and_constant_ones_at_zero(spark, trained):
     ranked = training.ranked_importances(spark, trained[0]).toPandas()
@@ -232,6 +272,19 @@ def test_the_forest_follows_a_narrow_but_certain_majority_in_every_large_cell(sp
     assert (scored["predicted"] == scored["cluster"]).all()
 
 
+@pytest.mark.parametrize("heaviest", [5000, 10**7, 10**8])
+def test_the_forests_tasks_have_a_fixed_bound_however_heavy_a_cell_is(spark, heaviest):
+    rows = [(0, [0.0], heaviest), (1, [0.0], 7), (0, [1.0], heaviest // 3)]
+    cells = spark.createDataFrame(rows, f"cluster int, {mllib_models.INPUTS} array<double>, weight long")
+    shares = mllib_models.forest_shares(cells, sum(weight for *_, weight in rows))
+    per_task, per_cell = Counter(), Counter()
+    for share in shares.withColumn("task", F.spark_partition_id()).collect():
+        per_task[share.task] += share.rows
+        per_cell[share.cluster, share[mllib_models.INPUTS][0]] += share.rows
+    assert per_cell == {(cluster, x): weight for cluster, (x,), weight in rows}
+    assert len(per_task) > 1 and max(per_task.values()) <= mllib_models.MAX_TASK_ROWS
+
+
 def test_boosting_finds_each_cells_commonest_cluster_even_where_predictors_interact(spark):
     winners = np.random.default_rng(0).integers(3, size=len(COMBINATIONS))
     rows = [(3, c, *x, 300 if c == winner else 100) for x, winner in zip(COMBINATIONS, winners) for c in range(3)]
@@ -256,6 +309,55 @@ def test_boosting_gives_no_leaf_to_fewer_rows_than_allowed(spark):
     assert too_rare.probability == common.probability != enough.probability
 
 
+def examples_per_leaf(boosted, cells):
+    """Walk each of every cell's questions down every tree, and count the different examples in each leaf."""
+    nodes, leaves = {(row.tree, row.node): row for row in boosted.model.nodes().collect()}, {}
+    moments = dict(zip(boosted.scaling.columns, zip(boosted.scaling.means, boosted.scaling.stds)))
+    answers = dict(zip(boosted.training.clusters, mllib_models.class_answers(boosted.model.classes)))
+    for number, cell in cells.iterrows():
+        scaled = [(cell[name] - moments[name][0]) / moments[name][1] for name in boosted.training.predictors]
+        for tree, question in product({tree for tree, _ in nodes}, answers[cell["cluster"]]):
+            node, inputs = nodes[tree, 0], [*scaled, question]
+            while node.feature >= 0:
+                node = nodes[tree, node.left_child if inputs[node.feature] <= node.threshold else node.right_child]
+            leaves.setdefault((tree, node.node), {})[number] = cell["weight"]
+    return [sum(reached.values()) for reached in leaves.values()]
+
+
+@boosting_rounds(10)
+@pytest.mark.parametrize("cells_per_cluster", [1, 6])
+def test_two_clusters_of_thirty_are_told_apart_beside_two_lone_rows(spark, cells_per_cluster):
+    rows = [
+        (4, cluster, 0.0, part / 8, cluster, False, 0.0, 30 // cells_per_cluster)
+        for cluster in (0, 1)
+        for part in range(cells_per_cluster)
+    ]
+    lone = [(4, cluster, 0.0, 0.0, cluster, False, 0.0, 1) for cluster in (2, 3)]
+    cells, table, boosted = fit_cells(spark, rows + lone, "boosted_trees_light")
+    assert boosted.predict(table).where("cluster < 2 AND predicted != cluster").count() == 0
+    sizes = examples_per_leaf(boosted, cells)
+    assert len(sizes) >= 2 * 10 and min(sizes) >= 20
+
+
+@pytest.mark.parametrize("classes", range(2, 16))
+def test_every_class_has_its_own_answers_to_equally_many_questions(classes):
+    answers, asked = mllib_models.class_answers(classes), mllib_models.BoostedTrees(None, classes).questions
+    assert len({len(own) for own in answers}) == 1 and len(asked) == classes - 1
+    assert sum(0.5 ** len(own.keys() & asked) for own in answers) == 1
+    assert len({frozenset(own.items()) for own in answers}) == classes
+
+
+@boosting_rounds(1)
+def test_split_counts_are_those_of_a_known_tree(spark):
+    # The label count is cut on both sides of 1, and only between those cuts does the mixing matter.
+    sizes = {(0.0, 0): 200, (1.0, 0): 200, (0.0, 1): 20, (1.0, 1): 100, (0.0, 2): 300, (1.0, 2): 300}
+    rows = [(2, int(cell == (1.0, 1)), 0.0, *cell, False, 0.0, size) for cell, size in sizes.items()]
+    _, _, boosted = fit_cells(spark, rows, "boosted_trees_light")
+    assert boosted.training.predictors == ("valence_mixing", "multi_label_count")
+    assert boosted.model.split_counts().tolist() == [1, 2]
+    assert list(boosted.importances().values()) == pytest.approx([0, 1 / 3, 2 / 3, 0, 0])
+
+
 @pytest.mark.parametrize(
     "query",
     [
