@@ -1,9 +1,10 @@
 """Mean silhouettes by plain Euclidean distance, for all ks in one pass.
 
 MLlib's evaluator squares the distances, which is a different score. The true one needs each scored
-point's summed distance to every cluster. Points are hashed into blocks, and a task takes one tile:
-a block of scored points against a block of all points. It reduces the tile's distances to those sums
-at once, so pairs never become rows and no task holds more than two blocks.
+point's summed distance to every cluster. Equal vectors are merged into one weighted point, and the
+points are hashed into blocks. A task takes one tile: two blocks, or one against itself. It works out
+each distance once and adds it to the sums of both its ends, so pairs never become rows and no task
+holds more than two blocks.
 
 Scoring every point is quadratic in the number of communities. Scoring a sample of fixed size, drawn
 within each cluster and still set against all points, is linear.
@@ -16,8 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from dissensus.defaults import SEED
@@ -25,20 +25,20 @@ from dissensus.functions.draws import uniform_draw
 from dissensus.functions.moments import stable_sum
 from dissensus.operators.points import MAX_CLUSTERS, as_matrix, memberships
 from dissensus.session import collect_summary, small_frame
+from dissensus.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
 SPACES = ("scaled", "raw")
-BLOCK_SIZE = 8192
+# A tile hands on sums for each of its points, so it pays to hold many: this is some 250 MB for ks up to 15.
+BLOCK_SIZE = 32_768
 # Scores lie within [-1, 1]. By Hoeffding's bound, the mean of this many is off by 0.02 less than once in a million.
 SAMPLE_SIZE = 75_000
 # However small its share, a cluster has about this many of its points scored, or all of them.
 MIN_PER_CLUSTER = 100
 TIE_PLACES = 9
 
-# A tile hands on sums for each scored point, so it pays to hold many more of the others.
-_TILE_SHAPE = 8
-# Distances are worked out for so many scored and other points at a time, which fits a processor's cache.
+# Distances are worked out for so many points on either side at a time, which fits a processor's cache.
 _STRIP_ROWS, _STRIP_COLUMNS = 128, 512
 _CANCELLATION = 1e-14
 _MANY_POINTS = 500_000
@@ -52,13 +52,13 @@ class _Slots:
     codes: np.ndarray
     sizes: np.ndarray
 
-    def membership(self, codes: pa.ChunkedArray) -> np.ndarray:
-        """A row per point that is true in the slots of its clusters."""
-        lists = codes.combine_chunks()
-        rows = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
-        member = np.zeros((len(lists), len(self.codes)), dtype=bool)
-        member[rows, np.searchsorted(self.codes, lists.flatten().to_numpy())] = True
-        return member
+    def matrix(self, counts: pa.ChunkedArray, field: str) -> np.ndarray:
+        """A row per point, with one field of its `counts` in the slots of its clusters."""
+        lists = counts.combine_chunks()
+        rows, entries = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy()), lists.flatten()
+        matrix = np.zeros((len(lists), len(self.codes)))
+        matrix[rows, np.searchsorted(self.codes, entries.field("code"))] = entries.field(field)
+        return matrix
 
 
 def _distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -71,69 +71,111 @@ def _distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.sqrt(squared, out=squared)
 
 
-def _summed_distances(left: np.ndarray, right: np.ndarray, members: np.ndarray) -> np.ndarray:
-    parts = (slice(start, start + _STRIP_COLUMNS) for start in range(0, len(right), _STRIP_COLUMNS))
-    return sum(_distances(left, right[part]) @ members[part] for part in parts)
+def _strips(points: range, size: int) -> list[slice]:
+    return [slice(start, min(start + size, points.stop)) for start in points[::size]]
+
+
+class _Sums:
+    """For each point of a tile, its `totals` of distances to the members of each cluster that it has met so far."""
+
+    def __init__(self, vectors: np.ndarray, members: np.ndarray):
+        self._vectors, self._members, self.totals = vectors, members, np.zeros_like(members)
+
+    def add_between(self, ours: range, theirs: range, mutual: bool = True) -> None:
+        for rows in _strips(ours, _STRIP_ROWS):
+            for columns in _strips(theirs, _STRIP_COLUMNS):
+                distances = _distances(self._vectors[rows], self._vectors[columns])
+                self.totals[rows] += distances @ self._members[columns]
+                if mutual:
+                    self.totals[columns] += distances.T @ self._members[rows]
+
+    def add_within(self, points: range) -> None:
+        if len(points) > 1:
+            first, second = points[: len(points) // 2], points[len(points) // 2 :]
+            self.add_between(first, second)
+            self.add_within(first)
+            self.add_within(second)
 
 
 def _tile_sums(tile: pa.Table, slots: _Slots, spaces: Sequence[str]) -> Iterator[dict]:
-    """For each strip of scored points, their summed distances to the tile's part of each cluster."""
-    tile = tile.sort_by("subreddit")
-    scored, others = tile.filter(pc.field("scored")), tile.filter(~pc.field("scored"))
-    if not len(scored) or not len(others):
-        return
-    members = slots.membership(others["codes"]).astype(float)
-    targets = [as_matrix(others[space]) for space in spaces]
-    for start in range(0, len(scored), _STRIP_ROWS):
-        strip = scored.slice(start, _STRIP_ROWS)
-        sums = [_summed_distances(as_matrix(strip[space]), target, members) for space, target in zip(spaces, targets)]
-        yield {
-            "strip": strip["subreddit"][0].as_py(),
-            "own": slots.membership(strip["codes"]).tobytes(),
-            "sums": np.stack(sums).tobytes(),
-        }
-
-
-def _strip_scores(own: np.ndarray, sums: np.ndarray, slots: _Slots) -> Iterator[dict]:
-    """For each cluster, how many of a strip's points it scores and their total score in each space."""
+    """For each strip of a scored block, its summed distances to the other block's part of each cluster.
+
+    The tile of a block against itself also tells how many members of each cluster a point is `scored` for.
+    """
+    tile = tile.sort_by([("block", "ascending"), ("name", "ascending")])
+    low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
+    blocks, is_scored = tile["block"].to_numpy(), tile["is_scored"].to_numpy()
+    ours = range(np.count_nonzero(blocks == low))
+    theirs = range(len(ours), len(tile))
+    members = slots.matrix(tile["counts"], "members")
+    sums = [_Sums(as_matrix(tile[space]), members) for space in spaces]
+    for own in sums:
+        if low == high:
+            own.add_within(ours)
+        else:
+            own.add_between(ours, theirs, mutual=is_scored[-1])
+    for rows in _strips(ours, _STRIP_ROWS) + _strips(theirs, _STRIP_ROWS):
+        if is_scored[rows.start]:
+            yield {
+                "strip": tile["name"][rows.start].as_py(),
+                "scored": slots.matrix(tile["counts"][rows], "scored").tobytes() if low == high else None,
+                "sums": np.stack([own.totals[rows] for own in sums]).tobytes(),
+            }
+
+
+def _strip_scores(scored: np.ndarray, sums: np.ndarray, slots: _Slots) -> Iterator[dict]:
+    """For each cluster, how many members a strip's points are scored for, and their total score in each space."""
     for k in np.unique(slots.ks):
         columns = slots.ks == k
-        mine, to_cluster, sizes = own[:, columns], sums[:, :, columns], slots.sizes[columns]
-        companions = mine @ sizes - 1
-        within = (to_cluster * mine).sum(axis=2) / np.maximum(companions, 1)
-        between = np.where(mine, np.inf, to_cluster / sizes).min(axis=2)
+        counts, to_cluster, sizes = scored[:, columns], sums[:, :, columns], slots.sizes[columns]
+        within, means = to_cluster / np.maximum(sizes - 1, 1), to_cluster / sizes
+        nearest, second = np.split(np.partition(means, 1)[:, :, :2], 2, axis=2)
+        between = np.where(means == nearest, second, nearest)
         larger = np.maximum(within, between)
-        scores = np.divide(between - within, larger, out=np.zeros_like(larger), where=(larger > 0) & (companions > 0))
-        for code, size, scored, totals in zip(slots.codes[columns], sizes, mine.sum(axis=0), (scores @ mine).T):
-            yield {"k": k, "code": code, "size": size, "scored": scored, "totals": totals}
-
-
-def _tiles(
-    clustered: DataFrame, rates: dict[int, float], spaces: Sequence[str], block_size: int, seed: int
-) -> GroupedData:
-    """Send every point to its tiles. It is scored for a cluster with the probability of its code in `rates`."""
-    rate = F.expr(f"map({', '.join(f'{code}L, {share!r}D' for code, share in rates.items())})")
-    draw = uniform_draw(seed, "subreddit")
-
-    def side(scored: bool) -> DataFrame:
-        every = F.transform(F.map_entries("clusters"), lambda entry: entry["key"].cast("long") * 2**32 + entry["value"])
-        codes = F.filter(every, lambda code: (draw if scored else F.lit(0)) <= F.try_element_at(rate, code))
-        points = clustered.select("subreddit", *spaces, codes.alias("codes"), F.lit(scored).alias("scored"))
-        return points.where(F.size("codes") > 0)
-
-    sides = side(True).union(side(False))
-    counts = dict(sides.groupBy("scored").count().collect())
-    columns = math.ceil(counts[False] / (_TILE_SHAPE * block_size))
+        scores = np.divide(between - within, larger, out=np.zeros_like(larger), where=(larger > 0) & (sizes > 1))
+        for code, size, count, totals in zip(slots.codes[columns], sizes, counts.sum(0), (scores * counts).sum(1).T):
+            yield {"k": k, "code": code, "size": size, "scored": int(count), "totals": totals}
+
+
+def _weighted_points(clustered: DataFrame, rates: dict[int, float], spaces: Sequence[str], seed: int) -> DataFrame:
+    """Each distinct vector with its `counts`: per cluster, the `members` that lie there and how many are `scored`.
+
+    A member is scored with the probability of its cluster's code in `rates`.
+    """
+    rate = F.expr(f"map({', '.join(f'{code}L, {share!r}D' for code, share in rates.items())})[code]")
+    members = memberships(clustered).withColumn("code", F.col("k").cast("long") * 2**32 + F.col("cluster"))
+    counted = members.where(rate.isNotNull()).groupBy(*spaces, "code").agg(
+        F.min(F.xxhash64("subreddit")).alias("name"),
+        F.count("*").alias("members"),
+        F.count_if(uniform_draw(seed, "subreddit") <= rate).alias("scored"),
+    )
+    return counted.groupBy(*spaces).agg(
+        F.min("name").alias("name"),
+        F.collect_list(F.struct("code", "members", "scored")).alias("counts"),
+        (F.sum("scored") > 0).alias("is_scored"),
+    )
+
+
+def _tiles(points: DataFrame, block_size: int) -> DataFrame:
+    """Send every point to the `tile` of each `low` and `high` block that it is in. Scored blocks come first.
+
+    A scored block meets itself and every later block. Blocks that are not scored never meet each other.
+    """
+    seen = Observation()
+    points = materialize(points.observe(seen, F.count("*").alias("all"), F.count_if("is_scored").alias("scored")))
+    scored, cores = seen.get["scored"], points.sparkSession.sparkContext.defaultParallelism
+    if scored > _MANY_POINTS:
+        log.warning("Scoring %d points against all others will be slow; consider a sample", scored)
+    others = math.ceil((seen.get["all"] - scored) / block_size)
     # With few points, smaller blocks keep all cores busy.
-    cores, scored_points = clustered.sparkSession.sparkContext.defaultParallelism, counts.get(True, 1)
-    if scored_points > _MANY_POINTS:
-        log.warning("Scoring %d points against all others will be slow; consider a sample", scored_points)
-    rows = max(math.ceil(scored_points / block_size), min(cores // columns, scored_points // _STRIP_ROWS))
-    row, column = (F.pmod(F.hash("subreddit"), F.lit(blocks)) for blocks in (rows, columns))
-    across = F.sequence(row * columns, row * columns + columns - 1)
-    down = F.sequence(column, F.lit(rows * columns - 1), F.lit(columns))
-    placed = sides.withColumn("tile", F.explode(F.when(F.col("scored"), across).otherwise(down)))
-    return placed.repartitionById(rows * columns, "tile").groupBy("tile")
+    busy = min(math.isqrt(2 * cores + others**2) - others, scored // _STRIP_ROWS)
+    first = max(math.ceil(scored / block_size), busy, 1)
+    blocks = first + others
+    block = f"int(IF(is_scored, pmod(name, {first}), {first} + pmod(name, {max(others, 1)}))) AS block"
+    met = points.selectExpr("*", block, f"explode(sequence(0, IF(is_scored, {blocks}, {first}) - 1)) AS other")
+    placed = met.selectExpr("*", "least(block, other) AS low", "greatest(block, other) AS high")
+    numbered = placed.withColumn("tile", F.expr(f"int(low * (2L * {blocks} - low - 1) DIV 2 + high)"))
+    return numbered.repartitionById(first * blocks - math.comb(first, 2), "tile")
 
 
 def silhouettes(
@@ -165,22 +207,24 @@ def silhouettes(
     }
 
     def sum_tile(tile: pa.Table) -> pa.Table:
-        schema = pa.schema({"strip": pa.string(), "own": pa.binary(), "sums": pa.binary()})
+        schema = pa.schema({"strip": pa.int64(), "scored": pa.binary(), "sums": pa.binary()})
         return pa.Table.from_pylist(list(_tile_sums(tile, slots, spaces)), schema)
 
     def score_strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = 0
+        scored, sums = 0, 0
         for batch in batches:
-            own = np.frombuffer(batch["own"][0].as_py(), dtype=bool).reshape(-1, len(slots.codes))
+            scored = sum((np.frombuffer(part.as_py()) for part in batch["scored"].drop_null()), scored)
             sums = sum((np.frombuffer(part.as_py()) for part in batch["sums"]), sums)
-        scores = _strip_scores(own, sums.reshape(len(spaces), *own.shape), slots)
+        width = len(slots.codes)
+        scores = _strip_scores(scored.reshape(-1, width), sums.reshape(len(spaces), -1, width), slots)
         counts = dict.fromkeys(("code", "size", "scored"), pa.int64())
         schema = pa.schema({"k": pa.int32(), **counts, "totals": pa.list_(pa.float64())})
         yield pa.RecordBatch.from_pylist(list(scores), schema)
 
     strips = (
-        _tiles(clustered, rates, spaces, block_size, seed)
-        .applyInArrow(sum_tile, "strip string, own binary, sums binary")
+        _tiles(_weighted_points(clustered, rates, spaces, seed), block_size)
+        .groupBy("tile")
+        .applyInArrow(sum_tile, "strip long, scored binary, sums binary")
         .groupBy("strip")
         .applyInArrow(score_strip, "k int, code bigint, size bigint, scored bigint, totals array<double>")
     )

@@ -1,4 +1,8 @@
+from collections import Counter
+from itertools import combinations, product
+
 import numpy as np
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
@@ -70,6 +74,26 @@ def test_silhouettes_over_many_tiles_equal_brute_force(spark):
     assert_rows(silhouette.silhouettes(table, ["scaled"], block_size=50), expected)
 
 
+@pytest.mark.parametrize("rate", [1.0, 0.1])
+def test_each_distinct_pair_with_a_scored_end_is_measured_exactly_once(spark, monkeypatch, rate):
+    table = point_table(spark, [[index % 70] for index in range(280)], k3=[index % 3 for index in range(280)])
+    codes = 3 * 2**32 + np.arange(3)
+    merged = silhouette._weighted_points(table, dict.fromkeys(codes.tolist(), rate), ["scaled"], seed=1)
+    tiles, measured, distances = silhouette._tiles(merged, block_size=9).toArrow(), Counter(), silhouette._distances
+
+    def recorded(left, right):
+        measured.update(map(frozenset, product(left[:, 0], right[:, 0])))
+        return distances(left, right)
+
+    monkeypatch.setattr(silhouette, "_distances", recorded)
+    slots = silhouette._Slots(np.full(3, 3), codes, np.array([94, 93, 93]))
+    for tile in tiles["tile"].unique():
+        list(silhouette._tile_sums(tiles.filter(pc.field("tile") == tile), slots, ["scaled"]))
+    scored = {vector[0] for vector in tiles.filter(pc.field("is_scored"))["scaled"].to_pylist()}
+    assert (len(scored) == 70) == (rate == 1)
+    assert measured == {frozenset(pair): 1 for pair in combinations(range(70), 2) if scored.intersection(pair)}
+
+
 def test_equal_points_in_different_clusters_score_zero(spark):
     table = point_table(spark, [[0.1, 0.7, 1 / 3]] * 4, k2=[0, 0, 1, 1], k4=[0, 1, 2, 3])
     assert_rows(silhouette.silhouettes(table, ["scaled"]), [(2, 4, 0.0), (4, 4, None)])
