@@ -42,6 +42,11 @@ def counting_reads(table: DataFrame, column: str) -> tuple[DataFrame, Accumulato
     return table.withColumn(column, counted.asNondeterministic()(column)), reads
 
 
+def rows_per_task(table: DataFrame) -> list[int]:
+    """How many rows each task of a table's last stage gives."""
+    return [rows for _, rows in table.groupBy(F.spark_partition_id()).count().collect()]
+
+
 def physical_plan(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString()
 

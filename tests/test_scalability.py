@@ -10,7 +10,7 @@ from dissensus.session import small_frame
 from dissensus.sources import filesystem
 from dissensus.sources.scratch import Passes, shared_folder
 from dissensus.sources.tables import Dataset
-from tests.compare import assert_rows, counting_reads, physical_plan
+from tests.compare import assert_rows, counting_reads, physical_plan, rows_per_task
 
 
 @pytest.fixture
@@ -66,7 +66,7 @@ def test_a_hot_held_out_comment_is_spread_over_tasks(spark, as_if_large, setting
     settings("spark.sql.shuffle.partitions", "32")
     verdicts = spark.range(30_000).selectExpr("id AS seq", "string(IF(id % 3 = 0, 0, id)) AS comment_id")
     kept = joins.semi_join(verdicts, spark.range(3).selectExpr("string(id) AS comment_id"), spread_by="seq")
-    per_task = [rows for _, rows in kept.groupBy(F.spark_partition_id()).count().collect()]
+    per_task = rows_per_task(kept)
     assert sum(per_task) == 10_002 and max(per_task) < 3_000
 
 
