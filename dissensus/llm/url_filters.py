@@ -4,20 +4,17 @@ Trust is a personalised PageRank from the trusted hosts (Gyongyi, Garcia-Molina
 the same walk from the blocked hosts against the direction of the links, so it reaches the hosts that link to them.
 """
 
-import logging
 import re
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from dissensus.llm.documents import is_small, unused_name
 from dissensus.operators.joins import lookup_join, with_totals
-from dissensus.sources.scratch import materialize_narrow
-
-log = logging.getLogger(__name__)
+from dissensus.sources.scratch import Passes, materialize_narrow
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -48,15 +45,18 @@ class Rule:
 class Propagation:
     """A wholly trusted or blocked host starts with a score of 1, and passes on `damping` of all that it gets.
 
-    The walk ends once no host gains `tolerance` in a step, or after `max_steps`. A host is blocked if its distrust
-    reaches `min_distrust` and exceeds its trust.
+    The walk goes on until all hosts together can gain no more than `tolerance`, so each score is that close to the
+    exact one in a graph of any size. A host is blocked if its distrust reaches `min_distrust` and exceeds its trust.
     """
 
     damping: float = 0.85
     tolerance: float = 1e-3
-    max_steps: int = 100
     min_distrust: float = 0.5
 
+    def __post_init__(self) -> None:
+        if not (0 <= self.damping < 1 and self.tolerance > 0):
+            raise ValueError("the walk ends only with a damping in [0, 1) and a tolerance above 0")
+
 
 def _lower_ascii(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
@@ -100,18 +100,21 @@ def _seeds(summary: DataFrame, blocked_words: Sequence[str]) -> DataFrame:
 
 
 def _walk(edges: DataFrame, seeds: DataFrame, settings: Propagation) -> DataFrame:
-    """Per kind and host, its `score`: all the `mass` that has reached it, step by step."""
-    parts = materialize_narrow(edges.select(*_PART).distinct())
-    state = materialize_narrow(seeds.select(*_NODE, "mass", F.col("mass").alias("score")))
-    for _ in range(settings.max_steps):
-        moving = state.where("mass > 0").join(parts, _NODE).join(edges.hint("merge"), _PART)
+    """Per kind and host, its `score`: all the `mass` that has reached it, step by step.
+
+    The moving mass shrinks at least by the damping in each step, so a geometric series bounds what is yet to come.
+    """
+    parts, passes = materialize_narrow(edges.select(*_PART).distinct()), Passes()
+    state = seeds.select(*_NODE, "mass", F.col("mass").alias("score"))
+    while True:
+        measured = Observation()
+        state = passes.store(state.observe(measured, F.zeroifnull(F.sum("mass")).alias("moving")))
+        if measured.get["moving"] * settings.damping / (1 - settings.damping) <= settings.tolerance:
+            return state
+        moving = state.where("mass > 0").join(parts.hint("merge"), _NODE).join(edges.hint("merge"), _PART)
         passed = settings.damping * F.col("mass") / F.col("degree")
         merged = state.withColumn("mass", F.lit(0.0)).union(moving.select("kind", "target", passed, passed))
-        state = materialize_narrow(merged.groupBy(*_NODE).agg(*(F.sum(name).alias(name) for name in ("mass", "score"))))
-        if (state.agg(F.max("mass")).first()[0] or 0) < settings.tolerance:
-            return state
-    log.warning("Trust and distrust were still spreading after %d steps", settings.max_steps)
-    return state
+        state = merged.groupBy(*_NODE).agg(*(F.sum(name).alias(name) for name in ("mass", "score")))
 
 
 def propagate(links: DataFrame, seeds: DataFrame, settings: Propagation = Propagation()) -> DataFrame:
@@ -147,7 +150,8 @@ def judge_urls(
     is only linked to. Edges come from the anchors that name another host, each pair of hosts counting once.
 
     A null URL or one without `://` has an empty host and path, takes no part in the graph and is allowed. Null
-    markup has no links, and long markup is read whole. Repeated rows each count as a page and get a verdict.
+    markup has no links, and long markup is read whole. Repeated rows each count as a page and get a verdict. An
+    empty table gives no rows. The six results replace any columns of their names, and all other columns are kept.
     """
     summary = materialize_narrow(_host_summary(pages, rules))
     links, seeds = summary.where("target IS NOT NULL"), _seeds(summary, blocked_words)

@@ -81,6 +81,47 @@ def test_distrust_reaches_those_who_link_to_blocked_hosts_unless_they_are_truste
     assert {row.host for row in result if row.verdict == BLOCK} == {"bad.test", "farm.test", "feeder.test", "tout.test"}
 
 
+def test_a_link_farm_of_any_size_passes_its_distrust_on_to_its_hub(spark):
+    sizes = (800, 900, 5000)
+    links = [(f"hub{size}", f"farm{size}-{n}") for size in sizes for n in range(size)]
+    links += [(f"farm{size}-{n}", f"bad{size}") for size in sizes for n in range(size)]
+    seeds = documents(spark, [(BLOCK, f"bad{size}", 1.0) for size in sizes], "kind string, host string, mass double")
+    scores = propagate(documents(spark, links, "host string, target string"), seeds)
+    assert_rows(scores.where("host LIKE 'hub%'"), [(f"hub{size}", 0.0, 0.7225) for size in sizes])
+
+
+def test_the_querys_verdicts_on_thousands_of_hosts_are_those_of_the_solved_equations(spark, tmp_path):
+    chance, size = random.Random(4), 2500
+    endings = ["net", "org", *["test"] * 10] * 100 + ["test"] * (size - 1200)
+    hosts = [f"h{n}.{ending}" for n, ending in enumerate(endings)]
+    edges = {tuple(chance.sample(range(1, 1200), 2)) for _ in range(1300)}
+    edges |= {edge for n in range(1201, size) for edge in ((1200, n), (n, 0))}
+    anchors = [(host, f'<a href="https://{hosts[target]}/">') for host, target in edges]
+    marked_up = [*anchors, *((n, "") for n in range(size))]
+    pages = [(n, f"https://{hosts[host]}/fr/", html) for n, (host, html) in enumerate(marked_up)]
+    documents(spark, pages, PAGES).write.parquet(str(tmp_path / "pages.parquet"))
+
+    def solved(links: np.ndarray, ending: str) -> np.ndarray:
+        steps = links / np.maximum(links.sum(axis=1, keepdims=True), 1)
+        return np.linalg.solve(np.eye(size) - 0.85 * steps.T, [host.endswith(ending) for host in hosts])
+
+    links = np.zeros((size, size))
+    links[tuple(zip(*edges))] = 1
+    trust, distrust = solved(links, ".org"), solved(links.T, ".net")
+    found = {row.host: row for row in queries.url_verdicts(spark, str(tmp_path)).collect()}
+    errors = np.array([(found[host].trust, found[host].distrust) for host in hosts]).T - [trust, distrust]
+    assert np.abs(errors).sum() <= 1e-3
+    blocked = {hosts[n] for n in np.flatnonzero((distrust >= 0.5) & (distrust > trust + 1e-9))}
+    unruled = [host for host in hosts if host.endswith(".test")]
+    assert [found[host].verdict for host in unruled] == [BLOCK if host in blocked else ALLOW for host in unruled]
+    assert hosts[1200] in blocked and len(blocked.intersection(unruled)) > 30
+
+
+def test_a_walk_that_cannot_end_is_refused():
+    with pytest.raises(ValueError, match="damping"):
+        Propagation(damping=1)
+
+
 def test_empty_table(spark):
     assert judge_urls(documents(spark, [], PAGES), []).count() == 0
 
