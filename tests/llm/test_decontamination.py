@@ -9,7 +9,7 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
 from dissensus.llm import queries
-from dissensus.llm.decontamination import drop_contaminated, flag_contamination, smith_waterman
+from dissensus.llm.decontamination import Search, drop_contaminated, flag_contamination, smith_waterman
 from tests.compare import assert_rows
 from tests.llm.corpus import assert_columns_survive, documents, edited, odd_rows, prose, with_clashing_columns
 
@@ -68,7 +68,7 @@ def test_verbatim_and_edited_copies_are_flagged_like_by_full_alignment(spark, as
 
 
 def test_odd_rows_and_items(spark):
-    items = [(5, ITEM), (5, ITEM), (4, ITEM), (None, SHORT_ITEM), (6, None), (7, ""), (8, "too short to tell")]
+    items = [(5, ITEM), (5, ITEM), (4, ITEM), (None, SHORT_ITEM), (6, None), (7, ""), (8, "too short")]
     rows = [*odd_rows(ITEM), (1, SHORT_ITEM), (2, "too short to tell")]
     table, benchmark = with_clashing_columns(documents(spark, rows)), documents(spark, items, BENCHMARK)
 
@@ -86,6 +86,53 @@ def test_odd_rows_and_items(spark):
     assert_rows(clean.select("doc_id", "text"), [row for row in rows if not verdict(row[1])[0]])
 
 
+def test_short_items_must_stand_whole_and_any_kind_of_space_or_quote_parts_words(spark):
+    question = "Which river runs through the old town?"
+    items = [(1, question), (2, "Name a prime."), (3, "Why?"), (4, ITEM)]
+    planted = {
+        question: 1,
+        f"{prose(5, 200)} “{question.upper()}” {prose(6, 9)}": 1,
+        "Which river runs through the new town?": None,
+        "name a prime": 2,
+        "Name a prime minister": None,
+        "¿why?": 3,
+        "": None,
+        "why": 3,
+        "why not": None,
+        ITEM.replace(" ", "\N{NO-BREAK SPACE}"): 4,
+        ITEM.replace(" ", "\N{EM DASH}\N{ZERO WIDTH SPACE}"): 4,
+    }
+    result = flag_contamination(documents(spark, enumerate(planted)), documents(spark, items, BENCHMARK))
+    assert {row.text: row.item_id for row in result.collect()} == planted
+
+
+def test_a_phrase_in_all_items_and_documents_costs_about_one_alignment_per_document(spark):
+    def with_phrase(seed: int) -> str:
+        return f"{prose(seed, 12, 10**9)} answer the question with a single letter {prose(-seed - 10**6, 12, 10**9)}"
+
+    items = [(n, with_phrase(n)) for n in range(1000)]
+    rows = [(n, with_phrase(n)) for n in range(999, 2000)]
+    search = Search(documents(spark, rows), documents(spark, items, BENCHMARK))
+    assert search.pairs().count() < 2000
+    assert_rows(search.leaks().select("doc.doc_id", "item_id", "overlap"), [(999, 999, 31.0)])
+
+
+def test_all_items_that_share_a_copied_passage_are_counted(spark, as_if_large):
+    story, lesson, phrase = prose(7, 20, 10**9), prose(8, 15, 10**9), prose(9, 7, 10**9)
+    shared = [story] * 20 + [f"{story} {lesson}"] * 10 + [lesson] * 10 + [phrase] * 20
+    items = [(n, f"{text} {prose(100 + n, 6, 10**9)}") for n, text in enumerate(shared)]
+    one_word_more = " ".join(items[55][1].split()[:8])
+    texts = [story, lesson, items[12][1], items[25][1], f"{lesson} {items[50][1]}", phrase, one_word_more]
+    rows, expected = [(n, f"{prose(n, 30)} {text} {prose(n + 50, 5)}") for n, text in enumerate(texts * 2)], []
+    for doc_id, text in rows:
+        overlaps = [(best_alignment(folded(text), folded(item)) / 2, -n, len(folded(item))) for n, item in items]
+        leaked = [(overlap, n) for overlap, n, length in overlaps if overlap >= max(8, min(13, length / 2))]
+        expected.append((doc_id, len(leaked), *((max(leaked)[0], -max(leaked)[1]) if leaked else (0.0, None))))
+    result = flag_contamination(documents(spark, rows), documents(spark, items, BENCHMARK))
+    assert [n_items for _, n_items, *_ in expected[:7]] == [30, 20, 30, 40, 21, 0, 1]
+    assert_rows(result.select("doc_id", "n_items", "overlap", "item_id"), expected)
+
+
 def test_an_item_of_common_words_is_found_in_all_its_many_copies(spark):
     item = prose(4, 30, vocabulary=12)
     rows = [(n, f"{prose(n, 10)} {item}") for n in range(200)]
