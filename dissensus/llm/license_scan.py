@@ -9,6 +9,7 @@ merged, and the span that they point to is verified against the template word by
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from difflib import SequenceMatcher
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -17,15 +18,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from dissensus.llm.documents import IDENTITY, attach, identified, is_small, with_texts
+from dissensus.llm.documents import IDENTITY, attach, broadcast_if_small, identified, is_small, with_texts
 from dissensus.llm.license_templates import COMMON_LICENSES, Template
 from dissensus.llm.words import SPACES_AND_PUNCTUATION, Words, chunks, encoded, gram_hashes, list_array
 from dissensus.operators.joins import lookup_join
 from dissensus.session import small_frame
 from dissensus.sources.scratch import materialize_narrow
 
-MAX_DIAGONAL_GAP = 8
-
+_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _MATCHES = "array<struct<first_word: long, last_word: long, template: int, label: string, score: double>>"
 
 
@@ -40,13 +40,17 @@ def _spelled(words: Words, first: int, end: int) -> list[bytes]:
 
 @dataclass(frozen=True)
 class _Pattern:
-    """A template as words, with the hashes of its k-grams and the number of words that a match may lack."""
+    """A template as words, with the hashes of its k-grams.
+
+    A match may lack `slack` of the words, or have `reach` others inserted. No edit moves a diagonal further than that.
+    """
 
     template: Template
     words: list[bytes]
     k: int
     grams: list[int]
     slack: int
+    reach: int
 
     @classmethod
     def of(cls, template: Template, k: int) -> "_Pattern":
@@ -57,12 +61,13 @@ class _Pattern:
         k = min(k, length)
         grams = gram_hashes(words.hashes(), k)[words.windows(k)].view(np.int64).tolist()
         slack = sum(found / length >= template.min_score for found in range(length))
-        return cls(template, _spelled(words, 0, length), k, grams, slack)
+        reach = next(extra for extra in count() if length / (length + extra + 1) < template.min_score)
+        return cls(template, _spelled(words, 0, length), k, grams, slack, reach)
 
     @property
     def min_votes(self) -> int:
-        """An edit spoils at most k of the k-grams."""
-        return max(1, len(self.grams) - self.k * self.slack)
+        """A missing word spoils at most k of the k-grams, and an inserted one k - 1."""
+        return max(1, len(self.grams) - max(self.k * self.slack, (self.k - 1) * self.reach))
 
     def verify(self, words: Sequence[bytes]) -> tuple[int, int, float] | None:
         """The first and last word and the score of the best match among the words, if it is good enough.
@@ -82,7 +87,7 @@ class _Pattern:
 
 def _template_grams(spark: SparkSession, patterns: Sequence[_Pattern]) -> DataFrame:
     rows = [
-        (gram, position, number, min(pattern.slack, MAX_DIAGONAL_GAP), pattern.min_votes)
+        (gram, position, number, pattern.reach, pattern.min_votes)
         for number, pattern in enumerate(patterns)
         for position, gram in enumerate(pattern.grams)
     ]
@@ -123,16 +128,39 @@ def _voted_bands(documents: DataFrame, patterns: Sequence[_Pattern]) -> DataFram
     return voted.groupBy("doc").agg(F.collect_list(F.struct("template", "low", "high")).alias("bands"))
 
 
+def _spans(bands: Sequence[dict], patterns: Sequence[_Pattern], n_words: int) -> list[tuple[int, int, int]]:
+    """The template, start and end of each stretch to verify. Where those of an inexact template overlap, they merge."""
+    spans = []
+    for template, low, high in sorted(tuple(band.values()) for band in bands):
+        pattern = patterns[template]
+        start, end = max(low - pattern.reach, 0), min(high + len(pattern.words) + pattern.reach, n_words)
+        if pattern.reach and spans and spans[-1][0] == template and start < spans[-1][2]:
+            start = spans.pop()[1]
+        spans.append((template, start, end))
+    return spans
+
+
+def _matches_in(words: Sequence[bytes], pattern: _Pattern) -> Iterator[tuple[int, int, float]]:
+    """The matches in a stretch, from left to right and without overlap. Only a bounded window is aligned at a time."""
+    longest, start = len(pattern.words) + pattern.reach, 0
+    while len(words) - start >= len(pattern.words) - pattern.slack:
+        match = pattern.verify(words[start : start + 2 * longest])
+        while match and (earlier := pattern.verify(words[start : start + match[0]])):
+            match = earlier
+        if match and match[0] <= longest:
+            yield start + match[0], start + match[1], match[2]
+            start += match[1] + 1
+        else:
+            start += longest
+
+
 def _verified(words: Words, row: int, bands: Sequence[dict], patterns: Sequence[_Pattern]) -> list[tuple]:
-    matches, origin = set(), words.bounds[row]
-    for band in bands:
-        pattern = patterns[band["template"]]
-        start = max(band["low"] - pattern.slack, 0)
-        end = min(band["high"] + len(pattern.words) + pattern.slack, words.counts[row])
-        if match := pattern.verify(_spelled(words, origin + start, origin + end)):
-            first, last, score = match
-            matches.add((start + first, start + last, band["template"], pattern.template.label, score))
-    return sorted(matches)
+    origin = words.bounds[row]
+    return sorted(
+        (start + first, start + last, template, patterns[template].template.label, score)
+        for template, start, end in _spans(bands, patterns, words.counts[row])
+        for first, last, score in _matches_in(_spelled(words, origin + start, origin + end), patterns[template])
+    )
 
 
 def scan_licenses(documents: DataFrame, templates: Sequence[Template] = COMMON_LICENSES, k: int = 3) -> DataFrame:
@@ -141,10 +169,11 @@ def scan_licenses(documents: DataFrame, templates: Sequence[Template] = COMMON_L
     A match has its `first_word` and `last_word`, counted from 0, the number of its `template`, its `label` and its
     `score`. Words lie between ASCII characters other than letters and digits, and A to Z count as lower case.
     A template of fewer than k words is one k-gram. One that needs a score of 1 is found at every place, even
-    where places overlap; any other needs k consecutive words left as they were.
+    where places overlap; any other needs runs of k words left as they were, and its matches never overlap.
 
     Each row is scanned on its own whole text, whatever its id and however often it is repeated. Null and empty
-    texts have no words and no matches.
+    texts have no words and no matches. An empty table gives no rows. The two results replace any columns of their
+    names, and all other columns are kept.
     """
     patterns = [_Pattern.of(template, k) for template in templates]
     matches_type = to_arrow_type(DataType.fromDDL(_MATCHES))
@@ -155,12 +184,8 @@ def scan_licenses(documents: DataFrame, templates: Sequence[Template] = COMMON_L
             matches = [_verified(words, row, own, patterns) for row, own in enumerate(batch["bands"].to_pylist())]
             yield pa.record_batch({"doc": batch["doc"], "matches": pa.array(matches, matches_type)})
 
-    @F.arrow_udf("long")
-    def word_counts(texts: pa.Array) -> pa.Array:
-        batches = chunks([pa.record_batch({"text": texts})])
-        return pa.array(np.concatenate([_folded_words(encoded(batch["text"])).counts for batch in batches]))
-
     bands = materialize_narrow(_voted_bands(documents, patterns))
-    found = with_texts(bands, documents).mapInArrow(verify, f"doc {IDENTITY}, matches {_MATCHES}")
-    scanned = attach(documents.withColumn("n_words", word_counts("text")), found.hint("merge"))
+    found = materialize_narrow(with_texts(bands, documents).mapInArrow(verify, f"doc {IDENTITY}, matches {_MATCHES}"))
+    n_words = F.zeroifnull(F.regexp_count("text", F.lit(_WORD))).cast("long")
+    scanned = attach(documents.withColumn("n_words", n_words), broadcast_if_small(found))
     return scanned.withColumn("matches", F.coalesce("matches", F.array().cast(_MATCHES)))

@@ -4,16 +4,27 @@ import re
 
 from dissensus.llm import queries
 from dissensus.llm.license_scan import scan_licenses
-from dissensus.llm.license_templates import Template
+from dissensus.llm.license_templates import COMMON_LICENSES, Template
 from tests.compare import assert_rows
-from tests.llm.corpus import assert_columns_survive, documents, edited, odd_rows, prose, with_clashing_columns
+from tests.llm.corpus import (
+    assert_columns_survive,
+    documents,
+    edited,
+    lowered,
+    odd_rows,
+    prose,
+    with_clashing_columns,
+)
 
 NOTICE = prose(1, 40)
 
 
+def folded(text: str | None) -> list[str]:
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered(text))
+
+
 def phrases_in(text: str | None) -> tuple:
-    lowered = re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")
-    split = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
+    split = folded(text)
     places = [
         (start, label)
         for label, phrase, _ in queries.LICENSE_PHRASES
@@ -62,5 +73,43 @@ def test_edited_notices_match_and_fragments_do_not(spark, as_if_large):
     assert_columns_survive(result, ["n_words", "matches"])
 
 
+def test_a_long_notice_is_one_match_however_much_may_be_inserted(spark):
+    split, insertions = prose(2, 100).split(), (9, 26, 33, 34)
+    rows = [(n, " ".join([*split[:50], *["holder"] * n, *split[50:]])) for n in insertions]
+    rows += [(100, " ".join([*split[:20], *["holder"] * 26, *split[20:]])), (101, " ".join(split * 40))]
+    result = scan_licenses(documents(spark, rows), [Template("own", " ".join(split), 0.75)])
+    found = {row.doc_id: [(m.first_word, m.last_word, m.score) for m in row.matches] for row in result.collect()}
+    assert [found[n] for n in insertions] == [*([(0, 99 + n, 100 / (100 + n))] for n in insertions[:-1]), []]
+    assert found[100] == [(46, 125, 0.8)] and found[101] == [(100 * n, 100 * n + 99, 1.0) for n in range(40)]
+
+
+def best_span_score(split: list[str], template: list[str]) -> float:
+    """Over all spans: the longest common subsequence with the template, over the longer one's length."""
+    best = 0.0
+    for first in (at for at, word in enumerate(split) if word in template):
+        row = [0] * (len(template) + 1)
+        for length, word in enumerate(split[first:], 1):
+            above, row = row, [0]
+            for at, other in enumerate(template):
+                row.append(max(above[at] + (word == other), above[at + 1], row[at]))
+            best = max(best, row[-1] / max(length, len(template)))
+    return best
+
+
+def test_query_labels_and_scores_edited_notices_like_a_search_of_all_spans(spark, tmp_path):
+    notices = [template.text for template in COMMON_LICENSES if template.min_score < 1]
+    texts = [edited(notice, edits, edits) for notice in notices for edits in (1, 2, 3, 20)]
+    rows = [(n, f"{prose(n, 5)} {text} {prose(n + 50, 5)}") for n, text in enumerate(texts)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = []
+    for doc_id, text in rows:
+        templates = queries.LICENSE_PHRASES + COMMON_LICENSES
+        scored = [(best_span_score(folded(text), folded(wording)), least, label) for label, wording, least in templates]
+        scores, labels = zip((0.0, ""), *((score, label) for score, least, label in scored if score >= least))
+        expected.append((doc_id, ",".join(sorted(set(labels[1:]))), max(scores)))
+    assert sum(0 < score < 1 for *_, score in expected) > 10
+    assert_rows(queries.license_findings(spark, str(tmp_path)).select("doc_id", "labels", "score"), expected)
+
+
 def test_empty_table(spark):
     assert scan_licenses(documents(spark, [])).count() == 0
