@@ -6,7 +6,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from dissensus.defaults import PREDICTORS, SEED
+from dissensus.defaults import FEATURES, PREDICTORS, SEED
 from dissensus.functions.draws import integer_draw
 from dissensus.operators import labelling
 from dissensus.operators.ranking import SLICE, number_slices, slice_offsets
@@ -101,11 +101,21 @@ def class_distribution(examples: DataFrame, weight: str = "1") -> DataFrame:
 
 
 def constant_columns(examples: DataFrame) -> DataFrame:
-    """Per k and column, its distinct values and whether it is `dropped` for having just one."""
-    columns = [name for name in examples.columns if name != "k"]
-    counts = examples.groupBy("k").agg(*(F.count_distinct(name).alias(name) for name in columns))
-    dropped = (F.col("distinct_values") <= 1) & ~F.col("column_name").isin(*NEVER_DROPPED)
-    return counts.unpivot("k", columns, "column_name", "distinct_values").withColumn("dropped", dropped)
+    """Per k and column, its distinct values and whether it is `dropped` for having just one.
+
+    Counting several columns at once repeats every row for each. The features and the cluster have few
+    combinations, so they are counted among those.
+    """
+
+    def counted(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+        counts = table.groupBy("k").agg(*(F.count_distinct(name).alias(name) for name in columns))
+        return counts.unpivot("k", list(columns), "column_name", "distinct_values")
+
+    narrow = [name for name in examples.columns if name in (*FEATURES, "cluster")]
+    counts = counted(examples.select("k", *narrow).distinct(), narrow)
+    for name in examples.drop("k", *narrow).columns:
+        counts = counts.union(counted(examples, [name]))
+    return counts.withColumn("dropped", (F.col("distinct_values") <= 1) & ~F.col("column_name").isin(*NEVER_DROPPED))
 
 
 def scaled_inputs(examples: DataFrame) -> DataFrame:
