@@ -232,6 +232,12 @@ def _sweep(job: Job) -> None:
         clustering.vectors_and_sweep(job.features(), job.output, *settings)
 
 
+@command("stability", FEATURES, "ks", "seed", ks=SWEEP_KS)
+def _stability(job: Job) -> None:
+    """Cluster two halves of each community's comments apart, and report how well the results agree."""
+    clustering.cluster_stability(job.features(), job.output, job.options.ks, job.options.seed)
+
+
 @command("select-labels", VECTORS, "clusters", "ks", "silhouette-sample", ks=PUBLISHED_KS)
 def _select_labels(job: Job) -> None:
     """Choose the best k by silhouette and store its labels, with those of --ks."""

@@ -9,6 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _COARSE, _FINE = f"{2**20}D", f"{2**34}D"
+_NOISE = 1e-12
 
 
 def _total(term: str) -> str:
@@ -38,3 +39,8 @@ def stable_std(value: str, weight: str = "1", *, sample: bool) -> Column:
     spread = f"greatest({squares} - {total} * {total} / sum({weight}), 0D)"
     freedom = f"sum({weight}) - {int(sample)}"
     return F.expr(f"sqrt(try_divide(IF(min({value}) = max({value}), 0D, {spread}), {freedom}))")
+
+
+def without_noise(value: Column) -> Column:
+    """A share or a coefficient, with what rounding leaves of an exact 0 set to 0."""
+    return F.when(F.abs(value) <= _NOISE, 0.0).otherwise(value)

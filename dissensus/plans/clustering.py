@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dissensus.defaults import LABELLED_KS, PREDICTORS, PUBLISHED_KS, SEED, STUDY_KS, SWEEP_KS, VECTOR_COLUMNS
 from dissensus.operators import clusters as cluster_reports
-from dissensus.operators import communities, kmeans, labelling, points, silhouette
+from dissensus.operators import communities, kmeans, labelling, points, silhouette, stability
 from dissensus.plans.reporting import observed, report
 from dissensus.session import collect_summary, run_together, small_frame
 from dissensus.sources.member_lists import write_member_lists
@@ -97,6 +97,16 @@ def vectors_and_sweep(
     return run_together(output.spark, jobs)[0]
 
 
+def cluster_stability(features: DataFrame, output: Output, ks: Sequence[int] = SWEEP_KS, seed: int = SEED) -> DataFrame:
+    """Cluster both halves of each community's comments apart; store and report how well the results agree."""
+    paired = materialize(stability.cluster_halves(features, ks, seed))
+    agreement = stability.agreement(paired)
+    indices = agreement.select("k", "adjusted_rand").distinct()
+    report(log, "Adjusted Rand index of the halves' clusterings", indices, output, "adjusted_rand")
+    scored = paired.join(F.broadcast(agreement), ["k", "cluster_a", "cluster_b"])
+    return output.store("cluster_stability", scored.select(*paired.columns, "jaccard", "adjusted_rand"))
+
+
 def store_labels(clusters: DataFrame, scores: DataFrame, output: Output, ks: Sequence[int] = PUBLISHED_KS) -> DataFrame:
     """Store a label table for `ks` and for the k that the scores mark as best, and report the clusters' sizes."""
     chosen = labelling.for_ks(clusters, [*ks, *(row.k for row in collect_summary(scores, "ks") if row.is_best)])

@@ -89,3 +89,9 @@ def best_k_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     feature_jobs.comment_features(data.annotations, output)
     clustering.select_labels(community_vectors(stored.features()), data.clusters, output)
     return clustering.label_with_best_k(stored.features(), stored.labels(), stored.scores(), output)
+
+
+def cluster_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster on two halves of each community's comments, and compare the results for every k."""
+    features = comment_features(Dataset(spark, data_dir).annotations)
+    return clustering.cluster_stability(features, Output.scratch(spark, "stability"))

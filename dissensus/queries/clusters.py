@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dissensus.defaults import LABELLED_KS, STUDY_KS
 from dissensus.operators import clusters, labelling
 from dissensus.operators.features import comment_communities, comment_features
+from dissensus.operators.variance import variance_split
 from dissensus.plans import clustering
 from dissensus.sources.member_lists import read_member_lists, write_member_lists
 from dissensus.sources.output import Output
@@ -81,3 +82,9 @@ def cluster_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_pairings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cluster's counterpart at the next k, if it has one."""
     return clusters.pairings(Dataset(spark, data_dir).clusters)
+
+
+def feature_variance_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each feature's variance lies between clusters, between communities and within them."""
+    data = Dataset(spark, data_dir)
+    return variance_split(comment_features(data.annotations), labelling.for_ks(data.clusters, STUDY_KS))

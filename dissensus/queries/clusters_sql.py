@@ -85,3 +85,26 @@ WHERE k + 1 IN (SELECT k FROM numbers)
 UNION ALL
 SELECT k - 1, k, NULL, cluster, 0 FROM numbers ANTI JOIN pairs ON k = k_to AND cluster = cluster_to
 WHERE k - 1 IN (SELECT k FROM numbers)"""
+
+FEATURE_VARIANCE_SPLIT = f"""
+WITH measures AS (
+    SELECT k, cluster, subreddit, unnest({list(FEATURES)}) AS feature,
+           unnest([{", ".join(f"{name}::DOUBLE" for name in FEATURES)}]) AS x
+    FROM ({EXAMPLES})),
+means AS (
+    SELECT *, avg(x) OVER (PARTITION BY k, feature) AS overall,
+           avg(x) OVER (PARTITION BY k, feature, cluster) AS centre,
+           avg(x) OVER (PARTITION BY k, feature, subreddit) AS own
+    FROM measures),
+squares AS (
+    SELECT k, feature, count(*) AS examples, count(DISTINCT subreddit) AS communities, min(x) < max(x) AS varies,
+           [sum((centre - overall) ** 2), sum((own - centre) ** 2), sum((x - own) ** 2)] AS parts
+    FROM means GROUP BY k, feature),
+split AS (
+    SELECT *, list_transform(parts, lambda part: if(part / total < 1e-12, 0, part / total)) AS shares
+    FROM (SELECT *, CASE WHEN varies THEN list_sum(parts) END AS total FROM squares))
+SELECT k, feature, examples, communities,
+       shares[1] AS between_clusters, shares[2] AS between_communities, shares[3] AS within_communities,
+       (shares[1] + shares[2]) / nullif(communities - 1, 0)
+           / nullif(shares[3] / nullif(examples - communities, 0), 0) AS community_f
+FROM split"""

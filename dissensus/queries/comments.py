@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dissensus.operators import disputes, features, lookup, profile
+from dissensus.operators import disputes, features, lookup, profile, reliability
 from dissensus.plans import features as feature_jobs
 from dissensus.sources.output import Output
 from dissensus.sources.tables import Dataset
@@ -67,6 +67,11 @@ def rater_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     return disputes.rater_influence(Dataset(spark, data_dir).annotations)
 
 
+def rater_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far raters agree beyond chance on each emotion, overall and per community."""
+    return reliability.rater_reliability(Dataset(spark, data_dir).annotations)
+
+
 def annotation_label_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each verdict's emotions as readable text."""
     return lookup.label_strings(Dataset(spark, data_dir).annotations)

@@ -176,3 +176,16 @@ SELECT k, comment_id, subreddit, unnest({list(MODELS)}) AS model, text,
        unnest([{", ".join(f"correct_{model}" for model in MODELS)}]) AS correct
 FROM ({INFERENCE_VIEW})
 WHERE comment_id IN (SELECT DISTINCT comment_id FROM holdout_labels ORDER BY comment_id LIMIT 25)"""
+
+RATER_RELIABILITY = f"""
+WITH latest AS (
+    SELECT * FROM annotations WHERE id IS NOT NULL AND rater_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY id, rater_id ORDER BY seq DESC) = 1),
+flags AS (SELECT id, unnest({list(EMOTIONS)}) AS emotion, unnest([{", ".join(EMOTIONS)}]) AS flag FROM latest),
+units AS (SELECT id, emotion, count(*) AS m, count(*) FILTER (flag = 1) AS v FROM flags GROUP BY ALL HAVING m >= 2),
+places AS (SELECT id, subreddit FROM annotations UNION SELECT id, NULL FROM annotations),
+totals AS (
+    SELECT subreddit, emotion, count(*) AS comments, sum(m)::BIGINT AS verdicts, sum(v)::BIGINT AS votes,
+           1 - (verdicts - 1) * sum(v * (m - v) / (m - 1)) / nullif(votes * (verdicts - votes), 0) AS alpha
+    FROM units JOIN places USING (id) GROUP BY subreddit, emotion)
+SELECT * REPLACE (CASE WHEN abs(alpha) <= 1e-12 THEN 0 ELSE alpha END AS alpha) FROM totals"""

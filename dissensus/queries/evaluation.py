@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dissensus.operators import evaluation, metric_reports
+from dissensus.operators import evaluation, metric_reports, significance
 from dissensus.operators.features import comment_features
 from dissensus.sources.tables import Dataset
 
@@ -38,6 +38,13 @@ def community_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.community_accuracy(pairs, comment_features(data.annotations))
 
 
+def model_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the models differ from each other, and from always guessing the commonest cluster."""
+    data = Dataset(spark, data_dir)
+    baselines = significance.commonest_clusters(data.table("fold_predictions"))
+    return significance.model_significance(evaluation.with_truth(data.predictions, data.holdout), baselines)
+
+
 def read_metric_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every number in the sound metrics documents of past runs."""
     return metric_reports.flatten_documents(Dataset(spark, data_dir).table("metric_reports"))

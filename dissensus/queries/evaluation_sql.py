@@ -109,3 +109,21 @@ FROM ({READ_METRIC_REPORTS}) WHERE split = 'test' GROUP BY run_id, k, model"""
 BASELINE_COMPARISON = f"""
 SELECT run_id, k, model, metric, value, 1 / k AS chance, value * k - 1 AS gain FROM ({READ_METRIC_REPORTS})
 WHERE k > 0 AND split = 'test' AND metric IN ('accuracy', 'macro_precision', 'macro_recall', 'macro_f1')"""
+
+MODEL_SIGNIFICANCE = f"""
+WITH tested AS ({_TESTED}),
+guesses AS (
+    SELECT k, cluster AS guess FROM fold_predictions GROUP BY k, cluster
+    QUALIFY row_number() OVER (PARTITION BY k ORDER BY count(*) DESC, cluster) = 1),
+duels AS (
+    SELECT k, one.model AS model_a, other.model AS model_b, one.predicted = actual AS a, other.predicted = actual AS b
+    FROM tested one JOIN tested other USING (k, comment_id, actual) WHERE one.model < other.model
+    UNION ALL SELECT k, model, NULL, predicted = actual, guess = actual FROM tested JOIN guesses USING (k)),
+counts AS (
+    SELECT k, model_a, model_b, count(*) AS comments, count(*) FILTER (a AND b) AS both_right,
+           count(*) FILTER (a AND NOT b) AS only_a, count(*) FILTER (b AND NOT a) AS only_b
+    FROM duels GROUP BY ALL)
+SELECT *, (only_a - only_b) / comments AS accuracy_gap,
+       coalesce((only_a - only_b) ** 2 / nullif(only_a + only_b, 0), 0) AS chi_square,
+       chi_square > 3.841459 AS significant
+FROM counts"""
