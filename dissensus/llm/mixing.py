@@ -94,7 +94,8 @@ class Mix:
     among the others. The mix takes each target, rounded down to whole words.
 
     Texts are packed whole, across as many blocks as they need. Null and empty ones have no words to take. The
-    null source is a source of its own. Every row is a document, whether its id is null or repeated.
+    null source is a source of its own. Every row is a document, whether its id is null or repeated. An empty
+    table gives no rows. Only `doc_id`, `text` and `source` are read, so no other column's name can clash.
     """
 
     def __init__(

@@ -4,6 +4,7 @@ import random
 import re
 from collections.abc import Iterable, Sequence
 
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +30,16 @@ def lowered(text: str | None) -> str:
     return (text or "").encode().lower().decode()
 
 
+def spark_hash(*values: int | str | bytes | None) -> int:
+    """What Spark's xxhash64 gives. An integer counts as a long, and a narrower one is passed as its bytes."""
+    state = 42
+    for value in values:
+        if isinstance(value, int):
+            value = value.to_bytes(8, "little", signed=True)
+        state = state if value is None else xxhash.xxh64_intdigest(value, state)
+    return (state + 2**63) % 2**64 - 2**63
+
+
 def prose(seed: int, length: int, vocabulary: int = 5000) -> str:
     """Random words of many lengths, some of them not ASCII."""
     numbers = random.Random(seed).choices(range(vocabulary), k=length)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from dissensus.llm import queries
 from dissensus.llm.mixing import Layout, Mix, permuted
 from tests.compare import assert_rows, physical_plan
-from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns, words
+from tests.llm.corpus import documents, odd_rows, prose, spark_hash, with_clashing_columns, words
 
 SCHEMA = "doc_id long, text string, source string"
 SMALL = Layout(block_tokens=16, shard_blocks=20)
@@ -40,8 +40,33 @@ def targets_by_resharing(rows, weights=(5, 2, 1)) -> tuple[dict, dict]:
             del open_weights[source]
 
 
-def assert_meets_targets(result, rows) -> None:
+def swapped_or_not(index: int, size: int, key: int) -> int:
+    for number in range(1, 25):
+        name = number.to_bytes(4, "little")
+        partner = (spark_hash(key, name) - index) % size
+        index = partner if spark_hash(key, name, max(index, partner)) < 0 else index
+    return index
+
+
+def taken_word_by_word(rows, budgets: dict, layout: Layout) -> list[tuple]:
+    """Lay out each source's words, cut them into blocks, and read shuffled epochs until the budget is spent."""
+    seed, length, taken = layout.seed.to_bytes(4, "little"), layout.block_tokens, Counter()
+    for number, source in enumerate(sorted(budgets, key=lambda source: (source is None, source or ""))):
+        own = [at for at, row in enumerate(rows) if row[2] == source]
+        own.sort(key=lambda at: spark_hash(seed, rows[at][0], spark_hash(rows[at][1])))
+        tape, read = [at for at in own for _ in words(rows[at][1])], []
+        full = len(tape) // length
+        for epoch in range(3):
+            order = [swapped_or_not(step, full, spark_hash(seed, number, epoch)) for step in range(full)]
+            read += [at for index in [*order, full] for at in tape[index * length : (index + 1) * length]]
+        taken.update(read[: budgets[source]])
+    return [(doc_id, source, taken[at]) for at, (doc_id, _, source) in enumerate(rows)]
+
+
+def assert_meets_targets(result, rows, layout: Layout = Layout()) -> None:
     sizes, targets = targets_by_resharing(rows)
+    budgets = {row.source: math.floor(row.target) for row in result}
+    assert_rows([(row.doc_id, row.source, row.taken) for row in result], taken_word_by_word(rows, budgets, layout))
     expected = [(doc_id, len(words(text)), sizes[source], targets[source], source) for doc_id, text, source in rows]
     assert_rows([(*row[:4], row.source) for row in result], expected)
     for source, target in targets.items():
@@ -64,7 +89,7 @@ def test_shards_hold_exactly_the_words_that_are_accounted_for(spark, as_if_large
     rows = traceable_rows()
     mix = Mix(documents(spark, rows, SCHEMA), (5, 2, 1), layout=SMALL)
     taken, blocks = mix.taken().collect(), mix.shards().collect()
-    assert_meets_targets(taken, rows)
+    assert_meets_targets(taken, rows, SMALL)
     assert not re.search("Python|Pandas|Arrow", physical_plan(mix.shards()))
 
     seen, epochs = Counter(), defaultdict(list)
