@@ -5,8 +5,9 @@ the shared state example by example, and Spark averages the shards' changes (McD
 """
 
 import string
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dissensus.llm.words import Words, chunks, encoded, gram_hashes, mix, offsets_of
+from dissensus.session import run_together
 from dissensus.sources.scratch import materialize
 
 _INTERCEPT = 0
@@ -32,7 +34,7 @@ class Settings:
     bits: int = 18
     epochs: int = 6
     shards: int = 8
-    learning_rate: float = 20.0
+    learning_rate: float = 80.0
     smoothing: float = 2.0
     l1_penalty: float = 0.001
     l2_penalty: float = 0.01
@@ -83,7 +85,8 @@ class QualityModel:
     def score(self, documents: DataFrame) -> DataFrame:
         """Add `score`, the probability of label 1, which depends on the whole text and on nothing else.
 
-        Every row is scored on its own. Null and empty texts get the score of the intercept.
+        Every row is scored on its own. Null and empty texts get the score of the intercept. An empty table gives
+        no rows. The result replaces any column of its name, and all other columns are kept.
         """
         settings, weights = self.settings, documents.sparkSession.sparkContext.broadcast(self.weights)
 
@@ -147,9 +150,25 @@ def train(documents: DataFrame, labels: DataFrame, settings: Settings = Settings
 
     Of more than `settings.max_examples` labelled ids, those with the least hashes are taken. Null ids and other
     labels are ignored, an id with several labels learns their mean, and each row of a repeated id is an
-    example. Without any example every text scores 0.5.
+    example. Without any example, as from an empty table, every text scores 0.5. Other columns are ignored.
     """
     examples, state = _examples(documents, labels, settings), np.zeros((2, 2**settings.bits))
     for _ in range(settings.epochs):
         state = _epoch(examples, state, settings)
     return QualityModel(settings, settings.weights(*state))
+
+
+def validation_losses(documents: DataFrame, labels: DataFrame, candidates: Sequence[Settings]) -> list[float | None]:
+    """To choose among settings: the mean log loss of each on a quarter of the labels, after learning from the rest.
+
+    Pass only training labels, so that the choice leaves held-out ones unseen. A loss is None if that quarter is empty.
+    """
+    validates = F.pmod(F.xxhash64(F.lit("validation"), "doc_id"), F.lit(4)) == 0
+    truth = labels.where(validates & F.col("label").isin(0, 1)).select("doc_id", "label")
+    examples = materialize(documents.select("doc_id", "text").join(truth, "doc_id"))
+
+    def loss(settings: Settings) -> float | None:
+        scored = train(documents, labels.where(~validates), settings).score(examples)
+        return scored.agg(F.expr("avg(-ln(greatest(abs(1 - label - score), 1e-15)))")).first()[0]
+
+    return run_together(documents.sparkSession, [partial(loss, settings) for settings in candidates])

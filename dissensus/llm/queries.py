@@ -49,14 +49,21 @@ def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
     return jaccard_join(read(spark, sf_dir, "documents")).select("doc_id", "class_id", "n_links")
 
 
+def _held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % QUALITY_FOLDS == 0
+
+
+def training_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The quality labels outside the held-out fifth, for training and for choosing settings."""
+    return read(spark, sf_dir, "labels").where(~_held_out()).select("doc_id", F.col("quality").alias("label"))
+
+
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's quality by a classifier that has not seen the labels of the held-out fifth."""
-    held_out = F.crc32(F.col("doc_id").cast("string")) % QUALITY_FOLDS == 0
     documents = read(spark, sf_dir, "documents")
-    labels = read(spark, sf_dir, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
-    scored = quality_classifier.train(documents, labels).score(documents)
+    scored = quality_classifier.train(documents, training_labels(spark, sf_dir)).score(documents)
     predicted = (F.col("score") >= MIN_QUALITY_SCORE).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", predicted.alias("predicted"))
 
 
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:

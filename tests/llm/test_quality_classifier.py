@@ -1,48 +1,99 @@
 """The quality classifier follows the published update rule and is accurate on held-out documents."""
 
 import math
+import re
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from dissensus.llm import queries
-from dissensus.llm.quality_classifier import Settings, sparse_vectors, train
-from tests.llm.corpus import assert_columns_survive, documents, odd_rows, prose, with_clashing_columns
+from dissensus.llm.quality_classifier import Settings, train, validation_losses
+from tests.llm.corpus import assert_columns_survive, documents, odd_rows, prose, spark_hash, with_clashing_columns
 
 LABELS = "doc_id long, label int"
 ROWS = [(n, prose(n, 40, vocabulary=50) if n % 2 else f"buy{n % 5} " * 20 + prose(n, 9)) for n in range(40)]
 
 
+def scrambled(value: int) -> int:
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+        value %= 2**64
+        value = (value ^ value >> shift) * factor
+    return value
+
+
+def word_hash(word: bytes) -> int:
+    pieces = ((at, int.from_bytes(word[at : at + 8], "little")) for at in range(0, len(word), 8))
+    return len(word) + sum(scrambled(piece ^ scrambled(2**32 + at)) for at, piece in pieces)
+
+
+def shape_hash(word: bytes, before: bytes | None) -> int:
+    kinds = re.sub(b"[0-9]", b"0", re.sub(b"[A-Z]", b"A", re.sub(b"[a-z]", b"a", word)))
+    return scrambled(512 * kinds[0] + 2 * kinds[-1] + (word == before))
+
+
 def vector(text: str | None, settings: Settings) -> dict[int, float]:
-    _, features, values = sparse_vectors(pa.array([text], pa.string()), settings)
-    return dict(zip(features.tolist(), values.tolist()))
+    split = (text or "").encode().split()
+    hashes = list(map(word_hash, split))
+    pairs = [first * 0x9E3779B97F4A7C15 + second for first, second in zip(hashes, hashes[1:])]
+    grams = [*map(shape_hash, split, [None, *split]), *hashes, *pairs]
+    counts = Counter(max(scrambled(gram) >> 64 - settings.bits, 1) for gram in grams)
+    return {0: 1.0} | {feature: math.sqrt(count / len(grams)) for feature, count in counts.items()}
+
+
+def weight(pull: float, square: float, settings: Settings) -> float:
+    if abs(pull) <= settings.l1_penalty:
+        return 0.0
+    stiffness = (settings.smoothing + math.sqrt(square)) / settings.learning_rate + settings.l2_penalty
+    return (math.copysign(settings.l1_penalty, pull) - pull) / stiffness
+
+
+def chance_of(entries: dict, state: dict, settings: Settings) -> float:
+    return 1 / (1 + math.exp(-sum(weight(*state[feature], settings) * value for feature, value in entries.items())))
+
+
+def learnt(examples: list[tuple[int, str, int]], settings: Settings) -> dict[int, tuple[float, float]]:
+    """Each feature's pull and square after the plain algorithm, with the shards' changes averaged in each epoch."""
+    drawn = sorted((spark_hash(doc_id), vector(text, settings), label) for doc_id, text, label in examples)
+    state = defaultdict(lambda: (0.0, 0.0))
+    for _ in range(settings.epochs):
+        shards = [state.copy() for _ in range(settings.shards)]
+        for draw, entries, label in drawn[: settings.max_examples]:
+            own = shards[draw % settings.shards]
+            error = chance_of(entries, own, settings) - label
+            for feature, value in entries.items():
+                pull, square = own[feature]
+                grown = square + (error * value) ** 2
+                step = (math.sqrt(grown) - math.sqrt(square)) / settings.learning_rate
+                own[feature] = pull + error * value - step * weight(pull, square, settings), grown
+        for feature in set().union(*shards):
+            state[feature] = tuple(sum(values) / len(shards) for values in zip(*(own[feature] for own in shards)))
+    return state
 
 
 def test_one_shard_learns_like_the_plain_algorithm(spark):
     settings = Settings(shards=1, epochs=2, bits=12, max_examples=30)
-    table = documents(spark, ROWS)
-    model = train(table, documents(spark, [(n, n % 2) for n in range(40)], LABELS), settings)
-
-    pulls, squares = defaultdict(float), defaultdict(float)
-
-    def weight(feature: int) -> float:
-        if abs(pulls[feature]) <= settings.l1_penalty:
-            return 0.0
-        stiffness = (settings.smoothing + math.sqrt(squares[feature])) / settings.learning_rate + settings.l2_penalty
-        return (math.copysign(settings.l1_penalty, pulls[feature]) - pulls[feature]) / stiffness
-
-    for doc_id, text in table.orderBy(F.xxhash64("doc_id")).take(30) * 2:
-        entries = vector(text, settings)
-        error = 1 / (1 + math.exp(-sum(weight(feature) * value for feature, value in entries.items()))) - doc_id % 2
-        for feature, value in entries.items():
-            grown = squares[feature] + (error * value) ** 2
-            step = (math.sqrt(grown) - math.sqrt(squares[feature])) / settings.learning_rate
-            pulls[feature], squares[feature] = pulls[feature] + error * value - step * weight(feature), grown
-    np.testing.assert_allclose(model.weights, [weight(feature) for feature in range(2**12)], atol=1e-5)
+    model = train(documents(spark, ROWS), documents(spark, [(n, n % 2) for n in range(40)], LABELS), settings)
+    state = learnt([(n, text, n % 2) for n, text in ROWS], settings)
+    np.testing.assert_allclose(model.weights, [weight(*state[n], settings) for n in range(2**12)], atol=1e-5)
+
+
+def test_the_query_scores_like_the_plain_algorithm_in_eight_shards(spark, tmp_path):
+    labels = [(n, n % 2) for n in range(36)]
+    documents(spark, ROWS).write.parquet(str(tmp_path / "documents.parquet"))
+    documents(spark, labels, "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    state = learnt([(n, ROWS[n][1], label) for n, label in labels if zlib.crc32(str(n).encode()) % 5], Settings())
+    expected = {n: chance_of(vector(text, Settings()), state, Settings()) for n, text in ROWS}
+    found = {row.doc_id: row.score for row in queries.quality_scores(spark, str(tmp_path)).collect()}
+    assert found == pytest.approx(expected, abs=1e-5)
+
+
+def test_validation_prefers_settings_that_learn(spark):
+    labels = documents(spark, [(n, n % 2) for n in range(40)], LABELS)
+    idle, learning = validation_losses(documents(spark, ROWS), labels, [Settings(epochs=0), Settings(epochs=2)])
+    assert idle == pytest.approx(math.log(2)) and learning < idle
 
 
 def test_odd_rows_and_labels_score_as_dot_products_however_they_are_partitioned(spark):
