@@ -28,6 +28,7 @@ CASES = [
     (f"text-lookup {ANNOTATIONS} {HOLDOUT}", "holdout_text_lookup", "wanted comments"),
     (f"vectors {ANNOTATIONS} --format parquet", "community_vectors", "communities"),
     (f"sweep {FEATURES} --ks 2 3 99", "elbow", "Too few distinct communities for k in [99]"),
+    (f"stability {FEATURES} --ks 2", "cluster_stability", "Adjusted Rand index"),
     (f"select-labels {FEATURES} {CLUSTERS}", "cluster_labels/k=5", "Communities per cluster"),
     (f"label-comments {FEATURES} {CLUSTERS} --ks 3 99", "labelled_comments/k=99", "rows have no cluster"),
     (f"label-best {FEATURES} --selection {{made}}", "best_k_comments", "rows in clusters"),
