@@ -9,7 +9,7 @@ import math
 from collections.abc import Mapping, Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dissensus.llm.words import mix
@@ -39,23 +39,14 @@ def _prefix(depth: Column | int) -> Column:
 
 
 def _pairs_by_depth(entries: DataFrame, floor: int) -> dict[tuple[int, int], float]:
-    """Walk the sorted tries, and count the pairs of sets under a common node for each tree and depth."""
-    leaves = entries.groupBy("tree", "stem", "path").agg(F.count("*").cast("double").alias("sets"))
-    trie = Window.partitionBy("tree", "stem").orderBy("path")
-    depths = range(floor, DEPTH + 1)
-    walked = leaves.select(
-        "*",
-        (F.sum("sets").over(trie) - F.col("sets")).alias("passed"),
-        *((~_prefix(depth).eqNullSafe(F.lag(_prefix(depth)).over(trie))).alias(f"opens_{depth}") for depth in depths),
-    )
-
-    def pairs(depth: int) -> Column:
-        earlier = F.col("passed") - F.max(F.when(F.col(f"opens_{depth}"), F.col("passed"))).over(trie)
-        return (F.col("sets") * (earlier + (F.col("sets") - 1) / 2)).alias(f"pairs_{depth}")
-
-    counted = walked.select("tree", *map(pairs, depths))
-    rows = collect_summary(counted.groupBy("tree").sum(*counted.columns[1:]), "trees")
-    return {(tree, depth): count for tree, *counts in rows for depth, count in zip(depths, counts)}
+    """Count the pairs of sets under a common node of the tries, for each tree and depth.
+
+    Nodes are counted before any shuffle, so one with a third of all sets costs a row per task.
+    """
+    levels = entries.withColumn("depth", F.explode(F.sequence(F.lit(floor), F.lit(DEPTH))))
+    nodes = levels.groupBy("tree", "depth", _prefix(F.col("depth"))).agg(F.count("*").cast("double").alias("sets"))
+    pairs = nodes.groupBy("tree", "depth").agg(F.expr("sum(sets * (sets - 1) / 2)"))
+    return {(tree, depth): count for tree, depth, count in collect_summary(pairs, "levels of trees")}
 
 
 def shorten_prefixes(
