@@ -10,6 +10,7 @@ Both comparisons run in bounded tiles, and members that are close to a leader ar
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,12 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dissensus.llm.components import components
-from dissensus.llm.documents import IDENTITY, attach, broadcast_if_small, identified, without
+from dissensus.llm.documents import IDENTITY, attach, broadcast_if_small, identified, identity, without
 from dissensus.llm.lsh_forest import DEPTH, matched_prefixes, signatures
 from dissensus.llm.shingles import Shingles, confirm_links, set_digests
 from dissensus.llm.tiles import compare_parts, in_parts, meet_all
 from dissensus.llm.words import chunks, encoded, list_array, run_starts
 from dissensus.operators.joins import lookup_join, with_totals
+from dissensus.session import run_together
 from dissensus.sources.scratch import materialize_narrow
 
 # One side of a tile holds about this many sketches.
@@ -94,12 +96,16 @@ def _neighbourhoods(sets: DataFrame, matched: DataFrame, similarity: Similarity)
     return stars.select(F.explode(F.array("node", "root")).alias("node"), "root").distinct()
 
 
-def _classes(documents: DataFrame, similarity: Similarity, closeness: float) -> DataFrame:
+def _classes(
+    documents: DataFrame, similarity: Similarity, closeness: float, among: DataFrame | None = None
+) -> DataFrame:
     """For each `doc` that is linked to another row: its number of `rows`, its class's `first` doc, and its `n_links`.
 
     Members that are at least `closeness` similar to the leader of a large group count as linked to each other.
+    With `among`, only the rows whose `doc` it lists take part.
     """
-    signed = materialize_narrow(_signed(documents, similarity.shingle_words, similarity.trees))
+    signed = _signed(documents, similarity.shingle_words, similarity.trees)
+    signed = materialize_narrow(signed if among is None else signed.join(among.hint("merge"), "doc", "semi"))
     earliest = F.min(F.struct(F.isnull("doc.doc_id"), "doc"))["doc"]
     alike = (F.first(name).alias(name) for name in ("size", "paths", "sketch"))
     sets = signed.groupBy("high", "low").agg(earliest.alias("doc"), F.count("*").alias("copies"), *alike)
@@ -142,10 +148,40 @@ def jaccard_join(documents: DataFrame, similarity: Similarity = Similarity()) ->
     )
 
 
-def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def _surplus(documents: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each `doc` that has to go, or of whose repeated rows to `keep_one`."""
+    classes = _classes(documents, similarity, closeness=similarity.threshold)
+    return classes.where("doc != first OR rows > 1").selectExpr("doc", "doc = first AS keep_one")
+
+
+def _surplus_by_originals(documents: DataFrame, originals: DataFrame, similarity: Similarity) -> DataFrame:
+    """The same, judged by the texts that the documents were cut from. They are paired by hashes of their lines."""
+    lines = F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line))
+    now = documents.select("doc_id", identity().alias("row"), lines.alias("left_over"))
+    before = originals.select("doc_id", identity().alias("doc"), lines.alias("lines"))
+    paired = before.join(now.hint("merge"), "doc_id").where(F.size(F.array_except("left_over", "lines")) == 0)
+    descent = materialize_narrow(paired.select("doc", "row"))
+    classes = _classes(originals, similarity, closeness=similarity.threshold, among=descent)
+    later = classes.where("first.doc_id < doc.doc_id").join(descent.hint("merge"), "doc")
+    return later.selectExpr("row AS doc", "false AS keep_one")
+
+
+def drop_near_duplicates(
+    documents: DataFrame, similarity: Similarity = Similarity(), originals: DataFrame | None = None
+) -> DataFrame:
     """Keep exactly one row, with the least id, of each class of `jaccard_join`. Rows without links all stay.
 
     No links have to be counted, so any text that is linked to its group's leader costs no further comparison.
+
+    Removing repeated lines leaves of a near copy just the lines in which it differs, and so hides it. Given the
+    `originals` from before, a row also goes if its original is in one class with that of a row with a smaller id.
+    A row's original has its id and all its lines. Rows without one are judged by their own text alone.
+
+    An empty table gives no rows. The rows that stay keep all their columns, whatever their names.
     """
-    classes = _classes(documents, similarity, closeness=similarity.threshold)
-    return without(documents, classes.where("doc != first OR rows > 1").withColumn("keep_one", F.expr("doc = first")))
+    if originals is None:
+        return without(documents, _surplus(documents, similarity))
+    ways = [partial(_surplus, documents, similarity), partial(_surplus_by_originals, documents, originals, similarity)]
+    now, before = run_together(documents.sparkSession, ways)
+    unwanted = now.union(before).groupBy("doc").agg(F.min("keep_one").alias("keep_one"))
+    return without(documents, materialize_narrow(unwanted))
