@@ -1,12 +1,13 @@
 """From raw documents to shards of training text: clean, deduplicate, decontaminate and mix.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the input tables. All
-but the last return the same columns that they were given. Null, empty and repeated rows are handled as each
-stage's operator describes.
+but the last return the same columns that they were given, whatever their names, and every stage gives no rows for
+an empty table. Null, empty and repeated rows are handled as each stage's operator describes.
 """
 
 import argparse
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +16,7 @@ from dissensus.llm.documents import WORD
 from dissensus.llm.jaccard_join import drop_near_duplicates
 from dissensus.llm.line_dedup import remove_repeated_lines
 from dissensus.llm.mixing import Mix
-from dissensus.llm.quality_rules import apply_rules
+from dissensus.llm.quality_rules import Rules, apply_rules
 from dissensus.llm.queries import SOURCE_WEIGHTS, read
 from dissensus.session import build_session
 from dissensus.sources.output import Output
@@ -35,29 +36,62 @@ def _with_text(shielded: DataFrame, text: Column) -> DataFrame:
     return shielded.select(row.alias("row")).select("row.*")
 
 
+def _long_enough() -> Column:
+    """Whether the text has the quality rules' least number of words. Only so many are looked at."""
+    return F.col("text").rlike(rf"\A(?:\s*+\S++){{{Rules.min_words}}}")
+
+
+def _raw_documents(spark: SparkSession, sf_dir: str) -> DataFrame | None:
+    try:
+        return read(spark, sf_dir, "documents")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject, null and empty ones among them, and the others' bad lines."""
+    """Drop the documents that the quality rules reject, and the others' bad lines.
+
+    Null and empty texts go, and repeated rows are judged alike. No rows give no rows, and other columns stay.
+    """
     return _with_text(apply_rules(_shielded(docs)).where("kept"), F.col("clean_text"))
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that repeat an earlier line, and drop the documents that thereby lose all their words."""
-    shortened = remove_repeated_lines(_shielded(docs))
-    return _with_text(shortened.where((F.col("n_removed") == 0) | F.col("text").rlike(WORD)), F.col("text"))
+    """Remove the lines that repeat an earlier line.
+
+    A document goes if it thereby loses all its words or falls below the quality rules' length, as do all but one of
+    repeated rows. Null and empty texts lose nothing, and stay. No rows give no rows, and other columns stay.
+    """
+    shortened = remove_repeated_lines(_shielded(docs).withColumn("was_long_enough", _long_enough()))
+    still_usable = F.when(F.col("was_long_enough"), _long_enough()).otherwise(F.col("text").rlike(WORD))
+    return _with_text(shortened.where((F.col("n_removed") == 0) | still_usable), F.col("text"))
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the least id, of each group of copies and near copies. Texts without words all stay."""
-    return drop_near_duplicates(docs)
+    """Keep one row, with the least id, of each group of copies and near copies.
+
+    The stage before has stripped near copies of what they share. So the rows are compared both as they are now and
+    as the table `documents` has them, if the folder holds that table. Texts without words all stay, and of other
+    repeated rows one does. No rows give no rows, and other columns stay.
+    """
+    return drop_near_duplicates(docs, originals=_raw_documents(spark, sf_dir))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the table `benchmark`."""
+    """Drop the documents that hold an item of the table `benchmark`.
+
+    Null and empty texts stay, and repeated rows are judged alike. No rows give no rows, and other columns stay.
+    """
     return drop_contaminated(docs, read(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents' words into blocks, and deal these into shards by the sources' weights."""
+    """Pack the documents' words into blocks, and deal these into shards by the sources' weights.
+
+    Null and empty texts add nothing, and repeated rows each count. No rows give no rows, and other columns are ignored.
+    """
     return Mix(docs, SOURCE_WEIGHTS).shards()
 
 
