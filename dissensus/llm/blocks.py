@@ -111,6 +111,8 @@ class Blocks:
         size = documents.agg(F.sum(F.zeroifnull(F.octet_length("text")) + _ROW_BYTES)).first()[0] or 0
         tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         self.count = max(size // block_bytes + 1, tasks)
+        # Where each block sends a row per digest, this many heats keep a digest's rows per task within the fan-out.
+        self.heats = math.ceil(self.count / MAX_FAN_OUT)
         self._names = documents.columns
         self._own_names = [
             name.lower() if name.lower() in ("doc_id", "text") else f"carried_{index}"
@@ -195,8 +197,16 @@ def occurrences(high: np.ndarray, low: np.ndarray, ids: np.ndarray, places: np.n
     return pa.concat_tables([still_open, rows(np.flatnonzero(settled), ids, places, pa.nulls(len(low), pa.int64()))])
 
 
-def later_occurrences(found: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Each `place` of the rows that are settled already, or whose digest is also on a row earlier in `order`."""
-    rank = F.rank().over(Window.partitionBy("high", "low").orderBy(*order))
-    later = found.withColumn("rank", rank).where("low IS NULL OR rank > 1")
-    return later.withColumn("place", F.explode("places")).drop("high", "low", "doc_id", "places", "rank")
+def later_occurrences(found: DataFrame, order: Sequence[str], heats: int) -> DataFrame:
+    """Each `place` of the rows that are settled already, or whose digest is also on a row earlier in `order`.
+
+    The rows of a digest are first ranked in several `heats`, each in a task of its own, and only the winners meet.
+    Settled rows are dealt by their places, so they spread evenly whatever digest or document they came from.
+    """
+    first_place = F.col("places")[0]
+    rounds = [[F.pmod(F.xxhash64(first_place), F.lit(heats))], []] if heats > 1 else [[]]
+    for heat in rounds:
+        dealt = found.withColumn("high", F.when(F.isnull("low"), first_place).otherwise(F.col("high")))
+        rank = F.rank().over(Window.partitionBy("high", "low", *heat).orderBy(*order))
+        found = dealt.withColumn("low", F.when(rank == 1, F.col("low")))
+    return found.where("low IS NULL").withColumn("place", F.explode("places")).drop("high", "low", "doc_id", "places")

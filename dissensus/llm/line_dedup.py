@@ -168,10 +168,11 @@ def remove_repeated_lines(
     Blank lines are neither counted nor removed, so null and empty texts stay as they are. Long texts and lines
     are read whole. Rows with equal ids are ordered by a hash of their text, and of repeated rows one keeps its
     lines. A row without an id neither loses nor takes any lines.
+    An empty table gives no rows. The results replace any columns of their names, and all other columns are kept.
     """
     if max_edits < 0:
         raise ValueError("max_edits must not be negative")
     blocks = Blocks(documents, block_bytes)
-    exact = later_occurrences(blocks.scan(_whole_lines, OCCURRENCES), ["doc_id", "places"])
+    exact = later_occurrences(blocks.scan(_whole_lines, OCCURRENCES), ["doc_id", "places"], blocks.heats)
     near = _near_repeats(_suspects(blocks, max_edits, min_words), max_edits)
     return blocks.rewrite(exact.union(near), _without_lines, "n_lines long, n_removed long")

@@ -77,10 +77,11 @@ def remove_repeated_windows(
 
     Null, empty and shorter texts stay as they are; long ones are read whole. Rows with equal ids, repeated
     rows among them, take nothing from each other. A row without an id neither loses nor takes any words.
+    An empty table gives no rows. The results replace any columns of their names, and all other columns are kept.
     """
     if min(window, depth) < 1:
         raise ValueError("window and depth must be at least 1")
     blocks = Blocks(documents, block_bytes)
-    repeated = later_occurrences(candidate_windows(blocks, window, depth), ["doc_id"])
+    repeated = later_occurrences(candidate_windows(blocks, window, depth), ["doc_id"], blocks.heats)
     # In order, the places compress to little more than half in their shuffle.
     return cut_windows(blocks, repeated.sortWithinPartitions("place").withColumn("mask", F.lit(1)), window)

@@ -6,6 +6,8 @@ thirteen, are enough to find every repeat. Spark groups them by their first word
 suffixes, compares neighbours, and extends the matches to the right and to the left.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -137,10 +139,13 @@ def remove_repeated_passages(
 
     Null, empty and shorter texts stay as they are; long ones are read whole. Rows with equal ids, repeated
     rows among them, take nothing from each other. A row without an id neither loses nor takes any words.
+    An empty table gives no rows. The results replace any columns of their names, and all other columns are kept.
     """
     if min(min_words, bucket_suffixes) < 1:
         raise ValueError("min_words and bucket_suffixes must be at least 1")
     blocks = Blocks(documents, block_bytes)
     suffixes = _shared_suffixes(blocks, min_words, bucket_suffixes)
     matches = suffixes.groupBy("shard").applyInArrow(lambda shard: _compare(shard, min_words), _MATCHES)
-    return cut_windows(blocks, later_occurrences(matches, ["doc_id"]), min_words)
+    # A passage that many documents share has a row from each of its pieces, and those grow with the blocks.
+    heats = math.isqrt(blocks.count) + 1
+    return cut_windows(blocks, later_occurrences(matches, ["doc_id"], heats), min_words)

@@ -5,10 +5,10 @@ from functools import partial
 import pytest
 
 from dissensus.llm import blocks, queries, queries_sql
-from dissensus.llm.blocks import Blocks
+from dissensus.llm.blocks import OCCURRENCES, Blocks, later_occurrences
 from dissensus.llm.substring_dedup import candidate_windows, remove_repeated_windows
 from dissensus.llm.suffix_dedup import remove_repeated_passages
-from tests.compare import assert_rows, connect
+from tests.compare import assert_rows, connect, rows_per_task
 from tests.llm.corpus import (
     Rows,
     assert_columns_survive,
@@ -119,6 +119,20 @@ def test_the_sketch_spares_unique_windows_the_exact_pass(spark):
     assert sum(len(row.places) for row in candidates) == 2 * (64 - 12)
 
 
+def test_the_rows_of_a_hot_digest_are_ranked_in_many_tasks(spark, as_if_large):
+    found = documents(spark, [(7, 7, n // 2, [n]) for n in range(4000)], OCCURRENCES)
+    later = later_occurrences(found, ["doc_id"], heats=32)
+    assert_rows(later, [(place,) for place in range(2, 4000)])
+    assert max(rows_per_task(later)) < 700
+
+
+def test_the_passage_query_on_the_sample(spark, small_data):
+    rows = [(row.doc_id, row.text) for row in queries.read(spark, small_data, "documents").collect()]
+    expected = by_dictionary(rows, 50)
+    assert any(n_removed for _, _, n_removed, *_ in expected)
+    assert_rows(observed(queries.repeated_passages_removed(spark, small_data)), expected)
+
+
 def test_query_matches_its_sql(spark, small_data, tmp_path):
     sample = queries.read(spark, small_data, "documents").select("doc_id", "text")
     sample.union(documents(spark, odd_rows(PASSAGE))).write.parquet(str(tmp_path / "documents.parquet"))
