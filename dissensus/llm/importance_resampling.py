@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from dissensus.llm.documents import IDENTITY, identified, rows_of
 from dissensus.llm.intern_table import InternTable
-from dissensus.llm.words import SPACES_AND_PUNCTUATION, chunks, encoded
+from dissensus.llm.words import SPACES_AND_PUNCTUATION, Words, chunks, encoded
 from dissensus.operators.ranking import number_rows
 from dissensus.session import run_together
 from dissensus.sources.scratch import materialize_narrow
@@ -27,9 +27,8 @@ MAX_BUCKETS = 2**22
 # Gains, weights and scores are whole thousandths of a natural logarithm.
 UNITS = 1000
 
-_BLANKED = bytes.maketrans(SPACES_AND_PUNCTUATION, b" " * len(SPACES_AND_PUNCTUATION))
-# The table of so much text stays within a processor's cache.
-_BATCH_BYTES = 2**17
+# The table of so much text takes some 10 MB.
+_BATCH_BYTES = 2**19
 
 
 @dataclass(frozen=True)
@@ -51,18 +50,11 @@ class _Features:
     """The n-grams of a batch of texts: the `table` that interns them, and the text that `owns` each occurrence."""
 
     def __init__(self, texts: pa.Array, settings: Resampling):
-        split = [text.lower().translate(_BLANKED).split() for text in encoded(texts)]
-        self.n_words = np.array([len(words) for words in split], np.int64)
-        grams, counts = [], []
-        for words in split:
-            before = len(grams)
-            grams += words
-            for n in range(2, settings.longest_gram + 1):
-                grams += map(b" ".join, zip(*(words[skipped:] for skipped in range(n))))
-            counts.append(len(grams) - before)
-        self.n_features = np.array(counts, np.int64)
-        self.owns = np.repeat(np.arange(len(split)), self.n_features)
-        self.table = InternTable(np.fromiter(grams, object, len(grams)), settings.buckets)
+        words = Words([text.lower() for text in encoded(texts)], SPACES_AND_PUNCTUATION)
+        starts = {n: words.windows(n) for n in range(1, settings.longest_gram + 1)}
+        self.table = InternTable(pa.concat_arrays([words.spelled(*run) for run in starts.items()]), settings.buckets)
+        self.owns = words.owner[np.concatenate(list(starts.values()))]
+        self.n_words, self.n_features = words.counts, np.bincount(self.owns, minlength=len(texts))
 
 
 def bucket_counts(texts: DataFrame, settings: Resampling = Resampling()) -> np.ndarray:

@@ -1,10 +1,12 @@
 """An open-addressed hash table in NumPy, which gives each distinct n-gram of a batch one slot."""
 
-import zlib
 from collections.abc import Callable
 
 import numpy as np
-import xxhash
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from dissensus.llm.byte_hashes import crc32, xxhash64
 
 _FREE = -1
 
@@ -17,12 +19,11 @@ class InternTable:
     verified byte for byte, so two values never share a slot.
     """
 
-    def __init__(self, grams: np.ndarray, buckets: int, key_of: Callable[[bytes], int] = xxhash.xxh64_intdigest):
+    def __init__(self, grams: pa.LargeBinaryArray, buckets: int, keys_of: Callable[[pa.Array], np.ndarray] = xxhash64):
         # More than twice as many slots as occurrences keep the probe sequences short.
-        capacity = 2 << len(grams).bit_length()
-        keys = np.fromiter(map(key_of, grams), np.uint64, len(grams))
+        capacity, keys = 2 << len(grams).bit_length(), keys_of(grams)
         holders = np.full(capacity, _FREE, np.int32)
-        self.slots = (keys % capacity).astype(np.int64)
+        self.slots = (keys & capacity - 1).astype(np.int64)
 
         waiting = np.arange(len(grams), dtype=np.int32)
         while len(waiting):
@@ -33,14 +34,14 @@ class InternTable:
             held = holders[probed]
             found = keys[held] == keys[waiting]
             doubtful = np.flatnonzero(found & (held != waiting))
-            found[doubtful] = grams[held[doubtful]] == grams[waiting[doubtful]]
+            found[doubtful] = pc.equal(grams.take(held[doubtful]), grams.take(waiting[doubtful]))
             waiting = waiting[~found]
-            self.slots[waiting] = (probed[~found] + 1) % capacity
+            self.slots[waiting] = probed[~found] + 1 & capacity - 1
 
         used = np.flatnonzero(holders != _FREE)
         self.counts = np.bincount(self.slots, minlength=capacity)
         self.buckets = np.zeros(capacity, np.int64)
-        self.buckets[used] = np.fromiter(map(zlib.crc32, grams[holders[used]]), np.int64, len(used)) % buckets
+        self.buckets[used] = crc32(grams.take(holders[used])) % buckets
         self._used = used
 
     def add_counts_to(self, totals: np.ndarray) -> None:

@@ -111,6 +111,14 @@ class Words:
         """The positions from which n words lie in one text."""
         return np.flatnonzero(np.arange(len(self.starts)) <= np.repeat(self.bounds[1:] - n, self.counts))
 
+    def spelled(self, n: int, positions: np.ndarray) -> pa.LargeBinaryArray:
+        """The n words from each of the positions, joined by single spaces."""
+        edges = np.append(np.column_stack([self.starts, self.ends]), len(self.data))
+        buffers = [None, pa.py_buffer(edges), pa.py_buffer(self.data)]
+        words_and_gaps = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
+        words = [words_and_gaps.take(2 * (positions + step)) for step in range(n)]
+        return pc.binary_join_element_wise(*words, pa.scalar(b" ", pa.large_binary())) if n > 1 else words[0]
+
     def hashes(self, seed: int = 0) -> np.ndarray:
         """A 64-bit hash of each word. Different seeds give unrelated hashes."""
         eights = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))

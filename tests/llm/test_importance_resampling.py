@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from hypothesis import given
@@ -14,6 +15,7 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
 from dissensus.llm import queries, queries_sql
+from dissensus.llm.byte_hashes import crc32, xxhash64
 from dissensus.llm.importance_resampling import Resampling, importance_draw, resample
 from dissensus.llm.intern_table import InternTable
 from tests.compare import assert_rows
@@ -32,13 +34,21 @@ TARGET = [*((n, prose(n, 60, vocabulary=30)) for n in range(20)), (20, None), (2
 RESULTS = ("doc_id", "n_features", "weight", "score", "rank")
 
 
+def test_hashes_of_every_length_equal_the_libraries():
+    chance = np.random.default_rng(0)
+    values = [chance.bytes(size) for size in chance.permutation(700) % 70]
+    sliced = pa.array([b"skipped", *values], pa.large_binary())[1:]
+    assert xxhash64(sliced).tolist() == list(map(xxhash.xxh64_intdigest, values))
+    assert crc32(sliced).tolist() == list(map(zlib.crc32, values))
+
+
 @hypothesis_settings(deadline=None)
 @given(
     st.lists(st.one_of(st.binary(max_size=40), st.sampled_from([b"a", b"a\0", b"b"]))),
-    st.sampled_from([xxhash.xxh64_intdigest, len, lambda gram: 2**64 - 1]),
+    st.sampled_from([xxhash64, lambda grams: xxhash64(grams) << 62, lambda grams: xxhash64(grams) | 2**64 - 1]),
 )
-def test_each_value_gets_a_slot_of_its_own_even_where_keys_collide(grams, key_of):
-    table, totals = InternTable(np.fromiter(grams, object, len(grams)), 7, key_of), np.zeros(7, np.int64)
+def test_each_value_gets_a_slot_of_its_own_even_where_keys_collide(grams, keys_of):
+    table, totals = InternTable(pa.array(grams, pa.large_binary()), 7, keys_of), np.zeros(7, np.int64)
     buckets = [zlib.crc32(gram) % 7 for gram in grams]
     table.add_counts_to(totals)
     assert len(set(zip(grams, table.slots))) == len(set(grams)) == len(set(table.slots))
