@@ -3,7 +3,10 @@
 import pytest
 
 import corpus_pipeline
+from dissensus.llm.mixing import Layout
+from tests.compare import assert_rows
 from tests.llm.corpus import assert_columns_survive, documents, odd_rows, prose, with_clashing_columns, words
+from tests.llm.test_mixing import taken_word_by_word, targets_by_resharing
 
 SCHEMA = "doc_id long, text string, source string, n_chars long"
 ITEM = prose(99, 30)
@@ -22,6 +25,8 @@ def folder(spark, tmp_path):
 
 def test_every_stage_takes_effect(spark, folder):
     original, footer = prose(1, 200), f"{prose(2, 8)}."
+    paragraphs = [f"{prose(seed, 60)}." for seed in range(10, 14)]
+    revised = [*paragraphs[:3], f"Two more {paragraphs[3]}"]
     rows = [
         (1, f"{original}.\n{footer}"),
         (2, f"Home | News | Contact\n{prose(3, 50)}.\n{footer}"),
@@ -31,27 +36,56 @@ def test_every_stage_takes_effect(spark, folder):
         (6, f"{prose(4, 40)} {ITEM} {prose(5, 40)}."),
         (7, f"{prose(6, 80)}."),
         (8, None),
+        (9, "\n".join(paragraphs)),
+        (10, "\n".join(revised)),
+        (11, f"{paragraphs[0]}\nHardly anything new."),
     ]
     table(spark, rows).write.parquet(f"{folder}/documents.parquet")
     blocks = corpus_pipeline.run(spark, folder, f"{folder}/out").collect()
 
     stored = [spark.read.parquet(f"{folder}/out/{name}").collect() for name, _ in corpus_pipeline.STAGES[:-1]]
     kept = [sorted(row.doc_id for row in stage) for stage in stored]
-    assert kept == [[1, 2, 4, 5, 6, 7], [1, 2, 5, 6, 7], [1, 2, 6, 7], [1, 2, 7]]
+    assert kept == [[1, 2, 4, 5, 6, 7, 9, 10, 11], [1, 2, 5, 6, 7, 9, 10], [1, 2, 6, 7, 9], [1, 2, 7, 9]]
+    assert [row.text for row in stored[1] if row.doc_id == 10] == [revised[3]]
     assert all(row.n_chars == len(row.text) for stage in stored for row in stage)
     texts = {row.doc_id: row.text for row in stored[-1]}
-    assert texts == {1: rows[0][1], 2: f"{prose(3, 50)}.", 7: rows[6][1]}
+    assert texts == {1: rows[0][1], 2: f"{prose(3, 50)}.", 7: rows[6][1], 9: rows[8][1]}
     assert {word for block in blocks for word in words(block.text)} <= set(words(" ".join(texts.values())))
-    assert sum(block.n_tokens for block in blocks) == pytest.approx(208 + 50 + 80, abs=2)
+    assert sum(block.n_tokens for block in blocks) == pytest.approx(208 + 50 + 80 + 240, abs=2)
+
+
+def test_raw_texts_that_a_row_was_not_cut_from_cost_it_nothing(spark, folder):
+    raw = "\n".join(prose(seed, 40) for seed in range(4))
+    table(spark, [(n, raw) for n in (1, 2, 3, 4)]).write.parquet(f"{folder}/documents.parquet")
+    docs = table(spark, [(2, prose(0, 40)), (3, prose(9, 40)), (4, prose(1, 40))])
+    assert_rows(corpus_pipeline.deduplicate_documents(spark, docs, folder).select("doc_id"), [(2,), (3,)])
+
+
+# The positions, among the odd rows, of those that each stage drops. Of two equal rows the second is named.
+DROPPED = {
+    "quality_rules": {0, 1, 2, 3, 8, 9, 11, 12},
+    "line_dedup": {6, 9, 10},
+    "near_duplicates": {4, 6, 9, 10, 12},
+    "decontamination": {14},
+}
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_stage_takes_odd_rows_extra_columns_and_an_empty_table(spark, folder, name, stage):
-    docs = with_clashing_columns(table(spark, odd_rows(f"{prose(1, 40)}.")))
-    result, nothing = stage(spark, docs, folder), stage(spark, docs.limit(0), folder)
+    rows = [*odd_rows(f"{prose(1, 40)}."), (None, f"{ITEM}.")]
+    docs = with_clashing_columns(table(spark, rows))
+    nothing = stage(spark, docs.limit(0), folder)
+    table(spark, rows).write.parquet(f"{folder}/documents.parquet")
+    result = stage(spark, docs, folder)
     assert nothing.count() == 0 and nothing.dtypes == result.dtypes
     if name == "mixing":
-        assert result.count() > 0
+        blocks = result.collect()
+        assert sum(block.n_tokens for block in blocks) == pytest.approx(sum(len(words(row[1])) for row in rows), abs=3)
+        sourced = docs.select("doc_id", "text", "source").collect()
+        budgets = {source: round(target) for source, target in targets_by_resharing(sourced)[1].items()}
+        expected = {n for n, _, taken in taken_word_by_word(sourced, budgets, Layout()) if taken}
+        assert {n for block in blocks for n in block.doc_ids} == expected
     else:
         assert result.dtypes == docs.dtypes
+        assert_rows(result.select("doc_id", "text"), [row for at, row in enumerate(rows) if at not in DROPPED[name]])
         assert_columns_survive(result, [])
