@@ -34,6 +34,8 @@ FULL_SCORE = 1_000_000
 
 _NODE = ["lang", "phrase"]
 _TIE_SALTS = 1024
+_LEVEL_BITS = 5
+_KEYS_PER_CELL = 4
 
 
 @dataclass(frozen=True)
@@ -103,12 +105,14 @@ def _by_language(nodes: DataFrame, languages: DataFrame) -> DataFrame:
 
 
 def _cutoffs(nodes: DataFrame, top: int, depth: int) -> DataFrame:
-    """Per language, the score at rank `top` as `needed`, and that at rank `depth` as `reach`. Past the end it is 0.
+    """Per language, a score `needed` for rank `top`, and one that `reach`es rank `depth`. Past the end they are 0.
 
-    Phrases that may still be absorbed are ranked too. Scores are counted first, and there are only a million.
+    Phrases that may still be absorbed are ranked too. Scores are rounded down to their leading bits, which errs on the
+    safe side, and counted. So a language of any size has fewer than 300 rows to rank.
     """
-    live = F.count_if(~F.col("absorbed")).alias("phrases")
-    counted = nodes.where("score IS NOT NULL").groupBy("lang", "score").agg(live)
+    dropped_bits = f"greatest(length(bin(score)) - {_LEVEL_BITS}, 0)"
+    level = F.expr(f"shiftleft(shiftright(score, {dropped_bits}), {dropped_bits}) AS score")
+    counted = nodes.where("score IS NOT NULL").groupBy("lang", level).agg(F.expr("count_if(NOT absorbed) AS phrases"))
     ranks = counted.withColumn("rank", F.sum("phrases").over(Window.partitionBy("lang").orderBy(F.desc("score"))))
     scores = (f"max(IF(rank >= {rank}, score, 0)) AS {name}" for name, rank in (("needed", top), ("reach", depth)))
     return materialize_narrow(ranks.groupBy("lang").agg(*map(F.expr, scores)))
@@ -140,7 +144,7 @@ def _frontier(nodes: DataFrame, cutoffs: DataFrame, settings: Mining) -> DataFra
 
 
 def _filter_of(phrases: DataFrame) -> KeyFilter:
-    return KeyFilter.of(materialize_narrow(phrase_keys(phrases)), "key")
+    return KeyFilter.of(materialize_narrow(phrase_keys(phrases)), "key", _KEYS_PER_CELL)
 
 
 def _extensions(texts: DataFrame, frontier: DataFrame, pairs: KeyFilter, settings: Mining) -> DataFrame:

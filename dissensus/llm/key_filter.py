@@ -20,9 +20,9 @@ class KeyFilter:
     cells: Broadcast
 
     @classmethod
-    def of(cls, table: DataFrame, column: str) -> "KeyFilter":
+    def of(cls, table: DataFrame, column: str, keys_per_cell: int = 1) -> "KeyFilter":
         """Build the filter on Spark from a column of 64-bit hashes. It takes 32 MB at most."""
-        size = min(2 ** table.count().bit_length(), MAX_CELLS)
+        size = min(2 ** (table.count() // keys_per_cell).bit_length(), MAX_CELLS)
         bits = " | ".join(f"shiftleft(1L, int(shiftright({column}, {shift}) & 63))" for shift in _BIT_FIELDS)
         by_cell = table.groupBy(F.expr(f"{column} & {size - 1} AS cell"))
         filled = by_cell.agg(F.expr(f"bit_or({bits}) AS bits")).toArrow()
