@@ -38,8 +38,9 @@ IMPORTANCE_MEASURES = {
     "boosted_trees_deep": "total_gain",
     "boosted_trees_light": "split_count",
 }
-# A fit mostly waits for its next small job, so far more of them than cores run at once.
-MAX_CONCURRENT_FITS = 32
+# A boosted fit mostly waits for its next small job, so all 24 of the experiment run at once. Two other fits beside
+# them fill the idle cores. More forests would take every core, and the small jobs would queue behind them.
+MAX_CONCURRENT_FITS = 26
 
 Model = LinearModel | Forest | BoostedTrees
 # By k and model name, each predictor's importance.

@@ -22,7 +22,7 @@ from dissensus.sources.scratch import fresh_folder, materialize
 
 INPUTS = "_inputs"
 PROBABILITIES = "_probabilities"
-# The forest keeps a count per tree for every row, so a task of this many rows holds some 130 MB.
+# The forest keeps a count and a node per tree for every row, so a task of this many rows holds some 250 MB.
 MAX_TASK_ROWS = 2**18
 MAX_ITERATIONS = 1000
 
@@ -219,7 +219,7 @@ def forest_shares(cells: DataFrame, examples: int) -> DataFrame:
     Few examples get smaller tasks, to keep several cores busy. MLlib draws its bootstrap samples row by row within
     each task, so the layout has to follow from the counts alone. The window holds only the cells, which are few.
     """
-    size = min(64 * math.isqrt(examples), MAX_TASK_ROWS)
+    size = min(128 * math.isqrt(examples), MAX_TASK_ROWS)
     in_line = Window.orderBy(INPUTS, "cluster").rowsBetween(Window.unboundedPreceding, 0)
     spread = cells.withColumn("end", F.sum("weight").over(in_line)).selectExpr(
         "*", f"explode(sequence(int((end - weight) DIV {size}), int((end - 1) DIV {size}))) AS task"
@@ -236,6 +236,7 @@ def fit_random_forest(cells: DataFrame, training: CellSummary, seed: int) -> For
         maxDepth=30,
         maxBins=_BINS,
         impurity="gini",
+        cacheNodeIds=True,
         featureSubsetStrategy=str(min(2, len(training.predictors))),
         seed=seed,
         **_COLUMNS,
