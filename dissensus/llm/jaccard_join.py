@@ -112,7 +112,8 @@ def _classes(
     sets = materialize_narrow(sets.withColumn("node", F.monotonically_increasing_id()))
 
     matched = matched_prefixes(sets, similarity.trees, similarity.threshold, similarity.target_recall)
-    neighbours = _neighbourhoods(sets, matched, similarity).join(sets.select("node", "doc", "copies", "size"), "node")
+    described = sets.selectExpr("node", "doc", "copies", "size", "copies AS centrality")
+    neighbours = _neighbourhoods(sets, matched, similarity).join(described, "node")
     shingles = Shingles(similarity.shingle_words)
     verified = confirm_links(documents, neighbours, matched, shingles, similarity.threshold, closeness)
 

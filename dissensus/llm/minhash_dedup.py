@@ -8,8 +8,9 @@
    that meet, and a pair is given up as soon as it can no longer reach T.
 3. The retained pairs are confirmed on their full sets, and the links are joined into components.
 
-A list's members are first counted against its head. Those that match it are connected already, so their pairs are
-skipped too, and a list of a million near copies costs a million counts. The others meet all members in tiles.
+A list's members are first counted against its head, the most central of them. Those that match it are connected
+already, so their pairs are skipped too, and a list of a million near copies costs a million counts. The others meet
+all members in tiles.
 """
 
 import math
@@ -92,7 +93,8 @@ def prefix_postings(nodes: DataFrame, min_collisions: int) -> DataFrame:
     """Each `node` under the `posting` lists of its prefix, leaving out the lists that it has to itself.
 
     Lists are put in one order for all nodes, shortest first. The value of a shingle that a third of the corpus
-    shares is thus in the prefix only of nodes that have hardly anything rarer.
+    shares is thus in the prefix only of nodes that have hardly anything rarer. A node's `centrality` is the total
+    length of all its lists, which among variants of one text is highest for that text.
     """
     postings = nodes.select("node", F.posexplode("signature").alias("coordinate", "value")).selectExpr(
         "node", "shiftleft(bigint(value), 32) + coordinate AS posting"
@@ -101,7 +103,9 @@ def prefix_postings(nodes: DataFrame, min_collisions: int) -> DataFrame:
     shared = with_totals(postings, ["posting"], length, spread_by="node", having=F.col("length") > 1)
     lists = shared.repartition("node").groupBy("node").agg(F.collect_list(F.struct("length", "posting")).alias("lists"))
     prefix = F.slice(F.sort_array("lists"), 1, F.size("lists") - (min_collisions - 1))
-    return lists.where(F.size("lists") >= min_collisions).select("node", F.explode(prefix["posting"]).alias("posting"))
+    centrality = F.expr("aggregate(lists.length, 0L, (total, length) -> total + length)")
+    posted = lists.where(F.size("lists") >= min_collisions).withColumn("centrality", centrality)
+    return posted.select("node", "centrality", F.explode(prefix["posting"]).alias("posting"))
 
 
 def enough_collisions(
@@ -147,9 +151,9 @@ def _retained_pairs(nodes: DataFrame, prefixes: DataFrame, settings: MinHash) ->
         return enough_collisions(left, right, everyone, settings).reshape(len(left), len(right))
 
     labelled = nodes.select("node", "copies", "labels").hint("merge")
-    totals = F.min("node").alias("root"), F.count("*").alias("members")
+    totals = F.expr("max_by(node, struct(centrality, node)) AS root"), F.count("*").alias("members")
     lists = with_totals(prefixes, ["posting"], *totals, spread_by="node", having=F.col("members") > 1)
-    lists = materialize_narrow(lists)
+    lists = materialize_narrow(lists.drop("centrality"))
     matches = _matches_with_heads(lists, labelled, settings)
 
     # In a list of two, the head's pair is the only one.
@@ -171,15 +175,15 @@ def _grouped(documents: DataFrame, settings: MinHash) -> DataFrame:
     alike = (F.first(name).alias(name) for name in ("size", "signature", "labels"))
     worded, wordless = signed.where("size > 0"), signed.where("size = 0")
     sets = worded.groupBy(*_SET).agg(_earliest_doc().alias("doc"), F.count("*").alias("copies"), *alike)
-    # Copied texts get the lowest numbers, and so head their lists: variants tend to lie around them.
-    number = F.monotonically_increasing_id() - F.when(F.col("copies") > 1, 2**62).otherwise(0)
-    nodes = materialize_narrow(sets.withColumn("node", number))
+    nodes = materialize_narrow(sets.withColumn("node", F.monotonically_increasing_id()))
 
     prefixes = materialize_narrow(prefix_postings(nodes, settings.min_collisions))
     stars = components(_retained_pairs(nodes, prefixes, settings))
     groups = stars.select(F.explode(F.array("node", "root")).alias("node"), "root").distinct()
     groups = groups.join(nodes.select("node", "doc", "copies", "size").hint("merge"), "node")
-    links = confirm_links(documents, groups, prefixes, settings.shingles, settings.threshold, settings.threshold)
+    groups = groups.join(prefixes.select("node", "centrality").dropDuplicates(["node"]).hint("merge"), "node")
+    buckets = prefixes.select("node", "posting")
+    links = confirm_links(documents, groups, buckets, settings.shingles, settings.threshold, settings.threshold)
 
     linked = nodes.select("node", "doc", "copies", *_SET).join(components(links).hint("merge"), "node", "left")
     totals = _earliest_doc().alias("first"), F.sum("copies").alias("rows")

@@ -1,8 +1,9 @@
 """Sets of word shingles, and confirming on those sets which of a group's candidate texts are linked.
 
 Texts are compared in bounded tiles. In a large group, every member is first compared with one leader, and those
-that prove close enough to it are not compared with each other. If many are left, as in a long chain of
-revisions, each goes only to the tiles that hold its own candidates.
+that prove close enough to it are not compared with each other. Those with too many shingles of their own, like
+the pages of one template, are not compared any further. If many are left, as in a long chain of revisions, each
+goes only to the tiles that hold its own candidates.
 """
 
 from collections.abc import Sequence
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from dissensus.llm.documents import with_texts
 from dissensus.llm.tiles import compare_parts, in_one_part, in_parts, meet_all, meet_candidates
-from dissensus.llm.words import Words, encoded, gram_hashes, mix, offsets_of, run_starts
+from dissensus.llm.words import Words, encoded, gram_hashes, list_array, mix, offsets_of, run_starts
 from dissensus.operators.joins import with_totals
 from dissensus.sources.scratch import materialize, materialize_narrow
 
@@ -26,7 +27,7 @@ TILE_SHINGLES = 2**19
 FEW_PARTS = 4
 
 _COLUMNS_AT_ONCE = 4096
-_MEMBERS = "root long, node long, copies long, size long, content binary, core boolean"
+_MEMBERS = "root long, node long, copies long, size long, content binary, to_leader double, extras array<long>"
 
 
 @dataclass(frozen=True)
@@ -76,24 +77,41 @@ def set_digests(shingles: np.ndarray, firsts: np.ndarray) -> dict[str, np.ndarra
     }
 
 
-def _with_cores(members: DataFrame, shingles: Shingles, closeness: float) -> DataFrame:
-    """Mark as `core` the members whose similarity to their group's most copied text is at least `closeness`.
+def _against_leaders(members: DataFrame, shingles: Shingles) -> DataFrame:
+    """Add each member's similarity `to_leader`, its group's most central text, and the `extras` that the leader lacks.
 
     That text goes once to each of the group's `parts`, and is compared with a whole part at a time.
     """
 
     def compared(part: pa.Table, leader: pa.Table) -> pa.Table:
-        texts = encoded(part["content"])
-        core = shingles.jaccard(texts, encoded(leader["content"]))[:, 0] >= closeness if texts else []
-        return part.drop_columns("part").append_column("core", pa.array(core, pa.bool_()))
-
-    leaders = members.groupBy("root", "parts").agg(F.expr("min_by(content, struct(-copies, doc)) AS content"))
+        (owners, hashes), (_, leading) = (shingles.sets(encoded(side["content"])) for side in (part, leader))
+        is_extra = ~np.isin(hashes, leading)
+        extras = np.bincount(owners[is_extra], minlength=len(part))
+        similarities = pa.array((part["size"].to_numpy() - extras) / (len(leading) + extras))
+        measured = part.drop_columns("part").append_column("to_leader", similarities)
+        return measured.append_column("extras", list_array(hashes[is_extra].view(np.int64), extras))
+
+    leaders = members.groupBy("root", "parts").agg(F.expr("min_by(content, struct(-centrality, doc)) AS content"))
     leaders = leaders.selectExpr("root AS led", "explode(sequence(0L, parts - 1)) AS number", "content")
     parts = members.selectExpr("root", "node", "copies", "size", "content", "pmod(xxhash64(node), parts) AS part")
     together = parts.groupBy("root", "part").cogroup(leaders.groupBy("led", "number"))
     return materialize(together.applyInArrow(compared, _MEMBERS))
 
 
+def _linkable(members: DataFrame, threshold: float) -> DataFrame:
+    """The nodes that are linked to their leader, or may be linked to another member.
+
+    A shingle that only one member has is in no intersection and in all its unions. That bounds its similarities.
+    """
+    holders = members.select("root", "node", F.explode("extras").alias("shingle")).groupBy("root", "shingle")
+    sole = holders.agg(F.min("node").alias("node"), F.count("*").alias("holders")).where("holders = 1")
+    counted = members.drop("content", "extras").join(sole.groupBy("node").count().hint("merge"), "node", "left")
+    counted = materialize_narrow(counted.withColumn("own", F.zeroifnull("count")))
+    bounded = with_totals(counted, ["root"], F.expr("min(IF(to_leader < 1, own, NULL)) AS fewest"), spread_by="node")
+    best = F.expr("greatest(to_leader, (size - own) / (size + fewest))")
+    return materialize_narrow(bounded.where(best >= threshold).select("node"))
+
+
 def _meetings(parts: DataFrame, buckets: DataFrame) -> DataFrame:
     """Send each member of a large group to every part that holds a node from one of its buckets."""
     compact = F.col("outer") <= FEW_PARTS
@@ -106,8 +124,9 @@ def confirm_links(
 ) -> DataFrame:
     """Rows of a `node`, a `root` that exact links connect it to, and a share of its `links` to documents.
 
-    `groups` has each candidate `node` with its group's `root`, a `doc` that has its text, its `copies` and its `size`.
-    Candidates share a row of `buckets`. Members at least `closeness` similar to a leader count as linked.
+    `groups` has each candidate `node` with its group's `root`, a `doc` that has its text, its `copies`, its `size`
+    and its `centrality`, by which leaders are chosen. Candidates share a row of `buckets`. Members that are at least
+    `closeness` similar to a leader count as linked to each other.
     """
 
     def texts_agree(left: Sequence[bytes], right: Sequence[bytes]) -> np.ndarray:
@@ -115,13 +134,14 @@ def confirm_links(
 
     load, is_large = F.greatest(F.col("size") / TILE_SHINGLES, F.lit(1 / TILE_TEXTS)), F.col("parts") > 1
     members = with_totals(groups, ["root"], F.ceil(F.sum(load)).alias("parts"), spread_by="node")
-    members = materialize_narrow(members.select("doc", "root", "parts", "node", "copies", "size"))
+    members = materialize_narrow(members.select("doc", "root", "parts", "node", "copies", "size", "centrality"))
     texts = materialize(with_texts(members, documents).withColumn("content", F.col("text").cast("binary")).drop("text"))
     found = compare_parts(in_one_part(texts.where(~is_large)), ["root"], texts_agree)
     if not members.where(is_large).isEmpty():
-        large = _with_cores(texts.where(is_large), shingles, closeness)
+        large = _against_leaders(texts.where(is_large), shingles).withColumn("core", F.col("to_leader") >= closeness)
         totals = F.min("node").alias("first"), F.sum("copies").alias("documents")
         cores = with_totals(large.where("core").select("node", "root", "copies"), ["root"], *totals, spread_by="node")
         found = found.union(cores.selectExpr("node", "first", "documents - copies"))
-        found = found.union(compare_parts(_meetings(in_parts(large, ["root"], load), buckets), ["root"], texts_agree))
+        left = large.drop("extras", "to_leader").join(_linkable(large, threshold).hint("merge"), "node")
+        found = found.union(compare_parts(_meetings(in_parts(left, ["root"], load), buckets), ["root"], texts_agree))
     return materialize_narrow(found)

@@ -59,12 +59,25 @@ def test_components_are_exact_in_lists_and_groups_larger_than_a_tile(spark, as_i
     assert_rows(minhash_components(table, queries.NEAR_COPIES), expected_rows(corpus()))
 
 
+def test_large_groups_of_variants_and_of_filled_templates_need_no_tiles(spark, monkeypatch):
+    # The variants are linked only through their original, which has the highest id. The templates have no links.
+    original, template = prose(30, 100), prose(31, 100)
+    variants = [(n, f"{original} {prose(n, 14, 10**9)}") for n in range(1000)]
+    filled = [(n, f"{template} {prose(n, 14, 10**9)}") for n in range(1000, 2000)]
+    tiled, in_parts = [], shingles.in_parts
+    monkeypatch.setattr(shingles, "in_parts", lambda *given: tiled.append(in_parts(*given)) or tiled[-1])
+    result = minhash_components(documents(spark, [*variants, *filled, (5000, original)]), queries.NEAR_COPIES)
+    expected = [*((n, 0) for n in (*range(1000), 5000)), *((n, n) for n, _ in filled)]
+    assert_rows(result.select("doc_id", "component_id"), expected)
+    assert [members.count() for members in tiled] == [0]
+
+
 def test_every_pair_with_enough_collisions_meets_in_a_prefix_and_the_longest_lists_are_skipped(spark):
     chance = random.Random(5)
     signatures = [[0, 0, *(chance.randrange(-1, 2) for _ in range(10))] for _ in range(150)]
     table = documents(spark, enumerate(signatures), "node long, signature array<int>")
     prefixes = [set() for _ in signatures]
-    for node, posting in prefix_postings(table, min_collisions=9).collect():
+    for node, _, posting in prefix_postings(table, min_collisions=9).collect():
         prefixes[node].add(posting)
     close = [(a, b) for a, b in combinations(range(150), 2) if np.equal(signatures[a], signatures[b]).sum() >= 9]
     assert len(close) > 100 and all(prefixes[a] & prefixes[b] for a, b in close)
