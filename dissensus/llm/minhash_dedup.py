@@ -96,7 +96,10 @@ def prefix_postings(nodes: DataFrame, min_collisions: int) -> DataFrame:
     shares is thus in the prefix only of nodes that have hardly anything rarer. A node's `centrality` is the total
     length of all its lists, which among variants of one text is highest for that text.
     """
-    postings = nodes.select("node", F.posexplode("signature").alias("coordinate", "value")).selectExpr(
+    # A node is about to become a row per coordinate, which is far more work than its stored size suggests.
+    tasks = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = nodes.select("node", "signature").repartition(tasks, "node")
+    postings = spread.select("node", F.posexplode("signature").alias("coordinate", "value")).selectExpr(
         "node", "shiftleft(bigint(value), 32) + coordinate AS posting"
     )
     length = F.count("*").alias("length")
