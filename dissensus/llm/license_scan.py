@@ -25,7 +25,6 @@ from dissensus.operators.joins import lookup_join
 from dissensus.session import small_frame
 from dissensus.sources.scratch import materialize_narrow
 
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _MATCHES = "array<struct<first_word: long, last_word: long, template: int, label: string, score: double>>"
 
 
@@ -184,8 +183,13 @@ def scan_licenses(documents: DataFrame, templates: Sequence[Template] = COMMON_L
             matches = [_verified(words, row, own, patterns) for row, own in enumerate(batch["bands"].to_pylist())]
             yield pa.record_batch({"doc": batch["doc"], "matches": pa.array(matches, matches_type)})
 
+    # This is several times faster than a regular expression in the JVM, which would build every word.
+    @F.arrow_udf("long")
+    def word_counts(texts: pa.Array) -> pa.Array:
+        batches = chunks([pa.record_batch({"text": texts})])
+        return pa.array(np.concatenate([_folded_words(encoded(batch["text"])).counts for batch in batches]))
+
     bands = materialize_narrow(_voted_bands(documents, patterns))
     found = materialize_narrow(with_texts(bands, documents).mapInArrow(verify, f"doc {IDENTITY}, matches {_MATCHES}"))
-    n_words = F.zeroifnull(F.regexp_count("text", F.lit(_WORD))).cast("long")
-    scanned = attach(documents.withColumn("n_words", n_words), broadcast_if_small(found))
+    scanned = attach(documents.withColumn("n_words", word_counts("text")), broadcast_if_small(found))
     return scanned.withColumn("matches", F.coalesce("matches", F.array().cast(_MATCHES)))
