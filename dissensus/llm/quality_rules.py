@@ -2,6 +2,8 @@
 
 import re
 from dataclasses import dataclass
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,8 +59,9 @@ class Rules:
 
 
 def _occurrences(text: Column, characters: str) -> Column:
-    """How many of a text's characters are among the given ones."""
-    return F.regexp_count(text, F.lit(f"[{re.escape(characters)}]")).cast("long")
+    """How many of a text's characters are among the given ones. Most have none, which a byte search shows faster."""
+    has_any = reduce(or_, map(text.contains, characters))
+    return F.when(has_any, F.regexp_count(text, F.lit(f"[{re.escape(characters)}]"))).otherwise(0).cast("long")
 
 
 def _word_chars(words: Column) -> Column:
@@ -87,6 +90,20 @@ def line_fault(line: Column, rules: Rules = Rules()) -> Column:
     )
 
 
+def _window_hashes(words: Column, window: int) -> Column:
+    """A hash of each window. Every word is hashed once, and each further pass doubles the words that a hash covers."""
+
+    def widened(hashes: Column, step: int) -> Column:
+        firsts, seconds = (F.slice(hashes, start, F.size(hashes) - step) for start in (1, 1 + step))
+        return F.zip_with(firsts, seconds, lambda first, second: F.xxhash64(first, second))
+
+    hashes, covered = F.transform(words, lambda word: F.xxhash64(word)), 1
+    while covered < window:
+        step = min(covered, window - covered)
+        hashes, covered = let(hashes, partial(widened, step=step)), covered + step
+    return hashes
+
+
 def _repeat_words(words: Column, window: int) -> Column:
     """The number of words that lie in a window which the text has twice or more."""
     starts = F.sequence(F.lit(1), F.size(words) - window + 1)
@@ -104,10 +121,12 @@ def _repeat_words(words: Column, window: int) -> Column:
         return F.aggregate(added, F.lit(0), lambda total, count: total + count)
 
     def spelled(start: Column) -> Column:
-        return F.struct(F.array_join(F.slice(words, start, window), " ").alias("gram"), start.alias("start"))
+        # A slice would copy all the text's words for each window.
+        gram = F.concat_ws(" ", *(F.element_at(words, start + step) for step in range(window)))
+        return F.struct(gram.alias("gram"), start.alias("start"))
 
     # Most texts repeat no window. Their hashes show that far more cheaply than sorting the windows does.
-    hashes = F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, window)))
+    hashes = _window_hashes(words, window)
     none_repeats = (F.size(words) <= window) | (F.size(F.array_distinct(hashes)) == F.size(words) - window + 1)
     exact = let(let(F.sort_array(F.transform(starts, spelled)), repeated_starts), covered)
     return F.when(none_repeats, 0).otherwise(exact)
@@ -132,13 +151,14 @@ def _measures(text: Column, rules: Rules) -> Column:
 def _verdict(measures: Column, lines: Column, rules: Rules) -> Column:
     cleaned = F.array_join(F.filter(lines, lambda line: line["fault"].isNull())["text"], "\n")
     removed = F.filter(lines, lambda line: line["fault"].isNotNull())
-    lost = F.length(F.regexp_replace(F.array_join(removed["text"], ""), r"\s+", "")).cast("long")
-    n_words = measures["n_words"]
+    lost_words = words_of(F.array_join(removed["text"], " "))
+    lost, n_words = _word_chars(lost_words), measures["n_words"]
+    enough_left = n_words - F.size(lost_words) >= rules.min_words
     failed = (n_words < rules.min_words) | (100 * measures["n_repeat_words"] > rules.max_repeat_percent * n_words)
     return F.struct(
         *(measures[name].alias(name) for name in MEASURES),
         failed.alias("base_failed"),
-        (~failed & (100 * lost <= rules.max_lost_percent * measures["word_chars"])).alias("kept"),
+        (~failed & enough_left & (100 * lost <= rules.max_lost_percent * measures["word_chars"])).alias("kept"),
         F.size(removed).cast("long").alias("n_removed_lines"),
         lost.alias("lost_chars"),
         F.sort_array(F.array_distinct(removed["fault"])).alias("line_faults"),
@@ -154,11 +174,13 @@ def apply_rules(documents: DataFrame, rules: Rules = Rules()) -> DataFrame:
     - `n_words`, `word_chars` and `n_symbols`; `n_dup_lines`, the lines with a word that equal an earlier one;
       and `n_repeat_words`, the words in windows that the text has twice or more;
     - `base_failed`, if the text has too few words or too many repeated ones;
-    - `kept`, if it has not failed so, and the removed lines hold at most `max_lost_percent` of its `word_chars`;
+    - `kept`, if it has not failed so, the removed lines hold at most `max_lost_percent` of its `word_chars`, and
+      the others still have `min_words`;
     - `n_removed_lines`, `lost_chars`, the `line_faults` that occur, and the remaining lines as `clean_text`.
 
     Each row is judged on its text alone, so ids and repeated rows don't matter. A null text counts as empty:
-    its measures are 0 and it is not kept.
+    its measures are 0 and it is not kept. An empty table gives no rows. The results replace any columns of their
+    names, and all other columns are kept.
     """
     text = F.coalesce("text", F.lit(""))
     judged = F.transform(

@@ -1,10 +1,11 @@
 """The quality rules measure like plain Python, and clean lines before they judge documents."""
 
+import random
 import re
 from collections import Counter
 
 from dissensus.llm import queries
-from dissensus.llm.quality_rules import MEASURES, apply_rules
+from dissensus.llm.quality_rules import BOILERPLATE, MEASURES, NAVIGATION, apply_rules
 from tests.compare import assert_rows, physical_plan
 from tests.llm.corpus import assert_columns_survive, documents, odd_rows, prose, with_clashing_columns, words
 
@@ -54,11 +55,46 @@ def test_failing_lines_go_and_a_document_that_loses_most_is_rejected(spark):
     assert not (result[100].base_failed or result[100].kept or result[101].kept)
 
 
+def is_faulty(line: str) -> bool:
+    separators, noise = (sum(map(line.count, characters)) for characters in ("|»›•·", "#*$%&|<>!"))
+    caption = line.lower().strip("".join(sign for sign in line if not sign.isalnum() and sign != "_"))
+    is_notice = caption in NAVIGATION or any(phrase in line.lower() for phrase in BOILERPLATE)
+    ends = [word.rstrip("\"'”’»)]").endswith(tuple(".!?:;…")) for word in words(line)]
+    has_sentence = any(ends) or any(sign in line for sign in "。！？؟।")
+    is_menu = separators >= 2 and 3 * separators >= line.count(" ")
+    return bool(ends) and (is_menu or len(line) <= 200 and is_notice or not has_sentence or 10 * noise > len(line))
+
+
+def cleaned(text: str | None) -> tuple:
+    lines = (text or "").split("\n")
+    removed, left = list(filter(is_faulty, lines)), "\n".join(line for line in lines if not is_faulty(line))
+    lost, (_, word_chars, *_, failed) = len("".join(words(" ".join(removed)))), measured(text)
+    return not failed and 2 * lost <= word_chars and len(words(left)) >= 20, len(removed), lost, left
+
+
+def test_lines_and_verdicts_equal_those_of_plain_python(spark):
+    chance = random.Random(2)
+    signs = ["|", "»", "•", "end.", 'so?")', "a.b", "文。", "$$!", "Menu", "...", "Read More", "Terms of Use"]
+    signs += ["\t", "x" * 190]
+
+    def line() -> str:
+        plain = prose(chance.randrange(10**6), chance.choice([0, 0, 3, 9, 15])).split()
+        return " ".join(chance.sample(parts := plain + chance.choices(signs, k=chance.randrange(5)), len(parts)))
+
+    rows = [(n, "\n".join(line() for _ in range(n % 9))) for n in range(600)]
+    rows += [(600, f"{prose(1, 19)}.\nMenu"), (601, f"{prose(1, 20)}.\nMenu"), *odd_rows(SENTENCE)]
+    expected = [(doc_id, *cleaned(text)) for doc_id, text in rows]
+    assert sum(row[1] for row in expected) > 20 and [row[1] for row in expected[600:602]] == [False, True]
+    result = apply_rules(documents(spark, rows))
+    assert_rows(result.select("doc_id", "kept", "n_removed_lines", "lost_chars", "clean_text"), expected)
+
+
 def test_a_filter_on_the_verdict_neither_repeats_the_work_nor_shuffles(spark, small_data):
     judged = apply_rules(queries.read(spark, small_data, "documents"))
     plan = physical_plan(judged.where("kept"))
     assert plan.count("regexp_extract_all") == physical_plan(judged).count("regexp_extract_all")
-    assert plan.count("xxhash64") == 1 and not re.search("Exchange|Python|Arrow", plan)
+    # One hash of the words, and three doublings to windows of eight.
+    assert plan.count("xxhash64") == 4 and not re.search("Exchange|Python|Arrow", plan)
 
 
 def test_empty_table(spark):
@@ -68,7 +104,7 @@ def test_empty_table(spark):
 def test_query_keeps_good_documents_and_rejects_junk(spark, medium_data):
     verdicts = queries.quality_verdicts(spark, medium_data).collect()
     texts = {row.doc_id: row.text for row in queries.read(spark, medium_data, "documents").collect()}
-    assert_rows([row[:7] for row in verdicts], [(doc_id, *measured(text)) for doc_id, text in texts.items()])
+    assert_rows(verdicts, [(doc_id, *measured(text), *cleaned(text)[:3]) for doc_id, text in texts.items()])
     quality = {row.doc_id: row.quality for row in queries.read(spark, medium_data, "labels").collect()}
     judged = [row for row in verdicts if row.doc_id in quality and not row.base_failed]
     assert sum(row.kept == quality[row.doc_id] for row in judged) >= 0.99 * len(judged)
