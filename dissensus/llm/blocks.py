@@ -10,12 +10,14 @@ from collections.abc import Callable, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from dissensus.llm.words import encoded, list_array, run_starts
+from dissensus.operators.joins import with_totals
+from dissensus.sources.scratch import materialize
 
 BLOCK_BYTES = 4 * 2**20
 MAX_FAN_OUT = 2**15
@@ -104,26 +106,65 @@ def corpus_counts(shared: pa.Table, keys: np.ndarray) -> np.ndarray:
     return np.append(counts, 1)[pc.index_in(keys, pa.array(repeated)).fill_null(-1).to_numpy()]
 
 
+def _measure(rows: DataFrame) -> tuple[int, int, int]:
+    """The bytes of the distinct draws, of all their repeats, and of the most repeated one's.
+
+    Every column counts, since a worker loads them all. Those of a fixed width need not be read for that.
+    """
+    flat = [F.col(field.name) for field in rows.schema if isinstance(field.dataType, StringType | BinaryType)]
+    nested = [field.name for field in rows.schema if isinstance(field.dataType, ArrayType | MapType | StructType)]
+    values = flat + [F.col(name).cast("string") for name in nested]
+    size = sum((F.zeroifnull(F.octet_length(value)) for value in values), F.lit(_ROW_BYTES).cast("long"))
+    sized = rows.select("draw", size.alias("size"))
+    draws = sized.groupBy("draw").agg(F.max("size").alias("once"), F.expr("sum(size) - max(size) AS repeats"))
+    return draws.agg(*map(F.zeroifnull, (F.sum("once"), F.sum("repeats"), F.max("repeats")))).first()
+
+
+def _home(blocks: int) -> Column:
+    """The block of a row's draw. A larger draw never gets an earlier one."""
+    return F.shiftright(F.shiftright("draw", 31) * blocks, 32).cast("int")
+
+
+def _with_repeats_apart(rows: DataFrame, homes: int, overflow: int) -> DataFrame:
+    """Leave one row of each draw in its home `block`, and deal the others over the overflow blocks behind the homes.
+
+    So the first of any repeated rows keeps its place in the order of the corpus. Nothing in such rows tells them
+    apart, which is why they are numbered and stored: a task that is run again must deal them the same way.
+    """
+    numbered = materialize(rows.withColumn("copy", F.monotonically_increasing_id()))
+    counted = with_totals(numbered, ["draw"], F.min("copy").alias("first"), spread_by="copy")
+    elsewhere = homes + F.pmod(F.hash("copy"), F.lit(overflow))
+    block = F.when(F.col("copy") == F.col("first"), _home(homes)).otherwise(elsewhere)
+    return counted.select(*rows.columns, block.alias("block"))
+
+
 class Blocks:
-    """A table of documents, spread by a hash of id and text over blocks of about `block_bytes` of text."""
+    """A table of documents, spread by a hash of id and text, their `draw`, over blocks of about `block_bytes`.
+
+    If the repeats of one row would overfill a block, all repeats go to further blocks. That costs one more shuffle.
+    """
 
     def __init__(self, documents: DataFrame, block_bytes: int = BLOCK_BYTES):
-        size = documents.agg(F.sum(F.zeroifnull(F.octet_length("text")) + _ROW_BYTES)).first()[0] or 0
-        tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        self.count = max(size // block_bytes + 1, tasks)
-        # Where each block sends a row per digest, this many heats keep a digest's rows per task within the fan-out.
-        self.heats = math.ceil(self.count / MAX_FAN_OUT)
         self._names = documents.columns
         self._own_names = [
             name.lower() if name.lower() in ("doc_id", "text") else f"carried_{index}"
             for index, name in enumerate(documents.columns)
         ]
-        self._rows = (
+        rows = (
             documents.toDF(*self._own_names)
             .withColumn("doc_id", F.col("doc_id").cast("long"))
             .withColumn("draw", F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1))
-            .withColumn("block", F.shiftright(F.shiftright("draw", 31) * self.count, 32).cast("int"))
         )
+        once, repeats, crowd = _measure(rows)
+        tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        self.count = max((once + repeats) // block_bytes + 1, tasks)
+        # Where each block sends a row per digest, this many heats keep a digest's rows per task within the fan-out.
+        self.heats = math.ceil(self.count / MAX_FAN_OUT)
+        if crowd > block_bytes:
+            overflow = repeats // block_bytes
+            self._rows = _with_repeats_apart(rows, self.count - overflow, overflow)
+        else:
+            self._rows = rows.withColumn("block", _home(self.count))
 
     def scan(self, read: Callable[[Block], pa.Table], schema: str) -> DataFrame:
         """Pass over the blocks."""

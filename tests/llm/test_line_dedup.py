@@ -83,6 +83,13 @@ def test_of_rows_with_one_id_exactly_one_keeps_a_line(spark):
     assert sorted(row.n_removed for row in result.collect()) == [0] + [1] * 8
 
 
+def test_the_same_row_keeps_a_line_when_repeats_overfill_a_block(spark):
+    table = documents(spark, [(1, f"shared\nown{n}") for n in range(9)] * 40 + [(2, "shared\nown3\nend")])
+    together = remove_repeated_lines(table).collect()
+    assert sorted(row.n_removed for row in together) == [0] + [1] * 8 + [2] * 352
+    assert_rows(remove_repeated_lines(table, block_bytes=1000), together)
+
+
 def test_empty_table(spark):
     assert remove_repeated_lines(documents(spark, [])).count() == 0
 

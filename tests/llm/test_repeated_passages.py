@@ -90,6 +90,12 @@ def test_counts_that_are_relayed_over_several_hops_give_the_same_result(spark, m
     assert_rows(observed(result), by_dictionary(corpus(), window))
 
 
+@pytest.mark.parametrize("remove, window", list(zip(OPERATORS, (13, 50))))
+def test_rows_whose_repeats_overfill_a_block_give_the_same_result(spark, remove, window):
+    rows = corpus() + [(50, PASSAGE), (800, f"{prose(800, 20)} {PASSAGE}"), (None, PASSAGE)] * 60
+    assert_rows(observed(remove(documents(spark, rows), block_bytes=20_000)), by_dictionary(rows, window))
+
+
 @pytest.mark.parametrize("remove", OPERATORS)
 def test_keeps_the_layout_and_other_columns_and_shuffles_texts_once(spark, remove):
     rows = [(1, PASSAGE), (2, f"one\n\ntwo {PASSAGE}\nthree\tfour")]
