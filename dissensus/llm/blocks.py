@@ -209,10 +209,13 @@ class Blocks:
             columns = {name: block.rows[name] for name in kept} | {"text": text}
             return pa.table(values | columns, expected)
 
-        addressed = marks.withColumns(
-            {"block": F.shiftright("place", 32).cast("int"), "position": F.col("place") % 2**32}
-        ).drop("place")
-        return self.meet(addressed, edited, schema).toDF(*kept.values(), *new.names)
+        return self.meet(addressed(marks), edited, schema).toDF(*kept.values(), *new.names)
+
+
+def addressed(marks: DataFrame) -> DataFrame:
+    """Split each `place` into its `block` and its `position` there."""
+    parts = {"block": F.shiftright("place", 32).cast("int"), "position": F.col("place") % 2**32}
+    return marks.withColumns(parts).drop("place")
 
 
 def occurrences(high: np.ndarray, low: np.ndarray, ids: np.ndarray, places: np.ndarray, rank: np.ndarray) -> pa.Table:
@@ -238,8 +241,8 @@ def occurrences(high: np.ndarray, low: np.ndarray, ids: np.ndarray, places: np.n
     return pa.concat_tables([still_open, rows(np.flatnonzero(settled), ids, places, pa.nulls(len(low), pa.int64()))])
 
 
-def later_occurrences(found: DataFrame, order: Sequence[str], heats: int) -> DataFrame:
-    """Each `place` of the rows that are settled already, or whose digest is also on a row earlier in `order`.
+def settle(found: DataFrame, order: Sequence[str], heats: int) -> DataFrame:
+    """Settle, by making `low` null, the rows whose digest is also on a row earlier in `order`.
 
     The rows of a digest are first ranked in several `heats`, each in a task of its own, and only the winners meet.
     Settled rows are dealt by their places, so they spread evenly whatever digest or document they came from.
@@ -250,4 +253,10 @@ def later_occurrences(found: DataFrame, order: Sequence[str], heats: int) -> Dat
         dealt = found.withColumn("high", F.when(F.isnull("low"), first_place).otherwise(F.col("high")))
         rank = F.rank().over(Window.partitionBy("high", "low", *heat).orderBy(*order))
         found = dealt.withColumn("low", F.when(rank == 1, F.col("low")))
-    return found.where("low IS NULL").withColumn("place", F.explode("places")).drop("high", "low", "doc_id", "places")
+    return found
+
+
+def later_occurrences(found: DataFrame, order: Sequence[str], heats: int) -> DataFrame:
+    """Each `place` of the rows that are settled already, or that `settle` settles."""
+    later = settle(found, order, heats).where("low IS NULL")
+    return later.withColumn("place", F.explode("places")).drop("high", "low", "doc_id", "places")

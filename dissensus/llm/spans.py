@@ -10,7 +10,8 @@ from dissensus.llm.words import Words
 _ADDED = "n_words long, n_removed long, spans array<struct<first_word: long, n_words: long>>"
 
 
-def _marked_windows(marks: pa.Table) -> np.ndarray:
+def marked_windows(marks: pa.Table) -> np.ndarray:
+    """The positions of the windows that a block's marks stand for, in order."""
     positions, masks = marks["position"].to_numpy(), marks["mask"].to_numpy()
     bits = range(int(masks.max(initial=1)).bit_length())
     return np.sort(np.concatenate([positions[masks >> bit & 1 == 1] + bit for bit in bits]))
@@ -24,7 +25,7 @@ def cut_windows(blocks: Blocks, marks: DataFrame, window: int) -> DataFrame:
     """
 
     def cut(block: Block, own: pa.Table) -> dict:
-        words, starts = Words(block.all_texts), _marked_windows(own)
+        words, starts = Words(block.all_texts), marked_windows(own)
         rows = words.owner[starts]
         opens = (np.diff(starts, prepend=-window - 1) > window) | (np.diff(rows, prepend=-1) != 0)
         runs = zip(rows[opens].tolist(), starts[opens].tolist(), (starts[np.roll(opens, -1)] + window).tolist())

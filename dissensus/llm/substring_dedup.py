@@ -4,12 +4,16 @@ Each block of documents counts its windows into a sparse count-min sketch (Cormo
 The sketches are merged shard by shard, and each block gets back those of its own counters that ended above 1.
 So the sketch widens with the corpus, and is never collected or broadcast. A counter can only overestimate,
 which means that the second pass loses nothing by grouping just the windows whose counters are all above 1.
+
+Most of those windows lie in long copies, so they are first grouped a stretch at a time. A stretch that an earlier
+document has is removed whole, and that document's stretch stands in for it when the rest are grouped one by one.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,12 +22,20 @@ from dissensus.llm.blocks import (
     OCCURRENCES,
     Block,
     Blocks,
+    addressed,
     corpus_counts,
     later_occurrences,
     occurrences,
+    settle,
 )
-from dissensus.llm.spans import cut_windows
-from dissensus.llm.words import Words, gram_hashes, mix, run_starts, sliding_min
+from dissensus.llm.spans import cut_windows, marked_windows
+from dissensus.llm.words import Words, expand, gram_hashes, list_array, mix, run_starts, sliding_min
+
+# Longer stretches make fewer rows, but leave more windows at the ends of a passage to be grouped one by one.
+_MEAN_STRETCH = 16
+# The windows of a stretch are marked in the bits of one integer.
+_MAX_STRETCH = 63
+_STRETCHES = f"{OCCURRENCES}, mask long"
 
 
 def _counters(words: Words, starts: np.ndarray, window: int, depth: int, shards: int) -> Iterator[tuple]:
@@ -41,8 +53,22 @@ def _counters(words: Words, starts: np.ndarray, window: int, depth: int, shards:
         yield opens, mix(least[opens]) % width + row * width
 
 
-def candidate_windows(blocks: Blocks, window: int, depth: int) -> DataFrame:
-    """The occurrences of the windows that the merged sketch estimates to be in more than one document."""
+def _stretch_starts(starts: np.ndarray, owners: np.ndarray, digests: np.ndarray) -> np.ndarray:
+    """Cut runs of consecutive windows where their digests say so, which cuts all copies of a passage alike."""
+    cuts = np.flatnonzero(run_starts(starts - np.arange(len(starts)), owners) | (digests % _MEAN_STRETCH == 0))
+    _, since_cut = expand(np.diff(cuts, append=len(starts)))
+    return np.flatnonzero(since_cut % _MAX_STRETCH == 0)
+
+
+def _masked(rows: pa.Table, length: int) -> pa.Table:
+    return rows.append_column("mask", pa.repeat(2**length - 1, len(rows)))
+
+
+def candidate_stretches(blocks: Blocks, window: int, depth: int) -> DataFrame:
+    """The windows that the merged sketch estimates to be in more than one document, as occurrences of stretches.
+
+    A stretch's digest is the sum of those of its windows, and its `mask` has a bit for each of them.
+    """
     shards = blocks.count
 
     def sketch(block: Block) -> np.ndarray:
@@ -61,10 +87,35 @@ def candidate_windows(blocks: Blocks, window: int, depth: int) -> DataFrame:
             for opens, counters in _counters(words, starts, window, depth, shards)
         ]
         starts = starts[np.minimum.reduce(counts) > 1]
+        owners, digests = words.owner[starts], words.digests(window, starts)
+        firsts = _stretch_starts(starts, owners, digests[1])
+        ids, lengths = block.ids[owners[firsts]], np.diff(firsts, append=len(starts))
+        columns = *(np.add.reduceat(half, firsts) for half in digests), ids, block.places(starts[firsts])
+
+        def of_length(length: int) -> pa.Table:
+            own = np.flatnonzero(lengths == length)
+            return _masked(occurrences(*(column[own] for column in columns), rank=ids[own]), length)
+
+        return pa.concat_tables(of_length(length) for length in range(1, lengths.max(initial=1) + 1))
+
+    return blocks.meet(blocks.shared_keys(sketch), estimated_repeated, _STRETCHES)
+
+
+def split_earliest(blocks: Blocks, stretches: DataFrame, window: int) -> DataFrame:
+    """Settle the stretches that a smaller id has too, and split the others into the occurrences of their windows."""
+
+    def split(block: Block, own: pa.Table) -> pa.Table:
+        words, starts = Words(block.texts), marked_windows(own.filter(~pc.field("settled")))
         ids = block.ids[words.owner[starts]]
-        return occurrences(*words.digests(window, starts), ids, block.places(starts), rank=ids)
+        singles = _masked(occurrences(*words.digests(window, starts), ids, block.places(starts), rank=ids), 1)
+        settled = own.filter(pc.field("settled")).sort_by([("mask", "ascending"), ("position", "ascending")])
+        masks, counts = np.unique(settled["mask"].to_numpy(), return_counts=True)
+        whole = pa.table({"places": list_array(block.places(settled["position"].to_numpy()), counts), "mask": masks})
+        return pa.concat_tables([singles, whole], promote_options="default")
 
-    return blocks.meet(blocks.shared_keys(sketch), estimated_repeated, OCCURRENCES)
+    ranked = settle(stretches, ["doc_id"], blocks.heats)
+    marks = ranked.select(F.explode("places").alias("place"), "mask", F.isnull("low").alias("settled"))
+    return blocks.meet(addressed(marks), split, _STRETCHES)
 
 
 def remove_repeated_windows(
@@ -82,6 +133,7 @@ def remove_repeated_windows(
     if min(window, depth) < 1:
         raise ValueError("window and depth must be at least 1")
     blocks = Blocks(documents, block_bytes)
-    repeated = later_occurrences(candidate_windows(blocks, window, depth), ["doc_id"], blocks.heats)
+    found = split_earliest(blocks, candidate_stretches(blocks, window, depth), window)
+    repeated = later_occurrences(found, ["doc_id"], blocks.heats)
     # In order, the places compress to little more than half in their shuffle.
-    return cut_windows(blocks, repeated.sortWithinPartitions("place").withColumn("mask", F.lit(1)), window)
+    return cut_windows(blocks, repeated.sortWithinPartitions("place"), window)

@@ -6,7 +6,7 @@ import pytest
 
 from dissensus.llm import blocks, queries, queries_sql
 from dissensus.llm.blocks import OCCURRENCES, Blocks, later_occurrences
-from dissensus.llm.substring_dedup import candidate_windows, remove_repeated_windows
+from dissensus.llm.substring_dedup import candidate_stretches, remove_repeated_windows, split_earliest
 from dissensus.llm.suffix_dedup import remove_repeated_passages
 from tests.compare import assert_rows, connect, rows_per_task
 from tests.llm.corpus import (
@@ -73,6 +73,7 @@ def observed(result) -> list[tuple]:
     [
         (remove_repeated_windows, 13),
         (partial(remove_repeated_windows, window=2, depth=3, block_bytes=20_000), 2),
+        (partial(remove_repeated_windows, window=1, depth=1), 1),
         (remove_repeated_passages, 50),
         (partial(remove_repeated_passages, bucket_suffixes=3, block_bytes=20_000), 50),
         (partial(remove_repeated_passages, min_words=9, bucket_suffixes=20), 9),
@@ -96,13 +97,13 @@ def test_rows_whose_repeats_overfill_a_block_give_the_same_result(spark, remove,
     assert_rows(observed(remove(documents(spark, rows), block_bytes=20_000)), by_dictionary(rows, window))
 
 
-@pytest.mark.parametrize("remove", OPERATORS)
-def test_keeps_the_layout_and_other_columns_and_shuffles_texts_once(spark, remove):
+@pytest.mark.parametrize("remove, passes", list(zip(OPERATORS, (4, 3))))
+def test_keeps_the_layout_and_other_columns_and_shuffles_texts_once(spark, remove, passes):
     rows = [(1, PASSAGE), (2, f"one\n\ntwo {PASSAGE}\nthree\tfour")]
     result = remove(with_clashing_columns(documents(spark, rows)))
     assert {row.doc_id: row.text for row in result.collect()} == {1: PASSAGE, 2: "one\n\ntwo three\tfour"}
     final_plan = result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-    assert final_plan.count("ReusedExchange") == 2
+    assert final_plan.count("ReusedExchange") == passes - 1
     assert_columns_survive(result, ["n_words", "n_removed", "spans"])
 
 
@@ -121,8 +122,17 @@ def test_columns_of_any_type_pass_through(spark, settings):
 
 def test_the_sketch_spares_unique_windows_the_exact_pass(spark):
     rows = [(n, prose(n, 500)) for n in range(1, 40)] + [(50, PASSAGE), (51, PASSAGE), (52, "same " * 200)]
-    candidates = candidate_windows(Blocks(documents(spark, rows)), 13, 2).collect()
-    assert sum(len(row.places) for row in candidates) == 2 * (64 - 12)
+    candidates = candidate_stretches(Blocks(documents(spark, rows)), 13, 2).collect()
+    assert sum(len(row.places) * row.mask.bit_count() for row in candidates) == 2 * (64 - 12)
+
+
+def test_only_the_earliest_of_many_copies_is_grouped_window_by_window(spark):
+    copies, windows = 60, 2000 - 12
+    dealt = Blocks(documents(spark, [(n, prose(1, 2000)) for n in range(copies)]), block_bytes=50_000)
+    found = split_earliest(dealt, candidate_stretches(dealt, 13, 2), 13).collect()
+    assert [row.doc_id for row in found if row.low is not None] == [0] * windows
+    marks = [row.mask for row in found if row.low is None for _ in row.places]
+    assert sum(mask.bit_count() for mask in marks) == (copies - 1) * windows > 10 * len(marks)
 
 
 def test_the_rows_of_a_hot_digest_are_ranked_in_many_tasks(spark, as_if_large):
