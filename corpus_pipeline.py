@@ -55,7 +55,7 @@ def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Null and empty texts go, and repeated rows are judged alike. No rows give no rows, and other columns stay.
     """
-    return _with_text(apply_rules(_shielded(docs)).where("kept"), F.col("clean_text"))
+    return _with_text(apply_rules(_shielded(docs), describe=False).where("kept"), F.col("clean_text"))
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Cleaning texts line by line, and rejecting the documents that lose too much. Spark functions only, no shuffle."""
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from operator import or_
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 from dissensus.llm.documents import WORD, let, words_of
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+# The measures that the rules read. The others only describe a text.
+DECISIVE_MEASURES = ("n_words", "word_chars", "n_repeat_words")
 SYMBOLS = "#*$%&|<>"
 # Phrases of notices that sites put on every page.
 BOILERPLATE = (
@@ -132,23 +135,23 @@ def _repeat_words(words: Column, window: int) -> Column:
     return F.when(none_repeats, 0).otherwise(exact)
 
 
-def _measures(text: Column, rules: Rules) -> Column:
+def _measures(text: Column, rules: Rules, names: Sequence[str]) -> Column:
     worded_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    return let(
-        words_of(text),
-        lambda words: F.struct(
-            F.size(words).cast("long").alias("n_words"),
-            _word_chars(words).alias("word_chars"),
-            _occurrences(text, SYMBOLS).alias("n_symbols"),
-            let(worded_lines, lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
-            .cast("long")
-            .alias("n_dup_lines"),
-            _repeat_words(words, rules.repeat_window).cast("long").alias("n_repeat_words"),
-        ),
-    )
 
+    def measured(words: Column) -> Column:
+        values = {
+            "n_words": F.size(words),
+            "word_chars": _word_chars(words),
+            "n_symbols": _occurrences(text, SYMBOLS),
+            "n_dup_lines": let(worded_lines, lambda lines: F.size(lines) - F.size(F.array_distinct(lines))),
+            "n_repeat_words": _repeat_words(words, rules.repeat_window),
+        }
+        return F.struct(*(values[name].cast("long").alias(name) for name in names))
+
+    return let(words_of(text), measured)
 
-def _verdict(measures: Column, lines: Column, rules: Rules) -> Column:
+
+def _verdict(measures: Column, lines: Column, rules: Rules, names: Sequence[str]) -> Column:
     cleaned = F.array_join(F.filter(lines, lambda line: line["fault"].isNull())["text"], "\n")
     removed = F.filter(lines, lambda line: line["fault"].isNotNull())
     lost_words = words_of(F.array_join(removed["text"], " "))
@@ -156,7 +159,7 @@ def _verdict(measures: Column, lines: Column, rules: Rules) -> Column:
     enough_left = n_words - F.size(lost_words) >= rules.min_words
     failed = (n_words < rules.min_words) | (100 * measures["n_repeat_words"] > rules.max_repeat_percent * n_words)
     return F.struct(
-        *(measures[name].alias(name) for name in MEASURES),
+        *(measures[name].alias(name) for name in names),
         failed.alias("base_failed"),
         (~failed & enough_left & (100 * lost <= rules.max_lost_percent * measures["word_chars"])).alias("kept"),
         F.size(removed).cast("long").alias("n_removed_lines"),
@@ -166,7 +169,7 @@ def _verdict(measures: Column, lines: Column, rules: Rules) -> Column:
     )
 
 
-def apply_rules(documents: DataFrame, rules: Rules = Rules()) -> DataFrame:
+def apply_rules(documents: DataFrame, rules: Rules = Rules(), describe: bool = True) -> DataFrame:
     """Remove the lines that `line_fault` finds, and judge each document by what it lost.
 
     Returns the documents with these columns, measured on the whole original text:
@@ -178,6 +181,8 @@ def apply_rules(documents: DataFrame, rules: Rules = Rules()) -> DataFrame:
       the others still have `min_words`;
     - `n_removed_lines`, `lost_chars`, the `line_faults` that occur, and the remaining lines as `clean_text`.
 
+    No rule reads `n_symbols` or `n_dup_lines`. Without `describe`, these two are neither measured nor returned.
+
     Each row is judged on its text alone, so ids and repeated rows don't matter. A null text counts as empty:
     its measures are 0 and it is not kept. An empty table gives no rows. The results replace any columns of their
     names, and all other columns are kept.
@@ -186,7 +191,9 @@ def apply_rules(documents: DataFrame, rules: Rules = Rules()) -> DataFrame:
     judged = F.transform(
         F.split(text, "\n"), lambda line: F.struct(line.alias("text"), line_fault(line, rules).alias("fault"))
     )
-    verdict = let(judged, lambda lines: let(_measures(text, rules), lambda measures: _verdict(measures, lines, rules)))
+    names = MEASURES if describe else DECISIVE_MEASURES
+    measured = _measures(text, rules, names)
+    verdict = let(judged, lambda lines: let(measured, lambda measures: _verdict(measures, lines, rules, names)))
     # As a generator, the verdict is worked out once per row even if a later filter reads it too.
     columns = F.inline(F.array(verdict))
     return documents.drop(*documents.select(columns).columns).select("*", columns)

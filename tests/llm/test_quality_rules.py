@@ -97,6 +97,13 @@ def test_a_filter_on_the_verdict_neither_repeats_the_work_nor_shuffles(spark, sm
     assert plan.count("xxhash64") == 4 and not re.search("Exchange|Python|Arrow", plan)
 
 
+def test_leaving_out_the_descriptive_measures_changes_nothing_else(spark):
+    table = documents(spark, [*odd_rows(SENTENCE), (1, f"{SENTENCE}\nMenu\nMenu\n$$$")])
+    full, brief = apply_rules(table), apply_rules(table, describe=False)
+    assert set(full.columns) - set(brief.columns) == {"n_symbols", "n_dup_lines"}
+    assert_rows(brief, full.select(*brief.columns).collect())
+
+
 def test_empty_table(spark):
     assert apply_rules(documents(spark, [])).count() == 0
 
