@@ -18,12 +18,15 @@ from pyspark.sql import functions as F
 
 from dissensus.operators import convergence
 from dissensus.operators.cells import CellSummary
+from dissensus.operators.counted_forest import fit_counted_forest
 from dissensus.sources.scratch import fresh_folder, materialize
 
 INPUTS = "_inputs"
 PROBABILITIES = "_probabilities"
 # The forest keeps a count and a node per tree for every row, so a task of this many rows holds some 250 MB.
 MAX_TASK_ROWS = 2**18
+# Up to this many examples, the forest gets a row for each. Beyond it, the trees are grown from the counts.
+MAX_EXPANDED_ROWS = 2**18
 MAX_ITERATIONS = 1000
 
 _NO_VARIANCE = 1e-12
@@ -241,6 +244,9 @@ def fit_random_forest(cells: DataFrame, training: CellSummary, seed: int) -> For
         seed=seed,
         **_COLUMNS,
     )
+    if sum(training.sizes) > MAX_EXPANDED_ROWS:
+        labelled = cells.select(F.col(INPUTS).alias("inputs"), _class_number(training).alias("label"), "weight")
+        return Forest(fit_counted_forest(labelled, estimator, len(training.predictors), len(training.clusters)))
     examples = forest_shares(cells, sum(training.sizes)).selectExpr("*", "explode(array_repeat(1, rows)) AS weight")
     # The copy leaves the training summary behind, which holds the session and can't be sent to tasks.
     return Forest(estimator.fit(_training_table(examples, F.col(INPUTS), len(training.predictors), training)).copy())
