@@ -29,8 +29,6 @@ from dissensus.sources.scratch import materialize
 _TIE_BREAK = 1e-11
 # Centres that move less than this have the same points as before, summed in another order.
 _STANDSTILL = 1e-22
-# The totals of up to this many tasks are collected as they are; more are first summed in a shuffle.
-_DIRECT_TASKS = 16
 
 Totals = Callable[[Sequence[np.ndarray]], list[np.ndarray]]
 
@@ -72,16 +70,19 @@ def _cluster_totals(vectors: np.ndarray, fits: Sequence[np.ndarray]) -> np.ndarr
 
 @contextmanager
 def _passes_over(points: DataFrame) -> Iterator[Totals]:
-    """Cache the vectors, and give a function that totals them for any list of fits in one job."""
+    """Cache the vectors, and give a function that totals them for any list of fits in one pass.
+
+    The tasks' totals are summed in a shuffle, so one set is collected however many tasks there are.
+    """
     vectors = points.select("scaled").persist()
-    many_tasks = vectors.rdd.getNumPartitions() > _DIRECT_TASKS
+    many_tasks = vectors.rdd.getNumPartitions() > 1
 
     def totals_of(fits: Sequence[np.ndarray]) -> list[np.ndarray]:
         def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             totals = np.ravel(sum((_cluster_totals(as_matrix(batch["scaled"]), fits) for batch in batches), 0.0))
-            yield pa.record_batch({"cell": np.arange(len(totals)), "value": totals})
+            yield pa.record_batch({"cell": np.arange(len(totals), dtype=np.int32), "value": totals})
 
-        parts = vectors.mapInArrow(add_up, "cell long, value double")
+        parts = vectors.mapInArrow(add_up, "cell int, value double")
         cells, values = (parts.groupBy("cell").sum("value") if many_tasks else parts).toArrow().columns
         sizes = [len(centres) for centres in fits]
         return np.split(np.bincount(cells, values).reshape(sum(sizes), -1), np.cumsum(sizes)[:-1])
