@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dissensus.operators.evaluation import BY_MODEL, with_truth
+from dissensus.operators.joins import bloom_split
+from dissensus.sources import filesystem
 from dissensus.sources.output import Output
 from dissensus.sources.schemas import BIGINT, DOUBLE, INT, STRING, schema_of
+from dissensus.sources.scratch import fresh_folder, materialize_narrow
 from dissensus.streaming import runner
 
 _COUNTS = ("scored", "correct", "unmatched")
@@ -24,21 +27,36 @@ def _first_deliveries(rows: DataFrame) -> DataFrame:
     return seen.where("is_new").drop("is_new")
 
 
+def _new_verdicts(arrived: DataFrame) -> DataFrame:
+    """One verdict for each number that a stored batch marks as `_new`. Few but the repeated verdicts are shuffled."""
+    numbers = arrived.groupBy("seq").agg(F.count_if(F.isnull("_new")).alias("copies"), F.count("_new").alias("marks"))
+    repeated = materialize_narrow(numbers.where("copies > 1 OR marks = 0"))
+    verdicts = arrived.where(F.isnull("_new")).drop("_new")
+    doubtful, single = bloom_split(verdicts, repeated.select("seq"), repeated.count())
+    earlier = repeated.where("marks = 0").select(F.col("seq").alias("_earlier"))
+    picked = doubtful.dropDuplicates(["seq"]).join(earlier.hint("merge"), F.expr("seq <=> _earlier"), "anti")
+    return single.unionByName(picked)
+
+
 def ingest(annotations: DataFrame, output: Output, every: str | None = None) -> DataFrame:
     """Append each arriving verdict to a Parquet table once, however often it is delivered.
 
     Only the verdicts' numbers go through the state store. Each batch then picks one row for every new number.
     """
     verdicts = annotations.withColumn("created_day", F.col("created_utc").cast("date"))
-    new_numbers = _first_deliveries(annotations.select("seq"))
-    arrivals = verdicts.select("seq", F.struct("*").alias("verdict")).unionByName(new_numbers, allowMissingColumns=True)
+    new_numbers = _first_deliveries(annotations.select("seq")).withColumn("_new", F.lit(True))
+    arrivals = verdicts.unionByName(new_numbers, allowMissingColumns=True)
 
     def take_batch(batch: DataFrame, name: str) -> None:
-        copies = batch.groupBy("seq").agg(
-            F.any_value("verdict", ignoreNulls=True).alias("verdict"), F.bool_or(F.isnull("verdict")).alias("is_new")
-        )
-        # A replay replaces the folder of its batch.
-        output.parquet.store(f"verdicts/{name}", copies.where("is_new").select("verdict.*"))
+        # The batch is read several times, but must pass through the state store only once.
+        staging = fresh_folder(output.spark, "arrivals")
+        try:
+            batch.write.parquet(staging, compression="zstd")
+            arrived = output.spark.read.schema(batch.schema).parquet(staging)
+            # A replay replaces the folder of its batch.
+            output.parquet.store(f"verdicts/{name}", _new_verdicts(arrived))
+        finally:
+            filesystem.remove(output.spark, staging)
 
     runner.run(arrivals, output.path("verdicts"), take_batch, every)
     return output.parquet.load("verdicts", verdicts.schema)

@@ -20,7 +20,7 @@ from dissensus.sources.schemas import INPUTS
 from dissensus.sources.tables import Dataset, stream_table
 from dissensus.streaming import aggregates, communities, deduplication
 from tests.compare import assert_matches_sql, assert_rows
-from tests.tables import arrow_table, awkward_tables
+from tests.tables import arrow_table, awkward_tables, numbered, verdict
 
 FILES = 3
 
@@ -82,6 +82,22 @@ def test_ingest_with_every_batch_replayed(spark, inbox, output, awkward_data):
     assert_matches_sql(stored, "SELECT DISTINCT *, created_utc::DATE AS created_day FROM annotations", awkward_data)
 
 
+def test_ingest_shuffles_few_texts_but_those_of_repeated_verdicts(spark, inbox, output):
+    def shuffled_bytes():
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    # The texts are made-up noise, which a shuffle can't compress.
+    rows = numbered([verdict(f"c{n}", text=random.Random(n).randbytes(1000).hex()) for n in range(1000)])
+    before = shuffled_bytes()
+    for number, delivery in enumerate([rows[:600] + rows[:10], rows[590:] + rows[595:605]]):
+        pq.write_table(arrow_table("annotations", delivery), inbox / f"{number}.parquet")
+        stored = deduplication.ingest(stream_table(spark, str(inbox), INPUTS["annotations"]), output)
+    assert shuffled_bytes() - before < 500_000
+    assert_rows(stored.select("seq", "text"), [(row["seq"], row["text"]) for row in rows])
+
+
 @pytest.mark.parametrize(
     ("job", "sql"),
     [
