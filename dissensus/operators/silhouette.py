@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -30,7 +31,7 @@ from dissensus.sources.scratch import materialize
 log = logging.getLogger(__name__)
 
 SPACES = ("scaled", "raw")
-# A tile hands on sums for each of its points, so it pays to hold many: this is some 250 MB for ks up to 15.
+# A tile hands on sums for each of its points, so it pays to hold many: this is some 180 MB for ks up to 15.
 BLOCK_SIZE = 32_768
 # Scores lie within [-1, 1]. By Hoeffding's bound, the mean of this many is off by 0.02 less than once in a million.
 SAMPLE_SIZE = 75_000
@@ -39,6 +40,7 @@ MIN_PER_CLUSTER = 100
 TIE_PLACES = 9
 
 # Distances are worked out for so many points on either side at a time, which fits a processor's cache.
+# The second is a multiple of the first, so that a block is cut into the same strips in all its tiles.
 _STRIP_ROWS, _STRIP_COLUMNS = 128, 512
 _CANCELLATION = 1e-14
 _MANY_POINTS = 500_000
@@ -54,10 +56,11 @@ class _Slots:
 
     def matrix(self, counts: pa.ChunkedArray, field: str) -> np.ndarray:
         """A row per point, with one field of its `counts` in the slots of its clusters."""
-        lists = counts.combine_chunks()
-        rows, entries = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy()), lists.flatten()
-        matrix = np.zeros((len(lists), len(self.codes)))
-        matrix[rows, np.searchsorted(self.codes, entries.field("code"))] = entries.field(field)
+        matrix = np.zeros((len(counts), len(self.codes)), np.min_scalar_type(self.sizes.max()))
+        for strip in _strips(range(len(counts)), _STRIP_COLUMNS):
+            lists = counts[strip].combine_chunks()
+            rows, entries = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy()), lists.flatten()
+            matrix[strip][rows, np.searchsorted(self.codes, entries.field("code"))] = entries.field(field)
         return matrix
 
 
@@ -76,23 +79,27 @@ def _strips(points: range, size: int) -> list[slice]:
 
 
 class _Sums:
-    """For each point of a tile, its `totals` of distances to the members of each cluster that it has met so far."""
+    """For a tile's first `held` points, their `totals` of distances to the members of each cluster met so far."""
 
-    def __init__(self, vectors: np.ndarray, members: np.ndarray):
-        self._vectors, self._members, self.totals = vectors, members, np.zeros_like(members)
+    def __init__(self, vectors: np.ndarray, members: np.ndarray, held: int):
+        self._vectors, self._members, self.totals = vectors, members, np.zeros((held, members.shape[1]))
 
-    def add_between(self, ours: range, theirs: range, mutual: bool = True) -> None:
+    def meet(self, ours: range, visitors: slice, mutual: bool = True) -> np.ndarray:
+        """Add the visitors to the totals of our points. If `mutual`, return the visitors' totals over our points."""
+        members = self._members[visitors].astype(float)
+        theirs = np.zeros_like(members)
         for rows in _strips(ours, _STRIP_ROWS):
-            for columns in _strips(theirs, _STRIP_COLUMNS):
-                distances = _distances(self._vectors[rows], self._vectors[columns])
-                self.totals[rows] += distances @ self._members[columns]
-                if mutual:
-                    self.totals[columns] += distances.T @ self._members[rows]
+            distances = _distances(self._vectors[rows], self._vectors[visitors])
+            self.totals[rows] += distances @ members
+            if mutual:
+                theirs += distances.T @ self._members[rows].astype(float)
+        return theirs
 
     def add_within(self, points: range) -> None:
         if len(points) > 1:
             first, second = points[: len(points) // 2], points[len(points) // 2 :]
-            self.add_between(first, second)
+            for visitors in _strips(second, _STRIP_COLUMNS):
+                self.totals[visitors] += self.meet(first, visitors)
             self.add_within(first)
             self.add_within(second)
 
@@ -101,26 +108,31 @@ def _tile_sums(tile: pa.Table, slots: _Slots, spaces: Sequence[str]) -> Iterator
     """For each strip of a scored block, its summed distances to the other block's part of each cluster.
 
     The tile of a block against itself also tells how many members of each cluster a point is `scored` for.
+    Only the low block's sums are held. Those of the high block are handed on as soon as they are complete.
     """
-    tile = tile.sort_by([("block", "ascending"), ("name", "ascending")])
+    order = pc.sort_indices(tile, [("block", "ascending"), ("name", "ascending")]).to_numpy()
     low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
-    blocks, is_scored = tile["block"].to_numpy(), tile["is_scored"].to_numpy()
+    blocks, names, is_scored = (tile[name].to_numpy()[order] for name in ("block", "name", "is_scored"))
     ours = range(np.count_nonzero(blocks == low))
-    theirs = range(len(ours), len(tile))
-    members = slots.matrix(tile["counts"], "members")
-    sums = [_Sums(as_matrix(tile[space]), members) for space in spaces]
-    for own in sums:
-        if low == high:
+    members = slots.matrix(tile["counts"], "members")[order]
+    scored = slots.matrix(tile["counts"], "scored")[order] if low == high else None
+    sums = [_Sums(as_matrix(tile[space])[order], members, len(ours)) for space in spaces]
+
+    def handed_on(points: range, totals: Sequence[np.ndarray]) -> Iterator[dict]:
+        for rows, own in zip(_strips(points, _STRIP_ROWS), _strips(range(len(points)), _STRIP_ROWS)):
+            if is_scored[rows.start]:
+                yield {
+                    "strip": names[rows.start],
+                    "scored": scored[rows].astype(float).tobytes() if low == high else None,
+                    "sums": np.stack([in_space[own] for in_space in totals]).tobytes(),
+                }
+
+    if low == high:
+        for own in sums:
             own.add_within(ours)
-        else:
-            own.add_between(ours, theirs, mutual=is_scored[-1])
-    for rows in _strips(ours, _STRIP_ROWS) + _strips(theirs, _STRIP_ROWS):
-        if is_scored[rows.start]:
-            yield {
-                "strip": tile["name"][rows.start].as_py(),
-                "scored": slots.matrix(tile["counts"][rows], "scored").tobytes() if low == high else None,
-                "sums": np.stack([own.totals[rows] for own in sums]).tobytes(),
-            }
+    for visitors in _strips(range(len(ours), len(tile)), _STRIP_COLUMNS):
+        yield from handed_on(range(len(tile))[visitors], [own.meet(ours, visitors, is_scored[-1]) for own in sums])
+    yield from handed_on(ours, [own.totals for own in sums])
 
 
 def _strip_scores(scored: np.ndarray, sums: np.ndarray, slots: _Slots) -> Iterator[dict]:
@@ -206,9 +218,10 @@ def silhouettes(
         for k, code, size in strata
     }
 
-    def sum_tile(tile: pa.Table) -> pa.Table:
+    def sum_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema({"strip": pa.int64(), "scored": pa.binary(), "sums": pa.binary()})
-        return pa.Table.from_pylist(list(_tile_sums(tile, slots, spaces)), schema)
+        for strip in _tile_sums(pa.Table.from_batches(batches), slots, spaces):
+            yield pa.RecordBatch.from_pylist([strip], schema)
 
     def score_strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scored, sums = 0, 0

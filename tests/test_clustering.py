@@ -1,7 +1,9 @@
+import tracemalloc
 from collections import Counter
 from itertools import combinations, product
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
@@ -94,6 +96,23 @@ def test_each_distinct_pair_with_a_scored_end_is_measured_exactly_once(spark, mo
     assert measured == {frozenset(pair): 1 for pair in combinations(range(70), 2) if scored.intersection(pair)}
 
 
+def test_a_tile_holds_the_sums_of_only_one_of_its_blocks():
+    size, width = 4000, 200
+    rows = [
+        {"low": 0, "high": 1, "block": n % 2, "name": n, "is_scored": True, "scaled": [float(n)]}
+        | {"counts": [{"code": n % width, "members": 1, "scored": 1}]}
+        for n in range(2 * size)
+    ]
+    slots = silhouette._Slots(np.full(width, width), np.arange(width), np.full(width, 2 * size // width))
+    tile = pa.Table.from_pylist(rows)
+    tracemalloc.start()
+    total = sum(np.frombuffer(strip["sums"]).sum() for strip in silhouette._tile_sums(tile, slots, ["scaled"]))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert total == pytest.approx(2 * sum(gap * (2 * size - gap) for gap in range(1, 2 * size, 2)))
+    assert peak < 2.5 * size * width * 8
+
+
 def test_equal_points_in_different_clusters_score_zero(spark):
     table = point_table(spark, [[0.1, 0.7, 1 / 3]] * 4, k2=[0, 0, 1, 1], k4=[0, 1, 2, 3])
     assert_rows(silhouette.silhouettes(table, ["scaled"]), [(2, 4, 0.0), (4, 4, None)])
