@@ -39,3 +39,9 @@ def test_each_tree_draws_its_own_bootstrap_of_single_examples(spark):
     deviation = np.sqrt(0.6 * 0.4 / 500_000)
     assert np.mean(shares) == pytest.approx(0.6, abs=deviation / 2)
     assert np.std(shares) == pytest.approx(deviation, rel=0.25)
+
+
+def test_a_rerun_grows_the_same_forest_from_cells_in_another_order(spark):
+    rows = majorities(10_050, 10_000)
+    (_, table, first), (_, _, again) = (fit_cells(spark, cells, "random_forest") for cells in (rows, rows[::-1]))
+    assert first.predict(table).collect() == again.predict(table).collect()
