@@ -6,9 +6,11 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.linalg import Vectors
 
 from dissensus.operators import mllib_models
+from dissensus.queries.training import train_random_forest
 from dissensus.sources.models import load_classifier, save_classifier
+from tests import by_hand
 from tests.compare import assert_rows
-from tests.test_classifiers import COMBINATIONS, fit_cells
+from tests.test_classifiers import COMBINATIONS, INPUTS, fit_cells, parts
 
 
 @pytest.fixture(autouse=True)
@@ -45,3 +47,11 @@ def test_a_rerun_grows_the_same_forest_from_cells_in_another_order(spark):
     rows = majorities(10_050, 10_000)
     (_, table, first), (_, _, again) = (fit_cells(spark, cells, "random_forest") for cells in (rows, rows[::-1]))
     assert first.predict(table).collect() == again.predict(table).collect()
+
+
+def test_a_forest_from_counts_is_about_as_accurate_as_a_lookup_table(spark, medium_data, monkeypatch):
+    monkeypatch.setattr(mllib_models, "MAX_EXPANDED_ROWS", 0)
+    train, test = parts(medium_data)
+    scored = train_random_forest(spark, medium_data).toPandas().merge(test)
+    assert len(scored) == len(test) and (scored.groupby(INPUTS)["predicted"].nunique() == 1).all()
+    assert (scored["predicted"] == scored["actual"]).mean() >= by_hand.lookup_accuracy(train, test) - 0.02
