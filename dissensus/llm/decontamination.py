@@ -3,9 +3,9 @@
 Documents and items are cut into overlapping passages. The rare word n-grams of the items are the seeds on which
 Spark joins them to the documents' passages, and Smith-Waterman local alignment (1981) scores each joined pair.
 
-Wording that many items share, such as an instruction, is aligned once, with the first of them. The others are
-then found by their own n-grams, or by a verbatim run that is long enough to be a leak by itself. Such runs also
-find the items that are too short to have seeds. So a word of a document leads to a bounded number of alignments.
+Wording that many items share, such as an instruction, is a seed of them all. Its hits are added up before they are
+handed to those items, and a pair is spared its alignment only if it has too few words in common to be a leak.
+Items that are too short to have seeds are found as one verbatim run.
 """
 
 import math
@@ -29,8 +29,6 @@ from dissensus.sources.scratch import materialize, materialize_narrow
 STRIDE = 96
 MATCH, MISMATCH, GAP = 2, -1, -1
 MIN_SEEDS = 2
-# A seed or a run that more passages of the items have than this is the wording of a crowd.
-FEW_SHARERS = 8
 
 _OTHER_SEPARATORS = r"[^\x00-\x7F\p{L}\p{N}\p{M}]"
 _PAIRS_AT_ONCE = 512
@@ -148,11 +146,9 @@ def _word_counts(documents: DataFrame, vocabulary: KeyFilter) -> DataFrame:
 
 
 def _with_sharers(keys: DataFrame) -> DataFrame:
-    """Store each piece's `gram`s. Where many pieces have one, their digest is its `crowd` and the first `speaks`."""
-    first = F.min(F.struct("item_id", "piece"))["piece"].alias("first")
-    crowd = F.when(F.count("*") > FEW_SHARERS, F.bit_xor("piece")).alias("crowd")
-    shared = with_totals(materialize_narrow(keys.distinct()), ["gram"], first, crowd, spread_by="piece")
-    return materialize_narrow(shared.withColumn("speaks", F.expr("crowd IS NULL OR piece = first")).drop("first"))
+    """Store each piece's `gram`s, with a digest of all the pieces that have the gram as its `sharers`."""
+    sharers = F.bit_xor("piece").alias("sharers")
+    return materialize_narrow(with_totals(materialize_narrow(keys.distinct()), ["gram"], sharers, spread_by="piece"))
 
 
 def _seeds(documents: DataFrame, items: DataFrame, criteria: Criteria) -> DataFrame:
@@ -161,8 +157,8 @@ def _seeds(documents: DataFrame, items: DataFrame, criteria: Criteria) -> DataFr
     Rarity is judged by words rather than by the n-gram's own count, which a widely copied item would raise. The
     rarest of a few neighbouring n-grams is a seed anyway, so any verbatim run of `min_words` has enough seeds.
     """
-    words = items.select("piece", "item_id", F.posexplode(F.arrays_zip("words", "grams"))).selectExpr(
-        "piece", "item_id", "pos", "col.words AS word", "col.grams AS gram"
+    words = items.select("piece", F.posexplode(F.arrays_zip("words", "grams"))).selectExpr(
+        "piece", "pos", "col.words AS word", "col.grams AS gram"
     )
     counts = _word_counts(documents, KeyFilter.of(words, "word"))
     total = counts.agg(F.max("uses")).first()[0] or 1
@@ -178,26 +174,22 @@ def _seeds(documents: DataFrame, items: DataFrame, criteria: Criteria) -> DataFr
         .withColumn("rarest", F.max("rarest").over(along.rowsBetween(-others, 0)))
     )
     rare = rated.where(F.col("rate") <= F.greatest("rarest", F.lit(math.log(criteria.max_seed_rate))))
-    return _with_sharers(rare.select("piece", "item_id", "gram"))
+    return rare.select("piece", "gram")
 
 
-def _runs(items: DataFrame, seeds: DataFrame, criteria: Criteria) -> DataFrame:
-    """Every run that is just long enough for a leak, for the pieces that are short or leave seeds to a crowd."""
+def _runs(short: DataFrame) -> DataFrame:
+    """The whole wording, as `gram`, of each `piece` that is too short for seeds."""
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, lengths = pc.list_value_length(batch["words"]).to_numpy(), batch["length"].to_numpy()
-            hashes, (rows, steps) = batch["words"].flatten().to_numpy().view(np.uint64), expand(sizes)
+            lengths, hashes = batch["n_words"].to_numpy(), batch["words"].flatten().to_numpy().view(np.uint64)
+            starts = np.cumsum(lengths) - lengths
             for length in np.unique(lengths).tolist():
-                starts = np.flatnonzero((lengths[rows] == length) & (steps + length <= sizes[rows]))
-                keys = pa.array(_run_keys(hashes, length)[starts].view(np.int64))
-                yield batch.drop_columns("words").take(rows[starts]).append_column("gram", keys)
+                rows = np.flatnonzero(lengths == length)
+                keys = _run_keys(hashes, length)[starts[rows]].view(np.int64)
+                yield pa.record_batch({"piece": batch["piece"].take(rows), "gram": keys})
 
-    silent = seeds.where("NOT speaks").select("piece")
-    short = items.where(F.col("n_words") < criteria.min_words).select("piece")
-    length = F.ceil(criteria.needed(F.col("n_words"))).alias("length")
-    pieces = items.join(silent.union(short), "piece", "semi").select("piece", "item_id", length, "words")
-    return _with_sharers(pieces.mapInArrow(cut, "piece long, item_id long, length long, gram long"))
+    return short.select("piece", "n_words", "words").mapInArrow(cut, "piece long, gram long")
 
 
 def _padded(lists: pa.ListArray, padding: int) -> np.ndarray:
@@ -239,70 +231,57 @@ class Search:
         pieces = _passages(benchmark.select(F.col("item_id").alias("doc_id"), "text").distinct(), criteria.seed_words)
         named = pieces.withColumns({"piece": F.xxhash64("doc", "start"), "item_id": F.col("doc.doc_id")})
         self._items = materialize_narrow(named)
-        seeds = _seeds(documents, self._items, criteria)
-        self._runs = _runs(self._items, seeds, criteria)
-        self._keys = seeds.unionByName(self._runs.drop("length")).where("speaks").select("piece", "gram")
+        short = self._items.where(F.col("n_words") < criteria.min_words)
+        self._keys = _with_sharers(_seeds(documents, self._items, criteria).union(_runs(short)))
 
-        lengths = [length for (length,) in collect_summary(self._runs.select("length").distinct(), "lengths of runs")]
+        lengths = [length for (length,) in collect_summary(short.select("n_words").distinct(), "lengths of runs")]
         probes = _Probes(KeyFilter.of(self._keys, "gram"), lengths, criteria)
         passages = _passages(documents, criteria.seed_words, probes)
         self._passages = materialize(passages.withColumn("passage", F.monotonically_increasing_id()))
 
-    def _hits(self, keys: DataFrame) -> DataFrame:
-        grams = self._passages.select("passage", "doc", F.explode("grams").alias("gram"))
-        return lookup_join(grams, keys, "gram", "inner", spread_by="passage", small=is_small(keys))
+    def _seeded(self) -> DataFrame:
+        """Each `passage` and `piece` with enough seeds in common. Seeds of the same pieces are counted together."""
+        seeds, members = (self._keys.select("sharers", name).distinct() for name in ("gram", "piece"))
+        grams, small = self._passages.select("passage", F.explode("grams").alias("gram")), is_small(self._keys)
+        hits = lookup_join(grams, seeds, "gram", "inner", spread_by="passage", small=small)
+        counted = hits.groupBy("passage", "sharers").count().repartition("passage")
+        votes = lookup_join(counted, members, "sharers", "inner", spread_by="passage", small=small)
+        return votes.groupBy("passage", "piece").agg(F.sum("count").alias("seeds")).where(F.col("seeds") >= MIN_SEEDS)
 
     def pairs(self) -> DataFrame:
         """Each passage's `words` with the `item` words of every piece that it has to be aligned with."""
-        votes = self._hits(self._keys).groupBy("passage", "piece").count()
-        seeded = votes.where(F.col("count") >= MIN_SEEDS).join(self._passages, "passage")
-        wording = self._items.selectExpr("piece", "item_id", "n_words AS item_words", "words AS item")
+        seeded = self._seeded().join(self._passages, "passage")
+        repeats = "size(words) - size(array_distinct(words)) AS repeats"
+        wording = self._items.selectExpr("piece", "item_id", "n_words AS item_words", "words AS item", repeats)
         pairs = lookup_join(seeded, wording, "piece", "inner", spread_by="passage", small=is_small(wording))
-        return pairs.select("doc", "start", "words", "item_id", "item_words", "item")
+        # No alignment is worth more than the words that it can match.
+        most = F.size(F.array_intersect("words", "item")) + F.col("repeats")
+        possible = pairs.where(most >= self._criteria.needed(F.col("item_words")))
+        return possible.select("doc", "start", "words", "item_id", "item_words", "item")
 
     def leaks(self) -> DataFrame:
-        """A row per `doc` and aligned `item_id` that leaked into it, with the best `overlap` and its `last_word`."""
+        """A row per `doc` and `item_id` that leaked into it, with the best `overlap` and its `last_word`."""
         aligned = self.pairs().mapInArrow(_align, _ALIGNED)
         leaked = aligned.where(F.col("overlap") >= self._criteria.needed(F.col("item_words")))
         best = leaked.groupBy("doc", "item_id").agg(F.max(F.struct("overlap", "last_word")).alias("best"))
         return best.select("doc", "item_id", "best.*")
 
-    def further_items(self, leaks: DataFrame) -> DataFrame:
-        """Rows whose `count`s add up to each `doc`'s leaked items beyond the aligned `leaks`.
-
-        These are the members of the crowds whose runs it has. They are counted once per combination of crowds.
-        """
-        crowded, item = self._runs.where("crowd IS NOT NULL"), F.struct("item_id").alias("item")
-        hits = self._hits(crowded.where("speaks").select("gram", "crowd"))
-        held = materialize_narrow(hits.groupBy("doc").agg(F.sort_array(F.collect_set("crowd")).alias("crowds")))
-        combinations = held.select("crowds").distinct().withColumn("crowd", F.explode("crowds"))
-        members = combinations.join(crowded.select("crowd", item).distinct(), "crowd").drop("crowd").distinct()
-
-        sizes = lookup_join(held, members.groupBy("crowds").count(), "crowds", "inner", spread_by="doc", small=False)
-        aligned = held.join(leaks.select("doc", item), "doc")
-        twice = lookup_join(aligned, members, ["crowds", "item"], "semi", spread_by="doc", small=False)
-        return sizes.select("doc", "count").union(twice.select("doc", F.lit(-1)))
-
 
 def flag_contamination(documents: DataFrame, benchmark: DataFrame, criteria: Criteria = Criteria()) -> DataFrame:
     """The documents with `contaminated`, the number `n_items` of leaked items, and the best-aligned of them.
 
     That is its `item_id`, its `overlap` (0 if none) and the `last_word` of the alignment, counted from 0. The
     `benchmark` has an integer `item_id` and a `text`. Words are runs of letters, digits and marks in any script,
-    compared without case. A verbatim copy of wording that many items share counts them all, and an edited one
-    counts the first.
+    compared without case. A copy of wording that many items share counts them all, verbatim or edited.
 
     Texts and items are read whole. Null and empty texts are clean, and such items never leak. Each row is judged on
     its text, whatever its id and however often it is repeated. Repeated items count once, as do all items without
     an id. Of equally good items the least id is named. No documents give no rows, and against an empty benchmark
     all are clean. The five results replace any columns of their names, and all other columns are kept.
     """
-    search = Search(documents, benchmark, criteria)
-    leaks = materialize_narrow(search.leaks())
-    counted = leaks.withColumn("count", F.lit(1)).unionByName(search.further_items(leaks), allowMissingColumns=True)
-    best = F.min(F.struct((-F.zeroifnull("overlap")).alias("rank"), "item_id", "overlap", "last_word"))
-    findings = counted.groupBy("doc").agg(
-        F.sum("count").alias("n_items"), *(best[name].alias(name) for name in ("item_id", "overlap", "last_word"))
+    best = F.min(F.struct((-F.col("overlap")).alias("rank"), "item_id", "overlap", "last_word"))
+    findings = Search(documents, benchmark, criteria).leaks().groupBy("doc").agg(
+        F.count("*").alias("n_items"), *(best[name].alias(name) for name in ("item_id", "overlap", "last_word"))
     )
     return attach(documents, broadcast_if_small(materialize_narrow(findings))).withColumns(
         {"n_items": F.zeroifnull("n_items"), "overlap": F.zeroifnull("overlap"), "contaminated": F.isnotnull("n_items")}

@@ -133,6 +133,18 @@ def test_all_items_that_share_a_copied_passage_are_counted(spark, as_if_large):
     assert_rows(result.select("doc_id", "n_items", "overlap", "item_id"), expected)
 
 
+def test_an_edited_copy_of_shared_wording_is_aligned_with_every_item_that_has_it(spark, as_if_large):
+    # The wording is too small a part of the first item to leak it, but enough for each of the others.
+    wording = prose(7, 12, 10**9).split()
+    items = [(n, f"{' '.join(wording)} {prose(100 + n, 4 if n else 30, 10**9)}") for n in range(20)]
+    copy = " ".join([*wording[:5], "other", *wording[6:]])
+    table = documents(spark, [(1, f"{prose(1, 30)} {copy}"), (2, " ".join(wording[:7]))])
+    benchmark = documents(spark, items, BENCHMARK)
+    found = flag_contamination(table, benchmark).select("doc_id", "n_items", "item_id", "overlap")
+    assert_rows(found, [(1, 19, 1, best_alignment(folded(copy), folded(items[1][1])) / 2), (2, 0, None, 0.0)])
+    assert_rows(drop_contaminated(table, benchmark).select("doc_id"), [(2,)])
+
+
 def test_an_item_of_common_words_is_found_in_all_its_many_copies(spark):
     item = prose(4, 30, vocabulary=12)
     rows = [(n, f"{prose(n, 10)} {item}") for n in range(200)]
