@@ -25,6 +25,8 @@ INPUTS = "_inputs"
 PROBABILITIES = "_probabilities"
 # The forest keeps a count and a node per tree for every row, so a task of this many rows holds some 250 MB.
 MAX_TASK_ROWS = 2**18
+# A task is worth starting for this many rows, so a fit with twice as many never runs in a single one.
+MIN_TASK_ROWS = 3000
 # Up to this many examples, the forest gets a row for each. Beyond it, the trees are grown from the counts.
 MAX_EXPANDED_ROWS = 2**18
 MAX_ITERATIONS = 1000
@@ -223,6 +225,8 @@ def forest_shares(cells: DataFrame, examples: int) -> DataFrame:
     each task, so the layout has to follow from the counts alone. The window holds only the cells, which are few.
     """
     size = min(128 * math.isqrt(examples), MAX_TASK_ROWS)
+    if size >= examples >= 2 * MIN_TASK_ROWS:
+        size = math.ceil(examples / 2)
     in_line = Window.orderBy(INPUTS, "cluster").rowsBetween(Window.unboundedPreceding, 0)
     spread = cells.withColumn("end", F.sum("weight").over(in_line)).selectExpr(
         "*", f"explode(sequence(int((end - weight) DIV {size}), int((end - 1) DIV {size}))) AS task"
