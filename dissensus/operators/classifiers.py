@@ -38,8 +38,7 @@ IMPORTANCE_MEASURES = {
     "boosted_trees_deep": "total_gain",
     "boosted_trees_light": "split_count",
 }
-# A boosted fit mostly waits for its next small job, so all 24 of the experiment run at once. Two other fits beside
-# them fill the idle cores. More forests would take every core, and the small jobs would queue behind them.
+# A boosted fit is a single task, so all 24 of the experiment run at once. Two other fits beside them fill idle cores.
 MAX_CONCURRENT_FITS = 26
 
 Model = LinearModel | Forest | BoostedTrees
@@ -134,7 +133,7 @@ class Fit:
 def plan_fits(
     cells: DataFrame, by: Sequence[str], scalings: Mapping[int, Scaling], models: Sequence[str], seed: int
 ) -> list[Fit]:
-    """Every model on every group of materialised cells, the longest chains of jobs first. `by` starts with k."""
+    """Every model on every group of materialised cells, those with the longest tasks first. `by` starts with k."""
     unknown = set(models) - set(MODELS)
     if unknown:
         raise ValueError(f"unknown models {sorted(unknown)}; choose from {', '.join(MODELS)}")

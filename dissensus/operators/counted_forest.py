@@ -5,31 +5,17 @@ multinomial. MLlib can only resample whole rows. So Spark sends the cells to one
 counts and grows the tree by MLlib's rules. The trees are stored as an MLlib model, and score like any other.
 """
 
-import json
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from dissensus.operators.points import as_matrix
-from dissensus.sources import filesystem
-from dissensus.sources.scratch import fresh_folder
-
-_NODES = """treeID int, nodeData struct<
-    id: int, prediction: double, impurity: double, impurityStats: array<double>, rawCount: long, gain: double,
-    leftChild: int, rightChild: int,
-    split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>, numCategories: int>>"""
-_LEAF = {
-    "gain": -1.0,
-    "leftChild": -1,
-    "rightChild": -1,
-    "split": {"featureIndex": -1, "leftCategoriesOrThreshold": [], "numCategories": -1},
-}
+from dissensus.sources.ensembles import LEAF, NODES, as_model
 
 
 def _gini(counts: np.ndarray) -> np.ndarray:
@@ -54,7 +40,7 @@ class _Tree:
             "impurity": _gini(totals),
             "impurityStats": totals,
             "rawCount": int(totals.sum()),
-            **_LEAF,
+            **LEAF,
         }
         self.nodes.append(node)
         if depth == self.max_depth or node["impurity"] == 0:
@@ -89,30 +75,6 @@ class _Tree:
         return best
 
 
-def _as_model(
-    nodes: DataFrame, estimator: RandomForestClassifier, width: int, classes: int
-) -> RandomForestClassificationModel:
-    """Store the nodes as MLlib saves a forest with the estimator's settings, and load that."""
-    spark, trees = nodes.sparkSession, estimator.getNumTrees()
-
-    def metadata(kind: str, settings: dict) -> str:
-        origin = {"class": f"org.apache.spark.ml.classification.{kind}", "sparkVersion": spark.version, "timestamp": 0}
-        sizes = {"numFeatures": width, "numClasses": classes, "numTrees": trees}
-        return json.dumps({**origin, **sizes, "uid": estimator.uid, "paramMap": settings, "defaultParamMap": {}})
-
-    folder = fresh_folder(spark, "forest")
-    settings = {param.name: value for param, value in estimator.extractParamMap().items()}
-    of_tree = F.lit(metadata("DecisionTreeClassificationModel", {})).alias("metadata")
-    listed = spark.range(trees, numPartitions=1).select(F.expr("int(id) AS treeID"), of_tree, F.expr("1D AS weights"))
-    nodes.write.parquet(f"{folder}/data")
-    listed.write.parquet(f"{folder}/treesMetadata")
-    of_forest = metadata("RandomForestClassificationModel", settings)
-    filesystem.write_bytes(spark, f"{folder}/metadata/part-00000", of_forest.encode())
-    model = RandomForestClassificationModel.load(folder)
-    filesystem.remove(spark, folder)
-    return model
-
-
 def fit_counted_forest(
     cells: DataFrame, estimator: RandomForestClassifier, width: int, classes: int
 ) -> RandomForestClassificationModel:
@@ -122,7 +84,7 @@ def fit_counted_forest(
     They follow from the seed and the counts alone, in whatever order the cells come.
     """
     trees, seed, depth = estimator.getNumTrees(), estimator.getSeed() % 2**64, estimator.getMaxDepth()
-    tried, schema = int(estimator.getFeatureSubsetStrategy()), StructType.fromDDL(_NODES)
+    tried, schema = int(estimator.getFeatureSubsetStrategy()), StructType.fromDDL(NODES)
 
     def grow_tree(group: pa.Table) -> pa.Table:
         number, inputs, labels = group["tree"][0].as_py(), as_matrix(group["inputs"]), group["label"].to_numpy()
@@ -136,4 +98,5 @@ def fit_counted_forest(
 
     tasks = min(trees, cells.sparkSession.sparkContext.defaultParallelism)
     copies = cells.selectExpr("*", f"explode(sequence(0, {trees - 1})) AS tree").repartitionById(tasks, "tree")
-    return _as_model(copies.groupBy("tree").applyInArrow(grow_tree, schema), estimator, width, classes)
+    nodes = copies.groupBy("tree").applyInArrow(grow_tree, schema)
+    return as_model(RandomForestClassificationModel, nodes, [1.0] * trees, estimator, width, classes)

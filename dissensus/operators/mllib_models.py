@@ -1,4 +1,4 @@
-"""The logistic regression, the random forest and the boosted trees, fitted by MLlib from scaled, weighted cells."""
+"""The logistic regression, the random forest and the boosted trees, fitted from scaled, weighted cells."""
 
 import math
 from collections.abc import Callable
@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from dissensus.operators import convergence
 from dissensus.operators.cells import CellSummary
+from dissensus.operators.counted_boosting import fit_counted_boosting
 from dissensus.operators.counted_forest import fit_counted_forest
-from dissensus.sources.scratch import fresh_folder, materialize
+from dissensus.sources.scratch import fresh_folder
 
 INPUTS = "_inputs"
 PROBABILITIES = "_probabilities"
@@ -162,7 +163,7 @@ class BoostedTrees:
 
 
 def _laid_out(cells: DataFrame) -> DataFrame:
-    """Fix the order of the cells, since MLlib's sums and random draws depend on it.
+    """Fix the order of the cells, since a fit's sums and random draws depend on it.
 
     One fit's cells are few, by a checked bound. Splitting them up would only multiply the tasks of
     each of MLlib's many jobs; the parallelism comes from running the fits side by side.
@@ -271,8 +272,7 @@ def fit_boosted_trees(
     maps = (", ".join(f"{question}D, {answer}D" for question, answer in own.items()) for own in class_answers(classes))
     answers = F.expr(f"array({', '.join(f'map({entries})' for entries in maps)})")[_class_number(training)]
     asked = _laid_out(cells.select("*", F.explode(answers).alias("question", "label")))
-    inputs = array_to_vector(F.array_append(INPUTS, F.col("question")))
-    questions = asked.select(inputs.alias(INPUTS, metadata={"ml_attr": {"num_attrs": width + 1}}), "label", "weight")
+    questions = asked.select(F.array_append(INPUTS, F.col("question")).alias("inputs"), "label", "weight")
     estimator = GBTClassifier(
         featuresCol=INPUTS,
         weightCol="weight",
@@ -281,8 +281,6 @@ def fit_boosted_trees(
         stepSize=settings.learning_rate,
         minWeightFractionPerNode=max(settings.min_leaf_rows - 0.5, 0) / examples,
         maxBins=_BINS,
-        checkpointInterval=3,
         seed=seed,
     )
-    # Each level of each tree is a job that ships its lineage, with all trees since the last checkpoint.
-    return BoostedTrees(estimator.fit(materialize(questions)), classes)
+    return BoostedTrees(fit_counted_boosting(questions, estimator, width + 1), classes)

@@ -21,7 +21,7 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Otherwise a stream would pile up the intermediate results of every batch.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Boosting leaves three broadcasts per job, and removing one scans all that are left. One at a time, the
+    # An iterative fit leaves broadcasts with every job, and removing one scans all that are left. One at a time, the
     # cleaner falls behind and each scan gets longer.
     "spark.cleaner.referenceTracking.blocking": "false",
     # Every broadcast allocates a whole block, and most are a few kilobytes of task code.
