@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable
+from contextlib import suppress
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,6 +32,8 @@ MIN_TASK_ROWS = 3000
 # Up to this many examples, the forest gets a row for each. Beyond it, the trees are grown from the counts.
 MAX_EXPANDED_ROWS = 2**18
 MAX_ITERATIONS = 1000
+# Most logistic fits end within this many of MLlib's iterations. With a tiny cluster, they can take hundreds.
+USUAL_ITERATIONS = 30
 
 _NO_VARIANCE = 1e-12
 # More bins than a predictor has values, so that the trees may cut between any two of them.
@@ -200,23 +203,26 @@ def fit_logistic_regression(cells: DataFrame, training: CellSummary) -> LinearMo
     The predictors are strongly correlated, and each step of the optimiser is a Spark job. Turning them
     to their principal axes changes neither loss nor penalty, but usually saves most of the steps.
 
-    MLlib stops at its usual tolerance. The gradient is then checked, and the fit goes on or raises if it is too large.
+    MLlib stops at its usual tolerance or after `USUAL_ITERATIONS`, and Newton steps go on until the gradient is small.
+    Should they fail from there, the fit starts over and MLlib gets all its iterations. If they fail again, it raises.
     """
     cells, examples = _laid_out(cells), sum(training.sizes)
     axes = _principal_axes(cells, len(training.predictors))
     turned = F.expr(_affine(axes, np.zeros(len(axes))))
-    estimator = LogisticRegression(
-        family="multinomial",
-        regParam=1 / examples,
-        standardization=False,
-        maxIter=MAX_ITERATIONS - convergence.MAX_STEPS,
-        **_COLUMNS,
-    )
-    model = estimator.fit(_training_table(cells, turned, len(axes), training))
-    reached = np.column_stack([model.coefficientMatrix.toArray(), model.interceptVector.toArray()])
+    estimator = LogisticRegression(family="multinomial", regParam=1 / examples, standardization=False, **_COLUMNS)
     labelled = cells.select(turned.alias("inputs"), _class_number(training).alias("label"), "weight")
-    parameters = convergence.converge(labelled, reached, examples)
-    return LinearModel(parameters[:, :-1] @ axes, parameters[:, -1])
+
+    def minimise(iterations: int) -> LinearModel:
+        model = estimator.setMaxIter(iterations).fit(_training_table(cells, turned, len(axes), training))
+        reached = np.column_stack([model.coefficientMatrix.toArray(), model.interceptVector.toArray()])
+        parameters = convergence.converge(labelled, reached, examples)
+        return LinearModel(parameters[:, :-1] @ axes, parameters[:, -1])
+
+    allowed = MAX_ITERATIONS - convergence.MAX_STEPS
+    if allowed > USUAL_ITERATIONS:
+        with suppress(convergence.ConvergenceError, np.linalg.LinAlgError):
+            return minimise(USUAL_ITERATIONS)
+    return minimise(allowed)
 
 
 def forest_shares(cells: DataFrame, examples: int) -> DataFrame:
